@@ -1,28 +1,29 @@
 """Turning a list of neighbours into a prediction."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fadeline.schema import LABEL
+
 WEIGHTS = ("uniform", "distance")
 
 
-def neighbour_mean(
-    neighbours: Column, weights: Column | str, label: Callable[[Column], Column]
-) -> Column:
-    """The mean ``label`` of ``neighbours``, which are sorted by distance; null if there are none.
+def neighbour_mean(weights: Column | str, k: str | None = None, label: str = LABEL) -> Column:
+    """The mean ``label`` of the sorted array ``neighbours``, or of as many as column ``k`` says.
 
     With ``uniform`` weights all count alike. With ``distance`` weights each counts in inverse
-    proportion to its distance, and those at distance 0, if any, share all the weight.
+    proportion to its distance, and those at distance 0, if any, share all the weight. The mean of
+    no neighbours is null.
     """
-    uniform = F.lit(weights) == "uniform"
-    has_twin = F.get(neighbours, 0)["distance"] == 0
-
-    def weight(neighbour: Column) -> Column:
-        distance = neighbour["distance"]
-        return F.when(uniform | (distance == 0), 1.0).when(has_twin, 0.0).otherwise(1 / distance)
-
-    weighted = F.aggregate(neighbours, F.lit(0.0), lambda total, n: total + weight(n) * label(n))
-    total_weight = F.aggregate(neighbours, F.lit(0.0), lambda total, n: total + weight(n))
-    return F.try_divide(weighted, total_weight)
+    nearest = f"slice(neighbours, 1, int({k}))" if k else "neighbours"
+
+    def mean(weight: str) -> Column:
+        weighted = f"aggregate({nearest}, 0d, (total, n) -> total + n.{label} * {weight})"
+        total_weight = f"aggregate({nearest}, 0d, (total, n) -> total + {weight})"
+        return F.expr(f"try_divide({weighted}, {total_weight})")
+
+    return (
+        F.when(F.lit(weights) == "uniform", mean("1d"))
+        .when(F.expr("get(neighbours, 0).distance = 0"), mean("double(n.distance = 0)"))
+        .otherwise(mean("1d / n.distance"))
+    )

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fadeline.errors import BadInputError
@@ -32,11 +32,6 @@ STANDARD = Settings(k=3, weights="distance", metric="manhattan")
 UNTUNED = Settings(k=5, weights="uniform", metric="euclidean")
 
 
-def mean_label(neighbours: Column, weights: Column | str) -> Column:
-    """The prediction that a list of labelled neighbours gives."""
-    return neighbour_mean(neighbours, weights, lambda neighbour: neighbour[LABEL])
-
-
 @dataclass(frozen=True)
 class NeighbourModel(LifeModel):
     """The training rows as a table of ``examples``: key, label and standardised vector.
@@ -92,7 +87,7 @@ class NeighbourModel(LifeModel):
         """Also gives ``nearest_distance``: a large one means that no training row is similar."""
         found = self.neighbours(cycles, keep, [LABEL], **search)
         results = {
-            "predicted_rul": mean_label(F.col("neighbours"), self.settings.weights),
+            "predicted_rul": neighbour_mean(self.settings.weights),
             "nearest_distance": F.get("neighbours", 0)["distance"],
         }
         return found.withColumns(results).drop("neighbours")

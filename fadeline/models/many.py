@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fadeline.functions import accuracy
+from fadeline.functions.weighting import neighbour_mean
 from fadeline.models import tuning
-from fadeline.models.knn import NeighbourModel, mean_label
+from fadeline.models.knn import NeighbourModel
 from fadeline.operators.joins import broadcast_if_small
 from fadeline.operators.splitting import split_each
 from fadeline.schema import FOLDS, KEY, LABEL
@@ -36,6 +37,6 @@ def tune_and_evaluate_each(cycles: DataFrame, data_set: str) -> DataFrame:
         k=max(tuning.K_VALUES),
         metric=F.col("metric"),
     )
-    prediction = mean_label(F.expr("slice(neighbours, 1, int(k))"), F.col("weights"))
+    prediction = neighbour_mean(F.col("weights"), "k")
     predictions = found.withColumns({"actual_rul": F.col(LABEL), "predicted_rul": prediction})
     return predictions.groupBy(data_set, *figures).agg(*accuracy.fit_measures())

@@ -32,12 +32,11 @@ def accuracy_by_eol_ratio(
     )
     model = NeighbourModel.fit(relabelled.filter("fold IS NOT NULL"), settings)
     found = model.neighbours(relabelled.filter("fold IS NULL"), [*KEY, LABEL], [LABEL])
-    slot = F.col("slot")
-    prediction = neighbour_mean(F.col("neighbours"), settings.weights, lambda n: n[LABEL][slot])
+    prediction = neighbour_mean(settings.weights, label=f"{LABEL}[slot]")
     return (
         found.select("neighbours", F.posexplode(LABEL).alias("slot", "actual_rul"))
         .withColumn("predicted_rul", prediction)
-        .groupBy(F.lit(list(percents))[slot].cast("bigint").alias("ratio_percent"))
+        .groupBy(F.lit(list(percents))[F.col("slot")].cast("bigint").alias("ratio_percent"))
         .agg(
             F.count("*").alias("test_rows"),
             F.avg("actual_rul").alias("mean_actual_rul"),

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from fadeline.errors import TooFewRowsError
 from fadeline.functions import accuracy
-from fadeline.functions.weighting import WEIGHTS
-from fadeline.models.knn import NeighbourModel, Settings, mean_label
+from fadeline.functions.weighting import WEIGHTS, neighbour_mean
+from fadeline.models.knn import NeighbourModel, Settings
 from fadeline.neighbours.join import METRICS
 from fadeline.operators.splitting import Split, outside_each_fold
 from fadeline.schema import FEATURES, KEY, LABEL
@@ -73,8 +73,7 @@ def fold_scores(
         f"struct({number}L candidate_id, {s.k}L k, '{s.weights}' weights, '{s.metric}' metric)"
         for number, s in grid.items()
     )
-    nearest = F.expr("slice(neighbours, 1, int(k))")
-    prediction = F.when(F.size("neighbours") >= F.col("k"), mean_label(nearest, F.col("weights")))
+    prediction = F.when(F.size("neighbours") >= F.col("k"), neighbour_mean(F.col("weights"), "k"))
     return (
         found.selectExpr("*", f"inline(array({candidates}))")
         .filter("metric = searched")

@@ -7,41 +7,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _LEAF_ROWS = 128
-_QUERIES_AT_ONCE = 4096
-_FIRST_LEAVES = 3
-
-
-def split_space(points: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Cut space into regions of at most ``size`` points, or of copies of one point.
-
-    Yields each region's point indexes, its exclusive lower bounds and its inclusive upper bounds.
-    Cutting the axis of widest mean deviation at its mean isolates sensor faults, which would
-    otherwise stretch the bounding box of every region.
-    """
-    unbounded = np.full(points.shape[1], np.inf)
-    pending = [(np.arange(len(points)), -unbounded, unbounded)]
-    while pending:
-        rows, floor, ceiling = pending.pop()
-        inside = points[rows]
-        if len(rows) <= size or (inside == inside[0]).all():
-            yield rows, floor, ceiling
-            continue
-        offsets = inside - inside[0]
-        axis = np.abs(offsets - offsets.mean(axis=0)).sum(axis=0).argmax()
-        values = inside[:, axis]
-        cut = np.clip(values.mean(), values.min(), np.nextafter(values.max(), -np.inf))
-        on_axis = np.arange(len(floor)) == axis
-        pending.append((rows[values <= cut], floor, np.where(on_axis, cut, ceiling)))
-        pending.append((rows[values > cut], np.where(on_axis, cut, floor), ceiling))
+# Distances are computed for this many queries at a time, which keeps them in the CPU cache.
+_TILE_QUERIES = 256
 
 
 def cut_cell(sample: pa.Table, schema: pa.Schema) -> pa.Table:
     """The regions into which a cell is cut, each with at most ``_share`` of its sample."""
-    points = _matrix(sample)
-    size = max(1, int(len(points) * sample["_share"][0].as_py()))
-    _, floors, ceilings = zip(*split_space(points[np.lexsort(points.T)], size))
-    cell = sample.select(schema.names[:-3]).take(np.zeros(len(floors), int))
-    return pa.table([*cell.columns, range(len(floors)), floors, ceilings], schema=schema)
+    vectors = _vectors(sample)
+    size = max(1, int(len(sample) * sample["_share"][0].as_py()))
+    leaves = _Region.whole(vectors[np.lexsort(vectors.T)]).divide(size)
+    bounds = [[leaf.floor for leaf in leaves], [leaf.ceiling for leaf in leaves]]
+    cell = sample.select(schema.names[:-3]).take(np.zeros(len(leaves), int))
+    return pa.table([*cell.columns, range(len(leaves)), *bounds], schema=schema)
 
 
 def search_block(
@@ -55,7 +32,10 @@ def search_block(
 ) -> pa.Table:
     """The queries with their ``k`` nearest examples as the last column of ``schema``."""
     examples = examples.sort_by([(name, "ascending") for name in tie_order])
-    query, example, distance = _candidates(queries, examples, k, apart, stretch)
+    pairs = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    if len(queries) and len(examples):
+        pairs += _BlockSearch(queries, examples, k, apart).run(stretch)
+    query, example, distance = (np.concatenate(column) for column in zip(*pairs))
 
     order = np.lexsort((example, distance, query))
     counts = np.bincount(query, minlength=len(queries))
@@ -71,107 +51,146 @@ def search_block(
     return pa.table([*queries.select(schema.names[:-1]).columns, lists], schema=schema)
 
 
-def _candidates(
-    queries: pa.Table, examples: pa.Table, k: int, apart: str | None, stretch: float
-) -> list[np.ndarray]:
-    """Query index, example index and distance of the nearest pairs, ties at rank k included."""
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    if len(queries) and len(examples):
-        owners, own = _owners(examples, queries, apart)
-        leaves = _Leaves(_matrix(examples), owners, k)
-        probes = _matrix(queries)
-        power, ignored, reach = (queries[n].to_numpy() for n in ("_power", "_ignored", "_reach"))
-        for p in np.unique(power):
-            alike = np.flatnonzero(power == p)
-            alike = alike[np.argsort(ignored[alike], kind="stable")]
-            for at in np.array_split(alike, -(-len(alike) // _QUERIES_AT_ONCE)):
-                query, *rest = leaves.nearest(probes[at], p, ignored[at], reach[at], own[at], stretch)
-                found.append((at[query], *rest))
-    return [np.concatenate(column) for column in zip(*found)]
-
-
-class _Leaves:
-    """Examples in small groups, most of which a query can skip on their bounding box alone."""
-
-    def __init__(self, points: np.ndarray, owners: np.ndarray, k: int):
+class _Region:
+    """The points above ``floor`` and up to ``ceiling``, whose box is from ``low`` to ``high``."""
+
+    def __init__(self, points: np.ndarray, rows: np.ndarray, floor: np.ndarray, ceiling: np.ndarray):
+        self.points, self.rows = points, rows
+        self.floor, self.ceiling = floor, ceiling
+        self.low, self.high = points.min(axis=1), points.max(axis=1)
+        self.halves = ()
+
+    @classmethod
+    def whole(cls, vectors: np.ndarray) -> "_Region":
+        """All of space. ``points`` holds the vectors with one row per axis."""
+        unbounded = np.full(vectors.shape[1], np.inf)
+        return cls(vectors.T.copy(), np.arange(len(vectors)), -unbounded, unbounded)
+
+    def divide(self, size: int) -> list["_Region"]:
+        """Halve until each leaf has at most ``size`` points or only copies; returns the leaves."""
+        leaves, pending = [], [self]
+        while pending:
+            region = pending.pop()
+            if len(region.rows) <= size or (region.low == region.high).all():
+                region.number = len(leaves)
+                leaves.append(region)
+            else:
+                pending += region._halve()
+        return leaves
+
+    def _halve(self) -> tuple["_Region", "_Region"]:
+        """Cutting at the mean isolates sensor faults, which would otherwise stretch every box."""
+        centre = self.points.mean(axis=1)
+        deviation = np.abs(self.points - centre[:, None]).sum(axis=1)
+        self.axis = axis = np.where(self.low < self.high, deviation, -1).argmax()
+        cut = min(max(centre[axis], self.low[axis]), np.nextafter(self.high[axis], -np.inf))
+        on_axis, below = np.arange(len(centre)) == axis, self.points[axis] <= cut
+        sides = (
+            (below, self.floor, np.where(on_axis, cut, self.ceiling)),
+            (~below, np.where(on_axis, cut, self.floor), self.ceiling),
+        )
+        self.halves = tuple(
+            _Region(self.points.compress(inside, axis=1), self.rows[inside], floor, ceiling)
+            for inside, floor, ceiling in sides
+        )
+        self.points = self.rows = None
+        return self.halves
+
+
+class _BlockSearch:
+    """Compares each query only with the leaves whose box is nearer than its k-th neighbour."""
+
+    def __init__(self, queries: pa.Table, examples: pa.Table, k: int, apart: str | None):
         self.k = k
-        self.owners = owners
-        self.rows = [_trim_copies(rows, owners, k) for rows, *_ in split_space(points, _LEAF_ROWS)]
-        self.axes = [np.ascontiguousarray(points[rows].T) for rows in self.rows]
-        self.low = np.column_stack([axes.min(axis=1) for axes in self.axes])
-        self.high = np.column_stack([axes.max(axis=1) for axes in self.axes])
-
-    def nearest(
-        self,
-        probes: np.ndarray,
-        power: int,
-        ignored: np.ndarray,
-        reach: np.ndarray,
-        own: np.ndarray,
-        stretch: float,
-    ) -> list[np.ndarray]:
-        """Each query tries its closest leaves first, which makes its radius tight for the rest."""
-        gaps = self._gaps(probes, power, ignored)
-        first = min(_FIRST_LEAVES, len(gaps)) - 1
-        closest = gaps <= np.partition(gaps, first, axis=0)[first]
-        # The k smallest distances so far; the last column is each query's radius.
-        best = np.repeat(reach[:, None], self.k, axis=1)
-        pairs = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-        for wave in (closest, ~closest):
-            for leaf, (rows, axes) in enumerate(zip(self.rows, self.axes)):
-                at = np.flatnonzero(wave[leaf] & (gaps[leaf] * stretch <= best[:, -1]))
-                if not len(at):
-                    continue
-                visitors = probes[at].T[:, :, None]
-                tile = _lengths(lambda a: visitors[a] - axes[a], len(axes), power, ignored[at])
-                eligible = own[at, None] != self.owners[rows]
-                merged = np.hstack([best[at], np.where(eligible, tile, np.inf)])
-                best[at] = np.partition(merged, self.k - 1, axis=1)[:, : self.k]
-                query, example = np.nonzero(eligible & (tile <= best[at, -1:]))
-                pairs.append((at[query], rows[example], tile[query, example]))
-        query, example, distance = (np.concatenate(column) for column in zip(*pairs))
-        within = distance <= best[query, -1]
-        return [query[within], example[within], distance[within]]
-
-    def _gaps(self, probes: np.ndarray, power: int, ignored: np.ndarray) -> np.ndarray:
-        """The distance from each leaf's box to each query, in pieces that fit the CPU cache."""
-        gaps = np.empty((len(self.rows), len(probes)))
-        for start in range(0, len(probes), _LEAF_ROWS):
-            at = slice(start, start + _LEAF_ROWS)
-            piece = probes[at].T[:, :, None]
-            gaps[:, at] = _lengths(
-                lambda a: np.minimum(np.maximum(piece[a], self.low[a]), self.high[a]) - piece[a],
-                len(piece),
-                power,
-                ignored[at],
-            ).T
-        return gaps
-
-
-def _lengths(
-    difference: Callable[[int], np.ndarray], width: int, power: int, ignored: np.ndarray
-) -> np.ndarray:
-    """Add up differences axis by axis, so equal rows are at exactly 0. ``ignored`` is sorted."""
-    starts = np.searchsorted(ignored, np.arange(width + 1)).tolist()
-    total = 0
-    for axis in range(width):
-        term = difference(axis)
-        term[starts[axis] : starts[axis + 1]] = 0
-        total += np.abs(term, out=term) if power == 1 else np.square(term, out=term)
-    return total if power == 1 else np.sqrt(total, out=total)
-
-
-def _trim_copies(rows: np.ndarray, owners: np.ndarray, k: int) -> np.ndarray:
-    """An oversized leaf holds copies. Whichever owner is barred, 2k of them leave the first k."""
-    if len(rows) <= _LEAF_ROWS:
-        return rows
-    by_owner = np.argsort(owners[rows], kind="stable")
-    grouped = owners[rows][by_owner]
-    among_first = np.arange(len(rows)) - np.searchsorted(grouped, grouped) < k
-    return np.sort(rows[by_owner[among_first]])[: 2 * k]
-
-
-def _owners(examples: pa.Table, queries: pa.Table, apart: str | None) -> list[np.ndarray]:
+        self.probes = _vectors(queries)
+        self.power, self.ignored = queries["_power"].to_numpy(), queries["_ignored"].to_numpy()
+        self.owners, self.own = _owner_codes(examples, queries, apart)
+        self.root = _Region.whole(_vectors(examples))
+        self.leaves = self.root.divide(_LEAF_ROWS)
+        for leaf in self.leaves:
+            self._trim_copies(leaf)
+        # The k smallest distances so far. The last column is the largest: each query's radius.
+        self.best = np.repeat(queries["_reach"].to_numpy()[:, None], k, axis=1)
+        self.pairs = []
+
+    def run(self, stretch: float) -> list[tuple[np.ndarray, ...]]:
+        """Query index, example index and distance of the nearest pairs, ties at rank k included."""
+        radius = self.best[:, -1]
+        home = np.full(len(radius), -2)
+
+        def lies_in(parent: _Region, half: _Region, at: np.ndarray) -> np.ndarray:
+            position = self.probes[at, parent.axis]
+            return (position > half.floor[parent.axis]) & (position <= half.ceiling[parent.axis])
+
+        def reaches(parent: _Region, half: _Region, at: np.ndarray) -> np.ndarray:
+            return self._gaps(half, at) * (stretch - 1e-12) <= radius[at]
+
+        for power in np.unique(self.power):
+            alike = np.flatnonzero(self.power == power)
+            alike = alike[np.argsort(self.ignored[alike], kind="stable")]
+            # A query without a radius gets one from its own leaf and the two beside it.
+            for leaf, at in self._walk(alike[np.isinf(radius[alike])], lies_in):
+                home[at] = leaf.number
+                self._scan(self.leaves[max(leaf.number - 1, 0) : leaf.number + 2], at)
+            for leaf, at in self._walk(alike, reaches):
+                self._scan([leaf], at[np.abs(home[at] - leaf.number) > 1])
+        return [(q[d <= radius[q]], e[d <= radius[q]], d[d <= radius[q]]) for q, e, d in self.pairs]
+
+    def _walk(self, queries: np.ndarray, enters: Callable) -> Iterator[tuple[_Region, np.ndarray]]:
+        """Each leaf with the queries that ``enters`` lets into every region on the way there."""
+        pending = [(None, self.root, queries)]
+        while pending:
+            parent, region, at = pending.pop()
+            at = at[enters(parent, region, at)] if parent else at
+            if len(at) and region.halves:
+                pending += [(region, half, at) for half in region.halves]
+            elif len(at):
+                yield region, at
+
+    def _gaps(self, region: _Region, at: np.ndarray) -> np.ndarray:
+        probes, power = self.probes.take(at, axis=0), int(self.power[at[0]])
+        gaps = np.abs(np.minimum(np.maximum(probes, region.low), region.high) - probes)
+        skipping = np.flatnonzero(self.ignored[at] >= 0)
+        gaps[skipping, self.ignored[at[skipping]]] = 0
+        return (gaps**power @ np.ones(len(region.low))) ** (1 / power)
+
+    def _scan(self, leaves: list[_Region], queries: np.ndarray) -> None:
+        points = np.hstack([leaf.points for leaf in leaves])
+        rows = np.hstack([leaf.rows for leaf in leaves])
+        for start in range(0, len(queries), _TILE_QUERIES):
+            at = queries[start : start + _TILE_QUERIES]
+            tile = self._distances(at, points)
+            tile[self.own[at, None] == self.owners[rows]] = np.inf
+            merged = np.partition(np.hstack([self.best[at], tile]), self.k - 1, axis=1)
+            self.best[at] = merged[:, : self.k]
+            near = np.flatnonzero(tile <= np.nan_to_num(self.best[at, -1:]))
+            self.pairs.append((at[near // len(rows)], rows[near % len(rows)], tile.ravel()[near]))
+
+    def _distances(self, at: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """Differences are added up axis by axis, so equal rows are at a distance of exactly 0."""
+        manhattan = self.power[at[0]] == 1
+        skip = np.searchsorted(self.ignored[at], np.arange(len(points) + 1)).tolist()
+        total, term = np.zeros((2, len(at), points.shape[1]))
+        # The product of (p, 1) and (1, -x) is exactly p - x, and much faster than broadcasting.
+        left, right = np.ones((len(points), len(at), 2)), np.ones((len(points), 2, points.shape[1]))
+        left[:, :, 0], right[:, 1] = self.probes[at].T, -points
+        for axis in range(len(points)):
+            np.dot(left[axis], right[axis], out=term)
+            term[skip[axis] : skip[axis + 1]] = 0
+            total += np.abs(term, out=term) if manhattan else np.square(term, out=term)
+        return total if manhattan else np.sqrt(total, out=total)
+
+    def _trim_copies(self, leaf: _Region) -> None:
+        """An oversized leaf holds copies. Whichever owner is barred, 2k of them hold the first k."""
+        if len(leaf.rows) > _LEAF_ROWS:
+            by_owner = np.argsort(self.owners[leaf.rows], kind="stable")
+            owners = self.owners[leaf.rows[by_owner]]
+            among_first = np.arange(len(owners)) - np.searchsorted(owners, owners) < self.k
+            kept = np.sort(by_owner[among_first])[: 2 * self.k]
+            leaf.points, leaf.rows = leaf.points[:, kept], leaf.rows[kept]
+
+
+def _owner_codes(examples: pa.Table, queries: pa.Table, apart: str | None) -> list[np.ndarray]:
     """Codes that are equal exactly where an example is barred from being a query's neighbour."""
     if apart is None:
         return [np.zeros(len(examples), np.int8), np.ones(len(queries), np.int8)]
@@ -179,5 +198,5 @@ def _owners(examples: pa.Table, queries: pa.Table, apart: str | None) -> list[np
     return [pc.index_in(side[apart], known).fill_null(-1).to_numpy() for side in (examples, queries)]
 
 
-def _matrix(table: pa.Table) -> np.ndarray:
+def _vectors(table: pa.Table) -> np.ndarray:
     return table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)

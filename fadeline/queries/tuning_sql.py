@@ -63,10 +63,10 @@ def tuned_predictions(rows: str, queries: str | None = None) -> str:
     train = f"SELECT data_set AS fit, * FROM ({rows}) WHERE fold IS NOT NULL"
     found = neighbours_of(f"SELECT data_set AS fit, * FROM ({queries})", train, max(K_VALUES), _METRICS)
     return f"""
+    WITH w AS MATERIALIZED ({winners_of(rows)})
     SELECT data_set, train_rows, k, weights, w.metric, cv_rmse, battery_id, cycle_number, actual_rul,
         {_PREDICTION} AS predicted_rul
-    FROM ({found}) n
-        JOIN ({winners_of(rows)}) w ON fit = data_set AND n.metric = w.metric AND neighbour_rank <= k
+    FROM ({found}) n JOIN w ON fit = data_set AND n.metric = w.metric AND neighbour_rank <= k
     GROUP BY data_set, train_rows, k, weights, w.metric, cv_rmse, battery_id, cycle_number,
         actual_rul"""
 

@@ -1,14 +1,33 @@
-"""Comparing results with each other and with SQL."""
+"""Comparing results with each other and with SQL, and stopping jobs half way."""
 
 import datetime
+import itertools
 import math
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+class Stopped(Exception):
+    """Stands in for a job that is killed."""
+
+
+def stopping_at(owner, name: str, call: int = 1):
+    """A context in which the job stops right after the given call of a function has finished."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def stop_afterwards(*args, **kwargs):
+        result = original(*args, **kwargs)
+        if next(calls) == call:
+            raise Stopped
+        return result
+
+    return mock.patch.object(owner, name, stop_afterwards)
+
+
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

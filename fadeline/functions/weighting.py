@@ -1,4 +1,4 @@
-"""Turning a list of neighbours into a prediction."""
+"""Turning the sorted array ``neighbours`` into a prediction."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,22 +8,30 @@ from fadeline.schema import LABEL
 WEIGHTS = ("uniform", "distance")
 
 
-def neighbour_mean(weights: Column | str, k: str | None = None, label: str = LABEL) -> Column:
-    """The mean ``label`` of the sorted array ``neighbours``, or of as many as column ``k`` says.
+def votes(weights: Column | str, label: str = LABEL) -> dict[str, Column]:
+    """Columns for ``withColumns``: each neighbour's weight, and its ``label`` times that weight.
 
     With ``uniform`` weights all count alike. With ``distance`` weights each counts in inverse
-    proportion to its distance, and those at distance 0, if any, share all the weight. The mean of
-    no neighbours is null.
+    proportion to its distance, and those at distance 0, if any, share all the weight.
     """
-    nearest = f"slice(neighbours, 1, int({k}))" if k else "neighbours"
-
-    def mean(weight: str) -> Column:
-        weighted = f"aggregate({nearest}, 0d, (total, n) -> total + n.{label} * {weight})"
-        total_weight = f"aggregate({nearest}, 0d, (total, n) -> total + {weight})"
-        return F.expr(f"try_divide({weighted}, {total_weight})")
-
-    return (
-        F.when(F.lit(weights) == "uniform", mean("1d"))
-        .when(F.expr("get(neighbours, 0).distance = 0"), mean("double(n.distance = 0)"))
-        .otherwise(mean("1d / n.distance"))
-    )
+
+    def weighted(value: str) -> Column:
+        def each(term: str) -> Column:
+            return F.expr(f"transform(neighbours, n -> {term})")
+
+        return (
+            F.when(F.lit(weights) == "uniform", each(f"double({value})"))
+            .when(F.expr("get(neighbours, 0).distance = 0"), each(f"{value} * double(n.distance = 0)"))
+            .otherwise(each(f"{value} / n.distance"))
+        )
+
+    return {"_weights": weighted("1d"), "_votes": weighted(f"n.{label}")}
+
+
+def mean_vote(k: str = "size(_votes)") -> Column:
+    """The weighted mean of the first ``k`` ``votes``, by default of all; null if there are none."""
+    sums = [
+        f"aggregate(slice({terms}, 1, int({k})), 0d, (total, term) -> total + term)"
+        for terms in ("_votes", "_weights")
+    ]
+    return F.expr(f"try_divide({', '.join(sums)})")

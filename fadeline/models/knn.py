@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fadeline.errors import BadInputError
-from fadeline.functions.weighting import WEIGHTS, neighbour_mean
+from fadeline.functions.weighting import WEIGHTS, mean_vote, votes
 from fadeline.models.base import LifeModel
 from fadeline.neighbours.join import METRICS, nearest_neighbours
 from fadeline.operators.scaling import Scaler, without_slot
@@ -86,11 +86,11 @@ class NeighbourModel(LifeModel):
     def predict(self, cycles: DataFrame, keep: Sequence[str] = KEY, **search: Any) -> DataFrame:
         """Also gives ``nearest_distance``: a large one means that no training row is similar."""
         found = self.neighbours(cycles, keep, [LABEL], **search)
-        results = {
-            "predicted_rul": neighbour_mean(self.settings.weights),
-            "nearest_distance": F.get("neighbours", 0)["distance"],
-        }
-        return found.withColumns(results).drop("neighbours")
+        return found.withColumns(votes(self.settings.weights)).select(
+            *found.columns[:-1],
+            mean_vote().alias("predicted_rul"),
+            F.expr("get(neighbours, 0).distance").alias("nearest_distance"),
+        )
 
     def evaluate(self, cycles: DataFrame, keep: Sequence[str] = (), **search: Any) -> DataFrame:
         """Also keeps the group columns and the columns ``keep``."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fadeline.functions import accuracy
-from fadeline.functions.weighting import neighbour_mean
+from fadeline.functions.weighting import mean_vote, votes
 from fadeline.models import tuning
 from fadeline.models.knn import NeighbourModel
 from fadeline.operators.joins import broadcast_if_small
@@ -37,6 +37,7 @@ def tune_and_evaluate_each(cycles: DataFrame, data_set: str) -> DataFrame:
         k=max(tuning.K_VALUES),
         metric=F.col("metric"),
     )
-    prediction = neighbour_mean(F.col("weights"), "k")
-    predictions = found.withColumns({"actual_rul": F.col(LABEL), "predicted_rul": prediction})
+    predictions = found.withColumns(votes(F.col("weights"))).withColumns(
+        {"actual_rul": F.col(LABEL), "predicted_rul": mean_vote("k")}
+    )
     return predictions.groupBy(data_set, *figures).agg(*accuracy.fit_measures())

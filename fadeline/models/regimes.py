@@ -36,7 +36,9 @@ def find_regimes(cycles: DataFrame, count: int = 8, seed: int = SEED) -> Regimes
     if not cycles.isEmpty():
         points = in_repeatable_layout(points)
         features = points.select(array_to_vector("vector").alias("features"))
-        start = KMeans(k=count, seed=seed, maxIter=50, tol=0.01).fit(features).clusterCenters()
+        # The block solver fails when there are fewer distinct rows than clusters.
+        rough = KMeans(k=count, seed=seed, maxIter=50, tol=0.01, solver="row")
+        start = rough.fit(features).clusterCenters()
         seeds, means, sizes = settle(points, [tuple(centre.tolist()) for centre in start], count)
 
     distance = F.sqrt(_squared_distance(F.element_at(_literal(means or seeds), F.col("regime"))))

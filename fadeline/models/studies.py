@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fadeline.functions import accuracy, health
-from fadeline.functions.weighting import neighbour_mean
+from fadeline.functions.weighting import mean_vote, votes
 from fadeline.models.knn import STANDARD, NeighbourModel, Settings
 from fadeline.operators.end_of_life import with_eol_cycles
 from fadeline.operators.joins import attach
@@ -32,10 +32,10 @@ def accuracy_by_eol_ratio(
     )
     model = NeighbourModel.fit(relabelled.filter("fold IS NOT NULL"), settings)
     found = model.neighbours(relabelled.filter("fold IS NULL"), [*KEY, LABEL], [LABEL])
-    prediction = neighbour_mean(settings.weights, label=f"{LABEL}[slot]")
     return (
         found.select("neighbours", F.posexplode(LABEL).alias("slot", "actual_rul"))
-        .withColumn("predicted_rul", prediction)
+        .withColumns(votes(settings.weights, label=f"{LABEL}[slot]"))
+        .withColumn("predicted_rul", mean_vote())
         .groupBy(F.lit(list(percents))[F.col("slot")].cast("bigint").alias("ratio_percent"))
         .agg(
             F.count("*").alias("test_rows"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fadeline.errors import TooFewRowsError
 from fadeline.functions import accuracy
-from fadeline.functions.weighting import WEIGHTS, neighbour_mean
+from fadeline.functions.weighting import WEIGHTS, mean_vote, votes
 from fadeline.models.knn import NeighbourModel, Settings
 from fadeline.neighbours.join import METRICS
 from fadeline.operators.splitting import Split, outside_each_fold
@@ -63,20 +63,22 @@ def fold_scores(
     metrics = sorted({settings.metric for settings in grid.values()})
     held_out = train.filter(F.col("fold").isin(*folds)).withColumn("fold", F.expr("bigint(fold)"))
     found = model.neighbours(
-        held_out.withColumn("searched", F.explode(F.lit(metrics))),
-        keep=[*KEY, LABEL, "searched"],
+        held_out.withColumn("metric", F.explode(F.lit(metrics))),
+        keep=[*KEY, LABEL, "metric"],
         carry=[LABEL],
         k=max(settings.k for settings in grid.values()),
-        metric=F.col("searched"),
+        metric=F.col("metric"),
     )
     candidates = ", ".join(
-        f"struct({number}L candidate_id, {s.k}L k, '{s.weights}' weights, '{s.metric}' metric)"
+        f"struct({number}L candidate_id, {s.k}L k, '{s.weights}' its_weights, '{s.metric}' its_metric)"
         for number, s in grid.items()
     )
-    prediction = F.when(F.size("neighbours") >= F.col("k"), neighbour_mean(F.col("weights"), "k"))
+    prediction = F.when(F.expr("available >= k"), mean_vote("k"))
     return (
-        found.selectExpr("*", f"inline(array({candidates}))")
-        .filter("metric = searched")
+        found.withColumn("weights", F.explode(F.lit(list(WEIGHTS))))
+        .withColumns({**votes(F.col("weights")), "available": F.size("neighbours")})
+        .selectExpr("*", f"inline(array({candidates}))")
+        .filter("weights = its_weights AND metric = its_metric")
         .withColumns({"actual_rul": F.col(LABEL), "predicted_rul": prediction})
         .groupBy(*scope, "candidate_id", "fold", *CANDIDATE[1:])
         .agg(F.count("*").alias("validation_rows"), accuracy.rmse().alias("rmse"))

@@ -16,9 +16,11 @@ def cut_cell(sample: pa.Table, schema: pa.Schema) -> pa.Table:
     vectors = _vectors(sample)
     size = max(1, int(len(sample) * sample["_share"][0].as_py()))
     leaves = _Region.whole(vectors[np.lexsort(vectors.T)]).divide(size)
-    bounds = [[leaf.floor for leaf in leaves], [leaf.ceiling for leaf in leaves]]
-    cell = sample.select(schema.names[:-3]).take(np.zeros(len(leaves), int))
-    return pa.table([*cell.columns, range(len(leaves)), *bounds], schema=schema)
+    floors, ceilings = [leaf.floor for leaf in leaves], [leaf.ceiling for leaf in leaves]
+    axes = [np.flatnonzero(bounded) for bounded in np.isfinite(floors) | np.isfinite(ceilings)]
+    regions = [range(len(leaves)), axes, floors, ceilings]
+    cell = sample.select(schema.names[: -len(regions)]).take(np.zeros(len(leaves), int))
+    return pa.table([*cell.columns, *regions], schema=schema)
 
 
 def search_block(

@@ -20,6 +20,7 @@ from fadeline.workspace import materialise
 ship_with_tasks(block)
 
 CELL = "_cell"
+_REGION = "_number int, _axes array<int>, _floor array<double>, _ceiling array<double>"
 _SAMPLE_ROWS = 8192
 # No region gets less than this share of its parent's sample, which limits the fan-out.
 _SMALLEST_SHARE = 1 / 24
@@ -33,15 +34,14 @@ _ROUNDING_ROOM = 1 + 1e-9
 class CellTree:
     """The examples with their ``CELL``, and the levels that lead from the root to those cells.
 
-    A level has one row per cell: its ``_parent``, its region between ``_floor`` and ``_ceiling``,
-    and the bounding box of its rows from ``_low`` to ``_high``. A cell that needs no further cut is
-    its own only child, without a region. ``by`` names columns that have a tree per value.
+    A level has one row per cell: its ``_parent``, its region between ``_floor`` and ``_ceiling``
+    on the ``_axes`` that were cut, and the bounding box of its rows from ``_low`` to ``_high``. A
+    cell that needs no further cut is its own only child. There is one tree per value of ``by``.
     """
 
     examples: DataFrame
     levels: list[DataFrame]
     by: list[str]
-    width: int
 
     @classmethod
     def grow(cls, examples: DataFrame, by: list[str], cell_rows: int) -> "CellTree":
@@ -58,26 +58,28 @@ class CellTree:
                     _uncut(cells.filter(~too_large), keys)
                 )
             )
-            examples = _descend(examples, broadcast_if_small(regions), by, _in_region(width))
+            examples = _descend(examples, broadcast_if_small(regions), by, _in_region())
             examples = materialise(examples)
             cells = materialise(_extents(examples, keys, width))
             levels.append(broadcast_if_small(materialise(regions.join(cells, keys))))
-        return cls(examples, levels, by, width)
+        return cls(examples, levels, by)
 
     def at_home(self, queries: DataFrame) -> DataFrame:
         """Move queries from the root to the cell they lie in; null in a group without examples."""
         for level in self.levels:
-            queries = _descend(queries, level, self.by, _in_region(self.width), "left")
+            queries = _descend(queries, level, self.by, _in_region(), "left")
         return queries
 
     def within_reach(self, queries: DataFrame, stretch: float) -> DataFrame:
         """Copy queries from the root to each cell whose box is within ``_reach`` / ``stretch``."""
-        gaps = " + ".join(
-            f"pow(if(_ignored = {i}, 0, greatest(_low[{i}] - vector[{i}], "
-            f"vector[{i}] - _high[{i}], 0)), _power)"
-            for i in range(self.width)
+        reach = f"_reach * {_ROUNDING_ROOM / stretch}d"
+        gap = "if(i = _ignored, 0d, greatest(_low[i] - vector[i], vector[i] - _high[i], 0d))"
+        terms = f"transform(vector, (_, i) -> pow({gap}, _power))"
+        # One of the few axes on which it was cut rules out most cells at once.
+        in_reach = F.expr(
+            f"forall(_axes, i -> {gap} <= {reach}) "
+            f"AND aggregate({terms}, 0d, (total, term) -> total + term) <= pow({reach}, _power)"
         )
-        in_reach = F.expr(f"{gaps} <= pow(_reach * {_ROUNDING_ROOM / stretch}d, _power)")
         for level in self.levels:
             queries = _descend(queries, level, self.by, in_reach)
         return queries
@@ -98,9 +100,8 @@ def _descend(
     return joined.withColumn(CELL, F.col("_child")).select(*rows.columns)
 
 
-def _in_region(width: int) -> Column:
-    bounds = (f"vector[{i}] > _floor[{i}] AND vector[{i}] <= _ceiling[{i}]" for i in range(width))
-    return F.expr(f"_floor IS NULL OR {' AND '.join(bounds)}")
+def _in_region() -> Column:
+    return F.expr("forall(_axes, i -> vector[i] > _floor[i] AND vector[i] <= _ceiling[i])")
 
 
 def _extents(examples: DataFrame, keys: list[str], width: int) -> DataFrame:
@@ -113,10 +114,8 @@ def _extents(examples: DataFrame, keys: list[str], width: int) -> DataFrame:
 
 
 def _uncut(cells: DataFrame, keys: list[str]) -> DataFrame:
-    anywhere = F.lit(None).cast("array<double>")
-    return cells.select(*keys).withColumns(
-        {"_parent": F.col(CELL), "_floor": anywhere, "_ceiling": anywhere}
-    )
+    unbounded = dict.fromkeys(["_axes", "_floor", "_ceiling"], F.array())
+    return cells.select(*keys).withColumns({"_parent": F.col(CELL), **unbounded})
 
 
 def _cut(examples: DataFrame, cells: DataFrame, keys: list[str], cell_rows: int) -> DataFrame:
@@ -128,8 +127,7 @@ def _cut(examples: DataFrame, cells: DataFrame, keys: list[str], cell_rows: int)
         .withColumn("_share", F.expr(f"greatest({_SMALLEST_SHARE}d, {_FILL * cell_rows}d / _rows)"))
         .select(*keys, "_share", "vector")
     )
-    region = StructType.fromDDL("_number bigint, _floor array<double>, _ceiling array<double>")
-    schema = StructType([*sample.select(*keys).schema.toNullable(), *region])
+    schema = StructType([*sample.select(*keys).schema.toNullable(), *StructType.fromDDL(_REGION)])
     arrow_schema = to_arrow_schema(schema)
     return (
         sample.groupBy(*keys)

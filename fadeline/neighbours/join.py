@@ -18,7 +18,8 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from fadeline.neighbours import block
 from fadeline.neighbours.cells import CELL, CellTree, stored_at_root
-from fadeline.operators.joins import SLICE, largest_group, slice_hot_keys
+from fadeline.operators.balancing import SLICE, balance
+from fadeline.operators.joins import largest_group
 from fadeline.schema import KEY
 
 METRICS = ("euclidean", "manhattan")
@@ -26,7 +27,8 @@ METRICS = ("euclidean", "manhattan")
 # The most examples and the most queries that one task holds at a time.
 CELL_ROWS = 65_536
 SLICE_ROWS = 32_768
-_SMALLEST_SLICE_ROWS = 1024
+# Arranging a block of examples takes about as long as searching it for this many queries.
+BLOCK_COST = 256
 
 
 def nearest_neighbours(
@@ -98,7 +100,7 @@ class _Search:
             return block.search_block(queries, candidates, *settings)
 
         spread = F.xxhash64(*probes.columns)
-        left, right = slice_hot_keys(probes, examples, keys, spread, _SMALLEST_SLICE_ROWS, SLICE_ROWS)
+        left, right = balance(probes, examples, keys, spread, SLICE_ROWS, BLOCK_COST)
         # Both sides often stem from one table; fresh columns keep the cogroup unambiguous.
         left, right = left.toDF(*left.columns), right.toDF(*right.columns)
         pairs = left.groupBy(*keys, SLICE).cogroup(right.groupBy(*keys, SLICE))
@@ -125,12 +127,13 @@ class _Search:
         visits = tree.within_reach(travellers, self.stretch).filter(f"{CELL} != _home")
         elsewhere = self._best_per_query(ranked.in_blocks(visits, tree.examples, keys, ["_query"]))
 
-        merged = F.sort_array(F.concat("neighbours", F.coalesce("_elsewhere", F.array())))
-        wanted = ["distance", *self.carry]
-        neighbours = F.transform(
-            F.slice(merged, 1, self.k), lambda n: F.struct(*[n[name].alias(name) for name in wanted])
+        both = f"slice(sort_array(neighbours || _elsewhere), 1, {self.k})"
+        wanted = [F.col("_merged")[name].alias(name) for name in ("distance", *self.carry)]
+        return (
+            home.join(elsewhere, "_query", "left")
+            .withColumn("_merged", F.expr(f"if(_elsewhere IS NULL, neighbours, {both})"))
+            .select(*kept, F.arrays_zip(*wanted).alias("neighbours"))
         )
-        return home.join(elsewhere, "_query", "left").select(*kept, neighbours.alias("neighbours"))
 
     def _best_per_query(self, found: DataFrame) -> DataFrame:
         entries = found.select("_query", F.explode("neighbours").alias("_entry"))
@@ -142,14 +145,18 @@ class _Search:
 
         Where a query bars one value of ``apart``, k copies per value and 2k in all are enough.
         """
-        copies = [*self.by, "vector"]
+        digest = F.xxhash64(*self.by, "vector")
+        if largest_group(examples.select(digest.alias("digest")), ["digest"]) <= CELL_ROWS // 64:
+            return examples
+        # Leading with the digest spares the sort most comparisons of whole vectors.
+        copies = [digest, *self.by, "vector"]
         if self.apart is None:
             return _first_rows(examples, copies, self.tie_order, self.k)
         per_owner = _first_rows(examples, [*copies, self.apart], self.tie_order, self.k)
         return _first_rows(per_owner, copies, self.tie_order, 2 * self.k)
 
 
-def _first_rows(rows: DataFrame, group: list[str], order: list[str], count: int) -> DataFrame:
+def _first_rows(rows: DataFrame, group: list[Column | str], order: list[str], count: int) -> DataFrame:
     """Spark applies this limit before the shuffle too, so a hot group arrives trimmed."""
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("_position", position).filter(f"_position <= {count}").drop("_position")

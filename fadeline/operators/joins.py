@@ -1,16 +1,13 @@
-"""Joins that stay safe when one side is large or one key is hot."""
+"""Joins, and the size checks that decide how they and other steps are carried out."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fadeline.functions.names import identifier
-from fadeline.workspace import materialise
 
 BROADCAST_BYTES = 64 * 2**20
-SLICE = "_slice"
 
 
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -37,40 +34,6 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if size <= BROADCAST_BYTES else table
 
 
-def slice_hot_keys(
-    many: DataFrame,
-    shared: DataFrame,
-    keys: Sequence[str],
-    spread: Column,
-    min_rows: int,
-    max_rows: int,
-) -> tuple[DataFrame, DataFrame]:
-    """Salt both sides of a join on ``keys``, adding the further join key ``SLICE``.
-
-    The rows that ``many`` holds for a key are dealt by the hash ``spread`` to slices of about
-    ``max_rows`` at most, and smaller ones down to ``min_rows`` if cores would idle otherwise. The
-    key's rows in ``shared`` are repeated for each of its slices.
-    """
-    load = many.groupBy(*keys).count()
-    total, mean, peak = load.agg(F.sum("count"), F.avg("count"), F.max("count")).first()
-    per_core = math.ceil((total or 0) / many.sparkSession.sparkContext.defaultParallelism)
-    slice_rows = min(max_rows, max(min_rows, per_core))
-
-    if not peak or peak <= slice_rows:
-        slices = F.lit(1)
-    elif peak <= 1.5 * mean:
-        slices = F.lit(math.ceil(peak / slice_rows))
-    else:
-        needed = load.select(*keys, F.ceil(F.col("count") / slice_rows).alias("_slices"))
-        hot = broadcast_if_small(materialise(needed.filter("_slices > 1")))
-        many, shared = attach(many, hot, keys), attach(shared, hot, keys)
-        slices = F.coalesce("_slices", F.lit(1)).cast("int")
-    return (
-        many.withColumn(SLICE, F.pmod(spread, slices).cast("int")).drop("_slices"),
-        shared.withColumn(SLICE, F.explode(F.sequence(F.lit(0), slices - 1))).drop("_slices"),
-    )
-
-
 def _field_bytes(column: str, kind: str) -> str:
     if kind == "string":
         return f"16L + coalesce(octet_length({column}), 0)"

@@ -21,9 +21,19 @@ _ROWS_PER_RUN = 2**33
 
 def numbered(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
     """Number all rows from 1 in a total ``order``; returns them with their count."""
-    runs = sorted_runs(rows, order)
-    before, count = _earlier_runs(runs, F.count("*"), "bigint")
-    return runs.withColumn(name, before + F.col("_row") + 1).drop(RUN, "_row"), count
+    return _number(sorted_runs(rows, order), name)
+
+
+def numbered_by_digest(
+    rows: DataFrame, digest: Column, ties: Order, name: str
+) -> tuple[DataFrame, int]:
+    """``numbered`` for a hexadecimal digest, which is spread evenly and needs no sampling pass."""
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    count = max(configured, spark.sparkContext.defaultParallelism)
+    run = F.expr(f"int(bigint(conv(left(_digest, 8), 16, 10)) * {count} div {16**8})")
+    runs = rows.withColumn("_digest", digest).repartitionById(count, run)
+    return _number(_store_runs(runs.sortWithinPartitions("_digest", *ties).drop("_digest")), name)
 
 
 def with_running_total(rows: DataFrame, order: Order, term: str, name: str) -> DataFrame:
@@ -42,11 +52,19 @@ def top(rows: DataFrame, order: Order, count: int, name: str) -> DataFrame:
 
 def sorted_runs(rows: DataFrame, order: Order) -> DataFrame:
     """Store the rows as consecutive runs of similar size, adding ``RUN`` and ``_row`` within it."""
-    runs = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return _store_runs(rows.repartitionByRange(*order).sortWithinPartitions(*order))
+
+
+def _store_runs(runs: DataFrame) -> DataFrame:
     row = F.monotonically_increasing_id() % _ROWS_PER_RUN
     return materialise(runs.withColumns({RUN: F.spark_partition_id(), "_row": row}))
 
 
+def _number(runs: DataFrame, name: str) -> tuple[DataFrame, int]:
+    before, count = _earlier_runs(runs, F.count("*"), "bigint")
+    return runs.withColumn(name, before + F.col("_row") + 1).drop(RUN, "_row"), count
+
+
 def _earlier_runs(runs: DataFrame, total: Column, kind: str) -> tuple[Column, int | float]:
     """The total of the runs before a row's own, and that of all runs."""
     totals = dict(runs.groupBy(RUN).agg(F.zeroifnull(total)).collect())

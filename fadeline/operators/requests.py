@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 
 from fadeline.functions import health
 from fadeline.operators import correlation
+from fadeline.operators.balancing import SLICE, balance
 from fadeline.operators.degradation import RUL_CORRELATES, degradation_summary, wear_findings
 from fadeline.operators.end_of_life import with_eol_cycles
-from fadeline.operators.joins import SLICE, slice_hot_keys
 from fadeline.schema import EOL_RATIO, HIGHEST_EOL_RATIO, KEY, LABEL, LOWEST_EOL_RATIO
 from fadeline.workspace import materialise
 
 # One pass over the cycles serves this many ratios; the dashboard's slider offers 21.
 RATIOS_PER_PASS = 32
-# The requests for a popular battery are joined to its cycles in slices of this many.
+# One task joins at most this many picks, each to at most a stretch of this many cycles.
 PICKS_PER_SLICE = 2000
+_STRETCH_CYCLES = 4096
 _TOP_CORRELATE = ("top_feature", "top_correlation")
 
 
@@ -63,11 +64,12 @@ def requested_findings(requests: DataFrame, cycles: DataFrame) -> DataFrame:
 
 def requested_curves(requests: DataFrame, cycles: DataFrame) -> DataFrame:
     """The capacity and health of each hand-picked battery per request, with the request's line."""
+    stretch = ["battery_id", "_stretch"]
+    cycles = cycles.withColumn("_stretch", F.expr(f"cycle_number div {_STRETCH_CYCLES}"))
     picks = _picks(_with_ratio(requests).filter(_has_valid_ratio()))
-    picks, cycles = slice_hot_keys(
-        picks, cycles, ["battery_id"], F.xxhash64("request_id"), PICKS_PER_SLICE, PICKS_PER_SLICE
-    )
-    return picks.join(cycles, ["battery_id", SLICE]).selectExpr(
+    picks = picks.join(cycles.select(*stretch).distinct(), "battery_id")
+    picks, cycles = balance(picks, cycles, stretch, F.xxhash64("request_id"), PICKS_PER_SLICE)
+    return picks.join(cycles, [*stretch, SLICE]).selectExpr(
         "request_id", *KEY, "capacity_ah", "soh_percent", "ratio * 100 AS threshold_percent"
     )
 

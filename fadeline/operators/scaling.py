@@ -20,6 +20,9 @@ from fadeline.schema import FEATURES, SCALED_COLUMNS
 from fadeline.workspace import materialise
 
 STATISTICS = ("median_value", "mean_value", "scale_value")
+# Formulas for the value x of feature number i.
+_FILLED = "coalesce(x, median_value[i])"
+_STANDARDISED = f"({_FILLED} - mean_value[i]) / scale_value[i]"
 # An approximate median is off by at most one in this many ranks.
 _MEDIAN_ACCURACY = 5000
 
@@ -100,33 +103,30 @@ class Scaler:
 
     def fill(self, rows: DataFrame) -> DataFrame:
         """Add ``<feature>_filled`` for each feature, with the median in place of null."""
-        filled = zip(self._filled(), self.features)
-        return self._add(rows, *[f"{x} AS {identifier(f'{name}_filled')}" for x, name in filled])
+        return self._as_columns(rows, _FILLED, "filled")
 
     def standardise(self, rows: DataFrame) -> DataFrame:
         """Add ``<feature>_z`` for each feature; it is null if the feature never had a value."""
-        scores = zip(self._scores(), self.features)
-        return self._add(rows, *[f"{z} AS {identifier(f'{name}_z')}" for z, name in scores])
+        return self._as_columns(rows, _STANDARDISED, "z")
 
     def vectors(self, rows: DataFrame) -> DataFrame:
         """Add the standardised ``vector``. A feature without values is 0 and adds no distance."""
-        return self._add(rows, _vector(self._scores()))
+        return self._as_vector(rows, f"coalesce(nanvl({_STANDARDISED}, 0d), 0d)")
 
     def filled_vectors(self, rows: DataFrame) -> DataFrame:
         """Add a ``vector`` that is filled but keeps the features' own units."""
-        return self._add(rows, _vector(self._filled()))
+        return self._as_vector(rows, f"coalesce({_FILLED}, 0d)")
 
-    def _filled(self) -> list[str]:
-        return [
-            f"coalesce(double({identifier(name)}), median_value[{i}])"
-            for i, name in enumerate(self.features)
-        ]
+    def _as_vector(self, rows: DataFrame, formula: str) -> DataFrame:
+        """Written out per feature, the formula would make a method too long for the JIT compiler."""
+        raw = ", ".join(f"double({identifier(name)})" for name in self.features)
+        vector = f"transform(array({raw}), (x, i) -> {formula}) AS vector"
+        return attach(rows, self.packed, self.by).selectExpr("*", vector).drop(*STATISTICS)
 
-    def _scores(self) -> list[str]:
-        return [f"({x} - mean_value[{i}]) / scale_value[{i}]" for i, x in enumerate(self._filled())]
-
-    def _add(self, rows: DataFrame, *columns: str) -> DataFrame:
-        return attach(rows, self.packed, self.by).selectExpr("*", *columns).drop(*STATISTICS)
+    def _as_columns(self, rows: DataFrame, formula: str, suffix: str) -> DataFrame:
+        names = [identifier(f"{name}_{suffix}") for name in self.features]
+        entries = [f"vector[{i}] AS {name}" for i, name in enumerate(names)]
+        return self._as_vector(rows, formula).selectExpr("*", *entries).drop("vector")
 
 
 def scaled_table(cycles: DataFrame) -> DataFrame:
@@ -137,7 +137,3 @@ def scaled_table(cycles: DataFrame) -> DataFrame:
 def without_slot(array: str, slot: int) -> Column:
     """The array column without its entry at ``slot``, counted from 0."""
     return F.filter(array, lambda _, index: index != slot)
-
-
-def _vector(entries: list[str]) -> str:
-    return f"array({', '.join(f'coalesce(nanvl({entry}, 0d), 0d)' for entry in entries)}) AS vector"

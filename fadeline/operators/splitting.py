@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fadeline.errors import BadInputError
 from fadeline.operators.joins import broadcast_if_small
-from fadeline.operators.ordering import numbered
+from fadeline.operators.ordering import numbered, numbered_by_digest
 from fadeline.schema import FOLDS, KEY, SEED, TEST_SHARE
 from fadeline.workspace import materialise
 
@@ -54,7 +54,7 @@ def split_cycles(
     battery fall on both sides, so errors are lower than they will be for a new battery.
     """
     share = _checked_share(test_share, folds)
-    shuffled, total = numbered(cycles, [_digest(seed, *KEY), *KEY], "shuffle_position")
+    shuffled, total = numbered_by_digest(cycles, _digest(seed, *KEY), KEY, "shuffle_position")
     test_rows = math.ceil(total * share)
     train_rows = total - test_rows
     sizes = {"train_rows": F.lit(train_rows), "test_rows": F.lit(test_rows)}
@@ -86,8 +86,8 @@ def split_each(
 def battery_folds(cycles: DataFrame, seed: int = SEED, folds: int = FOLDS) -> Split:
     """Deal whole batteries, in shuffled order, to the folds in turn. No row is left for testing."""
     cycles = materialise(cycles)
-    order = [_digest(seed, "battery_id"), "battery_id"]
-    batteries, _ = numbered(cycles.select("battery_id").distinct(), order, "_position")
+    ids = cycles.select("battery_id").distinct()
+    batteries, _ = numbered_by_digest(ids, _digest(seed, "battery_id"), ["battery_id"], "_position")
     dealt = batteries.selectExpr("battery_id", f"(_position - 1) % {folds} + 1 AS fold")
     return Split.given(cycles.join(broadcast_if_small(dealt), "battery_id"))
 

@@ -115,7 +115,8 @@ def neighbours_of(
     SELECT q.fit, metric, q.battery_id, q.cycle_number, q.rul_cycles AS actual_rul,
         t.battery_id AS neighbour_battery_id, t.cycle_number AS neighbour_cycle_number,
         t.rul_cycles AS label,
-        CASE metric WHEN 'manhattan' THEN {" + ".join(gaps)} ELSE sqrt({squares}) END AS distance,
+        CASE WHEN t.battery_id IS NULL THEN NULL WHEN metric = 'manhattan' THEN {" + ".join(gaps)}
+            ELSE sqrt({squares}) END AS distance,
         row_number() OVER (
             PARTITION BY q.fit, metric, q.battery_id, q.cycle_number
             ORDER BY distance, t.battery_id, t.cycle_number) AS neighbour_rank

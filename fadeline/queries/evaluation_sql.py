@@ -62,7 +62,7 @@ ends AS MATERIALIZED ({EOL_BY_RATIO}),
 relabelled AS (
     SELECT own.ratio_percent, n.battery_id, cycle_number, distance,
         greatest(own.eol_cycle - cycle_number, 0) AS actual_rul,
-        greatest(other.eol_cycle - neighbour_cycle_number, 0) AS label
+        greatest(other.eol_cycle, neighbour_cycle_number) - neighbour_cycle_number AS label
     FROM ({neighbours_of(TEST_ROWS, TRAINING_ROWS, 3)}) n
         JOIN ends own ON own.battery_id = n.battery_id
         LEFT JOIN ends other

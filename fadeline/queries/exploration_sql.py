@@ -42,11 +42,13 @@ SELECT battery_id, cycle_number, soh_percent, 80e0 AS threshold_percent FROM cyc
 
 DEGRADATION_RANKING = f"{_WITH_RANKING} FROM ranking"
 
-CORRELATION_MATRIX = f"""{WITH_CYCLES}, cells AS ({feature_cells("FROM cycles", HEAT_MAP_COLUMNS)})
-SELECT a.feature AS feature_a, b.feature AS feature_b,
-    {_correlation("a.value", "b.value")} AS correlation
-FROM cells a JOIN cells b USING (battery_id, cycle_number)
-GROUP BY a.feature, b.feature"""
+CORRELATION_MATRIX = f"""{WITH_CYCLES}, cells AS ({feature_cells("FROM cycles", HEAT_MAP_COLUMNS)}),
+names AS (SELECT unnest({list(HEAT_MAP_COLUMNS)}) AS name)
+SELECT x.name AS feature_a, y.name AS feature_b, {_correlation("a.value", "b.value")} AS correlation
+FROM names x CROSS JOIN names y
+    LEFT JOIN (cells a JOIN cells b USING (battery_id, cycle_number))
+        ON a.feature = x.name AND b.feature = y.name
+GROUP BY x.name, y.name"""
 
 RUL_CORRELATIONS = f"{WITH_CYCLES} SELECT feature, correlation FROM ({_DEFAULT_CORRELATIONS})"
 

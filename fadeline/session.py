@@ -8,6 +8,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Checkpoints are written and read with this serialiser.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Split a hot join key even when that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams checkpoint every batch; let Spark drop the files once nothing refers to them.

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from fadeline.neighbours import join
-from fadeline.operators import charge, histories, joins, quantiles, requests, selection
+from fadeline.operators import balancing, charge, histories, joins, quantiles, requests, selection
 from fadeline.operators.reshape import small_table
 from fadeline.session import build_session
 from fadeline.sources import upserts
@@ -50,8 +50,10 @@ def as_if_large(spark, monkeypatch):
         (histories, "WINDOW_ROWS"): 50,
         (quantiles, "SORT_ROWS"): 2,
         (join, "CELL_ROWS"): 40,
-        (join, "SLICE_ROWS"): 30,
+        (join, "SLICE_ROWS"): 60,
+        (join, "BLOCK_COST"): 1,
         (joins, "BROADCAST_BYTES"): 0,
+        (balancing, "FEW_KEYS"): 20,
         (selection, "FILTER_IDS"): 1,
         (charge, "CYCLE_READINGS"): 20,
         (requests, "RATIOS_PER_PASS"): 4,

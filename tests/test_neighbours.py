@@ -2,10 +2,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fadeline.functions.weighting import neighbour_mean
+from fadeline.functions.weighting import WEIGHTS, mean_vote, votes
 from fadeline.neighbours.cells import CELL, CellTree, stored_at_root
 from fadeline.neighbours.join import METRICS, nearest_neighbours
-from fadeline.operators.joins import SLICE, slice_hot_keys
+from fadeline.operators import balancing
+from fadeline.operators.balancing import SLICE, balance
 from tests import brute_force
 from tests.support import assert_same_rows
 
@@ -35,14 +36,15 @@ def test_hand_computed_neighbours_and_predictions(table):
     found = nearest_neighbours(
         queries, examples, 3, F.col("metric"), carry=["id", "rul_cycles"], tie_order=["id"]
     )
-    means = [neighbour_mean(weights, "k").alias(weights) for weights in ("uniform", "distance")]
+    for weights in WEIGHTS:
+        found = found.withColumns(votes(weights)).withColumn(weights, mean_vote("k"))
     expected = [
         (1, [1, 4, 3], 80 / 3, 20.0),
         (2, [1, 4, 2], 20.0, 20.0),
         (3, [2, 3], 30.0, 20 * 2**0.5),
         (4, [2, 3, 1], 70 / 3, 170 / 7),
     ]
-    assert_same_rows(found.select("number", F.expr("slice(neighbours.id, 1, k)"), *means), expected)
+    assert_same_rows(found.select("number", F.expr("slice(neighbours.id, 1, k)"), *WEIGHTS), expected)
 
 
 @pytest.mark.parametrize("apart", [None, "owner"])
@@ -96,10 +98,12 @@ def test_cells_are_bounded_and_a_query_visits_few_of_them(table):
     assert 20_000 <= tree.within_reach(probes, stretch=1).count() < 2 * 20_000
 
 
-def test_only_hot_keys_are_sliced(spark):
+@pytest.mark.parametrize("few_keys", [10, 10_000])
+def test_a_hot_key_is_spread_evenly_and_alone_is_copied(spark, monkeypatch, few_keys):
+    monkeypatch.setattr(balancing, "FEW_KEYS", few_keys)
     many = spark.range(3000).selectExpr("id", "if(id < 1000, -1, id) AS key")
-    shared = many.select("key").distinct()
-    left, right = slice_hot_keys(many, shared, ["key"], F.xxhash64("id"), 100, 100)
-    assert left.groupBy("key", SLICE).count().agg(F.max("count")).first()[0] < 140
-    assert right.count() == 2000 + 10
+    left, right = balance(many, many.select("key").distinct(), ["key"], F.xxhash64("id"), 100)
+    loads = [row["count"] for row in left.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(loads) < 140
+    assert right.count() <= 2000 + len(loads)
     assert left.join(right, ["key", SLICE]).count() == 3000

@@ -56,14 +56,22 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """All commands and queries by name."""
+    return {
+        name: job
+        for module in _MODULES
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("fadeline", description="Battery life analytics on Spark.")
     choices = parser.add_subparsers(required=True, metavar="command")
-    for module in _MODULES:
-        for name, job in vars(module).items():
-            if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_":
-                summary = inspect.getdoc(job).splitlines()[0]
-                _add_arguments(choices.add_parser(name, help=summary, description=summary), job)
+    for name, job in jobs().items():
+        summary = inspect.getdoc(job).splitlines()[0]
+        _add_arguments(choices.add_parser(name, help=summary, description=summary), job)
     return parser
 
 
@@ -75,7 +83,8 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Callable[..., DataFrame
         else:
             flag = "--" + parameter.name.replace("_", "-")
             form = _argument_form(parameter.annotation)
-            parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **form)
+            form.update(default=parameter.default, help="default: %(default)s")
+            parser.add_argument(flag, **form)
     parser.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
     parser.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
     parser.set_defaults(job=job)

@@ -2,7 +2,7 @@
 
 
 def identifier(name: str) -> str:
-    """``name`` as a quoted column reference."""
+    """``name`` as a quoted column name."""
     return "`" + name.replace("`", "``") + "`"
 
 

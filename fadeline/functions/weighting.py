@@ -14,6 +14,7 @@ def votes(weights: Column | str, label: str = LABEL) -> dict[str, Column]:
     With ``uniform`` weights all count alike. With ``distance`` weights each counts in inverse
     proportion to its distance, and those at distance 0, if any, share all the weight.
     """
+    has_twin = F.expr("get(neighbours, 0).distance = 0")
 
     def weighted(value: str) -> Column:
         def each(term: str) -> Column:
@@ -21,7 +22,7 @@ def votes(weights: Column | str, label: str = LABEL) -> dict[str, Column]:
 
         return (
             F.when(F.lit(weights) == "uniform", each(f"double({value})"))
-            .when(F.expr("get(neighbours, 0).distance = 0"), each(f"{value} * double(n.distance = 0)"))
+            .when(has_twin, each(f"{value} * double(n.distance = 0)"))
             .otherwise(each(f"{value} / n.distance"))
         )
 

@@ -33,7 +33,9 @@ def predictions_of_all_models(split: Split) -> DataFrame:
         split.test.select(*KEY, F.col(LABEL).alias("actual_rul")),
         split.train.agg(F.avg(LABEL).alias("predicted_rul")),
     )
-    named = [rows.select(F.lit(name).alias("model_name"), "*") for name, rows in predictions.items()]
+    named = [
+        rows.select(F.lit(name).alias("model_name"), "*") for name, rows in predictions.items()
+    ]
     return reduce(DataFrame.unionByName, named)
 
 

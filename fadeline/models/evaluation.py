@@ -49,11 +49,9 @@ def largest_errors(predictions: DataFrame, count: int = 20) -> DataFrame:
 
 def density_grid(predictions: DataFrame, bin_cycles: int = 10) -> DataFrame:
     """Counts and mean residuals on a grid of actual against predicted remaining life."""
-    # A mean of labels can be exactly a half, and rounding noise must not decide which way it goes.
-    predicted = F.floor(F.col("predicted_rul") + (0.5 + accuracy.TOLERANCE))
     cells = _scored(predictions).groupBy(
         band_start(F.col("actual_rul"), bin_cycles).alias("actual_bin"),
-        band_start(predicted, bin_cycles).alias("predicted_bin"),
+        band_start(F.round("predicted_rul"), bin_cycles).alias("predicted_bin"),
     )
     return cells.agg(_test_rows(), F.avg(accuracy.residual()).alias("mean_residual"))
 

@@ -16,6 +16,8 @@ from fadeline.schema import FEATURES
 # A removal is kept only if it brings the error below this share of the previous one.
 _CLEAR_GAIN = 0.99
 
+_Errors = dict[str | None, float | None]
+
 
 def ablation(split: Split, settings: Settings = STANDARD) -> DataFrame:
     """Per feature: the test error without it, beside the error with all features."""
@@ -42,20 +44,22 @@ def backward_elimination(split: Split, settings: Settings = STANDARD) -> DataFra
         if len(model.scaler.features) == 1:
             break
         errors = _errors_without_each(model, validation)
-    schema = "round_number bigint, removed_feature string, features_left bigint, validation_rmse double"
+    schema = (
+        "round_number bigint, removed_feature string, features_left bigint, validation_rmse double"
+    )
     return small_table(split.rows.sparkSession, steps, schema)
 
 
-def _errors_without_each(model: NeighbourModel, cycles: DataFrame) -> dict[str | None, float | None]:
+def _errors_without_each(model: NeighbourModel, cycles: DataFrame) -> _Errors:
     """The RMSE on ``cycles`` by the feature that is left out, and under None with all of them."""
     features = model.scaler.features
-    trials = cycles.withColumn("left_out", F.explode(F.sequence(F.lit(-1), F.lit(len(features) - 1))))
+    trials = cycles.selectExpr("*", f"explode(sequence(-1, {len(features) - 1})) AS left_out")
     predictions = model.evaluate(trials, keep=["left_out"], ignore=F.col("left_out"))
     errors = dict(predictions.groupBy("left_out").agg(accuracy.rmse()).collect())
     return {name: errors.get(slot) for slot, name in enumerate([None, *features], start=-1)}
 
 
-def _clearly_harmful(errors: dict[str | None, float | None]) -> str | None:
+def _clearly_harmful(errors: _Errors) -> str | None:
     if errors[None] is None:
         return None
     without = {name: error for name, error in errors.items() if name is not None}

@@ -39,7 +39,7 @@ def life_estimates(model: NeighbourModel, latest: DataFrame) -> DataFrame:
 
 
 def feature_drift(scaler: Scaler, cycles: DataFrame) -> DataFrame:
-    """Per feature: how often ``cycles`` lack it, and their mean and spread in the scaler's units."""
+    """Per feature: how often ``cycles`` lack it, and their standardised mean and spread."""
     # One row per feature.
     statistics = scaler.statistics()
     filled = F.coalesce("value", "median_value")

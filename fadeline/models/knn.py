@@ -25,7 +25,7 @@ class Settings:
 
     def __post_init__(self):
         if self.k < 1 or self.weights not in WEIGHTS or self.metric not in METRICS:
-            raise BadInputError(f"{self} needs k >= 1, weights in {WEIGHTS} and metric in {METRICS}")
+            raise BadInputError(f"{self} needs k >= 1, weights in {WEIGHTS}, metric in {METRICS}")
 
 
 STANDARD = Settings(k=3, weights="distance", metric="manhattan")
@@ -76,7 +76,8 @@ class NeighbourModel(LifeModel):
     def neighbour_pairs(self, cycles: DataFrame, **search: Any) -> DataFrame:
         """One row per cycle and neighbour, with its rank, key and distance."""
         found = self.neighbours(cycles, KEY, KEY, **search)
-        return found.select(*KEY, F.posexplode("neighbours").alias("index", "neighbour")).selectExpr(
+        pairs = found.select(*KEY, F.posexplode("neighbours").alias("index", "neighbour"))
+        return pairs.selectExpr(
             *KEY,
             "index + 1L AS neighbour_rank",
             *[f"neighbour.{name} AS neighbour_{name}" for name in KEY],

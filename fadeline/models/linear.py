@@ -53,7 +53,8 @@ class RidgeModel(LifeModel):
     def predict(self, cycles: DataFrame, keep: Sequence[str] = KEY) -> DataFrame:
         terms = [f"{weight!r}d * vector[{i}]" for i, weight in enumerate(self.coefficients)]
         value = " + ".join([f"{self.intercept!r}d", *terms])
-        return self.scaler.vectors(cycles).selectExpr(*keep, f"greatest({value}, 0d) AS predicted_rul")
+        prediction = f"greatest({value}, 0d) AS predicted_rul"
+        return self.scaler.vectors(cycles).selectExpr(*keep, prediction)
 
     def terms(self) -> DataFrame:
         """One row per ``term``: the cycles of life that one standard deviation of it is worth."""
@@ -105,7 +106,8 @@ class SupportVectorModel(LifeModel):
         coefficients, objective = np.zeros(basis.size), np.inf
         for _ in range(_MAX_PASSES):
             previous, size = objective, coefficients[1:] @ coefficients[1:]
-            coefficients, loss = _solve(rows, basis, _tube_weighting(coefficients, epsilon), 1 / cost)
+            weighting = _tube_weighting(coefficients, epsilon)
+            coefficients, loss = _solve(rows, basis, weighting, 1 / cost)
             objective = cost * loss + size / 2
             if objective >= (1 - _SETTLED) * previous:
                 break
@@ -119,7 +121,8 @@ class SupportVectorModel(LifeModel):
             # Unlike a matrix product, a row-wise sum does not depend on the batch around the row.
             return pa.array(np.maximum((basis.design(vectors) * coefficients).sum(axis=1), 0))
 
-        return self.scaler.vectors(cycles).select(*keep, remaining_life("vector").alias("predicted_rul"))
+        prediction = remaining_life("vector").alias("predicted_rul")
+        return self.scaler.vectors(cycles).select(*keep, prediction)
 
     def _write(self, folder: str) -> dict[str, Any]:
         return {

@@ -14,7 +14,7 @@ from fadeline.workspace import materialise
 
 
 def tune_and_evaluate_each(cycles: DataFrame, data_set: str) -> DataFrame:
-    """Per value of the column ``data_set``: split sizes, best settings, their score and test errors.
+    """Per value of the column ``data_set``: split sizes, best settings and their errors.
 
     Data sets are groups of the same joins, so a large one is spread over tasks like any other
     input. One that is too small to be tuned gives no row.

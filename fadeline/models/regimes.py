@@ -80,7 +80,8 @@ def _cluster_means(points: DataFrame, seeds: Centres) -> tuple[Centres, list[int
 
 def _nearest(centres: Centres) -> Column:
     """The number, from 1, of the centre that is nearest to the row's vector."""
-    numbered = F.transform(_squared_distances(centres), lambda d, i: F.struct(d, (i + 1).alias("n")))
+    distances = _squared_distances(centres)
+    numbered = F.transform(distances, lambda distance, i: F.struct(distance, (i + 1).alias("n")))
     return F.array_min(numbered)["n"]
 
 

@@ -84,7 +84,8 @@ def predictions_with_intervals(
     split: Split, coverage: float = 0.9, settings: Settings = STANDARD
 ) -> DataFrame:
     """Test predictions with an interval that held ``coverage`` of the cross-validation errors."""
-    fold_models = NeighbourModel.fit(outside_each_fold(split.train, split.folds), settings, by=["fold"])
+    other_folds = outside_each_fold(split.train, split.folds)
+    fold_models = NeighbourModel.fit(other_folds, settings, by=["fold"])
     errors = fold_models.evaluate(split.train).select(F.abs(accuracy.residual()).alias("value"))
     position = F.ceil(F.col("present_count") * F.lit(Decimal(str(coverage)))).cast("bigint") - 1
     margin = values_at(materialise(errors), (), F.array(position)).selectExpr("picked[0] AS margin")

@@ -8,8 +8,8 @@ from fadeline.errors import TooFewRowsError
 from fadeline.schema import KEY
 from fadeline.workspace import materialise
 
-_PARTITION_ROWS = 500_000
-_MIN_PARTITIONS = 4
+_PARTITION_ROWS = 250_000
+_MIN_PARTITIONS = 8
 
 
 def in_repeatable_layout(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.ml.regression import (
     RandomForestRegressor,
 )
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fadeline.models.base import LifeModel
 from fadeline.models.training import in_repeatable_layout
@@ -36,11 +35,12 @@ class _TreeModel(LifeModel):
         """Fit on ``train``; ``params`` override those of the MLlib estimator."""
         scaler = Scaler.fit(train, features)
         rows = in_repeatable_layout(_with_features(scaler, train).select(*KEY, LABEL, "features"))
-        return cls(scaler, cls._estimator().setParams(labelCol=LABEL, seed=seed, **params).fit(rows))
+        estimator = cls._estimator().setParams(labelCol=LABEL, seed=seed, **params)
+        return cls(scaler, estimator.fit(rows))
 
     def predict(self, cycles: DataFrame, keep: Sequence[str] = KEY) -> DataFrame:
         predictions = self.ensemble.transform(_with_features(self.scaler, cycles))
-        return predictions.select(*keep, F.greatest("prediction", F.lit(0.0)).alias("predicted_rul"))
+        return predictions.selectExpr(*keep, "greatest(prediction, 0d) AS predicted_rul")
 
     @staticmethod
     @abstractmethod
@@ -67,7 +67,7 @@ class ForestModel(_TreeModel):
 
 
 class BoostedTreesModel(_TreeModel):
-    """Gradient-boosted trees. Every level of every tree is a pass, so the steps are few and large."""
+    """Gradient-boosted trees. Each level of each tree is a pass, so the steps are few and large."""
 
     _ensemble_type = GBTRegressionModel
 

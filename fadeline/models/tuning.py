@@ -70,7 +70,7 @@ def fold_scores(
         metric=F.col("metric"),
     )
     candidates = ", ".join(
-        f"struct({number}L candidate_id, {s.k}L k, '{s.weights}' its_weights, '{s.metric}' its_metric)"
+        f"struct({number}L AS candidate_id, {s.k}L AS k, '{s.weights} {s.metric}' AS method)"
         for number, s in grid.items()
     )
     prediction = F.when(F.expr("available >= k"), mean_vote("k"))
@@ -78,7 +78,7 @@ def fold_scores(
         found.withColumn("weights", F.explode(F.lit(list(WEIGHTS))))
         .withColumns({**votes(F.col("weights")), "available": F.size("neighbours")})
         .selectExpr("*", f"inline(array({candidates}))")
-        .filter("weights = its_weights AND metric = its_metric")
+        .filter("method = concat_ws(' ', weights, metric)")
         .withColumns({"actual_rul": F.col(LABEL), "predicted_rul": prediction})
         .groupBy(*scope, "candidate_id", "fold", *CANDIDATE[1:])
         .agg(F.count("*").alias("validation_rows"), accuracy.rmse().alias("rmse"))
@@ -109,7 +109,8 @@ def winners(scores: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Per data set: the first of the candidates with the lowest ``cv_rmse``."""
     leaders = ranked_candidates(scores, scope).filter("cv_rank = 1 AND cv_rmse IS NOT NULL")
     first = F.min(F.struct(*CANDIDATE, "cv_rmse")).alias("winner")
-    return leaders.groupBy(*scope).agg(first).filter("winner IS NOT NULL").select(*scope, "winner.*")
+    best = leaders.groupBy(*scope).agg(first).filter("winner IS NOT NULL")
+    return best.select(*scope, "winner.*")
 
 
 @dataclass(frozen=True)

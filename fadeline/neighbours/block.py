@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 _LEAF_ROWS = 128
 # Distances are computed for this many queries at a time, which keeps them in the CPU cache.
 _TILE_QUERIES = 256
+# Keeps a box whose distance equals the radius but for rounding.
+_ROUNDING_ROOM = 1e-12
 
 
 def cut_cell(sample: pa.Table, schema: pa.Schema) -> pa.Table:
@@ -17,8 +19,7 @@ def cut_cell(sample: pa.Table, schema: pa.Schema) -> pa.Table:
     size = max(1, int(len(sample) * sample["_share"][0].as_py()))
     leaves = _Region.whole(vectors[np.lexsort(vectors.T)]).divide(size)
     floors, ceilings = [leaf.floor for leaf in leaves], [leaf.ceiling for leaf in leaves]
-    axes = [np.flatnonzero(bounded) for bounded in np.isfinite(floors) | np.isfinite(ceilings)]
-    regions = [range(len(leaves)), axes, floors, ceilings]
+    regions = [range(len(leaves)), floors, ceilings]
     cell = sample.select(schema.names[: -len(regions)]).take(np.zeros(len(leaves), int))
     return pa.table([*cell.columns, *regions], schema=schema)
 
@@ -56,11 +57,14 @@ def search_block(
 class _Region:
     """The points above ``floor`` and up to ``ceiling``, whose box is from ``low`` to ``high``."""
 
-    def __init__(self, points: np.ndarray, rows: np.ndarray, floor: np.ndarray, ceiling: np.ndarray):
+    def __init__(
+        self, points: np.ndarray, rows: np.ndarray, floor: np.ndarray, ceiling: np.ndarray
+    ):
         self.points, self.rows = points, rows
         self.floor, self.ceiling = floor, ceiling
         self.low, self.high = points.min(axis=1), points.max(axis=1)
         self.halves = ()
+        self.axis = self.number = None
 
     @classmethod
     def whole(cls, vectors: np.ndarray) -> "_Region":
@@ -95,7 +99,7 @@ class _Region:
             _Region(self.points.compress(inside, axis=1), self.rows[inside], floor, ceiling)
             for inside, floor, ceiling in sides
         )
-        self.points = self.rows = None
+        self.points = None
         return self.halves
 
 
@@ -125,7 +129,9 @@ class _BlockSearch:
             return (position > half.floor[parent.axis]) & (position <= half.ceiling[parent.axis])
 
         def reaches(parent: _Region, half: _Region, at: np.ndarray) -> np.ndarray:
-            return self._gaps(half, at) * (stretch - 1e-12) <= radius[at]
+            near = self._gaps(half, at) * (stretch - _ROUNDING_ROOM) <= radius[at]
+            owners = self.owners[half.rows]
+            return near & (self.own[at] != owners[0]) if (owners == owners[0]).all() else near
 
         for power in np.unique(self.power):
             alike = np.flatnonzero(self.power == power)
@@ -183,7 +189,7 @@ class _BlockSearch:
         return total if manhattan else np.sqrt(total, out=total)
 
     def _trim_copies(self, leaf: _Region) -> None:
-        """An oversized leaf holds copies. Whichever owner is barred, 2k of them hold the first k."""
+        """An oversized leaf holds copies. Whichever owner is barred, 2k of them are enough."""
         if len(leaf.rows) > _LEAF_ROWS:
             by_owner = np.argsort(self.owners[leaf.rows], kind="stable")
             owners = self.owners[leaf.rows[by_owner]]
@@ -197,7 +203,8 @@ def _owner_codes(examples: pa.Table, queries: pa.Table, apart: str | None) -> li
     if apart is None:
         return [np.zeros(len(examples), np.int8), np.ones(len(queries), np.int8)]
     known = examples[apart].unique()
-    return [pc.index_in(side[apart], known).fill_null(-1).to_numpy() for side in (examples, queries)]
+    codes = (pc.index_in(side[apart], known) for side in (examples, queries))
+    return [code.fill_null(-1).to_numpy() for code in codes]
 
 
 def _vectors(table: pa.Table) -> np.ndarray:

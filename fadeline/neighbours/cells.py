@@ -7,22 +7,23 @@ down it by a join on the parent cell. No level has to fit on one machine.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fadeline.neighbours import block
 from fadeline.operators.joins import broadcast_if_small
+from fadeline.session import defaulting
 from fadeline.shipping import ship_with_tasks
 from fadeline.workspace import materialise
 
 ship_with_tasks(block)
 
 CELL = "_cell"
-_REGION = "_number int, _axes array<int>, _floor array<double>, _ceiling array<double>"
+_REGION = "_number int, floor array<double>, ceiling array<double>"
 _SAMPLE_ROWS = 8192
-# No region gets less than this share of its parent's sample, which limits the fan-out.
+# No region is cut further once it has this share of its parent's sample, which limits the fan-out.
 _SMALLEST_SHARE = 1 / 24
 # Regions are aimed at this share of a full cell, as their true size differs from their sample's.
 _FILL = 0.85
@@ -34,14 +35,17 @@ _ROUNDING_ROOM = 1 + 1e-9
 class CellTree:
     """The examples with their ``CELL``, and the levels that lead from the root to those cells.
 
-    A level has one row per cell: its ``_parent``, its region between ``_floor`` and ``_ceiling``
-    on the ``_axes`` that were cut, and the bounding box of its rows from ``_low`` to ``_high``. A
-    cell that needs no further cut is its own only child. There is one tree per value of ``by``.
+    A level has one row per cell: its ``_parent`` and, for each of the ``width`` axes, its region
+    from ``_floor`` to ``_ceiling`` and the range of its rows from ``_low`` to ``_high``. A cell
+    that needs no further cut is its own only child. There is one tree per value of ``by``, and
+    ``sample`` holds a few thousand examples from all over each tree that has more than one cell.
     """
 
     examples: DataFrame
+    sample: DataFrame
     levels: list[DataFrame]
     by: list[str]
+    width: int
 
     @classmethod
     def grow(cls, examples: DataFrame, by: list[str], cell_rows: int) -> "CellTree":
@@ -49,37 +53,29 @@ class CellTree:
         keys = [*by, CELL]
         examples = stored_at_root(examples)
         width = examples.select(F.size("vector")).first()[0]
-        cells = materialise(_extents(examples, keys, width))
-        levels = []
-        too_large = F.expr(f"_rows > {cell_rows} AND _low != _high")
+        varied = _per_axis("_low{i} < _high{i}", " OR ", width)
+        too_large = F.expr(f"_rows > {cell_rows} AND ({varied})")
+        cells, levels = _extents(examples, keys, width), []
+        overall = _sample(examples, cells.filter(too_large), keys).drop(CELL, "_rows")
         while not levels or not cells.filter(too_large).isEmpty():
-            regions = materialise(
-                _cut(examples, cells.filter(too_large), keys, cell_rows).unionByName(
-                    _uncut(cells.filter(~too_large), keys)
-                )
-            )
-            examples = _descend(examples, broadcast_if_small(regions), by, _in_region())
-            examples = materialise(examples)
-            cells = materialise(_extents(examples, keys, width))
-            levels.append(broadcast_if_small(materialise(regions.join(cells, keys))))
-        return cls(examples, levels, by)
+            cut = _cut(_sample(examples, cells.filter(too_large), keys), keys, cell_rows)
+            regions = _regions(cut, cells.filter(~too_large), keys, width)
+            examples = _descend(examples, regions, by, _in_region(width))
+            cells = _extents(examples, keys, width)
+            levels.append(broadcast_if_small(materialise(cells.join(regions, keys))))
+        return cls(examples, overall, levels, by, width)
 
     def at_home(self, queries: DataFrame) -> DataFrame:
         """Move queries from the root to the cell they lie in; null in a group without examples."""
         for level in self.levels:
-            queries = _descend(queries, level, self.by, _in_region(), "left")
+            queries = _descend(queries, level, self.by, _in_region(self.width), "left")
         return queries
 
     def within_reach(self, queries: DataFrame, stretch: float) -> DataFrame:
         """Copy queries from the root to each cell whose box is within ``_reach`` / ``stretch``."""
-        reach = f"_reach * {_ROUNDING_ROOM / stretch}d"
-        gap = "if(i = _ignored, 0d, greatest(_low[i] - vector[i], vector[i] - _high[i], 0d))"
-        terms = f"transform(vector, (_, i) -> pow({gap}, _power))"
-        # One of the few axes on which it was cut rules out most cells at once.
-        in_reach = F.expr(
-            f"forall(_axes, i -> {gap} <= {reach}) "
-            f"AND aggregate({terms}, 0d, (total, term) -> total + term) <= pow({reach}, _power)"
-        )
+        gap = "greatest(_low{i} - get(vector, {i}), get(vector, {i}) - _high{i}, 0d)"
+        total = _per_axis(f"if(_ignored = {{i}}, 0d, pow({gap}, _power))", " + ", self.width)
+        in_reach = f"{total} <= pow(_reach * {_ROUNDING_ROOM / stretch}d, _power)"
         for level in self.levels:
             queries = _descend(queries, level, self.by, in_reach)
         return queries
@@ -91,47 +87,55 @@ def stored_at_root(rows: DataFrame) -> DataFrame:
 
 
 def _descend(
-    rows: DataFrame, level: DataFrame, by: list[str], condition: Column, how: str = "inner"
+    rows: DataFrame, level: DataFrame, by: list[str], condition: str, how: str = "inner"
 ) -> DataFrame:
-    """Move rows from their cell to those of its children that meet ``condition``."""
+    """Move rows to those children of their cell that meet ``condition``, and store them."""
     children = level.withColumnsRenamed({CELL: "_child", **{name: f"_{name}" for name in by}})
     same_cell = [F.col(CELL) == F.col("_parent"), *[F.col(n) == F.col(f"_{n}") for n in by]]
-    joined = rows.join(children, [*same_cell, condition], how)
-    return joined.withColumn(CELL, F.col("_child")).select(*rows.columns)
+    joined = rows.join(children, [*same_cell, F.expr(condition)], how)
+    # The JVM does not compile longer methods, so have Spark split a wide condition into several.
+    with defaulting(rows.sparkSession, "spark.sql.codegen.hugeMethodLimit", "8000"):
+        return materialise(joined.withColumn(CELL, F.col("_child")).select(*rows.columns))
 
 
-def _in_region() -> Column:
-    return F.expr("forall(_axes, i -> vector[i] > _floor[i] AND vector[i] <= _ceiling[i])")
+def _per_axis(term: str, separator: str, width: int) -> str:
+    return separator.join(term.format(i=i) for i in range(width))
 
 
-def _extents(examples: DataFrame, keys: list[str], width: int) -> DataFrame:
-    def corner(extreme: str) -> Column:
-        return F.expr(f"array({', '.join(f'{extreme}(vector[{i}])' for i in range(width))})")
+def _in_region(width: int) -> str:
+    inside = "get(vector, {i}) > _floor{i} AND get(vector, {i}) <= _ceiling{i}"
+    return _per_axis(inside, " AND ", width)
 
-    return examples.groupBy(*keys).agg(
-        F.count("*").alias("_rows"), corner("min").alias("_low"), corner("max").alias("_high")
-    )
 
+def _extents(examples: DataFrame, keys: list[str], width: int) -> DataFrame:
+    lows = [F.expr(f"min(vector[{i}]) AS _low{i}") for i in range(width)]
+    highs = [F.expr(f"max(vector[{i}]) AS _high{i}") for i in range(width)]
+    return materialise(examples.groupBy(*keys).agg(F.count("*").alias("_rows"), *lows, *highs))
 
-def _uncut(cells: DataFrame, keys: list[str]) -> DataFrame:
-    unbounded = dict.fromkeys(["_axes", "_floor", "_ceiling"], F.array())
-    return cells.select(*keys).withColumns({"_parent": F.col(CELL), **unbounded})
 
+def _sample(examples: DataFrame, cells: DataFrame, keys: list[str]) -> DataFrame:
+    """A bounded sample of each of ``cells``. It is drawn by hash, so reruns cut alike."""
+    sized = examples.join(broadcast_if_small(cells.select(*keys, "_rows")), keys)
+    return sized.filter(F.pmod(F.xxhash64(*examples.columns), "_rows") < _SAMPLE_ROWS)
 
-def _cut(examples: DataFrame, cells: DataFrame, keys: list[str], cell_rows: int) -> DataFrame:
-    """The regions of the children of ``cells``. The sample is by hash, so reruns cut alike."""
-    sample = (
-        examples.withColumn("_draw", F.xxhash64(*examples.columns))
-        .join(broadcast_if_small(cells.select(*keys, "_rows")), keys)
-        .filter(f"pmod(_draw, _rows) < {_SAMPLE_ROWS}")
-        .withColumn("_share", F.expr(f"greatest({_SMALLEST_SHARE}d, {_FILL * cell_rows}d / _rows)"))
-        .select(*keys, "_share", "vector")
-    )
+
+def _cut(sample: DataFrame, keys: list[str], cell_rows: int) -> DataFrame:
+    """The numbered regions of each sampled cell."""
+    share = f"greatest({_SMALLEST_SHARE}d, {_FILL * cell_rows}d / _rows) AS _share"
     schema = StructType([*sample.select(*keys).schema.toNullable(), *StructType.fromDDL(_REGION)])
     arrow_schema = to_arrow_schema(schema)
-    return (
-        sample.groupBy(*keys)
-        .applyInArrow(lambda rows: block.cut_cell(rows, arrow_schema), schema)
-        .withColumns({"_parent": F.col(CELL), CELL: F.concat_ws(".", CELL, "_number")})
-        .drop("_number")
+    by_cell = sample.selectExpr(*keys, share, "vector").groupBy(*keys)
+    return by_cell.applyInArrow(lambda rows: block.cut_cell(rows, arrow_schema), schema)
+
+
+def _regions(cut: DataFrame, uncut: DataFrame, keys: list[str], width: int) -> DataFrame:
+    """The cells of the next level. An uncut cell keeps its name and has no bounds."""
+    children = cut.unionByName(uncut.select(*keys), allowMissingColumns=True)
+    regions = children.selectExpr(
+        *keys[:-1],
+        f"{CELL} AS _parent",
+        f"concat_ws('.', {CELL}, _number) AS {CELL}",
+        *[f"coalesce(floor[{i}], double('-infinity')) AS _floor{i}" for i in range(width)],
+        *[f"coalesce(ceiling[{i}], double('infinity')) AS _ceiling{i}" for i in range(width)],
     )
+    return broadcast_if_small(materialise(regions))

@@ -53,7 +53,7 @@ def nearest_neighbours(
     Args:
         metric: one of ``METRICS``, or a column that names one for each query.
         by: columns of both sides; a query only meets examples with the same values.
-        tie_order: example columns that decide between equal distances.
+        tie_order: columns that identify an example and decide between equal distances.
         ignore: a column with the position, from 0, that a query leaves out of its distances.
         apart: a column of both sides; a query never meets examples with the same value.
         stretch: above 1, skips more of the search, and each neighbour may be up to that many times
@@ -118,12 +118,7 @@ class _Search:
         home = home.withColumns({"_query": F.monotonically_increasing_id(), "_home": F.col(CELL)})
         home = stored_at_root(home)
 
-        reach = F.coalesce(F.get("neighbours", self.k - 1)["distance"], "_reach")
-        travellers = home.select(
-            *dict.fromkeys([*self.by, *([self.apart] if self.apart else [])]),
-            *[CELL, "_home", "_query", "vector", "_power", "_ignored"],
-            reach.alias("_reach"),
-        )
+        travellers = self._with_reach(home, tree.sample)
         visits = tree.within_reach(travellers, self.stretch).filter(f"{CELL} != _home")
         elsewhere = self._best_per_query(ranked.in_blocks(visits, tree.examples, keys, ["_query"]))
 
@@ -135,6 +130,23 @@ class _Search:
             .select(*kept, F.arrays_zip(*wanted).alias("neighbours"))
         )
 
+    def _with_reach(self, home: DataFrame, sample: DataFrame) -> DataFrame:
+        """Each query with a ``_reach`` that holds k examples, or infinity if none is known.
+
+        If its home cell had too few, which happens where ``apart`` bars most of a cell, a sample of
+        all examples sets the reach. That keeps the query from visiting every cell.
+        """
+        matched = dict.fromkeys([*self.by, *([self.apart] if self.apart else [])])
+        columns = [*matched, CELL, "_home", "_query", "vector", "_power", "_ignored"]
+        last = f"coalesce(get(neighbours, {self.k - 1}).distance, double('infinity'))"
+        complete = F.size("neighbours") == self.k
+        bounded = home.filter(complete).selectExpr(*columns, f"{last} AS _reach")
+        short = home.filter(~complete).select(*columns, "_reach")
+        if short.isEmpty():
+            return bounded
+        sampled = self.in_blocks(short, sample, self.by, columns)
+        return bounded.union(sampled.selectExpr(*columns, f"{last} * {self.stretch} AS _reach"))
+
     def _best_per_query(self, found: DataFrame) -> DataFrame:
         entries = found.select("_query", F.explode("neighbours").alias("_entry"))
         best = _first_rows(entries, ["_query"], ["_entry"], self.k)
@@ -156,7 +168,9 @@ class _Search:
         return _first_rows(per_owner, copies, self.tie_order, 2 * self.k)
 
 
-def _first_rows(rows: DataFrame, group: list[Column | str], order: list[str], count: int) -> DataFrame:
+def _first_rows(
+    rows: DataFrame, group: list[Column | str], order: list[str], count: int
+) -> DataFrame:
     """Spark applies this limit before the shuffle too, so a hot group arrives trimmed."""
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("_position", position).filter(f"_position <= {count}").drop("_position")

@@ -19,7 +19,8 @@ from fadeline.workspace import materialise
 def crossings(capacities: DataFrame, eol_ratio: float = EOL_RATIO) -> DataFrame:
     """Per battery: its ``crossing_cycle``, the first worn one, or null if it is still healthy."""
     cycles = capacity_histories(capacities).rows
-    return cycles.groupBy("battery_id").agg(health.crossing_cycle(eol_ratio).alias("crossing_cycle"))
+    crossing = health.crossing_cycle(eol_ratio).alias("crossing_cycle")
+    return cycles.groupBy("battery_id").agg(crossing)
 
 
 def with_eol_cycles(cycles: DataFrame, ratios: Sequence[float]) -> DataFrame:
@@ -33,8 +34,8 @@ def with_eol_cycles(cycles: DataFrame, ratios: Sequence[float]) -> DataFrame:
 def ratio_sweep(capacities: DataFrame, percents: Sequence[int] = EOL_PERCENTS) -> DataFrame:
     """Per battery and ``ratio_percent``: whether it reaches that threshold, and its end of life."""
     at_each_percent = [
-        F.struct(F.lit(percent).alias("percent"), health.crossing_cycle(percent / 100).alias("cycle"))
-        for percent in percents
+        F.struct(F.lit(p).alias("percent"), health.crossing_cycle(p / 100).alias("cycle"))
+        for p in percents
     ]
     return (
         capacity_histories(capacities)
@@ -74,10 +75,11 @@ def smoothed_capacities(capacities: DataFrame, reach: int = 2) -> DataFrame:
     """Replace each known capacity by the median of itself and up to ``reach`` on each side.
 
     Every cycle lends its capacity to the positions around its own, so no battery's history has to
-    be ordered in one task. The rows are stored in order, and most of that merges before the shuffle.
+    be ordered in one task. The rows are stored in order, so the loans merge before the shuffle.
     """
     known, _ = numbered(capacities.filter("capacity_ah IS NOT NULL"), KEY, "position")
     lent = known.withColumn("step", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
+    median = F.expr("(near[(size(near) - 1) >> 1] + near[size(near) >> 1]) / 2")
     return (
         lent.groupBy("battery_id", F.expr("position + step"))
         .agg(
@@ -85,7 +87,7 @@ def smoothed_capacities(capacities: DataFrame, reach: int = 2) -> DataFrame:
             F.sort_array(F.collect_list("capacity_ah")).alias("near"),
         )
         .filter("cycle_number IS NOT NULL")
-        .selectExpr(*KEY, "(near[(size(near) - 1) >> 1] + near[size(near) >> 1]) / 2 AS capacity_ah")
+        .select(*KEY, median.alias("capacity_ah"))
     )
 
 
@@ -93,7 +95,8 @@ def smoothing_shifts(capacities: DataFrame, eol_ratio: float = EOL_RATIO) -> Dat
     """Per battery: its end of life on the raw and on the smoothed curve, and the difference."""
     capacities = materialise(capacities)
     raw = capacity_histories(capacities).rows.groupBy("battery_id")
-    ends = raw.agg(health.eol_cycle(eol_ratio).alias("eol_cycle"), F.max("cycle_number").alias("last"))
+    last = F.max("cycle_number").alias("last")
+    ends = raw.agg(health.eol_cycle(eol_ratio).alias("eol_cycle"), last)
     smoothed = crossings(materialise(smoothed_capacities(capacities)), eol_ratio)
     return ends.join(smoothed, "battery_id", "left").selectExpr(
         "battery_id",

@@ -20,7 +20,7 @@ _NEWTON_STEPS = 3
 
 
 def linear_fade(cycles: DataFrame, eol_ratio: float = EOL_RATIO) -> DataFrame:
-    """Per battery: the least-squares line of capacity by cycle, and where it meets the threshold."""
+    """Per battery: the least-squares line of capacity by cycle, and where it reaches its end."""
     points = F.count("capacity_ah")
     sloped = varies("capacity_ah")
     slope = F.when(sloped, F.regr_slope("capacity_ah", "cycle_number")).when(points > 1, 0.0)
@@ -61,7 +61,7 @@ def power_law_fade(cycles: DataFrame, min_points: int = 4) -> DataFrame:
 
 
 def _aged_points(cycles: DataFrame, min_points: int) -> Histories:
-    known = cycles.filter("soh_percent IS NOT NULL").select("battery_id", "cycle_number", "soh_percent")
+    known = cycles.select("battery_id", "cycle_number", "soh_percent").dropna()
     extents = Histories.of(materialise(known)).add(
         points=F.count("*"), lowest=F.min("cycle_number"), highest=F.max("cycle_number")
     )

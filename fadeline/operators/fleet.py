@@ -51,7 +51,7 @@ def survival_curve(cycles: DataFrame, eol_ratio: float = EOL_RATIO) -> DataFrame
 
 
 def life_by_condition(cycles: DataFrame, eol_ratio: float = EOL_RATIO) -> DataFrame:
-    """Per band of 10 degrees and of 1 ampere: how many batteries wore out, and their median life."""
+    """Per band of 10 degrees and 1 ampere: how many batteries wore out, and their median life."""
     bands = ["temperature_band", "load_band"]
     batteries = materialise(
         cycles.groupBy("battery_id")

@@ -93,7 +93,7 @@ def _log_bucket(bits: int) -> Column:
     """A bucket number that never falls as ``value`` rises, with 2**bits buckets per doubling."""
     # No double is closer to 0 than 2**-1074, so the shifted logarithm is positive.
     magnitude = f"floor((log2(abs(value)) + 1075) * {2**bits})"
-    return F.expr(f"CASE WHEN value > 0 THEN {magnitude} WHEN value < 0 THEN -{magnitude} ELSE 0 END")
+    return F.expr(f"if(value = 0, 0, bigint(signum(value)) * {magnitude})")
 
 
 def _with_rows_before(counts: DataFrame, within: Sequence[str], bucket: str) -> DataFrame:

@@ -28,14 +28,15 @@ _TOP_CORRELATE = ("top_feature", "top_correlation")
 
 
 def requested_findings(requests: DataFrame, cycles: DataFrame) -> DataFrame:
-    """Per request: its ``status`` and, if that is 'ok', the findings for its labelled ``cycles``."""
+    """Per request: its ``status`` and, if that is 'ok', its findings in labelled ``cycles``."""
     requests = _with_ratio(requests)
     valid = requests.filter(_has_valid_ratio())
     cycles = materialise(cycles)
     batteries = materialise(degradation_summary(cycles))
     wear = F.struct(*wear_findings(F.col("ratio")))
 
-    picked = _picks(valid).join(batteries, "battery_id").groupBy("request_id").agg(wear.alias("picked"))
+    picks = _picks(valid).join(batteries, "battery_id")
+    picked = picks.groupBy("request_id").agg(wear.alias("picked"))
     passes = [
         batteries.withColumn("ratio", F.explode(F.lit(ratios)))
         .groupBy("ratio")
@@ -49,7 +50,7 @@ def requested_findings(requests: DataFrame, cycles: DataFrame) -> DataFrame:
         .join(reduce(DataFrame.union, passes), "ratio", "left")
         .withColumn("wear", F.expr("if(battery_ids IS NULL, fleet, picked)"))
     )
-    status = F.when(~_has_valid_ratio(), "bad_ratio").when(F.isnull("wear"), "empty").otherwise("ok")
+    status = F.when(_has_valid_ratio(), F.expr("nvl2(wear, 'ok', 'empty')")).otherwise("bad_ratio")
     return answered.select(
         "request_id",
         status.alias("status"),

@@ -18,7 +18,7 @@ def numeric_columns(table: DataFrame) -> list[str]:
 def long_form(
     table: DataFrame, columns: Sequence[str], name: str, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per cell of ``columns``: the columns ``keep``, the column's ``name``, its ``value``."""
+    """One row per cell of ``columns``: the columns ``keep``, its ``name`` and its ``value``."""
     quoted = [identifier(column) for column in columns]
     doubles = table.selectExpr(*keep, *[f"double({column}) AS {column}" for column in quoted])
     return doubles.unpivot(list(keep), quoted, name, "value")

@@ -48,7 +48,8 @@ def feature_statistics(
     ]
     if approximate:
         median = F.percentile_approx("value", 0.5, _MEDIAN_ACCURACY).alias("median_value")
-        found = values.groupBy(*groups).agg(F.count("value").alias("present_count"), median, *moments)
+        count = F.count("value").alias("present_count")
+        found = values.groupBy(*groups).agg(count, median, *moments)
     else:
         found = quantiles(values, groups, {"median_value": 0.5}, moments)
 
@@ -118,7 +119,7 @@ class Scaler:
         return self._as_vector(rows, f"coalesce({_FILLED}, 0d)")
 
     def _as_vector(self, rows: DataFrame, formula: str) -> DataFrame:
-        """Written out per feature, the formula would make a method too long for the JIT compiler."""
+        """Written out per feature, the formula would be too long for the JIT compiler."""
         raw = ", ".join(f"double({identifier(name)})" for name in self.features)
         vector = f"transform(array({raw}), (x, i) -> {formula}) AS vector"
         return attach(rows, self.packed, self.by).selectExpr("*", vector).drop(*STATISTICS)

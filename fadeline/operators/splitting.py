@@ -21,7 +21,7 @@ from fadeline.workspace import materialise
 
 @dataclass(frozen=True)
 class Split:
-    """Stored cycle rows with a ``fold``, which is null for test rows, and the sizes of both sides."""
+    """Stored cycle rows with a ``fold``, which is null for test rows, and the size of each side."""
 
     rows: DataFrame
     train_rows: int
@@ -126,4 +126,5 @@ def _with_folds(rows: DataFrame, folds: int) -> DataFrame:
         WHEN {index} < {larger} * ({size} + 1) THEN {index} div ({size} + 1) + 1
         ELSE ({index} - {larger}) div {size} + 1
     END"""
-    return rows.selectExpr("*", f"if({index} < 0, 'test', 'train') AS split_name", f"{fold} AS fold")
+    side = f"if({index} < 0, 'test', 'train')"
+    return rows.selectExpr("*", f"{side} AS split_name", f"{fold} AS fold")

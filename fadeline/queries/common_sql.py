@@ -19,7 +19,8 @@ def statistics_of(readings: str, scope: str = "", also: str = "") -> str:
         for s in SENSORS
     )
     return f"""
-    SELECT {scope} battery_id, cycle_number, {also} max(time_seconds) AS time_seconds_max, {sensors},
+    SELECT {scope} battery_id, cycle_number, {also} max(time_seconds) AS time_seconds_max,
+        {sensors},
         avg(capacity_ah) AS capacity_ah
     FROM ({readings})
     WHERE battery_id IS NOT NULL AND cycle_number IS NOT NULL
@@ -65,7 +66,8 @@ def split_of(cycles: str, scope: str = "0") -> str:
 def feature_cells(rows: str, features: Sequence[str] = FEATURES) -> str:
     """Each of ``rows`` once per feature, with its name as ``feature`` and its ``value``."""
     values = ", ".join(f"{name}::DOUBLE" for name in features)
-    return f"SELECT *, unnest({list(features)}) AS feature, unnest([{values}]) AS value FROM ({rows})"
+    return f"""
+    SELECT *, unnest({list(features)}) AS feature, unnest([{values}]) AS value FROM ({rows})"""
 
 
 def scaling_of(train: str, features: Sequence[str] = FEATURES) -> str:

@@ -35,7 +35,8 @@ FROM ({_RESIDUALS}) GROUP BY ALL"""
 
 LARGEST_ERRORS = f"""
 SELECT *,
-    row_number() OVER (ORDER BY round(abs(residual), 10) DESC, battery_id, cycle_number) AS error_rank,
+    row_number() OVER (ORDER BY round(abs(residual), 10) DESC, battery_id, cycle_number)
+        AS error_rank,
     residual ** 2 / nullif(sum(residual ** 2) OVER (), 0) AS error_share
 FROM ({_RESIDUALS}) QUALIFY error_rank <= 20"""
 
@@ -87,7 +88,8 @@ GROUP BY battery_id"""
 
 _FIRST_FOLDS = f"FROM split JOIN {_FOLDS} ON fold <= fit"
 ACCURACY_BY_TRAINING_SIZE = f"""{WITH_SPLIT}
-SELECT fit AS folds_used, (SELECT count(*) FROM split WHERE fold <= fit) AS train_rows, {FIT_MEASURES}
+SELECT fit AS folds_used, (SELECT count(*) FROM split WHERE fold <= fit) AS train_rows,
+    {FIT_MEASURES}
 FROM ({standard_predictions(f"FROM split JOIN {_FOLDS} ON fold IS NULL", _FIRST_FOLDS)})
 GROUP BY fit"""
 

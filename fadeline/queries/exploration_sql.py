@@ -53,7 +53,8 @@ GROUP BY x.name, y.name"""
 RUL_CORRELATIONS = f"{WITH_CYCLES} SELECT feature, correlation FROM ({_DEFAULT_CORRELATIONS})"
 
 STRONGEST_CORRELATIONS = f"""{WITH_CYCLES}
-SELECT feature, correlation, strength_rank, if(correlation >= 0, 'positive', 'negative') AS direction
+SELECT feature, correlation, strength_rank,
+    if(correlation >= 0, 'positive', 'negative') AS direction
 FROM ({_DEFAULT_CORRELATIONS}) WHERE strength_rank <= 8"""
 
 FLEET_FINDINGS = f"""{_WITH_RANKING}

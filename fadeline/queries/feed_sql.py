@@ -48,7 +48,8 @@ scores AS MATERIALIZED (
         SELECT 'retrained', * FROM ({tuned_predictions("FROM new_split", "FROM unseen")}))
     GROUP BY ALL)
 SELECT *, (model_name = 'retrained') = (
-    SELECT max(rmse) FILTER (model_name = 'retrained') < max(rmse) FILTER (model_name = 'saved') - 1e-9
+    SELECT max(rmse) FILTER (model_name = 'retrained')
+        < max(rmse) FILTER (model_name = 'saved') - 1e-9
     FROM scores) AS promoted
 FROM scores"""
 

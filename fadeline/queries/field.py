@@ -13,7 +13,9 @@ from fadeline.streaming.field import BatteryHealth, FieldScoring
 from fadeline.workspace import new_folder
 
 
-def score_field_cycles(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def score_field_cycles(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Save the standard model, load it again, and store its prediction for every field cycle."""
     output = output or new_folder(spark, "field-scores")
     NeighbourModel.fit(lab_split(spark, data_dir).train).save(f"{output}/model")

@@ -34,7 +34,8 @@ SELECT feature, avg(missing) AS missing_share,
 FROM (
     SELECT *, CASE WHEN battery_id IS NOT NULL THEN coalesce(value, median_value) END AS filled,
         CASE WHEN battery_id IS NOT NULL THEN (value IS NULL)::INT END AS missing
-    FROM ({scaling_of(TRAINING_ROWS)}) LEFT JOIN ({feature_cells("FROM field")}) USING (fit, feature))
+    FROM ({scaling_of(TRAINING_ROWS)})
+        LEFT JOIN ({feature_cells("FROM field")}) USING (fit, feature))
 GROUP BY feature, mean_value, scale_value"""
 
 BATTERY_HEALTH = f"""

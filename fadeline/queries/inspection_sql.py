@@ -4,7 +4,8 @@ from fadeline.queries.common_sql import CLEAN_READINGS, WITH_CYCLES
 from fadeline.schema import MEASURES, READING_COLUMNS
 
 OVERVIEW = f"""
-SELECT count(*) AS row_count, 7::BIGINT AS column_count, count(DISTINCT battery_id) AS battery_count,
+SELECT count(*) AS row_count, 7::BIGINT AS column_count,
+    count(DISTINCT battery_id) AS battery_count,
     {" + ".join(f"count(*) - count({name})" for name in READING_COLUMNS)} AS missing_cells
 FROM ({CLEAN_READINGS})"""
 
@@ -27,7 +28,7 @@ conflicts AS (
     GROUP BY battery_id, cycle_number, time_seconds HAVING count(*) > 1)
 SELECT battery_id, count(*) AS reading_rows, count(*) - count(cycle_number) AS rows_without_cycle,
     {" + ".join(f"count(*) - count({name})" for name in MEASURES)} AS missing_cells,
-    count(*) - (SELECT count(*) FROM different d WHERE d.battery_id = r.battery_id) AS repeated_rows,
+    count(*) - (SELECT count(*) FROM different WHERE battery_id = r.battery_id) AS repeated_rows,
     (SELECT count(*) FROM conflicts c WHERE c.battery_id = r.battery_id) AS conflicting_times
 FROM clean r GROUP BY battery_id"""
 

@@ -1,6 +1,12 @@
 """The labelling queries as DuckDB SQL."""
 
-from fadeline.queries.common_sql import ALL_ROWS, WITH_CYCLES, feature_cells, scaling_of, standardised
+from fadeline.queries.common_sql import (
+    ALL_ROWS,
+    WITH_CYCLES,
+    feature_cells,
+    scaling_of,
+    standardised,
+)
 from fadeline.schema import FEATURES, LABEL, MODELLING_COLUMNS
 
 LABELLED_CYCLES = f"{WITH_CYCLES} SELECT * EXCLUDE (crossing) FROM cycles"
@@ -32,7 +38,8 @@ FROM cycles GROUP BY battery_id, eol_cycle, initial_capacity_ah, crossing"""
 SMOOTHING_SHIFTS = f"""{WITH_CYCLES},
 smooth AS (
     SELECT battery_id, cycle_number, median(capacity_ah) OVER (
-        PARTITION BY battery_id ORDER BY cycle_number ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING) AS ah
+        PARTITION BY battery_id ORDER BY cycle_number
+        ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING) AS ah
     FROM cycles WHERE capacity_ah IS NOT NULL),
 worn AS (FROM smooth QUALIFY ah <= 0.8e0 * arg_min(ah, cycle_number) OVER (PARTITION BY battery_id))
 SELECT *, smoothed_eol_cycle - eol_cycle AS shift_cycles FROM (

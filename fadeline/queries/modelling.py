@@ -30,11 +30,12 @@ def fold_feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn fill values and scaling without each fold, and as fold 0 from all training rows."""
     split = lab_split(spark, data_dir)
     fits = outside_each_fold(split.train, [0, *split.folds])
-    return feature_statistics(fits, by=["fold"]).selectExpr("fold AS held_out_fold", "feature", *STATISTICS)
+    statistics = feature_statistics(fits, by=["fold"])
+    return statistics.selectExpr("fold AS held_out_fold", "feature", *STATISTICS)
 
 
 def approx_feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn fill values and scaling from the training rows in one pass, with approximate medians."""
+    """Learn fill values and scaling from the training rows in one pass, by approximate medians."""
     return feature_statistics(lab_split(spark, data_dir).train, approximate=True)
 
 
@@ -76,7 +77,9 @@ def knn_predict_weighted(
     return NeighbourModel.fit(split.train, settings, features or FEATURES).evaluate(split.test)
 
 
-def approx_knn_predictions(spark: SparkSession, data_dir: str, *, stretch: float = 2.0) -> DataFrame:
+def approx_knn_predictions(
+    spark: SparkSession, data_dir: str, *, stretch: float = 2.0
+) -> DataFrame:
     """Predict from neighbours that are at most ``stretch`` times as far as the true ones."""
     split = lab_split(spark, data_dir)
     return NeighbourModel.fit(split.train).evaluate(split.test, stretch=stretch)

@@ -24,7 +24,8 @@ SELECT fit, split.* FROM split JOIN (SELECT DISTINCT coalesce(fold, 0) AS fit FR
     ON fold != fit"""
 
 SPLIT_ASSIGNMENT = f"""{WITH_SPLIT}
-SELECT battery_id, cycle_number, shuffle_position, if(fold IS NULL, 'test', 'train') AS split_name, fold
+SELECT battery_id, cycle_number, shuffle_position,
+    if(fold IS NULL, 'test', 'train') AS split_name, fold
 FROM split"""
 
 FOLD_STATISTICS = f"""{WITH_SPLIT}
@@ -52,6 +53,7 @@ ORDER BY cv_rank, candidate_id LIMIT 12"""
 
 BATTERY_FOLD_SCORES = f"""{WITH_CYCLES},
 dealt AS MATERIALIZED (
-    SELECT 0 AS data_set, *, (dense_rank() OVER (ORDER BY md5('42|' || battery_id)) - 1) % 5 + 1 AS fold
+    SELECT 0 AS data_set, *,
+        (dense_rank() OVER (ORDER BY md5('42|' || battery_id)) - 1) % 5 + 1 AS fold
     FROM cycles)
 SELECT k, weights, metric, cv_rmse FROM ({ranking_of(fold_scores_of("FROM dealt", "k > 1"))})"""

@@ -25,12 +25,16 @@ def forest_rul(spark: SparkSession, data_dir: str, *, output: str | None = None)
     return _fit_save_evaluate(ForestModel, spark, data_dir, output)
 
 
-def boosted_trees_rul(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def boosted_trees_rul(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Predict each test cycle with gradient-boosted trees, and save them."""
     return _fit_save_evaluate(BoostedTreesModel, spark, data_dir, output)
 
 
-def support_vector_rul(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def support_vector_rul(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Predict each test cycle by support vector regression, and save the model."""
     return _fit_save_evaluate(SupportVectorModel, spark, data_dir, output)
 
@@ -38,7 +42,7 @@ def support_vector_rul(spark: SparkSession, data_dir: str, *, output: str | None
 def regressor_comparison(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Rank all models and a constant baseline on the same test rows, and store their predictions."""
+    """Rank all models and a constant baseline on the same test rows, and store the predictions."""
     predictions = comparison.predictions_of_all_models(lab_split(spark, data_dir))
     output = output or new_folder(spark, "comparison")
     return comparison.rank_models(save_table(predictions, f"{output}/predictions"))

@@ -17,7 +17,9 @@ COLUMN_PROFILE = " UNION ALL ".join(
         avg(x) AS mean_value, stddev_samp(x) AS std_value, min(x) AS min_value,
         quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75,
         max(x) AS max_value
-    FROM (SELECT *, {"NULL" if name == "battery_id" else name}::DOUBLE AS x FROM ({CLEAN_READINGS}))"""
+    FROM (
+        SELECT *, {"NULL" if name == "battery_id" else name}::DOUBLE AS x
+        FROM ({CLEAN_READINGS}))"""
     for name in READING_COLUMNS
 )
 

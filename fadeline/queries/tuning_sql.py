@@ -30,7 +30,8 @@ def fold_scores_of(rows: str, tried: str = _SUITS_THE_SIZE) -> str:
         SELECT data_set, train_rows, candidate_id, fit[2] AS fold, k, weights, c.metric, actual_rul,
             CASE WHEN count(label) = k THEN {_PREDICTION} END AS predicted_rul
         FROM ({neighbours_of(held_out, others, max(K_VALUES), _METRICS)}) n
-            JOIN ({candidates}) c ON fit[1] = data_set AND n.metric = c.metric AND neighbour_rank <= k
+            JOIN ({candidates}) c
+                ON fit[1] = data_set AND n.metric = c.metric AND neighbour_rank <= k
         GROUP BY data_set, train_rows, candidate_id, fit, k, weights, c.metric,
             battery_id, cycle_number, actual_rul)
     GROUP BY ALL"""
@@ -61,10 +62,12 @@ def tuned_predictions(rows: str, queries: str | None = None) -> str:
     """The refitted winner's figures and its prediction for each query, by default each test row."""
     queries = queries or f"FROM ({rows}) WHERE fold IS NULL"
     train = f"SELECT data_set AS fit, * FROM ({rows}) WHERE fold IS NOT NULL"
-    found = neighbours_of(f"SELECT data_set AS fit, * FROM ({queries})", train, max(K_VALUES), _METRICS)
+    asked = f"SELECT data_set AS fit, * FROM ({queries})"
+    found = neighbours_of(asked, train, max(K_VALUES), _METRICS)
     return f"""
     WITH w AS MATERIALIZED ({winners_of(rows)})
-    SELECT data_set, train_rows, k, weights, w.metric, cv_rmse, battery_id, cycle_number, actual_rul,
+    SELECT data_set, train_rows, k, weights, w.metric, cv_rmse, battery_id, cycle_number,
+        actual_rul,
         {_PREDICTION} AS predicted_rul
     FROM ({found}) n JOIN w ON fit = data_set AND n.metric = w.metric AND neighbour_rank <= k
     GROUP BY data_set, train_rows, k, weights, w.metric, cv_rmse, battery_id, cycle_number,

@@ -39,7 +39,8 @@ verdicts AS MATERIALIZED (
 records AS MATERIALIZED (
     SELECT upload_id, record_number, {_BOUND_FIELDS},
         len(fields) <= len(header) AND {_ALL_NUMBERS_ARE_DECIMAL}
-            AND try_cast(cycle_number AS BIGINT) IS NOT DISTINCT FROM try_cast(cycle_number AS DOUBLE)
+            AND try_cast(cycle_number AS BIGINT)
+                IS NOT DISTINCT FROM try_cast(cycle_number AS DOUBLE)
             AS good
     FROM lines JOIN verdicts USING (upload_id) WHERE accepted AND record_number > 0)"""
 
@@ -60,7 +61,8 @@ UPLOAD_CYCLES = f"SELECT * EXCLUDE (crossing) FROM ({cycles_of(GOOD_RECORDS, 'up
 UPLOAD_MODELS = f"""
 WITH cycles AS MATERIALIZED (SELECT upload_id AS data_set, * FROM ({UPLOAD_CYCLES})),
 split AS MATERIALIZED (
-    FROM ({split_of("FROM cycles", "upload_id")}) QUALIFY count(*) OVER (PARTITION BY upload_id) >= 3),
+    FROM ({split_of("FROM cycles", "upload_id")})
+    QUALIFY count(*) OVER (PARTITION BY upload_id) >= 3),
 runs AS (
     SELECT data_set AS upload_id, train_rows, count(*) AS test_rows, k, weights, metric, cv_rmse,
         {FIT_MEASURES}

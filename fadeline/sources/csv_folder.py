@@ -33,18 +33,23 @@ def read_csv_readings(spark: SparkSession, path: str) -> DataFrame:
 def _layouts(spark: SparkSession, path: str) -> list[Row]:
     """The files, grouped by their header and by whether a record in them spans lines."""
     reader = spark.read.option("recursiveFileLookup", True)
-    lines = reader.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.when(
-            (F.col("_metadata.file_block_start") == 0) & F.col("value").rlike("|".join(CSV_HEADER)),
-            F.struct(F.monotonically_increasing_id(), "value"),
-        ).alias("named"),
-        F.expr("(length(value) - length(replace(value, '\"'))) % 2 = 1").alias("open_quote"),
+    # The plain searches in front spare nearly all lines the slower tests.
+    names_a_column = f"contains(value, '_') AND value RLIKE '{'|'.join(CSV_HEADER)}'"
+    leaves_a_quote_open = """contains(value, '"') AND regexp_count(value, '"') % 2 = 1"""
+    numbered_line = F.struct(F.monotonically_increasing_id(), "value")
+    lines = (
+        reader.text(path)
+        .selectExpr(
+            "_metadata.file_path AS file",
+            "value",
+            f"_metadata.file_block_start = 0 AND {names_a_column} AS header_like",
+            f"{leaves_a_quote_open} AS open_quote",
+        )
+        .filter("header_like OR open_quote")
+        .withColumn("named", F.when(F.col("header_like"), numbered_line))
     )
-    findings = (
-        lines.filter("named IS NOT NULL OR open_quote")
-        .groupBy("file")
-        .agg(F.min("named")["value"].alias("header"), F.max("open_quote").alias("multi_line"))
+    findings = lines.groupBy("file").agg(
+        F.min("named")["value"].alias("header"), F.max("open_quote").alias("multi_line")
     )
     files = reader.load(path, "binaryFile").select(F.col("_metadata.file_path").alias("file"))
     return (

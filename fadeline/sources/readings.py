@@ -25,7 +25,7 @@ def load_readings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def import_readings(spark: SparkSession, source: str, table_path: str) -> DataFrame:
-    """Load readings once and store them as a typed table, which is much cheaper to scan than CSV."""
+    """Load readings once and store them as a typed table, which is cheaper to scan than CSV."""
     return save_table(load_readings(spark, source), table_path)
 
 

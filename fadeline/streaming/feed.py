@@ -62,7 +62,8 @@ class FeedProfile(StreamJob):
             F.expr("received_at > measured_at + INTERVAL 3600 SECONDS").alias("late"),
         )
         messages = deliveries.dropDuplicates(["message_id"])
-        batteries = deliveries.dropna(subset="battery_id").dropDuplicates(["window_start", "battery_id"])
+        named = deliveries.filter("battery_id IS NOT NULL")
+        batteries = named.dropDuplicates(["window_start", "battery_id"])
         sightings = (
             deliveries.withColumn("kind", F.lit("delivery"))
             .union(messages.withColumn("kind", F.lit("message")))
@@ -99,7 +100,7 @@ class EolAlerts(StreamJob):
         self.capacities.upsert(cycle_capacities(self.readings.read(touched)))
         old = crossings(touched.of_batteries(self.capacities.read(as_of=1)))
         new = crossings(touched.of_batteries(self.capacities.read()))
-        compared = new.toDF("battery_id", "new").join(old.toDF("battery_id", "old"), "battery_id", "left")
+        compared = new.join(old, "battery_id", "left").toDF("battery_id", "new", "old")
         alerts = compared.selectExpr(
             "battery_id",
             "old AS old_crossing_cycle",

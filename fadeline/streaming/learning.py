@@ -45,7 +45,7 @@ class ModelRefresh(StreamJob):
         touched = self.store.readings.merge(batch)
         histories = self.store.relabel(touched)
         predictions = self._predictions_so_far(histories, touched, batch_id)
-        actual = histories.select(*KEY, F.when(F.col("reached_eol"), F.col(LABEL)).alias("actual_rul"))
+        actual = histories.selectExpr(*KEY, f"if(reached_eol, {LABEL}, NULL) AS actual_rul")
         self.predictions.upsert(predictions.join(actual, list(KEY)))
         self._learn(histories)
 
@@ -57,10 +57,12 @@ class ModelRefresh(StreamJob):
 
     def live_error(self) -> DataFrame:
         """Per batch: how many of its predictions can be judged by now, and their error."""
-        counts = [F.count("*").alias("predicted_cycles"), F.count("actual_rul").alias("judged_cycles")]
+        counts = [F.count("*").alias("predicted"), F.count("actual_rul").alias("judged")]
         return self.predictions.read().groupBy("batch_id").agg(*counts, *accuracy.error_measures())
 
-    def _predictions_so_far(self, histories: DataFrame, touched: Touched, batch_id: int) -> DataFrame:
+    def _predictions_so_far(
+        self, histories: DataFrame, touched: Touched, batch_id: int
+    ) -> DataFrame:
         """The earlier predictions for the touched batteries, and new ones for their new cycles."""
         columns = [*KEY, "batch_id", "predicted_rul"]
         new = histories.join(touched.of_batteries(self.store.archived()), list(KEY), "left_anti")

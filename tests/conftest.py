@@ -45,7 +45,7 @@ def table(spark):
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    """Lowers every size limit, so that small data takes the routes that are meant for large data."""
+    """Lowers every size limit, so that small data takes the routes meant for large data."""
     limits = {
         (histories, "WINDOW_ROWS"): 50,
         (quantiles, "SORT_ROWS"): 2,

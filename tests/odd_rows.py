@@ -9,11 +9,19 @@ import pyarrow.parquet as pq
 
 from fadeline.schema import CSV_HEADER, READING_COLUMNS, schema_of
 
+TABLE_NAMES = (
+    "readings",
+    "field_readings",
+    "reading_feed",
+    "uploads",
+    "view_requests",
+    "holdout_batteries",
+)
 NAN, INF = float("nan"), float("inf")
 READING_SCHEMA = schema_of(*READING_COLUMNS)
 HEADER = ",".join(CSV_HEADER)
 NOON = datetime.datetime(2025, 3, 10, 12, tzinfo=datetime.timezone.utc)
-AWKWARD_IDS = ["", " padded ", 'say "hi", twice', "two\nlines", "cr\r\nlf", "back\\", "#1", "🔋", "ｚ"]
+AWKWARD_IDS = ["", " padded ", 'say "hi", twice', "two\nlines", "a\r\nb", "back\\", "#1", "🔋", "ｚ"]
 
 # Cycle number and capacity of batteries whose labels are easy to get wrong.
 HISTORIES = {
@@ -33,8 +41,12 @@ HISTORIES = {
 def readings_of(battery: str | None, history: list[tuple], seed: str | None = None) -> list[tuple]:
     """Three readings per cycle, with sensor values whose sums are exact."""
     draw = random.Random(battery if seed is None else seed).randrange
+
+    def sensors() -> tuple[float, ...]:
+        return draw(768, 1075) / 256, -draw(600) / 256, draw(640) / 16
+
     return [
-        (battery, cycle, step * 900.0, draw(768, 1075) / 256, -draw(600) / 256, draw(640) / 16, capacity)
+        (battery, cycle, step * 900.0, *sensors(), capacity)
         for cycle, capacity in history
         for step in range(3)
     ]
@@ -131,6 +143,13 @@ def write_lab(sample: Path, folder: Path) -> None:
         pq.write_table(pa.concat_tables([given, like(given, rows)]), folder / f"{name}.parquet")
 
 
+def write_tables(sample: Path, folder: Path, rows: dict[str, list[tuple]]) -> None:
+    """Write the lab's tables with the schemas of a sample and nothing but the given rows."""
+    for name in TABLE_NAMES:
+        given = pq.read_table(sample / f"{name}.parquet")
+        pq.write_table(like(given, rows.get(name, [])), folder / f"{name}.parquet")
+
+
 def like(model: pa.Table, rows: list[tuple]) -> pa.Table:
     """``rows`` as a table with the schema of ``model``."""
     return pa.Table.from_pylist([dict(zip(model.schema.names, row)) for row in rows], model.schema)

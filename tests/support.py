@@ -1,6 +1,8 @@
 """Comparing results with each other and with SQL, and stopping jobs half way."""
 
+import contextlib
 import datetime
+import io
 import itertools
 import math
 from pathlib import Path
@@ -28,6 +30,13 @@ def stopping_at(owner, name: str, call: int = 1):
     return mock.patch.object(owner, name, stop_afterwards)
 
 
+def plan_of(table: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        table.explain(mode)
+    return printed.getvalue()
+
+
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -41,23 +41,27 @@ WHOLE_NUMBERS = {
 
 def test_whole_numbers_are_exact(table):
     texts = table("text string", [(text,) for text in WHOLE_NUMBERS])
-    assert dict(texts.select("text", csv_text.whole_number(F.col("text"))).collect()) == WHOLE_NUMBERS
+    parsed = texts.select("text", csv_text.whole_number(F.col("text")))
+    assert dict(parsed.collect()) == WHOLE_NUMBERS
 
 
 def test_records_and_fields_equal_those_of_a_csv_parser(table):
     draw = random.Random(5)
+
+    def field() -> str:
+        return "".join(draw.choices('a ,"\n\r🔋', k=draw.randrange(4)))
+
     files = []
     for _ in range(200):
-        records = [
-            ["".join(draw.choices('a ,"\n\r🔋', k=draw.randrange(4))) for _ in range(draw.randint(1, 4))]
-            for _ in range(draw.randrange(5))
-        ]
+        records = [[field() for _ in range(draw.randint(1, 4))] for _ in range(draw.randrange(5))]
         text = io.StringIO()
         csv.writer(text, quoting=draw.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])).writerows(records)
         files.append((text.getvalue(), records))
-    files.append(('"' + 'x""\n' * 100_000 + '"' + ",y" * 50_000, [['x"\n' * 100_000] + ["y"] * 50_000]))
+    long_record = ['x"\n' * 100_000] + ["y"] * 50_000
+    files.append(('"' + 'x""\n' * 100_000 + '"' + ",y" * 50_000, [long_record]))
     parsed = F.transform(csv_text.split_records(F.col("text")), csv_text.split_fields)
-    assert table("text string, records array<array<string>>", files).filter(parsed != F.col("records")).isEmpty()
+    cases = table("text string, records array<array<string>>", files)
+    assert cases.filter(parsed == F.col("records")).count() == len(files)
 
 
 def test_bad_records_are_set_aside_with_their_reason(table):
@@ -79,8 +83,10 @@ def test_each_file_of_a_folder_is_bound_by_its_own_header(spark, tmp_path):
     backwards = ",".join(reversed(HEADER.split(",")))
     quoted = ",".join(f'"{name}"' for name in HEADER.split(","))
     (folder / "plain [1] 50%.csv").write_text(f'{HEADER}\n" a, ""b"" ",1,0,4,-1,NA,2\nNULL,2\n')
-    (folder / "rig 2/turned.csv.gz").write_bytes(gzip.compress(f"x,{backwards}\n?,2,20,-1,4,0,3.0,c".encode()))
-    (folder / "windows.csv").write_bytes(f'{quoted}\r\n"d\ne",4,0,4,-1,20,2\r\n\r\n'.encode("utf-8-sig"))
+    turned = f"x,{backwards}\n?,2,20,-1,4,0,3.0,c"
+    (folder / "rig 2/turned.csv.gz").write_bytes(gzip.compress(turned.encode()))
+    windows = f'{quoted}\r\n"d\ne",4,0,4,-1,20,2\r\n\r\n'
+    (folder / "windows.csv").write_bytes(windows.encode("utf-8-sig"))
     (folder / "no-rows.csv").write_bytes(f"{HEADER}\r\n".encode("utf-8-sig"))
     (folder / "empty.csv").touch()
     expected = [
@@ -96,7 +102,7 @@ def test_each_file_of_a_folder_is_bound_by_its_own_header(spark, tmp_path):
 def test_absent_input_and_missing_columns_are_named(spark, table, tmp_path):
     with pytest.raises(MissingInputError, match="nowhere"):
         load_readings(spark, f"{tmp_path}/nowhere")
-    (tmp_path / "a.csv").write_text("Battery_ID,Cycle_Number,Time_Seconds,Current_A,Temperature_C\n")
+    (tmp_path / "a.csv").write_text("Battery_ID,Cycle_Number,Time_Seconds,Current_A,Temperature_C")
     with pytest.raises(MissingColumnsError, match="a.csv .*: Capacity_Ah, Voltage_V$"):
         load_readings(spark, str(tmp_path))
     (tmp_path / "b.csv").write_text("x,y\n1,2\n")

@@ -41,7 +41,8 @@ def test_labels_match_hand_computed_values(readings):
 
 def test_the_ratio_moves_the_end_of_life(readings):
     def end_at(ratio):
-        return cycles.labelled_cycles(select_batteries(readings, ["recovers"]), ratio).first().eol_cycle
+        labelled = cycles.labelled_cycles(select_batteries(readings, ["recovers"]), ratio)
+        return labelled.first().eol_cycle
 
     assert [end_at(ratio) for ratio in (0.7, 0.75, 0.9)] == [10, 6, 4]
 

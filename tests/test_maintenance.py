@@ -52,10 +52,13 @@ def test_a_stopped_or_repeated_ingest_adds_no_record_twice(spark, lab, tmp_path)
     with stopping_at(UpsertTable, "upsert", call=2), pytest.raises(Stopped):
         uploads.upload_ingest(spark, lab, output=output)
     for _ in range(2):
-        assert_matches_sql(uploads.upload_ingest(spark, lab, output=output), uploads_sql.GOOD_RECORDS, lab)
+        loaded = uploads.upload_ingest(spark, lab, output=output)
+        assert_matches_sql(loaded, uploads_sql.GOOD_RECORDS, lab)
     store = UploadStore(spark, output)
-    assert store.quarantine.read().count() == store.ledger.read().agg(F.sum("bad_records")).first()[0]
-    rejected = f"SELECT * EXCLUDE (accepted) FROM ({uploads_sql.UPLOAD_VERDICTS}) WHERE NOT accepted"
+    listed_as_bad = store.ledger.read().agg(F.sum("bad_records")).first()[0]
+    assert store.quarantine.read().count() == listed_as_bad
+    verdicts = uploads_sql.UPLOAD_VERDICTS
+    rejected = f"SELECT * EXCLUDE (accepted) FROM ({verdicts}) WHERE NOT accepted"
     assert_matches_sql(store.rejected(), rejected, lab)
 
 
@@ -68,6 +71,7 @@ def test_only_a_better_and_completely_written_model_is_put_into_use(spark, lab,
     assert NeighbourModel.load(spark, path).settings == poor.settings
 
     promoted = retrain_and_promote(cycles, path).filter("promoted").first()
-    assert promoted.model_name == "retrained" and NeighbourModel.load(spark, path).settings.k == promoted.k
+    assert promoted.model_name == "retrained"
+    assert NeighbourModel.load(spark, path).settings.k == promoted.k
     assert retrain_and_promote(cycles, path).filter("promoted").first().model_name == "saved"
     assert VersionedFolder(spark, path).latest().number == 2

@@ -24,7 +24,8 @@ def made_up_points(count: int, seed: int) -> list[tuple]:
 
 
 def test_hand_computed_neighbours_and_predictions(table):
-    labelled = [(1, [0, 0], 10), (2, [3, 0], 20), (3, [2, 2], 40), (4, [0, 0], 30), (5, [10, 10], 100)]
+    vectors = [[0, 0], [3, 0], [2, 2], [0, 0], [10, 10]]
+    labelled = list(zip([1, 2, 3, 4, 5], vectors, [10, 20, 40, 30, 100]))
     examples = table("id int, vector array<double>, rul_cycles int", labelled)
     asked = [
         (1, [0, 0], "euclidean", 3),
@@ -44,7 +45,8 @@ def test_hand_computed_neighbours_and_predictions(table):
         (3, [2, 3], 30.0, 20 * 2**0.5),
         (4, [2, 3, 1], 70 / 3, 170 / 7),
     ]
-    assert_same_rows(found.select("number", F.expr("slice(neighbours.id, 1, k)"), *WEIGHTS), expected)
+    ids = F.expr("slice(neighbours.id, 1, k)")
+    assert_same_rows(found.select("number", ids, *WEIGHTS), expected)
 
 
 @pytest.mark.parametrize("apart", [None, "owner"])
@@ -80,7 +82,8 @@ def test_stretched_neighbours_keep_their_bound(table, as_if_large):
     vectors = np.random.default_rng(3).normal(size=(900, 4))
     points = table("id bigint, vector array<double>", list(enumerate(vectors.tolist())))
     queries, examples = points.filter("id < 100"), points.filter("id >= 100")
-    found = nearest_neighbours(queries, examples, 50, "euclidean", tie_order=["id"], stretch=2).collect()
+    stretched = nearest_neighbours(queries, examples, 50, "euclidean", tie_order=["id"], stretch=2)
+    found = stretched.collect()
     assert len(found) == 100
     for row in found:
         exact = np.sort(brute_force.distances(vectors[row.id], vectors[100:], "euclidean"))[:50]

@@ -64,8 +64,10 @@ def test_all_models_beat_the_mean_on_held_out_rows(spark, samples, tmp_path):
     errors = {row.model_name: row.rmse for row in ranking}
     for name, share in {"forest": 0.55, "boosted_trees": 0.5, "support_vector": 0.75}.items():
         assert errors[name] <= share * errors["mean"]
-    assert errors["knn"] == pytest.approx(run_sql(stages_sql.TEST_METRICS, sample)["rmse"][0].as_py())
-    assert [row.rmse_rank for row in sorted(ranking, key=lambda row: row.rmse)] == [1, 2, 3, 4, 5, 6]
+    (tuned,) = run_sql(stages_sql.TEST_METRICS, sample).to_pylist()
+    assert errors["knn"] == pytest.approx(tuned["rmse"])
+    by_error = sorted(ranking, key=lambda row: row.rmse)
+    assert [row.rmse_rank for row in by_error] == [1, 2, 3, 4, 5, 6]
     stored = load_table(spark, f"{tmp_path}/predictions").toPandas().groupby("model_name")
-    recomputed = {name: brute_force.rmse(rows.actual_rul, rows.predicted_rul) for name, rows in stored}
+    recomputed = {name: brute_force.rmse(r.actual_rul, r.predicted_rul) for name, r in stored}
     assert recomputed == pytest.approx(errors)

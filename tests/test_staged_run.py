@@ -57,7 +57,8 @@ def test_side_tables_and_reports(spark, lab, tmp_path):
     charts = run.folder("exploration")
     curves = spark.read.parquet(f"{charts}/capacity_curves")
     assert_matches_sql(curves, exploration_sql.CAPACITY_CURVES, lab)
-    assert_matches_sql(spark.read.parquet(f"{charts}/health_curves"), exploration_sql.HEALTH_CURVES, lab)
+    health = spark.read.parquet(f"{charts}/health_curves")
+    assert_matches_sql(health, exploration_sql.HEALTH_CURVES, lab)
     assert spark.read.parquet(f"{charts}/correlations").count() == 64
     assert_matches_sql(run.table("modelling_scaled"), labelling_sql.SCALED_FEATURES, lab)
 

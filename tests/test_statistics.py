@@ -62,7 +62,8 @@ def test_constant_and_empty_features_add_no_distance(table):
 def test_correlations_drop_nulls_by_pair_and_skip_constant_columns(table):
     pairs = [(1.0, 1.0), (2.0, 3.0), (4.0, 4.0), (None, 9.0), (7.0, None)]
     rows = table("x double, y double", pairs).withColumn("constant", F.lit(0.1)).repartition(3)
-    assert_same_rows(correlation.target_correlations(rows, ["x", "constant"], "y"), [("x", 13 / 14)])
+    with_y = correlation.target_correlations(rows, ["x", "constant"], "y")
+    assert_same_rows(with_y, [("x", 13 / 14)])
     matrix = correlation.pairwise_correlations(rows, ["constant", "x"])
     assert [row[2] for row in rows_of(matrix)] == [None, None, None, pytest.approx(1)]
 

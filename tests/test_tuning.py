@@ -49,7 +49,9 @@ def test_one_shared_search_equals_one_fit_per_candidate_and_fold(cycles):
         for fold in split.folds:
             train, held_out = rows[rows.fold != fold], rows[rows.fold == fold]
             predicted = brute_force.predict(train, held_out, *astuple(settings))
-            error = brute_force.rmse(held_out[LABEL], predicted) if settings.k <= len(train) else None
+            error = brute_force.rmse(held_out[LABEL], predicted)
+            if settings.k > len(train):
+                error = None
             expected.append((number, fold, *astuple(settings), len(held_out), error))
     scores = materialise(tuning.fold_scores(split.train, split.folds, grid))
     assert_same_rows(scores, expected)
@@ -68,7 +70,7 @@ def test_nearly_equal_scores_tie_and_the_first_candidate_wins(table):
 
 def test_test_rows_never_influence_the_model(cycles):
     split = split_cycles(cycles)
-    garbled = {name: F.expr(f"if(fold IS NULL, {name} + 99, {name})") for name in (*FEATURES, LABEL)}
+    garbled = {c: F.expr(f"if(fold IS NULL, {c} + 99, {c})") for c in (*FEATURES, LABEL)}
     model, outcome = tuning.tuned_model(split)
     other, other_outcome = tuning.tuned_model(Split.given(split.rows.withColumns(garbled)))
     assert other_outcome.figures() == pytest.approx(outcome.figures())
@@ -97,7 +99,8 @@ def test_backward_elimination_equals_refitting_for_every_trial(cycles):
     train, held_out = rows[rows.fold != 1], rows[rows.fold == 1]
 
     def score(features):
-        return brute_force.rmse(held_out[LABEL], brute_force.predict(train, held_out, features=features))
+        predicted = brute_force.predict(train, held_out, features=features)
+        return brute_force.rmse(held_out[LABEL], predicted)
 
     left = list(FEATURES)
     expected = [(0, None, len(left), score(left))]

@@ -7,6 +7,7 @@ import typing
 from collections.abc import Callable, Sequence
 from types import UnionType
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
 
 from fadeline import commands
@@ -44,15 +45,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, then show the start of its result or save all of it."""
     options = vars(_parser().parse_args(arguments))
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     try:
-        result = job(build_session(), **options)
-    except FadelineError as error:
+        result = job(build_session(settings=settings), **options)
+        if save:
+            result.write.parquet(save)
+        else:
+            result.show(show, truncate=False)
+    except (FadelineError, SparkRuntimeException) as error:
         print(f"fadeline: {error}", file=sys.stderr)
         return 1
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(show, truncate=False)
     return 0
 
 
@@ -87,6 +89,9 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Callable[..., DataFrame
             parser.add_argument(flag, **form)
     parser.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
     parser.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
+    parser.add_argument(
+        "--conf", metavar="NAME=VALUE", action="append", default=[], help="a Spark setting"
+    )
     parser.set_defaults(job=job)
 
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from fadeline.functions import accuracy, health
 from fadeline.functions.weighting import mean_vote, votes
 from fadeline.models.knn import STANDARD, NeighbourModel, Settings
+from fadeline.models.tuning import fold_models
 from fadeline.operators.end_of_life import with_eol_cycles
 from fadeline.operators.joins import attach
 from fadeline.operators.quantiles import values_at
-from fadeline.operators.splitting import Split, hold_out_batteries, outside_each_fold
+from fadeline.operators.splitting import Split, hold_out_batteries
 from fadeline.schema import EOL_PERCENTS, KEY, LABEL
 from fadeline.workspace import materialise
 
@@ -84,9 +85,8 @@ def predictions_with_intervals(
     split: Split, coverage: float = 0.9, settings: Settings = STANDARD
 ) -> DataFrame:
     """Test predictions with an interval that held ``coverage`` of the cross-validation errors."""
-    other_folds = outside_each_fold(split.train, split.folds)
-    fold_models = NeighbourModel.fit(other_folds, settings, by=["fold"])
-    errors = fold_models.evaluate(split.train).select(F.abs(accuracy.residual()).alias("value"))
+    held_out = fold_models(split.train, split.folds, settings=settings).evaluate(split.train)
+    errors = held_out.select(F.abs(accuracy.residual()).alias("value"))
     position = F.ceil(F.col("present_count") * F.lit(Decimal(str(coverage)))).cast("bigint") - 1
     margin = values_at(materialise(errors), (), F.array(position)).selectExpr("picked[0] AS margin")
     predictions = NeighbourModel.fit(split.train, settings).evaluate(split.test)

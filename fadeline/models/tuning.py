@@ -6,16 +6,16 @@ finding them, so a single join over all folds and both metrics scores the whole
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fadeline.errors import TooFewRowsError
 from fadeline.functions import accuracy
 from fadeline.functions.weighting import WEIGHTS, mean_vote, votes
-from fadeline.models.knn import NeighbourModel, Settings
+from fadeline.models.knn import STANDARD, NeighbourModel, Settings
 from fadeline.neighbours.join import METRICS
 from fadeline.operators.splitting import Split, outside_each_fold
 from fadeline.schema import FEATURES, KEY, LABEL
@@ -46,6 +46,17 @@ def grid_for(train_rows: int) -> Grid:
     return full_grid([k for k in K_VALUES if k < train_rows] or [1])
 
 
+def fold_models(
+    train: DataFrame,
+    folds: Sequence[int],
+    scope: Sequence[str] = (),
+    features: Sequence[str] = FEATURES,
+    settings: Settings = STANDARD,
+) -> NeighbourModel:
+    """One model per fold, fitted on the other folds alone; it predicts the rows of that fold."""
+    return NeighbourModel.fit(outside_each_fold(train, folds), settings, features, [*scope, "fold"])
+
+
 def fold_scores(
     train: DataFrame,
     folds: Sequence[int],
@@ -53,36 +64,12 @@ def fold_scores(
     scope: Sequence[str] = (),
     features: Sequence[str] = FEATURES,
 ) -> DataFrame:
-    """Per candidate and each of ``folds``: ``validation_rows`` and their ``rmse``.
+    """Per candidate and fold: ``validation_rows`` and their ``rmse``.
 
-    A fold is predicted from all other rows of ``train``, filled and scaled by those rows alone. The
-    error is null if they number fewer than k. ``scope`` separates independent data sets.
+    The error is null if the other folds have fewer than k rows. ``scope`` names columns that
+    separate independent data sets.
     """
-    by = [*scope, "fold"]
-    model = NeighbourModel.fit(outside_each_fold(train, folds), features=features, by=by)
-    metrics = sorted({settings.metric for settings in grid.values()})
-    held_out = train.filter(F.col("fold").isin(*folds)).withColumn("fold", F.expr("bigint(fold)"))
-    found = model.neighbours(
-        held_out.withColumn("metric", F.explode(F.lit(metrics))),
-        keep=[*KEY, LABEL, "metric"],
-        carry=[LABEL],
-        k=max(settings.k for settings in grid.values()),
-        metric=F.col("metric"),
-    )
-    candidates = ", ".join(
-        f"struct({number}L AS candidate_id, {s.k}L AS k, '{s.weights} {s.metric}' AS method)"
-        for number, s in grid.items()
-    )
-    prediction = F.when(F.expr("available >= k"), mean_vote("k"))
-    return (
-        found.withColumn("weights", F.explode(F.lit(list(WEIGHTS))))
-        .withColumns({**votes(F.col("weights")), "available": F.size("neighbours")})
-        .selectExpr("*", f"inline(array({candidates}))")
-        .filter("method = concat_ws(' ', weights, metric)")
-        .withColumns({"actual_rul": F.col(LABEL), "predicted_rul": prediction})
-        .groupBy(*scope, "candidate_id", "fold", *CANDIDATE[1:])
-        .agg(F.count("*").alias("validation_rows"), accuracy.rmse().alias("rmse"))
-    )
+    return _score(fold_models(train, folds, scope, features), train, grid)
 
 
 def mean_scores(scores: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -145,11 +132,17 @@ def race(split: Split) -> Tuning:
     grid = _checked_grid(split)
     if split.train_rows < RACE_FOLD_ROWS * len(split.folds):
         return tune(split)
-    heat = materialise(fold_scores(split.train, split.folds[:1], grid))
+    models, is_first = fold_models(split.train, split.folds), F.col("fold") == split.folds[0]
+
+    def score(folds: Column, candidates: Grid) -> DataFrame:
+        needed = replace(models, examples=models.examples.filter(folds))
+        return _score(needed, split.train.filter(folds), candidates)
+
+    heat = materialise(score(is_first, grid))
     errors = dict(heat.dropna().select("candidate_id", "rmse").collect())
     limit = _RACE_MARGIN * min(errors.values())
     finalists = {number: grid[number] for number in sorted(errors) if errors[number] <= limit}
-    final = fold_scores(split.train, split.folds[1:], finalists)
+    final = score(~is_first, finalists)
     return _outcome(heat.filter(F.col("candidate_id").isin(*finalists)).union(final), grid)
 
 
@@ -159,6 +152,32 @@ def tuned_model(split: Split, features: Sequence[str] = FEATURES) -> tuple[Neigh
     return NeighbourModel.fit(split.train, tuning.settings, features), tuning
 
 
+def _score(model: NeighbourModel, held_out: DataFrame, grid: Grid) -> DataFrame:
+    *scope, _ = model.scaler.by
+    metrics = sorted({settings.metric for settings in grid.values()})
+    found = model.neighbours(
+        held_out.withColumn("metric", F.explode(F.lit(metrics))),
+        keep=[*KEY, LABEL, "metric"],
+        carry=[LABEL],
+        k=max(settings.k for settings in grid.values()),
+        metric=F.col("metric"),
+    )
+    candidates = ", ".join(
+        f"struct({number}L AS candidate_id, {s.k}L AS k, '{s.weights} {s.metric}' AS method)"
+        for number, s in grid.items()
+    )
+    prediction = F.when(F.expr("available >= k"), mean_vote("k"))
+    return (
+        found.withColumn("weights", F.explode(F.lit(list(WEIGHTS))))
+        .withColumns({**votes(F.col("weights")), "available": F.size("neighbours")})
+        .selectExpr("*", f"inline(array({candidates}))")
+        .filter("method = concat_ws(' ', weights, metric)")
+        .withColumns({"actual_rul": F.col(LABEL), "predicted_rul": prediction})
+        .groupBy(*scope, "candidate_id", "fold", *CANDIDATE[1:])
+        .agg(F.count("*").alias("validation_rows"), accuracy.rmse().alias("rmse"))
+    )
+
+
 def _checked_grid(split: Split) -> Grid:
     if len(split.folds) < 2:
         raise TooFewRowsError(

@@ -24,6 +24,11 @@ def long_form(
     return doubles.unpivot(list(keep), quoted, name, "value")
 
 
+def one_row(spark: SparkSession, **figures: int | float | str) -> DataFrame:
+    """Named figures as a table, typed as bigint, double or string."""
+    return spark.createDataFrame(pa.Table.from_pylist([figures]))
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few computed rows as a table with the DDL ``schema``. Reading it needs no Python worker."""
     fields = StructType.fromDDL(schema)

@@ -31,7 +31,7 @@ class Split:
     @classmethod
     def given(cls, rows: DataFrame) -> "Split":
         """The split that the caller has laid down in the ``fold`` column of ``rows``."""
-        rows = materialise(rows)
+        rows = materialise(rows.withColumn("fold", F.col("fold").cast("bigint")))
         total, train, folds = rows.agg(F.count("*"), F.count("fold"), F.collect_set("fold")).first()
         return cls(rows, train, total - train, tuple(sorted(folds)))
 
@@ -101,7 +101,7 @@ def hold_out_batteries(cycles: DataFrame, batteries: DataFrame) -> Split:
 
 def outside_each_fold(train: DataFrame, folds: Sequence[int]) -> DataFrame:
     """Each row once for each of ``folds`` that it is not in, with ``fold`` set to that one."""
-    others = F.array_remove(F.lit(list(folds)).cast("array<bigint>"), F.col("fold").cast("bigint"))
+    others = F.array_remove(F.lit(list(folds)).cast("array<bigint>"), F.col("fold"))
     return train.withColumn("fold", F.explode(others))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fadeline.models import tuning
 from fadeline.models.knn import STANDARD, UNTUNED, NeighbourModel, Settings
 from fadeline.operators.cycles import in_a_cycle
-from fadeline.operators.reshape import small_table
+from fadeline.operators.reshape import one_row
 from fadeline.operators.scaling import STATISTICS, feature_statistics
 from fadeline.operators.splitting import battery_folds, outside_each_fold, split_cycles
 from fadeline.queries.common import lab_cycles, lab_readings, lab_split
@@ -112,12 +112,7 @@ def battery_fold_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose nearly the best settings, dropping clear losers after one fold."""
     split = lab_split(spark, data_dir)
-    row = [*tuning.race(split).figures().values(), split.train_rows]
-    schema = (
-        "k bigint, weights string, metric string, cv_rmse double, "
-        "candidate_count bigint, train_rows bigint"
-    )
-    return small_table(spark, [row], schema)
+    return one_row(spark, **tuning.race(split).figures(), train_rows=split.train_rows)
 
 
 def _neighbour_pairs(spark: SparkSession, data_dir: str, **search: str | float) -> DataFrame:

@@ -3,30 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fadeline.errors import MissingColumnsError, MissingInputError
-from fadeline.functions.missing import null_non_finite
+from fadeline.functions.missing import finite_or_null, null_non_finite
 from fadeline.schema import CSV_HEADER, READING_COLUMNS, column_type
 from fadeline.sources.csv_folder import read_csv_readings
 from fadeline.sources.files import Location
 from fadeline.sources.versions import VersionedFolder, save_table
+from fadeline.workspace import new_folder
 
 _PARQUET_MAGIC = b"PAR1"
 
 
 def load_readings(spark: SparkSession, path: str) -> DataFrame:
-    """Typed readings from Parquet or headed CSV: one file, a folder, or a table stored here."""
+    """Typed readings from Parquet or headed CSV: one file, a folder, or a table stored here.
+
+    Jobs pass over their readings more than once, so CSV is parsed into a scratch table first.
+    """
     if stored := VersionedFolder(spark, path).latest():
         path = stored.path
-    sample = Location(spark, path).any_data_file()
-    if sample is None:
-        raise MissingInputError(f"no readings found in {path}")
-    if sample.read_bytes(len(_PARQUET_MAGIC)) == _PARQUET_MAGIC:
+    if _is_parquet(spark, path):
         return as_readings(spark.read.parquet(path), path)
-    return read_csv_readings(spark, path)
+    return import_readings(spark, path, new_folder(spark, "readings"))
 
 
 def import_readings(spark: SparkSession, source: str, table_path: str) -> DataFrame:
-    """Load readings once and store them as a typed table, which is cheaper to scan than CSV."""
-    return save_table(load_readings(spark, source), table_path)
+    """Store the readings in the files at ``source`` as a typed table, and return that."""
+    read = load_readings if _is_parquet(spark, source) else read_csv_readings
+    return save_table(read(spark, source), table_path)
 
 
 def as_readings(table: DataFrame, source: str = "the table") -> DataFrame:
@@ -35,11 +37,21 @@ def as_readings(table: DataFrame, source: str = "the table") -> DataFrame:
     Columns are bound by name, spelled in lower case or as in a CSV header. Others are dropped, and
     NaN and infinite values become null.
     """
-    spellings = {
-        name: header if header in table.columns else name
+    spellings = [
+        header if header in table.columns else name
         for name, header in zip(READING_COLUMNS, CSV_HEADER)
-    }
-    if missing := set(spellings.values()) - set(table.columns):
+    ]
+    if missing := set(spellings) - set(table.columns):
         raise MissingColumnsError(source, missing)
-    typed = [f"cast({found} AS {column_type(name)}) AS {name}" for name, found in spellings.items()]
-    return null_non_finite(table.selectExpr(*typed))
+    bound = table.selectExpr(*spellings).toDF(*READING_COLUMNS)
+    if dict(bound.dtypes)["cycle_number"] in ("double", "float"):
+        bound = bound.withColumn("cycle_number", finite_or_null("cycle_number"))
+    typed = [f"cast({name} AS {column_type(name)}) AS {name}" for name in READING_COLUMNS]
+    return null_non_finite(bound.selectExpr(*typed))
+
+
+def _is_parquet(spark: SparkSession, path: str) -> bool:
+    sample = Location(spark, path).any_data_file()
+    if sample is None:
+        raise MissingInputError(f"no readings found in {path}")
+    return sample.read_bytes(len(_PARQUET_MAGIC)) == _PARQUET_MAGIC

@@ -53,11 +53,10 @@ class LabTables:
         """Batteries that are reserved for testing models."""
         return self._checked("holdout_batteries")
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of its files: those that are there and those added later."""
-        reader = self.spark.readStream.schema(self._checked(name).schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def stream(self, name: str, batch_bytes: int = 64 * 2**30) -> DataFrame:
+        """A table as a stream of its files, present and future, about ``batch_bytes`` at a time."""
+        schema = self._checked(name).schema
+        reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
         # A plain path has to be a folder, whereas a pattern may also match a single file.
         return null_non_finite(reader.parquet(f"{self.folder}/{{{name}.parquet}}"))
 

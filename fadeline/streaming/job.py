@@ -32,7 +32,12 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(self.apply)
         )
-        with defaulting(stream.sparkSession, _STATE_STORE, _ROCKSDB):
+        # Every shuffle partition gets a state store of its own, and streams cannot coalesce them.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with (
+            defaulting(self.spark, _STATE_STORE, _ROCKSDB),
+            defaulting(self.spark, "spark.sql.shuffle.partitions", cores),
+        ):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

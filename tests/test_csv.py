@@ -14,7 +14,7 @@ from fadeline.functions import csv_text
 from fadeline.sources.handoff import read_csv, write_csv
 from fadeline.sources.readings import as_readings, import_readings, load_readings
 from fadeline.sources.uploads import bad_records, good_records, parse_uploads
-from tests.odd_rows import AWKWARD_IDS, HEADER
+from tests.odd_rows import AWKWARD_IDS, HEADER, INF, NAN
 from tests.support import rows_of
 
 WHOLE_NUMBERS = {
@@ -112,6 +112,13 @@ def test_absent_input_and_missing_columns_are_named(spark, table, tmp_path):
         as_readings(table("Battery_ID string, cycle_number int", []))
 
 
+def test_a_table_from_pandas_is_brought_into_form(table):
+    schema = "Note string, " + ", ".join(f"{name} double" for name in reversed(HEADER.split(",")))
+    rows = [("x", 2.0, INF, -1.0, NAN, 0.0, cycle, None) for cycle in (12.0, NAN)]
+    expected = [(None, cycle, 0, None, -1, None, 2) for cycle in (None, 12)]
+    assert rows_of(as_readings(table(schema, rows))) == expected
+
+
 @pytest.mark.parametrize(
     "record, complaint",
     [

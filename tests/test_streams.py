@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from fadeline.queries import feed, field, uploads
 from fadeline.sources.tables import LabTables
 from fadeline.sources.upserts import UpsertTable
+from fadeline.streaming.field import BatteryHealth
 from fadeline.streaming.learning import ModelRefresh
 from tests import odd_rows
 from tests.stated_queries import STATED
@@ -60,6 +61,16 @@ def test_shuffled_batches_with_a_stop(spark, lab, tmp_path, query, name, upserts
     assert_matches_sql(query(spark, arrivals.folder, output=output), STATED[query], lab)
 
 
+def test_many_batches_in_one_run_while_parts_are_merged(spark, lab, tmp_path, as_if_large):
+    arrivals = Arrivals(lab, tmp_path / "data", "field_readings")
+    for start in range(4):
+        arrivals.deliver(arrivals.whole.take(list(range(start, len(arrivals.whole), 4))))
+    job = BatteryHealth(spark, str(tmp_path / "out"))
+    result = job.catch_up(LabTables(spark, arrivals.folder).stream("field_readings", batch_bytes=1))
+    assert job.batteries.latest().number == 4
+    assert_matches_sql(result, STATED[field.stream_battery_health], lab)
+
+
 def test_the_model_is_tested_before_it_learns_and_can_forget(spark, lab, tmp_path):
     arrivals, output = Arrivals(lab, tmp_path / "data", "reading_feed"), str(tmp_path / "out")
     ids = itertools.count(1)

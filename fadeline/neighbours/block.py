@@ -104,7 +104,11 @@ class _Region:
 
 
 class _BlockSearch:
-    """Compares each query only with the leaves whose box is nearer than its k-th neighbour."""
+    """Compares each query only with the leaves whose box is nearer than its k-th neighbour.
+
+    Queries move together: ``at`` is always an array of the indexes of queries that share a metric,
+    sorted by the axis that they ignore.
+    """
 
     def __init__(self, queries: pa.Table, examples: pa.Table, k: int, apart: str | None):
         self.k = k
@@ -131,7 +135,8 @@ class _BlockSearch:
         def reaches(parent: _Region, half: _Region, at: np.ndarray) -> np.ndarray:
             near = self._gaps(half, at) * (stretch - _ROUNDING_ROOM) <= radius[at]
             owners = self.owners[half.rows]
-            return near & (self.own[at] != owners[0]) if (owners == owners[0]).all() else near
+            all_barred = (self.own[at] == owners[0]) & (owners == owners[0]).all()
+            return near & ~all_barred
 
         for power in np.unique(self.power):
             alike = np.flatnonzero(self.power == power)
@@ -169,9 +174,11 @@ class _BlockSearch:
             at = queries[start : start + _TILE_QUERIES]
             tile = self._distances(at, points)
             tile[self.own[at, None] == self.owners[rows]] = np.inf
+            improves = (tile <= self.best[at, -1:]).any(axis=1)
+            at, tile = at[improves], tile[improves]
             merged = np.partition(np.hstack([self.best[at], tile]), self.k - 1, axis=1)
             self.best[at] = merged[:, : self.k]
-            near = np.flatnonzero(tile <= np.nan_to_num(self.best[at, -1:]))
+            near = np.flatnonzero((tile <= self.best[at, -1:]) & (tile < np.inf))
             self.pairs.append((at[near // len(rows)], rows[near % len(rows)], tile.ravel()[near]))
 
     def _distances(self, at: np.ndarray, points: np.ndarray) -> np.ndarray:

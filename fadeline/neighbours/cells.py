@@ -15,11 +15,8 @@ from pyspark.sql.types import StructType
 from fadeline.neighbours import block
 from fadeline.operators.joins import broadcast_if_small
 from fadeline.session import defaulting
-from fadeline.shipping import ship_with_tasks
 from fadeline.workspace import materialise
 
-ship_with_tasks(block)
-
 CELL = "_cell"
 _REGION = "_number int, floor array<double>, ceiling array<double>"
 _SAMPLE_ROWS = 8192

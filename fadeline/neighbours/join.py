@@ -25,8 +25,8 @@ from fadeline.schema import KEY
 METRICS = ("euclidean", "manhattan")
 
 # The most examples and the most queries that one task holds at a time.
-CELL_ROWS = 65_536
-SLICE_ROWS = 32_768
+CELL_ROWS = 200_000
+SLICE_ROWS = 50_000
 # Arranging a block of examples takes about as long as searching it for this many queries.
 BLOCK_COST = 256
 

@@ -26,8 +26,9 @@ def largest_group(rows: DataFrame, by: Sequence[str]) -> int:
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Measure ``table`` and mark it for broadcast only if it fits; otherwise it is shuffled.
 
-    The table is read for the measurement, so it should be a stored one. Its columns may be
-    numbers, strings or arrays of numbers.
+    Its columns may be numbers, strings or arrays of numbers. It should be a stored table: that
+    makes measuring cheap, and adaptive execution can split the hot keys of a shuffled join only if
+    neither side comes straight from an aggregate on the same key.
     """
     row_bytes = " + ".join(_field_bytes(identifier(name), kind) for name, kind in table.dtypes)
     size = table.agg(F.expr(f"sum({row_bytes})")).first()[0] or 0

@@ -70,5 +70,6 @@ def _earlier_runs(runs: DataFrame, total: Column, kind: str) -> tuple[Column, in
     totals = dict(runs.groupBy(RUN).agg(F.zeroifnull(total)).collect())
     in_order = (totals.get(run, 0) for run in range(max(totals, default=0) + 1))
     offsets = list(accumulate(in_order, initial=0))
-    literals = ", ".join(f"{kind}('{offset!r}')" for offset in offsets)
-    return F.expr(f"array({literals})[{RUN}]"), offsets[-1]
+    # As one text, the offsets of many thousand partitions are a single node of the plan.
+    listed = F.split(F.lit(",".join(map(repr, offsets))), ",").cast(f"array<{kind}>")
+    return listed[F.col(RUN)], offsets[-1]

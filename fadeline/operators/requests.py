@@ -16,6 +16,7 @@ from fadeline.operators import correlation
 from fadeline.operators.balancing import SLICE, balance
 from fadeline.operators.degradation import RUL_CORRELATES, degradation_summary, wear_findings
 from fadeline.operators.end_of_life import with_eol_cycles
+from fadeline.operators.joins import broadcast_if_small
 from fadeline.schema import EOL_RATIO, HIGHEST_EOL_RATIO, KEY, LABEL, LOWEST_EOL_RATIO
 from fadeline.workspace import materialise
 
@@ -78,7 +79,7 @@ def requested_curves(requests: DataFrame, cycles: DataFrame) -> DataFrame:
 def unmatched_requests(requests: DataFrame, cycles: DataFrame) -> DataFrame:
     """The requests that pick batteries by hand but name none that has a cycle."""
     by_hand = requests.filter("battery_ids IS NOT NULL")
-    known = cycles.select("battery_id").distinct()
+    known = broadcast_if_small(materialise(cycles.select("battery_id").distinct()))
     matched = _picks(_with_ratio(by_hand)).join(known, "battery_id").select("request_id").distinct()
     return by_hand.join(matched, "request_id", "left_anti")
 

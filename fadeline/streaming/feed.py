@@ -10,6 +10,7 @@ from fadeline.plans.merged_readings import MergedReadings, MessageStore
 from fadeline.schema import KEY, READING_COLUMNS
 from fadeline.sources.upserts import UpsertTable
 from fadeline.streaming.job import StreamJob
+from fadeline.streaming.sightings import first_sightings
 
 
 class LatestReadings(StreamJob):
@@ -34,7 +35,7 @@ class CycleFeatures(StreamJob):
         self.cycles = UpsertTable(spark, f"{folder}/cycles", KEY)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        messages = in_a_cycle(stream).dropDuplicates(["message_id"])
+        messages = first_sightings(in_a_cycle(stream), "message_id")
         return cycle_statistics(messages, also=[F.count("*").alias("message_count")])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -61,9 +62,9 @@ class FeedProfile(StreamJob):
             missing_cells(READING_COLUMNS).alias("missing"),
             F.expr("received_at > measured_at + INTERVAL 3600 SECONDS").alias("late"),
         )
-        messages = deliveries.dropDuplicates(["message_id"])
+        messages = first_sightings(deliveries, "message_id")
         named = deliveries.filter("battery_id IS NOT NULL")
-        batteries = named.dropDuplicates(["window_start", "battery_id"])
+        batteries = first_sightings(named, "window_start", "battery_id")
         sightings = (
             deliveries.withColumn("kind", F.lit("delivery"))
             .union(messages.withColumn("kind", F.lit("message")))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fadeline.functions import accuracy
 from fadeline.models.evaluation import with_residuals
 from fadeline.models.knn import STANDARD, NeighbourModel
+from fadeline.operators.joins import broadcast_if_small
 from fadeline.operators.scaling import Scaler, feature_statistics
 from fadeline.plans.cycle_store import CycleStore
 from fadeline.plans.merged_readings import Touched
@@ -52,6 +53,7 @@ class ModelRefresh(StreamJob):
     def result(self) -> DataFrame:
         """Every prediction, with its residual if known and the ``live_rmse`` of its batch."""
         errors = self.live_error().selectExpr("batch_id", "rmse AS live_rmse")
+        errors = broadcast_if_small(materialise(errors))
         predictions = with_residuals(self.predictions.read())
         return predictions.join(errors, "batch_id").select(*predictions.columns, "live_rmse")
 

@@ -31,8 +31,14 @@ def votes(weights: Column | str, label: str = LABEL) -> dict[str, Column]:
 
 def mean_vote(k: str = "size(_votes)") -> Column:
     """The weighted mean of the first ``k`` ``votes``, by default of all; null if there are none."""
-    sums = [
-        f"aggregate(slice({terms}, 1, int({k})), 0d, (total, term) -> total + term)"
-        for terms in ("_votes", "_weights")
-    ]
-    return F.expr(f"try_divide({', '.join(sums)})")
+    sums = [_sum(f"slice({terms}, 1, int({k}))") for terms in ("_votes", "_weights")]
+    return F.try_divide(*sums)
+
+
+def weight_share(index: str) -> Column:
+    """The part of all weight that the ``votes`` give to the neighbour at ``index``, from 0."""
+    return F.try_divide(F.get("_weights", index), _sum("_weights"))
+
+
+def _sum(array: str) -> Column:
+    return F.expr(f"aggregate({array}, 0d, (total, term) -> total + term)")

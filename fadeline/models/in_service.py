@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fadeline.functions.weighting import votes, weight_share
 from fadeline.models.knn import NeighbourModel
+from fadeline.models.tuning import fold_models
 from fadeline.operators.cycles import labelled_cycles
 from fadeline.operators.reshape import long_form
 from fadeline.operators.scaling import Scaler
-from fadeline.schema import IN_SERVICE_FEATURES, KEY
+from fadeline.operators.splitting import battery_folds
+from fadeline.schema import IN_SERVICE_FEATURES, KEY, LABEL
 from fadeline.workspace import materialise
 
 
@@ -38,6 +41,31 @@ def life_estimates(model: NeighbourModel, latest: DataFrame) -> DataFrame:
     )
 
 
+def estimate_evidence(model: NeighbourModel, latest: DataFrame) -> DataFrame:
+    """Per battery and neighbour: the lab cycle behind its estimate, and its share in it."""
+    found = model.neighbours(materialise(latest), ["battery_id"], [*KEY, LABEL])
+    return (
+        found.withColumns(votes(model.settings.weights))
+        .select("*", F.posexplode("neighbours").alias("index", "neighbour"))
+        .select(
+            "battery_id",
+            F.expr("index + 1L").alias("neighbour_rank"),
+            *[F.col(f"neighbour.{name}").alias(f"neighbour_{name}") for name in (*KEY, LABEL)],
+            "neighbour.distance",
+            weight_share("index").alias("weight_share"),
+        )
+    )
+
+
+def backtest(labelled: DataFrame) -> DataFrame:
+    """What the service model would have said at each cycle of each worn-out battery.
+
+    Each battery is predicted from the batteries of other folds only, as a new one would be.
+    """
+    split = battery_folds(labelled.filter("reached_eol"))
+    return fold_models(split.train, split.folds, features=IN_SERVICE_FEATURES).evaluate(split.train)
+
+
 def feature_drift(scaler: Scaler, cycles: DataFrame) -> DataFrame:
     """Per feature: how often ``cycles`` lack it, and their standardised mean and spread."""
     # One row per feature.

@@ -1,7 +1,7 @@
 """The nearest-neighbour regressor: a cycle has about as long to live as the cycles most like it."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from fadeline.errors import BadInputError
 from fadeline.functions.weighting import WEIGHTS, mean_vote, votes
 from fadeline.models.base import LifeModel
-from fadeline.neighbours.join import METRICS, nearest_neighbours
+from fadeline.neighbours.cells import CellTree
+from fadeline.neighbours.join import METRICS, arrange, nearest_neighbours
 from fadeline.operators.scaling import Scaler, without_slot
 from fadeline.schema import FEATURES, KEY, LABEL
 
@@ -42,6 +43,7 @@ class NeighbourModel(LifeModel):
 
     settings: Settings
     examples: DataFrame
+    arranged: DataFrame | CellTree | None = None
 
     @classmethod
     def fit(
@@ -55,6 +57,10 @@ class NeighbourModel(LifeModel):
         scaler = Scaler.fit(train, features, by)
         return cls(scaler, settings, scaler.vectors(train).select(*by, *KEY, LABEL, "vector"))
 
+    def ready_to_serve(self) -> "NeighbourModel":
+        """The model with its examples partitioned once, instead of anew for every prediction."""
+        return replace(self, arranged=arrange(self.examples, self.settings.k, self.scaler.by))
+
     def without(self, feature: str) -> "NeighbourModel":
         """The model that a fit on all other features would give."""
         shorter = without_slot("vector", self.scaler.features.index(feature))
@@ -70,8 +76,9 @@ class NeighbourModel(LifeModel):
         """
         by = self.scaler.by
         queries = self.scaler.vectors(cycles).select(*dict.fromkeys([*by, *keep]), "vector")
+        examples = self.examples if search or self.arranged is None else self.arranged
         search = {"k": self.settings.k, "metric": self.settings.metric, **search}
-        return nearest_neighbours(queries, self.examples, carry=carry, by=by, **search)
+        return nearest_neighbours(queries, examples, carry=carry, by=by, **search)
 
     def neighbour_pairs(self, cycles: DataFrame, **search: Any) -> DataFrame:
         """One row per cycle and neighbour, with its rank, key and distance."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fadeline.models import basis as task_code
 from fadeline.models.base import LifeModel
 from fadeline.models.basis import Basis, Weighting, partial_sums
-from fadeline.models.training import in_repeatable_layout
+from fadeline.models.training import prepare_training
 from fadeline.operators.reshape import small_table
 from fadeline.operators.scaling import Scaler
 from fadeline.schema import FEATURES, KEY, LABEL, SEED
@@ -44,7 +44,7 @@ class RidgeModel(LifeModel):
         cls, train: DataFrame, features: Sequence[str] = FEATURES, penalty: float = 1.0
     ) -> "RidgeModel":
         """Minimise the summed squared errors plus ``penalty`` times the squared coefficients."""
-        scaler = Scaler.fit(train, features)
+        train, scaler = prepare_training(train, features)
         plain = Basis(np.empty((len(features), 0)), np.empty(0))
         rows = _training_rows(scaler, train)
         solution, _ = _solve(rows, plain, lambda x, y: (np.ones(len(y)), y, 0.0), penalty)
@@ -95,7 +95,7 @@ class SupportVectorModel(LifeModel):
         Errors are measured in standard deviations of the label. Each pass replaces the loss by a
         quadratic that touches it from above, so the objective falls until it settles.
         """
-        scaler = Scaler.fit(train, features)
+        train, scaler = prepare_training(train, features)
         rows = _training_rows(scaler, train)
         unit = rows.agg(F.stddev_pop("label")).first()[0] or 1.0
         rows = rows.withColumn("label", F.col("label") / unit)
@@ -138,8 +138,7 @@ class SupportVectorModel(LifeModel):
 
 
 def _training_rows(scaler: Scaler, train: DataFrame) -> DataFrame:
-    rows = scaler.vectors(train).selectExpr(*KEY, "vector", f"double({LABEL}) AS label")
-    return in_repeatable_layout(rows).drop(*KEY)
+    return scaler.vectors(train).selectExpr("vector", f"double({LABEL}) AS label")
 
 
 def _tube_weighting(coefficients: np.ndarray, epsilon: float) -> Weighting:

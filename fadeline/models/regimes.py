@@ -30,11 +30,10 @@ class Regimes:
 
 def find_regimes(cycles: DataFrame, count: int = 8, seed: int = SEED) -> Regimes:
     """Cluster the standardised features into ``count`` regimes, or fewer if fewer rows differ."""
-    cycles = materialise(cycles)
-    points = Scaler.fit(cycles).vectors(cycles).select(*KEY, "vector")
+    cycles = in_repeatable_layout(materialise(cycles))
+    points = materialise(Scaler.fit(cycles).vectors(cycles).select(*KEY, "vector"))
     seeds, means, sizes = [(0.0,) * len(FEATURES)], [], []
     if not cycles.isEmpty():
-        points = in_repeatable_layout(points)
         features = points.select(array_to_vector("vector").alias("features"))
         # The block solver fails when there are fewer distinct rows than clusters.
         rough = KMeans(k=count, seed=seed, maxIter=50, tol=0.01, solver="row")

@@ -1,11 +1,13 @@
 """Laying out training rows for learners that pass over them many times."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from fadeline.errors import TooFewRowsError
-from fadeline.schema import KEY
+from fadeline.operators.scaling import Scaler
+from fadeline.schema import KEY, LABEL
 from fadeline.workspace import materialise
 
 _PARTITION_ROWS = 250_000
@@ -18,8 +20,13 @@ def in_repeatable_layout(rows: DataFrame) -> DataFrame:
     Seeded sampling and floating-point sums follow the layout, so this makes a fit repeatable on
     any cluster and for any order of the input.
     """
-    count = rows.count()
-    if not count:
-        raise TooFewRowsError("there are no training rows")
-    partitions = max(_MIN_PARTITIONS, math.ceil(count / _PARTITION_ROWS))
+    partitions = max(_MIN_PARTITIONS, math.ceil(rows.count() / _PARTITION_ROWS))
     return materialise(rows.repartition(partitions, *KEY).sortWithinPartitions(*KEY))
+
+
+def prepare_training(train: DataFrame, features: Sequence[str]) -> tuple[DataFrame, Scaler]:
+    """The training rows in a repeatable layout, and the scaler that is fitted on them."""
+    rows = in_repeatable_layout(train.select(*dict.fromkeys([*KEY, *features, LABEL])))
+    if rows.isEmpty():
+        raise TooFewRowsError("there are no training rows")
+    return rows, Scaler.fit(rows, features)

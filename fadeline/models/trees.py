@@ -16,7 +16,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame
 
 from fadeline.models.base import LifeModel
-from fadeline.models.training import in_repeatable_layout
+from fadeline.models.training import prepare_training
 from fadeline.operators.scaling import Scaler
 from fadeline.schema import FEATURES, KEY, LABEL, SEED
 
@@ -33,10 +33,9 @@ class _TreeModel(LifeModel):
         cls, train: DataFrame, features: Sequence[str] = FEATURES, seed: int = SEED, **params: Any
     ) -> "_TreeModel":
         """Fit on ``train``; ``params`` override those of the MLlib estimator."""
-        scaler = Scaler.fit(train, features)
-        rows = in_repeatable_layout(_with_features(scaler, train).select(*KEY, LABEL, "features"))
+        train, scaler = prepare_training(train, features)
         estimator = cls._estimator().setParams(labelCol=LABEL, seed=seed, **params)
-        return cls(scaler, estimator.fit(rows))
+        return cls(scaler, estimator.fit(_with_features(scaler, train)))
 
     def predict(self, cycles: DataFrame, keep: Sequence[str] = KEY) -> DataFrame:
         predictions = self.ensemble.transform(_with_features(self.scaler, cycles))

@@ -33,7 +33,7 @@ BLOCK_COST = 256
 
 def nearest_neighbours(
     queries: DataFrame,
-    examples: DataFrame,
+    examples: DataFrame | CellTree,
     k: int,
     metric: Column | str,
     *,
@@ -51,6 +51,7 @@ def nearest_neighbours(
     than once and should be cheap to compute. Vectors are finite and of one length.
 
     Args:
+        examples: rows with a ``vector``, or what ``arrange`` has made of them.
         metric: one of ``METRICS``, or a column that names one for each query.
         by: columns of both sides; a query only meets examples with the same values.
         tie_order: columns that identify an example and decide between equal distances.
@@ -70,11 +71,28 @@ def nearest_neighbours(
             "_reach": F.lit(float("inf")),
         }
     )
-    needed = dict.fromkeys([*by, *tie_order, *carry, *([apart] if apart else []), "vector"])
-    examples = examples.select(*needed)
+    if isinstance(examples, DataFrame):
+        needed = dict.fromkeys([*by, *tie_order, *carry, *([apart] if apart else []), "vector"])
+        examples = arrange(examples.select(*needed), k, by, tie_order, apart)
+    if isinstance(examples, CellTree):
+        return search.across_cells(probes, examples, kept)
+    return search.in_blocks(probes, examples, search.by, kept)
+
+
+def arrange(
+    examples: DataFrame,
+    k: int,
+    by: Sequence[str] = (),
+    tie_order: Sequence[str] = KEY,
+    apart: str | None = None,
+) -> DataFrame | CellTree:
+    """The examples as they are if each group fits into one cell, and otherwise their tree.
+
+    The result serves any number of searches with these arguments, or with a smaller ``k``.
+    """
     if largest_group(examples, by) <= CELL_ROWS:
-        return search.in_blocks(probes, examples, search.by, kept)
-    return search.across_cells(probes, examples, kept)
+        return examples
+    return CellTree.grow(_drop_spare_copies(examples, k, by, tie_order, apart), list(by), CELL_ROWS)
 
 
 @dataclass(frozen=True)
@@ -106,9 +124,8 @@ class _Search:
         pairs = left.groupBy(*keys, SLICE).cogroup(right.groupBy(*keys, SLICE))
         return pairs.applyInArrow(search, schema)
 
-    def across_cells(self, probes: DataFrame, examples: DataFrame, kept: list[str]) -> DataFrame:
+    def across_cells(self, probes: DataFrame, tree: CellTree, kept: list[str]) -> DataFrame:
         """Search the home cell, then the other cells within reach, and merge the two lists."""
-        tree = CellTree.grow(self._without_spare_copies(examples), self.by, CELL_ROWS)
         keys = [*self.by, CELL]
         # With the tie order right after the distance, neighbours sort into rank order.
         ranked = replace(self, carry=list(dict.fromkeys([*self.tie_order, *self.carry])))
@@ -152,24 +169,27 @@ class _Search:
         best = _first_rows(entries, ["_query"], ["_entry"], self.k)
         return best.groupBy("_query").agg(F.collect_list("_entry").alias("_elsewhere"))
 
-    def _without_spare_copies(self, examples: DataFrame) -> DataFrame:
-        """Copies of a vector cannot be cut apart, but only the first k can ever be neighbours.
 
-        Where a query bars one value of ``apart``, k copies per value and 2k in all are enough.
-        """
-        digest = F.xxhash64(*self.by, "vector")
-        if largest_group(examples.select(digest.alias("digest")), ["digest"]) <= CELL_ROWS // 64:
-            return examples
-        # Leading with the digest spares the sort most comparisons of whole vectors.
-        copies = [digest, *self.by, "vector"]
-        if self.apart is None:
-            return _first_rows(examples, copies, self.tie_order, self.k)
-        per_owner = _first_rows(examples, [*copies, self.apart], self.tie_order, self.k)
-        return _first_rows(per_owner, copies, self.tie_order, 2 * self.k)
+def _drop_spare_copies(
+    examples: DataFrame, k: int, by: Sequence[str], tie_order: Sequence[str], apart: str | None
+) -> DataFrame:
+    """Copies of a vector cannot be cut apart, but only the first k can ever be neighbours.
+
+    Where a query bars one value of ``apart``, k copies per value and 2k in all are enough.
+    """
+    digest = F.xxhash64(*by, "vector")
+    if largest_group(examples.select(digest.alias("digest")), ["digest"]) <= CELL_ROWS // 64:
+        return examples
+    # Leading with the digest spares the sort most comparisons of whole vectors.
+    copies = [digest, *by, "vector"]
+    if apart is None:
+        return _first_rows(examples, copies, tie_order, k)
+    per_owner = _first_rows(examples, [*copies, apart], tie_order, k)
+    return _first_rows(per_owner, copies, tie_order, 2 * k)
 
 
 def _first_rows(
-    rows: DataFrame, group: list[Column | str], order: list[str], count: int
+    rows: DataFrame, group: Sequence[Column | str], order: Sequence[str], count: int
 ) -> DataFrame:
     """Spark applies this limit before the shuffle too, so a hot group arrives trimmed."""
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fadeline.models import in_service
+from fadeline.models.evaluation import errors_by_life_stage
 from fadeline.models.knn import NeighbourModel
 from fadeline.operators.cycles import cycle_statistics, labelled_cycles, latest_cycles, with_labels
 from fadeline.operators.scaling import Scaler
@@ -30,6 +31,19 @@ def field_remaining_life(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_service.life_estimates(_service_model(tables), latest)
 
 
+def field_estimate_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which lab cycles each estimate of ``field_remaining_life`` rests on, and how much."""
+    tables = LabTables(spark, data_dir)
+    latest = latest_cycles(cycle_statistics(tables.field_readings()))
+    return in_service.estimate_evidence(_service_model(tables), latest)
+
+
+def field_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure, by life stage, the error to expect of ``field_remaining_life`` on a new battery."""
+    labelled = with_labels(cycle_statistics(LabTables(spark, data_dir).readings()))
+    return errors_by_life_stage(in_service.backtest(labelled))
+
+
 def field_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the features of batteries in service with those of the training rows."""
     cycles = labelled_cycles(LabTables(spark, data_dir).field_readings())

@@ -2,11 +2,14 @@
 
 from fadeline.queries.common_sql import (
     ALL_ROWS,
+    ERROR_MEASURES,
     TRAINING_ROWS,
+    WITH_CYCLES,
     WITH_SPLIT,
     cleaned,
     cycles_of,
     feature_cells,
+    neighbours_of,
     scaling_of,
     standard_predictions,
 )
@@ -14,19 +17,43 @@ from fadeline.schema import IN_SERVICE_FEATURES
 
 _FIELD_CYCLES = cycles_of(cleaned("field_readings"))
 _WITH_FIELD = f"{WITH_SPLIT}, field AS MATERIALIZED (SELECT 0 AS fit, * FROM ({_FIELD_CYCLES}))"
+_WITH_LATEST = f"""{_WITH_FIELD},
+latest AS (FROM field QUALIFY cycle_number = max(cycle_number) OVER (PARTITION BY battery_id))"""
 _WORN_OUT = f"{ALL_ROWS} WHERE crossing IS NOT NULL"
 
 FIELD_PREDICTIONS = f"""{_WITH_FIELD}
 SELECT battery_id, cycle_number, predicted_rul, nearest_distance
 FROM ({standard_predictions("FROM field", TRAINING_ROWS)})"""
 
-LIFE_ESTIMATES = f"""{_WITH_FIELD},
-latest AS (FROM field QUALIFY cycle_number = max(cycle_number) OVER (PARTITION BY battery_id))
+LIFE_ESTIMATES = f"""{_WITH_LATEST}
 SELECT battery_id, cycle_number AS latest_cycle, soh_percent, predicted_rul,
     cycle_number + predicted_rul AS predicted_eol_cycle
 FROM ({standard_predictions("FROM latest", _WORN_OUT, features=IN_SERVICE_FEATURES)})
     JOIN latest USING (battery_id, cycle_number)"""
 
+ESTIMATE_EVIDENCE = f"""{_WITH_LATEST}
+SELECT battery_id, neighbour_rank, neighbour_battery_id, neighbour_cycle_number,
+    label AS neighbour_rul_cycles, distance,
+    weight / sum(weight) OVER (PARTITION BY battery_id) AS weight_share
+FROM (
+    SELECT *,
+        if(min(distance) OVER (PARTITION BY battery_id) = 0, (distance = 0)::DOUBLE, 1 / distance)
+            AS weight
+    FROM ({neighbours_of("FROM latest", _WORN_OUT, 3, features=IN_SERVICE_FEATURES)}))
+WHERE distance IS NOT NULL"""
+
+_FROM_OTHER_FOLDS = standard_predictions(
+    "SELECT fold AS fit, * FROM dealt",
+    "FROM dealt JOIN range(1, 6) AS folds(fit) ON fold != fit",
+    features=IN_SERVICE_FEATURES,
+)
+BACKTEST_ERRORS = f"""{WITH_CYCLES},
+dealt AS MATERIALIZED (
+    SELECT *, (dense_rank() OVER (ORDER BY md5('42|' || battery_id)) - 1) % 5 + 1 AS fold
+    FROM cycles WHERE crossing IS NOT NULL)
+SELECT (actual_rul + 24) // 25 * 25 AS rul_band_end, count(*) AS test_rows, {ERROR_MEASURES}
+FROM ({_FROM_OTHER_FOLDS}) WHERE predicted_rul IS NOT NULL GROUP BY ALL"""
+
 FEATURE_DRIFT = f"""{_WITH_FIELD}
 SELECT feature, avg(missing) AS missing_share,
     (avg(filled) - mean_value) / scale_value AS mean_shift,

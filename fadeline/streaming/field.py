@@ -64,7 +64,7 @@ class FieldScoring(_RowPerBattery):
 
     def __init__(self, spark: SparkSession, folder: str, model_path: str):
         super().__init__(spark, folder)
-        self.model = NeighbourModel.load(spark, model_path)
+        self.model = NeighbourModel.load(spark, model_path).ready_to_serve()
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return cycles.cycle_statistics(stream)

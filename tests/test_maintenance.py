@@ -9,11 +9,11 @@ from fadeline.plans.cycle_store import CycleStore
 from fadeline.plans.merged_readings import MergedReadings, MessageStore
 from fadeline.plans.retraining import retrain_and_promote
 from fadeline.plans.upload_store import UploadStore
-from fadeline.queries import feed, feed_sql, uploads, uploads_sql
+from fadeline.queries import exploration, feed, feed_sql, uploads, uploads_sql
 from fadeline.queries.common import lab_cycles
 from fadeline.sources.tables import LabTables
 from fadeline.sources.upserts import UpsertTable
-from fadeline.sources.versions import VersionedFolder
+from fadeline.sources.versions import VersionedFolder, load_table
 from fadeline.workspace import materialise
 from tests.support import Stopped, assert_matches_sql, stopping_at
 
@@ -62,6 +62,16 @@ def test_a_stopped_or_repeated_ingest_adds_no_record_twice(spark, lab, tmp_path)
     assert_matches_sql(store.rejected(), rejected, lab)
 
 
+def test_requests_that_match_no_battery_are_reported(spark, lab, tmp_path):
+    exploration.requested_health_curves(spark, lab, output=str(tmp_path))
+    unmatched = """SELECT request_id FROM view_requests WHERE battery_ids IS NOT NULL
+        AND NOT EXISTS (
+            FROM readings WHERE cycle_number IS NOT NULL AND list_contains(battery_ids, battery_id)
+        )"""
+    reported = load_table(spark, f"{tmp_path}/unmatched_requests")
+    assert_matches_sql(reported.select("request_id"), unmatched, lab)
+
+
 def test_only_a_better_and_completely_written_model_is_put_into_use(spark, lab, tmp_path):
     path, cycles = str(tmp_path), materialise(lab_cycles(spark, lab))
     poor = NeighbourModel.fit(split_cycles(cycles).train, Settings(200, "uniform", "euclidean"))

@@ -79,6 +79,10 @@ def test_the_command_line_trains_scores_and_reports_errors(spark, lab, source, t
     assert cli.main(["score", model, str(source), f"{tmp_path}/scores"]) == 0
     assert load_table(spark, f"{tmp_path}/scores").count() == 30
 
+    assert cli.main(["load", str(source), f"{tmp_path}/table"]) == 0
+    assert cli.main(["summarise", f"{tmp_path}/table", "--save", f"{tmp_path}/summary"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/summary").first()[:2] == (90, 30)
+
     choice = ["--batteries", "flat", "recovers", "--eol-ratio", "0.7"]
     assert cli.main(["fleet_health", lab, *choice, "--save", f"{tmp_path}/health"]) == 0
     findings = spark.read.parquet(f"{tmp_path}/health").first()

@@ -1,4 +1,4 @@
-"""Judging predictions: rows with a key, ``actual_rul`` and ``predicted_rul``."""
+"""Assessing predictions: rows with a key, ``actual_rul`` and ``predicted_rul``."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

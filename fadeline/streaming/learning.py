@@ -58,8 +58,8 @@ class ModelRefresh(StreamJob):
         return predictions.join(errors, "batch_id").select(*predictions.columns, "live_rmse")
 
     def live_error(self) -> DataFrame:
-        """Per batch: how many of its predictions can be judged by now, and their error."""
-        counts = [F.count("*").alias("predicted"), F.count("actual_rul").alias("judged")]
+        """Per batch: how many of its predictions have a label by now, and their error."""
+        counts = [F.count("*").alias("predicted"), F.count("actual_rul").alias("labelled")]
         return self.predictions.read().groupBy("batch_id").agg(*counts, *accuracy.error_measures())
 
     def _predictions_so_far(

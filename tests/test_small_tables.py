@@ -2,10 +2,19 @@
 
 import pytest
 
-from fadeline.queries import evaluation, exploration, feed, field, inspection, modelling, stages
+from fadeline.queries import (
+    evaluation,
+    exploration,
+    feed,
+    field,
+    inspection,
+    modelling,
+    stages,
+    uploads,
+)
 from tests import odd_rows
 from tests.stated_queries import STATED
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 ONE_CYCLE = odd_rows.readings_of("a", [(1, 2.0)])
 NO_TEMPERATURE = [
@@ -48,3 +57,17 @@ def test_there_are_no_more_regimes_than_distinct_cycles(spark, samples, tmp_path
     odd_rows.write_tables(samples / "sf0.001", tmp_path, TABLES["no temperature"])
     found = exploration.cycle_regimes(spark, str(tmp_path))
     assert rows_of(found.select("regime", "centre_distance")) == [(1, 0), (2, 0), (3, 0)]
+
+
+def test_an_upload_with_extreme_numbers_does_not_affect_another(spark, samples, tmp_path):
+    # Made up for the test: numbers at the very ends of their types.
+    extremes = [f"x,{cycle},1e308,1e308,-1e308,1e-320,1e308" for cycle in (2**63 - 1, -(2**63), 5)]
+    contents = [odd_rows.upload_of(20), "\n".join([odd_rows.upload_of(300), *extremes * 2])]
+    results = []
+    for count in (1, 2):
+        rows = [(number, odd_rows.NOON, "a.csv", contents[number]) for number in range(count)]
+        odd_rows.write_tables(samples / "sf0.001", tmp_path, {"uploads": rows})
+        results.append(rows_of(uploads.upload_model_runs(spark, str(tmp_path))))
+    alone, together = results
+    assert len(together) == 2
+    assert_same_rows(together[:1], alone)

@@ -85,10 +85,10 @@ def test_the_model_is_tested_before_it_learns_and_can_forget(spark, lab, tmp_pat
     young = send("first", [(1, 9.0)])["first", 1]
     assert young.predicted_rul != 4999 and (young.actual_rul, young.live_rmse) == (None, None)
 
-    judged = send("first", [(1, 9.0), (5000, 7.0)])["first", 1]
-    assert (judged.batch_id, judged.predicted_rul) == (0, young.predicted_rul)
-    assert judged.actual_rul == 4999
-    assert judged.live_rmse == pytest.approx(4999 - young.predicted_rul)
+    labelled = send("first", [(1, 9.0), (5000, 7.0)])["first", 1]
+    assert (labelled.batch_id, labelled.predicted_rul) == (0, young.predicted_rul)
+    assert labelled.actual_rul == 4999
+    assert labelled.live_rmse == pytest.approx(4999 - young.predicted_rul)
 
     assert send("twin", [(1, 9.0)])["twin", 1].predicted_rul == 4999
 

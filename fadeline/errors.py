@@ -25,3 +25,7 @@ class MissingColumnsError(BadInputError):
 
 class TooFewRowsError(BadInputError):
     """There are too few rows to fit or tune a model."""
+
+
+class NotSettledError(FadelineError):
+    """An iterative fit reached its safety limit before it converged."""

@@ -30,9 +30,13 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     makes measuring cheap, and adaptive execution can split the hot keys of a shuffled join only if
     neither side comes straight from an aggregate on the same key.
     """
+    return F.broadcast(table) if table_bytes(table) <= BROADCAST_BYTES else table
+
+
+def table_bytes(table: DataFrame) -> int:
+    """The size in memory of a table of numbers, strings and arrays of numbers."""
     row_bytes = " + ".join(_field_bytes(identifier(name), kind) for name, kind in table.dtypes)
-    size = table.agg(F.expr(f"sum({row_bytes})")).first()[0] or 0
-    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+    return table.agg(F.expr(f"sum({row_bytes})")).first()[0] or 0
 
 
 def _field_bytes(column: str, kind: str) -> str:

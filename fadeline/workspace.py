@@ -34,6 +34,14 @@ def materialise(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def store(table: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialise``, but as Parquet: smaller on disk, and readers can skip columns."""
+    spark = table.sparkSession
+    folder = new_folder(spark, purpose)
+    table.write.option("compression", "zstd").parquet(folder)
+    return spark.read.schema(table.schema).parquet(folder)
+
+
 def _single_machine_folder(master: str) -> str:
     if not master.startswith("local"):
         raise BadInputError("set spark.checkpoint.dir to a folder that all executors can reach")

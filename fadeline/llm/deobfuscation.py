@@ -20,8 +20,12 @@ _SPELLED = {name: str(digit) for digit, name in enumerate(_DIGIT_NAMES)} | {"plu
 
 _BRACKETED_DOT = r" ?[\[({<] ?(?:dot|\.) ?[\])}>] ?"
 _BRACKETED_AT = r" ?[\[({<] ?(?:at|@) ?[\])}>] ?"
-# A bare "at" is ordinary prose, unless a disguised dot follows in the host name.
-_BARE_AT = rf" at (?=[a-z0-9-]{{1,63}}(?:\.[a-z0-9-]{{1,63}}){{0,3}}(?: dot |{_BRACKETED_DOT}))"
+# Common top-level domains that are not also everyday words.
+_DOMAINS = "com|org|net|edu|gov|mil|int|info|biz|io|co|uk|de|fr|es|nl|ru|cn|jp|br|ca|au|ch|eu|pl|se"
+_ANY_DOT = rf"(?:\.| dot |{_BRACKETED_DOT})"
+# A bare "at" is ordinary prose, unless a host name follows that ends in a disguised dot and domain.
+_HOST = rf"[a-z0-9-]{{1,63}}(?:{_ANY_DOT}[a-z0-9-]{{1,63}}){{0,4}}"
+_BARE_AT = rf" at (?={_HOST}(?: dot (?:{_DOMAINS})\b|{_BRACKETED_DOT}))"
 
 
 class _Edit(NamedTuple):

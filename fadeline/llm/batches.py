@@ -13,7 +13,9 @@ from pyspark.sql.types import StructType
 
 from fadeline.llm.arrays import run_starts, slices
 
-CHUNK_BYTES = 2**21
+# Small chunks keep NumPy's arrays in the CPU cache; large ones suit work per distinct word.
+CHUNK_BYTES = 2**18
+LARGE_CHUNK_BYTES = 2**22
 
 Columns = Mapping[str, Any]
 Kernel = Callable[[pa.RecordBatch], Columns]

@@ -17,6 +17,7 @@ from fadeline.workspace import store
 TALLY_KEYS = 2**21
 # At most so many of the most frequent keys are broadcast.
 HEAD_KEYS = 2**20
+_TALLY_BYTES = 2**21
 
 # Maps texts to the 64-bit keys of all of them, end to end, and the offset of each text.
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -27,7 +28,8 @@ def count_keys(texts: DataFrame, keys_of: KeysOf) -> DataFrame:
     """Per ``key``, its ``copies`` in all texts, and how many are ``trained``: in ``training`` rows."""
 
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for keys, counts in _combined(tally for chunk in text_chunks(batches) for tally in tallies(chunk)):
+        chunks = text_chunks(batches, _TALLY_BYTES)
+        for keys, counts in _combined(tally for chunk in chunks for tally in tallies(chunk)):
             yield {"key": keys, "copies": counts[0], "trained": counts[1]}
 
     def tallies(chunk: pa.RecordBatch) -> Iterator[_Tally]:

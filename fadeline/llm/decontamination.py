@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fadeline.llm.arrays import offsets_of, owners_of, ranges
-from fadeline.llm.batches import Columns, map_batches, picked, text_chunks
+from fadeline.llm.batches import LARGE_CHUNK_BYTES, Columns, map_batches, picked, text_chunks
 from fadeline.llm.corpus import DOCUMENT, DOCUMENT_FIELDS, Corpus, require, text_of
 from fadeline.llm.words import Words, gram_hashes
 from fadeline.workspace import materialise
@@ -104,7 +104,7 @@ def _scan(corpus: Corpus, items: pa.Table, rate: Fraction) -> DataFrame:
     def item_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         item_ids, *words = block.value
         pieces = _Pieces(*words, rate)
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, LARGE_CHUNK_BYTES):
             found = list(pieces.matches(*_plain_words(chunk["text"])))
             rows, numbers, edits = np.array(found, np.int64).reshape(-1, 3).T
             yield picked(chunk, DOCUMENT, rows) | {"item_id": item_ids.take(numbers), "edits": edits}
@@ -118,11 +118,12 @@ def _scan(corpus: Corpus, items: pa.Table, rate: Fraction) -> DataFrame:
 def _plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the normalised words of all texts, and where each text starts among them."""
     written = Words.of(texts)
-    plain = pc.utf8_lower(pc.utf8_normalize(written.vocabulary, "NFKC"))
+    vocabulary, codes = written.encoded()
+    plain = pc.utf8_lower(pc.utf8_normalize(vocabulary, "NFKC"))
     plain = pc.replace_substring_regex(plain, _SEPARATORS, " ")
     parts = Words.of(pc.replace_substring_regex(plain, _UNSPACED_LETTER, r" \1 "))
-    counts = parts.lengths()[written.codes]
-    hashes = parts.hashes()[ranges(parts.offsets[written.codes], counts)]
+    counts = parts.lengths()[codes]
+    hashes = parts.hashes()[ranges(parts.offsets[codes], counts)]
     return hashes, offsets_of(counts)[written.offsets]
 
 

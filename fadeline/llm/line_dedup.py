@@ -18,21 +18,18 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fadeline.llm.arrays import counted, offsets_of, owners_of, ranges, run_starts, sums
+from fadeline.llm.arrays import owners_of
 from fadeline.llm.batches import Columns, clustered, map_batches, picked, text_chunks, whole_groups
 from fadeline.llm.corpus import DOCUMENT, DOCUMENT_FIELDS, Corpus, require, text_of
-from fadeline.llm.counting import count_keys
 from fadeline.llm.joins import look_up, measured
-from fadeline.llm.set_filters import JaccardFilters, bitmaps_of
-from fadeline.llm.words import Words, as_bytes
-from fadeline.workspace import materialise, store
+from fadeline.llm.line_sets import line_sets
+from fadeline.llm.set_filters import JaccardFilters
+from fadeline.llm.words import as_bytes
+from fadeline.workspace import materialise
 
-# Tokens share this many counters. Any order of tokens gives the same result; rarity makes it fast.
-RARITY_COUNTERS = 2**22
 # The postings of a more frequent token are divided into cells of about this many.
 CELL_POSTINGS = 1024
 
@@ -50,12 +47,12 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     means in an earlier document or further up in the same one, whether or not that line stays.
     ``text`` becomes the remaining lines, ``removed_lines`` numbers the others from 0, and
     ``n_lines`` counts both. Lines without a word always stay, null texts become empty, and rows
-    equal in id and text do not remove each other. Equal token sets are known by a 64-bit hash.
+    equal in id and text do not remove each other. Folding and filters know tokens by their hashes.
     """
     require(0 < threshold <= 1, "threshold must be above 0 and at most 1")
     corpus = Corpus.of(docs)
     filters = JaccardFilters(Fraction(threshold).limit_denominator(10_000))
-    lines = _described_lines(corpus, filters)
+    lines = line_sets(corpus, filters)
     sets = lines.groupBy("set").agg(F.count("*").alias("copies"), F.min(F.struct(*_LINE)).alias("first"))
     sets = sets.filter("copies > 1").select("set", "copies", "first.*").toDF("set", "copies", *_EARLIER)
     lines = look_up(lines, sets, "set")
@@ -78,58 +75,6 @@ def _without(rows: DataFrame, removed: Column) -> DataFrame:
     return rows.withColumns({"text": text, "n_lines": F.size(lines), "removed_lines": removed})
 
 
-def _counters(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(32)).view(np.int64) % RARITY_COUNTERS
-
-
-def _rarity(corpus: Corpus) -> Broadcast:
-    """For each counter, the logarithm of its count over all documents, in one byte."""
-
-    def counters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words.of(pc.ascii_lower(texts))
-        return _counters(words.vocabulary_hashes())[words.codes], words.offsets
-
-    counts = count_keys(corpus.texts().select("text", F.lit(True).alias("training")), counters)
-    counts = counts.select(F.col("key").cast("int"), (2 * F.log2("copies")).cast("byte")).toArrow()
-    levels = np.zeros(RARITY_COUNTERS, np.uint8)
-    levels[counts[0].to_numpy()] = counts[1].to_numpy()
-    return corpus.docs.sparkSession.sparkContext.broadcast(levels)
-
-
-def _described_lines(corpus: Corpus, filters: JaccardFilters) -> DataFrame:
-    """The hash, size, bitmap and prefix of the token set of every line that has a word."""
-    rarity = _rarity(corpus)
-
-    def describe_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for chunk in text_chunks(batches):
-            split = pc.split_pattern(pc.ascii_lower(chunk["text"]), "\n")
-            filled, sizes, tokens = _token_sets(Words.of(split.values), rarity.value)
-            offsets, lengths = offsets_of(sizes), filters.prefix_lengths(sizes)
-            prefixes = tokens[ranges(offsets[:-1], lengths)].astype(np.int32)
-            rows = owners_of(split.value_lengths().to_numpy())[filled]
-            yield picked(chunk, DOCUMENT, rows) | {
-                "line": filled - split.offsets.to_numpy()[rows],
-                "set": sums(tokens, offsets).view(np.int64),
-                "size": sizes,
-                "bitmap": bitmaps_of(tokens, sizes),
-                "prefix": pa.ListArray.from_arrays(offsets_of(lengths), prefixes),
-            }
-
-    schema = f"{_LINE_FIELDS}, set long, size int, bitmap binary, prefix array<int>"
-    return store(map_batches(corpus.texts(), schema, describe_lines), "lines")
-
-
-def _token_sets(lines: Words, rarity: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The lines with a word, their numbers of distinct tokens, and those tokens, rarest first."""
-    hashes = lines.vocabulary_hashes()
-    order = np.argsort(hashes)
-    order = order[np.argsort(rarity[_counters(hashes[order])], kind="stable")]
-    ranks = np.empty_like(order)
-    ranks[order] = np.arange(len(order))
-    members, _ = counted(lines.owners() << 32 | ranks[lines.codes])
-    return *counted(members >> 32), hashes[order][members & 0xFFFFFFFF]
-
-
 @dataclass(frozen=True)
 class _Join:
     """The self-join of lines with distinct token sets."""

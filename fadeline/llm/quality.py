@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fadeline.llm.arrays import counted, offsets_of, owners_of, ranges, run_starts, sums
-from fadeline.llm.batches import Columns, Kernel, per_row
+from fadeline.llm.batches import LARGE_CHUNK_BYTES, Columns, Kernel, per_row
 from fadeline.llm.corpus import text_of, with_fields
 from fadeline.llm.vocabularies import Encoder, Vocabulary, read_vocabulary
 from fadeline.llm.words import MIXER, Words, as_bytes, gram_hashes
@@ -83,11 +83,11 @@ def judge_quality(
         def measure(chunk: pa.RecordBatch) -> Columns:
             words = Words.of(chunk["text"])
             counts = _counts(chunk["text"], words) | {"script": _scripts(chunk["text"], scripts)}
-            return counts | _fertility(words, counts["word_chars"], encode, is_fallback)
+            return counts | _fertility(words, encode, is_fallback)
 
         return measure
 
-    measured = with_fields(docs, per_row(_MEASURES, start, text=text_of(docs)))
+    measured = with_fields(docs, per_row(_MEASURES, start, LARGE_CHUNK_BYTES, text=text_of(docs)))
     too_short = F.col("n_words") < MIN_WORDS
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     band = _band(bands, F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None))
@@ -119,7 +119,6 @@ def _counts(texts: pa.Array, words: Words) -> dict:
     lines = ([line for line in text.split(b"\n") if line.strip()] for text in raw)
     return {
         "n_words": words.lengths(),
-        "word_chars": sums(pc.utf8_length(words.vocabulary).to_numpy()[words.codes], words.offsets),
         "n_symbols": [len(text) - len(text.translate(None, _SYMBOLS)) for text in raw],
         "n_dup_lines": [len(each) - len(set(each)) for each in lines],
         "n_repeat_words": sums(_in_repeated_window(words), words.offsets),
@@ -128,27 +127,30 @@ def _counts(texts: pa.Array, words: Words) -> dict:
 
 def _in_repeated_window(words: Words) -> np.ndarray:
     starts = np.flatnonzero(words.room() >= REPEAT_WINDOW)
-    windows = (gram_hashes(words.hashes(), REPEAT_WINDOW) + words.owners().view(np.uint64) * MIXER)
-    windows = windows[starts]
+    texts = words.owners().view(np.uint64) * MIXER
+    windows = (gram_hashes(words.hashes(), REPEAT_WINDOW) + texts)[starts]
     ordered = np.sort(windows)
     repeated = pc.is_in(windows, pa.array(ordered[~run_starts(ordered)]))
     starts = starts[repeated.to_numpy(zero_copy_only=False)]
-    covered = np.zeros(len(words.codes), bool)
+    covered = np.zeros(len(words.starts), bool)
     for shift in range(REPEAT_WINDOW):
         covered[starts + shift] = True
     return covered
 
 
-def _fertility(words: Words, chars: np.ndarray, encode: Encoder, is_fallback: np.ndarray) -> dict:
-    encoded = encode(words.vocabulary.to_numpy(zero_copy_only=False).tolist())
+def _fertility(words: Words, encode: Encoder, is_fallback: np.ndarray) -> dict:
+    vocabulary, codes = words.encoded()
+    chars = sums(pc.utf8_length(vocabulary).to_numpy()[codes], words.offsets)
+    encoded = encode(vocabulary.to_numpy(zero_copy_only=False).tolist())
     sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
     ids = np.fromiter(chain.from_iterable(encoded), np.int64, sizes.sum())
-    tokens = ids[ranges(offsets_of(sizes)[words.codes], sizes[words.codes])]
-    n_tokens = sums(sizes[words.codes], words.offsets)
+    tokens = ids[ranges(offsets_of(sizes)[codes], sizes[codes])]
+    n_tokens = sums(sizes[codes], words.offsets)
 
     distinct, repeats = counted(owners_of(n_tokens) << 32 | tokens)
     equal_pairs = np.bincount(distinct >> 32, repeats * (repeats - 1.0), len(n_tokens))
     return {
+        "word_chars": chars,
         "n_tokens": n_tokens,
         "chars_per_token": chars / n_tokens.clip(1),
         "fallback_share": sums(is_fallback[tokens], offsets_of(n_tokens)) / n_tokens.clip(1),

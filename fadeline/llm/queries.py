@@ -16,12 +16,14 @@ from fadeline.llm.quality import judge_quality
 from fadeline.llm.simhash import near_duplicates
 from fadeline.llm.substrings import remove_repeated_passages
 from fadeline.llm.unigram import unigram_scores
-from fadeline.llm.words import SPACE
 from fadeline.workspace import materialise
 
 # Large sources and languages are damped by these powers, and topics keep their shares.
 STANDARD_MIX = {"topic": 1.0, "lang": 0.7, "source": 0.5}
 
+# Any gap between words other than a single space.
+_UNEVEN_SPACE = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))"
+
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """The Parquet table ``name`` in ``folder``."""
@@ -66,7 +68,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat an earlier 20-word window, and a digest of the rest."""
     cleaned = remove_repeated_passages(read_table(spark, folder), window_words=20)
-    kept = F.trim(F.regexp_replace("text", SPACE, " "))
+    kept = F.trim(F.regexp_replace("text", _UNEVEN_SPACE, " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 

@@ -7,7 +7,7 @@ import numpy as np
 
 from fadeline.llm.arrays import offsets_of, sums
 from fadeline.llm.crf import FEATURE_BITS
-from fadeline.llm.words import MIXER
+from fadeline.llm.words import MIXER, packed
 
 _HEX_LETTER, _LOWER, _UPPER, _DIGIT, _JOINER, _FOREIGN, _MARK = (1 << bit for bit in range(7))
 _REACH = 3
@@ -23,7 +23,6 @@ def _byte_classes() -> bytes:
 _CLASSES = _byte_classes()
 _CASES = _CLASSES.replace(bytes([_HEX_LETTER]), bytes([_LOWER]))
 _LENGTH_BANDS = np.digitize(np.arange(65), [2, 4, 6, 8, 12, 16, 20, 24, 32, 36, 37, 48, 64])
-_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Tokens:
@@ -56,8 +55,8 @@ class Tokens:
         disorder = 6 * (switches[self.ends - 2] - switches[self.starts - 1]) // sizes
         touching = (self._classes[self.starts - 1] > 0) + 2 * (self._classes[self.ends] > 0)
         lower = self.data.lower()
-        beginning = _packed(self.data, self.starts, sizes.clip(max=4))
-        ending = _packed(lower, self.ends - sizes.clip(max=3), sizes.clip(max=3))
+        beginning = packed(self.data, self.starts, sizes.clip(max=4))
+        ending = packed(lower, self.ends - sizes.clip(max=3), sizes.clip(max=3))
         shape = (content << 4 | length).view(np.uint64)
         content, disorder, touching = (v.view(np.uint64) for v in (content, disorder, touching))
 
@@ -85,9 +84,3 @@ class Tokens:
         armoured = np.array([b"PRIVATE KEY" in text for text in self.texts], bool)
         kinds = (20 * assignments > self.lengths) + 2 * (8 * lines > self.lengths) + 4 * armoured
         return kinds.astype(np.uint64)
-
-
-def _packed(data: bytes, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Up to eight bytes from each start, as one number."""
-    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    return eights[starts] & _FIRST_BYTES[counts]

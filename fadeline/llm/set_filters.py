@@ -64,10 +64,9 @@ def bitmaps_of(hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """A bitmap for each set of token hashes, with about a bit per token."""
     widths = _WIDTHS[np.searchsorted(64 * _WIDTHS[:-1], sizes)]
     offsets = offsets_of(widths)
-    word = (hashes >> np.uint64(6)).view(np.int64) & np.repeat(widths - 1, sizes)
-    words = np.zeros(offsets[-1], np.uint64)
-    np.bitwise_xor.at(words, np.repeat(offsets[:-1], sizes) + word, np.uint64(1) << (hashes & 63))
-    buffers = [None, pa.py_buffer((8 * offsets).astype(np.int32)), pa.py_buffer(words)]
+    bits = np.repeat(64 * offsets[:-1], sizes) + (hashes & np.repeat(64 * widths - 1, sizes))
+    flipped = np.packbits(np.bincount(bits, minlength=64 * offsets[-1]).astype(np.uint8) & 1)
+    buffers = [None, pa.py_buffer((8 * offsets).astype(np.int32)), pa.py_buffer(flipped)]
     return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
 
 

@@ -18,7 +18,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,10 +34,11 @@ from fadeline.llm.batches import (
 from fadeline.llm.corpus import DOCUMENT, DOCUMENT_FIELDS, Corpus, require, text_of, with_fields
 from fadeline.llm.fm_index import FMIndex
 from fadeline.llm.joins import look_up
-from fadeline.llm.words import Words, as_bytes, gram_hashes
+from fadeline.llm.words import SPACE, Words, as_bytes, gram_hashes
 from fadeline.workspace import materialise, store
 
-SHARD_PASSAGES = 10_000
+# A shard has about this many passages, and then the rest of those with its last anchor.
+SHARD_PASSAGES = 8_000
 CROWDED_ANCHOR = 2_000
 
 _PLACE = (*DOCUMENT, "start")
@@ -104,7 +104,8 @@ def _edges(steps: DataFrame, *by: str) -> DataFrame:
 def _first_places(passages: DataFrame, length: int) -> DataFrame:
     """The first place of each distinct window. Copies are folded before each shuffle."""
     first = F.min(F.struct(*_PLACE)).alias("first")
-    distinct = passages.groupBy("text").agg(first).select("first.*", F.split("text", " ").alias("w"))
+    distinct = passages.groupBy("text").agg(first)
+    distinct = distinct.select("first.*", F.split("text", SPACE).alias("w"))
     spread = distinct.withColumn("shift", F.expr(f"explode(sequence(0, size(w) - {length}))"))
     windows = spread.selectExpr(
         *DOCUMENT, "start + shift AS start", f"concat_ws(' ', slice(w, shift + 1, {length})) AS text"
@@ -135,11 +136,10 @@ class _Windows:
             found = self._anchored(words)
             wanted = np.searchsorted(edges, words.offsets[found[0]] + found[1], "right") % 2 == 1
             rows, starts, counts, anchors = (values[wanted] for values in found)
-            lengths = counts + self.length - 1
-            codes = words.codes[ranges(words.offsets[rows] + starts, lengths)]
-            lists = pa.ListArray.from_arrays(np.r_[0, lengths.cumsum()], words.vocabulary.take(codes))
-            texts = pc.binary_join(lists, pa.scalar(" ", words.vocabulary.type))
-            yield picked(chunk, DOCUMENT, rows) | {"start": starts, "anchor": anchors, "text": texts}
+            first = words.offsets[rows] + starts
+            begins, ends = words.starts[first], words.ends[first + counts + self.length - 2]
+            texts = [words.data[begin:end] for begin, end in zip(begins.tolist(), ends.tolist())]
+            yield picked(chunk, DOCUMENT, rows) | dict(start=starts, anchor=anchors, text=texts)
 
     def matches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """The intervals of windows that a shard's index finds at an earlier place."""
@@ -154,14 +154,14 @@ class _Windows:
 
     def cut(self, chunk: pa.RecordBatch) -> Columns:
         """Each text without the words of the windows between its ``edges``."""
-        texts, counts, removed = [], [], []
-        for text, edges in zip(as_bytes(chunk["text"]), chunk["edges"].to_pylist()):
-            spans = self._covered_words(edges or [])
-            texts.append(_without(text, spans) if spans else text)
-            counts.append(len(text.split()))
-            removed.append(spans)
-        totals = [sum(end - start for start, end in spans) for spans in removed]
-        return {"text": texts, "n_words": counts, "n_removed": totals, "removed": removed}
+        words, texts = Words.of(chunk["text"]), as_bytes(chunk["text"])
+        removed = [self._covered_words(edges or []) for edges in chunk["edges"].to_pylist()]
+        return {
+            "text": list(map(_without, texts, removed)),
+            "n_words": words.lengths(),
+            "n_removed": [sum(end - start for start, end in spans) for spans in removed],
+            "removed": removed,
+        }
 
     def _anchored(self, words: Words) -> tuple[np.ndarray, ...]:
         """The text, first window, number of windows and anchor of each passage."""
@@ -184,10 +184,10 @@ class _Windows:
         words = Words.of(shard["text"])
         lengths = words.lengths()
         places = ranges(words.offsets[indexed], lengths[indexed])
-        alphabet = len(words.vocabulary)
-        index = FMIndex(words.codes[places], lengths[indexed], places, alphabet, self.length)
+        vocabulary, codes = words.encoded()
+        index = FMIndex(codes[places], lengths[indexed], places, len(vocabulary), self.length)
         places = ranges(words.offsets[streamed], lengths[streamed])
-        matched, found_at = index.matching_statistics(words.codes[places], lengths[streamed])
+        matched, found_at = index.matching_statistics(codes[places], lengths[streamed])
         repeated = (matched >= self.length) & (found_at < places)
         starts, stops = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T
         rows = streamed[owners_of(lengths[streamed])[starts]]
@@ -205,6 +205,8 @@ class _Windows:
 
 def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     """Each removed word takes the spacing after it along."""
+    if not spans:
+        return text
     data = np.frombuffer(b" " + text, np.uint8)
     blank = (data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r"))
     starts = np.append(np.flatnonzero(blank[:-1] & ~blank[1:]), len(text))

@@ -5,32 +5,36 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from fadeline.llm.arrays import offsets_of, owners_of
+from fadeline.llm.arrays import offsets_of, owners_of, ranges, sums
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
 
 # 2^64 divided by the golden ratio: an odd multiplier that spreads bits well.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+# The multipliers of the SplitMix64 finaliser.
+_SCRAMBLERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
 @dataclass(frozen=True)
 class Words:
-    """Text ``i`` consists of the ``vocabulary`` entries ``codes[offsets[i]:offsets[i + 1]]``."""
+    """Word ``w`` is ``data[starts[w]:ends[w]]``, and text ``t`` begins with word ``offsets[t]``."""
 
-    vocabulary: pa.Array
-    codes: np.ndarray
+    data: bytes
+    starts: np.ndarray
+    ends: np.ndarray
     offsets: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
-        pieces = pc.ascii_split_whitespace(texts)
-        filled = pc.greater(pc.binary_length(pieces.values), 0)
-        encoded = pieces.values.filter(filled).dictionary_encode()
-        offsets = offsets_of(filled.to_numpy(zero_copy_only=False))[pieces.offsets.to_numpy()]
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets)
+        data = b" ".join([b"", *as_bytes(texts), b" " * 7])
+        raw = np.frombuffer(data, np.uint8)
+        blank = (raw == ord(" ")) | (raw >= ord("\t")) & (raw <= ord("\r"))
+        starts, ends = (np.flatnonzero(blank[1:] != blank[:-1]) + 1).reshape(-1, 2).T.copy()
+        text_starts = offsets_of(pc.binary_length(texts).to_numpy() + 1)
+        return cls(data, starts, ends, np.searchsorted(starts, text_starts))
 
     def lengths(self) -> np.ndarray:
         """The number of words of each text."""
@@ -42,16 +46,39 @@ class Words:
 
     def room(self) -> np.ndarray:
         """For each word, the number of words from it to the end of its text."""
-        return np.repeat(self.offsets[1:], self.lengths()) - np.arange(len(self.codes))
-
-    def vocabulary_hashes(self) -> np.ndarray:
-        """A 64-bit hash of each vocabulary entry, the same in every batch."""
-        entries = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, entries), np.uint64, len(entries))
+        return np.repeat(self.offsets[1:], self.lengths()) - np.arange(len(self.starts))
 
     def hashes(self) -> np.ndarray:
-        """The hash of each word."""
-        return self.vocabulary_hashes()[self.codes]
+        """A 64-bit hash of each word, made from its pieces of eight bytes and its size."""
+        sizes = self.ends - self.starts
+        hashes = scrambled(packed(self.data, self.starts, sizes)) + sizes.view(np.uint64) * MIXER
+        long = np.flatnonzero(sizes > 8)
+        counts = (sizes[long] - 1) >> 3
+        word, skip = np.repeat(long, counts), 8 * ranges(np.ones_like(counts), counts)
+        pieces = packed(self.data, self.starts[word] + skip, sizes[word] - skip)
+        hashes[long] += sums(scrambled(pieces + skip.view(np.uint64) * MIXER), offsets_of(counts))
+        return scrambled(hashes)
+
+    def encoded(self) -> tuple[pa.Array, np.ndarray]:
+        """The distinct words, and for each word its number among them."""
+        borders = np.append(np.stack([self.starts, self.ends], axis=1), len(self.data))
+        buffers = [None, pa.py_buffer(borders), pa.py_buffer(self.data)]
+        words_and_gaps = pa.Array.from_buffers(pa.large_string(), len(borders) - 1, buffers)
+        encoded = words_and_gaps.take(np.arange(0, len(words_and_gaps), 2)).dictionary_encode()
+        return encoded.dictionary, encoded.indices.to_numpy()
+
+
+def packed(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The first eight bytes, or all if fewer, of each stretch of padded ``data`` as one number."""
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    return eights[starts] & _FIRST_BYTES.take(sizes, mode="clip")
+
+
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """A one-to-one map of 64-bit numbers in which every bit depends on all others."""
+    for multiplier, shift in zip(_SCRAMBLERS, (30, 27)):
+        values = (values ^ values >> shift) * multiplier
+    return values ^ values >> 31
 
 
 def gram_hashes(hashes: np.ndarray, length: int) -> np.ndarray:

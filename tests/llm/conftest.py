@@ -2,7 +2,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from fadeline.llm import counting, decontamination, joins, line_dedup, mixing, simhash, substrings
+from fadeline.llm import (
+    counting,
+    decontamination,
+    joins,
+    line_dedup,
+    line_sets,
+    mixing,
+    simhash,
+    substrings,
+)
 from tests.llm.odd_documents import BENCHMARK, DOCUMENTS, odd_documents
 
 
@@ -51,7 +60,7 @@ def as_if_large(spark, monkeypatch):
         (counting, "TALLY_KEYS"): 100,
         (decontamination, "BLOCK_BYTES"): 1000,
         (line_dedup, "CELL_POSTINGS"): 8,
-        (line_dedup, "RARITY_COUNTERS"): 64,
+        (line_sets, "RARITY_COUNTERS"): 256,
         (mixing, "FEW_CELLS"): 0,
         (simhash, "CROWDED_BUCKET"): 2,
         (substrings, "CROWDED_ANCHOR"): 12,

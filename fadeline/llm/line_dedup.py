@@ -31,10 +31,11 @@ from fadeline.llm.words import as_bytes
 from fadeline.workspace import materialise
 
 # The postings of a more frequent token are divided into cells of about this many.
-CELL_POSTINGS = 1024
+CELL_POSTINGS = 8192
 
 _LINE = (*DOCUMENT, "line")
 _EARLIER = tuple(f"earlier_{name}" for name in _LINE)
+_POSTING = (*_LINE, "size", "bitmap", "position")
 _LINE_FIELDS = f"{DOCUMENT_FIELDS}, line int"
 _PAIR_FIELDS = f"{_LINE_FIELDS}, earlier_doc long, earlier_tie long, earlier_line int"
 _POSTINGS_AT_ONCE = 100_000
@@ -90,13 +91,15 @@ class _Join:
         best = materialise(self._best_candidates(postings))
         settled = self._verified(best)
 
-        unsure = best.filter("has_more").select(*_LINE).union(postings.filter("cells > 1").select(*_LINE))
-        still_open = materialise(unsure.subtract(settled))
-        probes = materialise(postings.join(measured(still_open), list(_LINE)))
+        unsure = materialise(best.filter("has_more").select(*_LINE, "has_more"))
+        probes = postings.join(measured(unsure), list(_LINE), "left").filter("has_more OR cells > 1")
+        probes = materialise(probes.drop("has_more").join(settled, list(_LINE), "left_anti"))
         return settled.union(self._verified(materialise(self._all_candidates(probes, postings))))
 
     def _postings(self, lines: DataFrame) -> DataFrame:
-        return lines.select(*_LINE, "size", "bitmap", F.posexplode("prefix").alias("position", "token"))
+        posted = lines.select("*", F.posexplode("prefix").alias("position", "token"))
+        previous = "nvl(get(prefix, position - 1), 0) AS previous"
+        return posted.selectExpr(*_POSTING, "token", previous)
 
     def _crowded_tokens(self, lines: DataFrame) -> DataFrame:
         """How many cells a token needs. An estimate will do, as it only balances the work."""
@@ -108,7 +111,7 @@ class _Join:
     def _best_candidates(self, postings: DataFrame) -> DataFrame:
         """Per line, its closest candidate within its cells, and whether there are others."""
         cell = F.shiftleft("share", 32) + F.col("token").bitwiseAND(2**32 - 1)
-        cells = postings.select(cell.alias("cell"), *_LINE, "size", "bitmap", "position")
+        cells = postings.select(cell.alias("cell"), *_POSTING)
         schema = f"{_PAIR_FIELDS}, distance int, has_more boolean"
         found = map_batches(clustered(cells, "cell"), schema, _Cells(self.filters).closest)
         earlier = F.struct(*_EARLIER)
@@ -129,7 +132,7 @@ class _Join:
         probed = postings.join(waves, "token").withColumn("probing", F.lit(False))
         probed = probed.withColumn("wave", F.expr("explode(sequence(0, waves - 1))"))
         cell = F.xxhash64("token", "share", "wave").alias("cell")
-        cells = probing.unionByName(probed).select(cell, *_LINE, "size", "bitmap", "position", "probing")
+        cells = probing.unionByName(probed).select(cell, *_POSTING, "previous", "probing")
         return map_batches(clustered(cells, "cell"), _PAIR_FIELDS, _Cells(self.filters).every).distinct()
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
@@ -170,11 +173,16 @@ class _Cells:
             yield pairs | {"distance": best[later] >> 32, "has_more": counts[later] > 1}
 
     def every(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """All earlier candidates of the ``probing`` postings among the others."""
+        """All earlier candidates of the ``probing`` postings among the others.
+
+        Lines that also share the ``previous`` token of their prefixes are paired under that one.
+        """
         for cells in whole_groups(batches, "cell", _POSTINGS_AT_ONCE):
             probing = cells["probing"].to_numpy(zero_copy_only=False)
+            previous = cells["previous"].to_numpy()
             for later, earlier, _ in self._oriented(cells):
                 wanted = probing[later] & ~probing[earlier]
+                wanted &= (previous[later] != previous[earlier]) | (previous[later] == 0)
                 yield _pairs(cells, later[wanted], earlier[wanted])
 
     def matching(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fadeline.operators.joins import table_bytes
 from fadeline.workspace import materialise
 
-BROADCAST_BYTES = 16 * 2**20
+BROADCAST_BYTES = 32 * 2**20
 HOT_KEYS = 10_000
 
 
@@ -16,15 +16,20 @@ def measured(stored: DataFrame) -> DataFrame:
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join stored ``rows`` to a narrow table with one row per key, which is never null.
-
-    The table's ``copies`` column counts the rows of each key. If the whole table is too large to
-    broadcast, its ``HOT_KEYS`` most frequent keys still are, and their rows bypass the shuffle. No
-    key in the shuffle can then hold more than one in ``HOT_KEYS`` of the rows.
-    """
+    """``join_around_hot_keys``, unless the whole table is measured to fit a broadcast."""
     table = materialise(table)
     if table_bytes(table) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), key, how)
+    return join_around_hot_keys(rows, table, key, how)
+
+
+def join_around_hot_keys(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+    """Join stored ``rows`` to a narrow, stored table with one row per key, which is never null.
+
+    The table's ``copies`` column counts the rows of each key. Its ``HOT_KEYS`` most frequent keys
+    are broadcast, and their rows bypass the shuffle. No key in the shuffle can then hold more than
+    one in ``HOT_KEYS`` of the rows.
+    """
     hot = F.broadcast(materialise(table.orderBy(F.desc("copies"), key).limit(HOT_KEYS)))
     others = rows.join(hot, key, "left_anti").join(table, key, how)
     return rows.join(hot, key).unionByName(others)

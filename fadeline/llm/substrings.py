@@ -33,13 +33,14 @@ from fadeline.llm.batches import (
 )
 from fadeline.llm.corpus import DOCUMENT, DOCUMENT_FIELDS, Corpus, require, text_of, with_fields
 from fadeline.llm.fm_index import FMIndex
-from fadeline.llm.joins import look_up
+from fadeline.llm.joins import join_around_hot_keys
 from fadeline.llm.words import SPACE, Words, as_bytes, gram_hashes
 from fadeline.workspace import materialise, store
 
 # A shard has about this many passages, and then the rest of those with its last anchor.
 SHARD_PASSAGES = 8_000
-CROWDED_ANCHOR = 2_000
+# The most passages of one anchor that are indexed together: about half a million words.
+CROWDED_ANCHOR = 20_000
 
 _PLACE = (*DOCUMENT, "start")
 _INTERVAL = f"{DOCUMENT_FIELDS}, start int, stop int"
@@ -65,7 +66,7 @@ def remove_repeated_passages(
         map_batches(corpus.texts(), f"{_INTERVAL}, anchor long", windows.anchors), "anchors"
     )
     counts = anchored.groupBy("anchor").agg(F.count("*").alias("copies")).filter("copies > 1")
-    suspects = look_up(anchored, counts, "anchor", "inner")
+    suspects = join_around_hot_keys(anchored, materialise(counts), "anchor", "inner")
     suspects = suspects.withColumn("crowded", F.col("copies") > CROWDED_ANCHOR)
     suspects = materialise(_edges(_steps(suspects, 1, "crowded"), "crowded"))
     ordinary, crowded = (suspects.filter(F.col("crowded") == side) for side in (False, True))

@@ -7,7 +7,7 @@ from fadeline.operators.reshape import small_table
 from fadeline.plans.end_to_end import headline_figures
 from fadeline.plans.staged_run import STAGES, StagedRun
 from fadeline.schema import EOL_RATIO
-from fadeline.sources.readings import import_readings, load_readings
+from fadeline.sources.readings import import_readings, load_readings, scan_readings
 from fadeline.sources.versions import save_table
 
 
@@ -30,7 +30,7 @@ def run(
 
 def summarise(spark: SparkSession, source: str, *, eol_ratio: float = EOL_RATIO) -> DataFrame:
     """Tune and evaluate a model without saving anything, and give the headline figures."""
-    return headline_figures(load_readings(spark, source), eol_ratio)
+    return headline_figures(scan_readings(spark, source), eol_ratio)
 
 
 def load(spark: SparkSession, source: str, output: str) -> DataFrame:

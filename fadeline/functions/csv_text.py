@@ -10,6 +10,7 @@ _BYTE_ORDER_MARK = chr(0xFEFF)
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_UNFINISHED = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 _DECIMAL = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 
 
@@ -37,6 +38,11 @@ def split_fields(record: Column) -> Column:
     )
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a record goes on in the next line. A quote inside an unquoted field opens nothing."""
+    return line.contains('"') & line.rlike(_UNFINISHED)
+
+
 def present_text(field: Column) -> Column:
     """The field, or null if it spells a missing value."""
     return F.when(~field.isin(*MISSING_TOKENS), field)

@@ -6,7 +6,7 @@ The two roll-ups also work on streams.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fadeline.errors import BadInputError
@@ -41,11 +41,18 @@ def in_a_cycle(readings: DataFrame) -> DataFrame:
 
 
 def cycle_statistics(
-    readings: DataFrame, scope: Sequence[str] = (), also: Sequence[Column] = ()
+    readings: DataFrame,
+    scope: Sequence[str] = (),
+    also: Sequence[Column] = (),
+    strays: bool = False,
 ) -> DataFrame:
-    """Per cycle: the aggregates ``also``, duration, four statistics per sensor, and capacity."""
+    """Per cycle: the aggregates ``also``, duration, four statistics per sensor, and capacity.
+
+    With ``strays``, readings that lack a battery or a cycle form groups too.
+    """
     statistics = {"mean": steady_mean, "std": steady_std, "min": F.min, "max": F.max}
-    return _by_cycle(readings, scope).agg(
+    counted = readings if strays else in_a_cycle(readings)
+    return counted.groupBy(*scope, *KEY).agg(
         *also,
         F.max("time_seconds").alias("time_seconds_max"),
         *[
@@ -59,7 +66,8 @@ def cycle_statistics(
 
 def cycle_capacities(readings: DataFrame, also: Sequence[Column] = ()) -> DataFrame:
     """Per cycle: the aggregates ``also`` and the mean capacity."""
-    return _by_cycle(readings, ()).agg(*also, steady_mean("capacity_ah").alias("capacity_ah"))
+    capacity = steady_mean("capacity_ah").alias("capacity_ah")
+    return in_a_cycle(readings).groupBy(*KEY).agg(*also, capacity)
 
 
 def capacity_histories(cycles: DataFrame, scope: Sequence[str] = ()) -> Histories:
@@ -106,7 +114,9 @@ def labelled_cycles(
 
 def light_cycles(readings: DataFrame) -> DataFrame:
     """Cycle means and health without labels, for exploration."""
-    return with_health(cycle_statistics(readings)).select(*LIGHT_CYCLE_COLUMNS)
+    statistics = cycle_statistics(readings)
+    means = [name for name in statistics.columns if name in LIGHT_CYCLE_COLUMNS]
+    return with_health(statistics.select(*means)).select(*LIGHT_CYCLE_COLUMNS)
 
 
 def health_cycles(readings: DataFrame) -> DataFrame:
@@ -132,9 +142,5 @@ def latest_cycles(statistics: DataFrame) -> DataFrame:
     )
 
 
-def _by_cycle(readings: DataFrame, scope: Sequence[str]) -> GroupedData:
-    return in_a_cycle(readings).groupBy(*scope, *KEY)
-
-
 def _state_of_health() -> Column:
     return health.percent_of("capacity_ah", "initial_capacity_ah")

@@ -6,17 +6,24 @@ from pyspark.sql import functions as F
 from fadeline.functions.missing import missing_cells
 from fadeline.models.evaluation import metrics
 from fadeline.models.tuning import tuned_model
-from fadeline.operators.cycles import labelled_cycles
+from fadeline.operators.cycles import cycle_statistics, in_a_cycle, with_labels
 from fadeline.operators.splitting import split_cycles
 from fadeline.schema import EOL_RATIO, FEATURES
+from fadeline.workspace import materialise
 
 
 def headline_figures(readings: DataFrame, eol_ratio: float = EOL_RATIO) -> DataFrame:
-    """One row with the sizes of the data, the best settings and the tuned model's test errors."""
-    split = split_cycles(labelled_cycles(readings, eol_ratio))
+    """One row with the sizes of the data, the best settings and the tuned model's test errors.
+
+    The readings are read once: those without a cycle are rolled up too, just to be counted.
+    """
+    rolled_up = materialise(
+        cycle_statistics(readings, also=[F.count("*").alias("rows")], strays=True)
+    )
+    split = split_cycles(with_labels(in_a_cycle(rolled_up), eol_ratio).drop("reached_eol"))
     model, tuning = tuned_model(split)
     return metrics(model.evaluate(split.test)).select(
-        readings.agg(F.count("*")).scalar().alias("reading_rows"),
+        rolled_up.agg(F.sum("rows")).scalar().alias("reading_rows"),
         F.lit(split.train_rows + split.test_rows).cast("bigint").alias("cycle_rows"),
         F.lit(eol_ratio).alias("eol_ratio"),
         F.lit(len(FEATURES)).cast("bigint").alias("feature_count"),

@@ -1,82 +1,91 @@
 """Loading CSV files of readings whose layouts differ from file to file.
 
 Spark binds CSV columns by position and assumes one layout per read. One pass over the raw lines
-therefore finds each file's header first, and files of the same layout are then read together.
+therefore finds each file's header, its first non-empty record. The lines are then joined to that
+table of layouts, so files of any size are split over tasks. Only a file with a line break inside a
+quoted field has to be read in one piece.
 """
 
 import re
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fadeline.errors import MissingColumnsError
-from fadeline.functions.csv_text import split_fields
+from fadeline.errors import BadInputError, MissingColumnsError
+from fadeline.functions.csv_text import ends_inside_quotes, split_fields
+from fadeline.operators.joins import broadcast_if_small
 from fadeline.schema import CSV_HEADER, READING_COLUMNS
-from fadeline.sources.fields import typed_readings
+from fadeline.sources.fields import bound_fields, layout_of, typed_readings
 from fadeline.sources.handoff import CSV_DIALECT
+from fadeline.workspace import materialise
 
 
 def read_csv_readings(spark: SparkSession, path: str) -> DataFrame:
     """Typed readings from all CSV files at ``path``, with columns bound by name.
 
-    A file without the required names stops the load at once. A malformed record stops it when the
-    rows are read, naming the file and the value.
+    A file that lacks required names or repeats its header stops the load at once. A malformed
+    record stops it when the rows are read, naming the file and the value.
     """
-    records = reduce(DataFrame.union, (_read_layout(spark, row) for row in _layouts(spark, path)))
+    lines = spark.read.text(path, recursiveFileLookup=True).filter("value != ''")
+    lines = lines.selectExpr(
+        "value", "_metadata.file_path AS file", "_metadata.file_block_start = 0 AS in_first_block"
+    )
+    layouts = materialise(_layouts(lines))
+    _check(layouts)
+    parts = _whole_files(layouts.filter("multi_line"))
+    records = reduce(DataFrame.union, parts, _single_lines(lines, layouts.filter("NOT multi_line")))
     failure = F.raise_error(F.concat_ws(": ", "file", "problem"))
     checked = typed_readings(records).filter(F.when(F.isnull("problem"), True).otherwise(failure))
     return checked.select(*READING_COLUMNS)
 
 
-def _layouts(spark: SparkSession, path: str) -> list[Row]:
-    """The files, grouped by their header and by whether a record in them spans lines."""
-    reader = spark.read.option("recursiveFileLookup", True)
-    # The plain searches in front spare nearly all lines the slower tests.
+def _layouts(lines: DataFrame) -> DataFrame:
+    """Per file: its ``header``, the ``copies`` and ``names`` of that, and ``multi_line``."""
+    # The plain search in front spares nearly all lines the slower test.
     names_a_column = f"contains(value, '_') AND value RLIKE '{'|'.join(CSV_HEADER)}'"
-    leaves_a_quote_open = """contains(value, '"') AND regexp_count(value, '"') % 2 = 1"""
-    numbered_line = F.struct(F.monotonically_increasing_id(), "value")
-    lines = (
-        reader.text(path)
-        .selectExpr(
-            "_metadata.file_path AS file",
-            "value",
-            f"_metadata.file_block_start = 0 AND {names_a_column} AS header_like",
-            f"{leaves_a_quote_open} AS open_quote",
-        )
-        .filter("header_like OR open_quote")
-        .withColumn("named", F.when(F.col("header_like"), numbered_line))
+    kinds = lines.withColumn("number", F.monotonically_increasing_id()).groupBy(
+        "file", F.expr(f"if({names_a_column}, value, '')").alias("header")
     )
-    findings = lines.groupBy("file").agg(
-        F.min("named")["value"].alias("header"), F.max("open_quote").alias("multi_line")
-    )
-    files = reader.load(path, "binaryFile").select(F.col("_metadata.file_path").alias("file"))
-    return (
-        files.join(findings, "file", "left")
-        .groupBy(split_fields(F.col("header")).alias("names"), "multi_line")
-        .agg(F.sort_array(F.collect_list("file")).alias("files"))
-        .collect()
+    counts = kinds.agg(
+        F.expr("min(if(in_first_block, number, NULL))").alias("number"),
+        F.count("*").alias("copies"),
+        F.max(ends_inside_quotes(F.col("value"))).alias("multi_line"),
     )
+    first = [F.min_by(name, "number").alias(name) for name in ("header", "copies")]
+    files = counts.groupBy("file").agg(*first, F.max("multi_line").alias("multi_line"))
+    return files.withColumn("names", split_fields(F.coalesce("header", F.lit(""))))
 
 
-def _read_layout(spark: SparkSession, layout: Row) -> DataFrame:
-    """The text fields of files that share a header. Only multi-line files cannot be split."""
-    files = [unquote(file) for file in layout.files]
-    names = layout.names or []
-    if missing := set(CSV_HEADER) - set(names):
-        raise MissingColumnsError(files[0], missing)
+def _check(layouts: DataFrame) -> None:
+    judged = layouts.withColumn("missing", F.array_except(F.lit(list(CSV_HEADER)), "names"))
+    if faulty := judged.filter("size(missing) > 0 OR copies > 1").orderBy("file").first():
+        if faulty.missing:
+            raise MissingColumnsError(unquote(faulty.file), faulty.missing)
+        raise BadInputError(f"{unquote(faulty.file)}: the header is repeated among the records")
 
-    # One spare column catches surplus fields. A second one is never selected, which makes the
-    # reader pad short records instead of treating each as corrupt.
-    width = len(names)
-    schema = ", ".join(f"field{position} string" for position in range(width + 2))
-    literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", file) for file in files]
-    reader = spark.read.options(**CSV_DIALECT, multiLine=layout.multi_line)
-    bound = [f"field{names.index(old)} AS {new}" for old, new in zip(CSV_HEADER, READING_COLUMNS)]
-    is_header = "cycle_number <=> 'Cycle_Number' OR capacity_ah <=> 'Capacity_Ah'"
-    return (
-        reader.csv(literal_paths, schema)
-        .selectExpr(*bound, f"field{width} IS NOT NULL AS too_long", "_metadata.file_name AS file")
-        .filter(f"NOT ({is_header})")
-    )
+
+def _single_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    layouts = broadcast_if_small(layouts.select("file", "header", *layout_of(F.col("names"))))
+    records = lines.join(layouts, "file").filter("value != header")
+    records = records.withColumn("fields", split_fields(F.col("value")))
+    return records.select("file", *bound_fields())
+
+
+def _whole_files(layouts: DataFrame) -> Iterator[DataFrame]:
+    """Spark's multi-line reader takes a list of paths, so only these files are listed by name."""
+    paths = defaultdict(list)
+    for file, names in layouts.select("file", "names").collect():
+        paths[tuple(names)].append(re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(file)))
+    for names, files in paths.items():
+        # The reader keeps the text of every record that has too few or too many fields.
+        schema = ", ".join([*(f"field{n} string" for n in range(len(names))), "uneven string"])
+        reader = layouts.sparkSession.read.options(**CSV_DIALECT, multiLine=True, header=True)
+        yield reader.csv(files, schema, columnNameOfCorruptRecord="uneven").select(
+            F.col("_metadata.file_path").alias("file"),
+            (F.array_size(split_fields(F.col("uneven"))) > len(names)).alias("too_long"),
+            *(f"field{names.index(name)}" for name in CSV_HEADER),
+        )

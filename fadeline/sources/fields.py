@@ -1,6 +1,6 @@
 """Typing the text fields of a reading, by the same rules for CSV folders and uploads."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fadeline.functions.csv_text import decimal_number, present_text, whole_number
@@ -10,6 +10,20 @@ _PARSERS = {"cycle_number": whole_number, **dict.fromkeys(MEASURES, decimal_numb
 _HEADER_NAMES = dict(zip(READING_COLUMNS, CSV_HEADER))
 
 
+def layout_of(names: Column) -> list[Column]:
+    """From the names of a header: the ``positions`` of the reading columns, and its ``width``."""
+    positions = F.transform(F.lit(list(CSV_HEADER)), lambda name: F.array_position(names, name))
+    return [positions.cast("array<int>").alias("positions"), F.size(names).alias("width")]
+
+
+def bound_fields() -> list[Column]:
+    """From a record's ``fields`` and its layout: the columns that ``typed_readings`` takes."""
+    bound = [
+        f"try_element_at(fields, positions[{n}]) AS {c}" for n, c in enumerate(READING_COLUMNS)
+    ]
+    return [F.expr(sql) for sql in ["size(fields) > width AS too_long", *bound]]
+
+
 def typed_readings(records: DataFrame) -> DataFrame:
     """Type the seven reading columns, given as text, and say in ``problem`` what is wrong.
 

@@ -8,27 +8,30 @@ from fadeline.schema import CSV_HEADER, READING_COLUMNS, column_type
 from fadeline.sources.csv_folder import read_csv_readings
 from fadeline.sources.files import Location
 from fadeline.sources.versions import VersionedFolder, save_table
-from fadeline.workspace import new_folder
+from fadeline.workspace import store
 
 _PARQUET_MAGIC = b"PAR1"
 
 
-def load_readings(spark: SparkSession, path: str) -> DataFrame:
-    """Typed readings from Parquet or headed CSV: one file, a folder, or a table stored here.
+def scan_readings(spark: SparkSession, path: str) -> DataFrame:
+    """Typed readings from Parquet or headed CSV: one file, a folder, or a table stored here."""
+    path = _current(spark, path)
+    if _is_parquet(spark, path):
+        return as_readings(spark.read.parquet(path), path)
+    return read_csv_readings(spark, path)
 
-    Jobs pass over their readings more than once, so CSV is parsed into a scratch table first.
-    """
-    if stored := VersionedFolder(spark, path).latest():
-        path = stored.path
+
+def load_readings(spark: SparkSession, path: str) -> DataFrame:
+    """``scan_readings`` for jobs that pass over them repeatedly: CSV is parsed once, to scratch."""
+    path = _current(spark, path)
     if _is_parquet(spark, path):
         return as_readings(spark.read.parquet(path), path)
-    return import_readings(spark, path, new_folder(spark, "readings"))
+    return store(read_csv_readings(spark, path), "readings")
 
 
 def import_readings(spark: SparkSession, source: str, table_path: str) -> DataFrame:
     """Store the readings in the files at ``source`` as a typed table, and return that."""
-    read = load_readings if _is_parquet(spark, source) else read_csv_readings
-    return save_table(read(spark, source), table_path)
+    return save_table(scan_readings(spark, source), table_path)
 
 
 def as_readings(table: DataFrame, source: str = "the table") -> DataFrame:
@@ -50,6 +53,11 @@ def as_readings(table: DataFrame, source: str = "the table") -> DataFrame:
     return null_non_finite(bound.selectExpr(*typed))
 
 
+def _current(spark: SparkSession, path: str) -> str:
+    stored = VersionedFolder(spark, path).latest()
+    return stored.path if stored else path
+
+
 def _is_parquet(spark: SparkSession, path: str) -> bool:
     sample = Location(spark, path).any_data_file()
     if sample is None:

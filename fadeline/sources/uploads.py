@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fadeline.functions.csv_text import first_record, split_fields, split_records
 from fadeline.schema import CSV_HEADER, READING_COLUMNS
-from fadeline.sources.fields import typed_readings
+from fadeline.sources.fields import bound_fields, layout_of, typed_readings
 
 RECORD_KEY = ("upload_id", "record_number")
 _RECORDS_PER_CHUNK = 2000
@@ -16,18 +16,21 @@ def validate_uploads(uploads: DataFrame) -> DataFrame:
     return _with_verdict(uploads).select("upload_id", "accepted", "missing_columns")
 
 
+def accepted_headers(uploads: DataFrame) -> DataFrame:
+    """Per accepted upload: the ``names`` in its header, extra and repeated ones included."""
+    return _with_verdict(uploads).filter("accepted").select("upload_id", "names")
+
+
 def parse_uploads(uploads: DataFrame) -> DataFrame:
     """Every data record of the accepted uploads: its number, text, typed fields and ``problem``.
 
     Records are dealt out in chunks before they are parsed, so many tasks share a large file.
     """
-    positions = F.transform(F.lit(list(CSV_HEADER)), lambda name: F.array_position("names", name))
     records = (
         _with_verdict(uploads)
         .select(
             "upload_id",
-            positions.cast("array<int>").alias("positions"),
-            F.size("names").alias("width"),
+            *layout_of(F.col("names")),
             F.when(F.col("accepted"), split_records(F.col("content"))).alias("records"),
         )
         .select("*", F.posexplode_outer("records").alias("record_number", "record"))
@@ -36,19 +39,8 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
         .repartition("upload_id", F.expr(f"record_number div {_RECORDS_PER_CHUNK}"))
         .withColumn("fields", split_fields(F.col("record")))
     )
-    bound = [
-        f"try_element_at(fields, positions[{index}]) AS {name}"
-        for index, name in enumerate(READING_COLUMNS)
-    ]
-    return typed_readings(
-        records.selectExpr(
-            "upload_id",
-            "bigint(record_number) AS record_number",
-            "record",
-            "size(fields) > width AS too_long",
-            *bound,
-        )
-    )
+    number = F.col("record_number").cast("bigint")
+    return typed_readings(records.select("upload_id", number, "record", *bound_fields()))
 
 
 def good_records(parsed: DataFrame) -> DataFrame:

@@ -9,11 +9,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from fadeline import commands
 from fadeline.errors import BadInputError, MissingColumnsError, MissingInputError
 from fadeline.functions import csv_text
+from fadeline.session import defaulting
+from fadeline.sources.files import Location
 from fadeline.sources.handoff import read_csv, write_csv
-from fadeline.sources.readings import as_readings, import_readings, load_readings
+from fadeline.sources.readings import as_readings, import_readings, load_readings, scan_readings
 from fadeline.sources.uploads import bad_records, good_records, parse_uploads
+from fadeline.workspace import shared_folder
 from tests.odd_rows import AWKWARD_IDS, HEADER, INF, NAN
 from tests.support import rows_of
 
@@ -85,7 +89,7 @@ def test_each_file_of_a_folder_is_bound_by_its_own_header(spark, tmp_path):
     (folder / "plain [1] 50%.csv").write_text(f'{HEADER}\n" a, ""b"" ",1,0,4,-1,NA,2\nNULL,2\n')
     turned = f"x,{backwards}\n?,2,20,-1,4,0,3.0,c"
     (folder / "rig 2/turned.csv.gz").write_bytes(gzip.compress(turned.encode()))
-    windows = f'{quoted}\r\n"d\ne",4,0,4,-1,20,2\r\n\r\n'
+    windows = f'\r\n{quoted}\r\n"d\ne",4,0,4,-1,20,2\r\n\r\nf,5\r\n'
     (folder / "windows.csv").write_bytes(windows.encode("utf-8-sig"))
     (folder / "no-rows.csv").write_bytes(f"{HEADER}\r\n".encode("utf-8-sig"))
     (folder / "empty.csv").touch()
@@ -94,6 +98,7 @@ def test_each_file_of_a_folder_is_bound_by_its_own_header(spark, tmp_path):
         (' a, "b" ', 1, 0, 4, -1, None, 2),
         ("c", 3, 0, 4, -1, 20, 2),
         ("d\ne", 4, 0, 4, -1, 20, 2),
+        ("f", 5, None, None, None, None, None),
     ]
     assert rows_of(import_readings(spark, str(folder), f"{tmp_path}/table")) == expected
     assert rows_of(load_readings(spark, f"{tmp_path}/table")) == expected
@@ -125,6 +130,10 @@ def test_a_table_from_pandas_is_brought_into_form(table):
         ("a,1,0,4.1V,-1,20,2", "bad.csv: malformed number in Voltage_V: 4.1V"),
         ("a,1.5,0,4,-1,20,2", "malformed number in Cycle_Number"),
         ("a,1,0,4,1,-1,20,2", "more fields than the header"),
+        ("a,1,0,4,-1,20,2,,junk", "more fields than the header"),
+        ('"a\nb",1,0,4,-1,20,2,,junk', "more fields than the header"),
+        ("b,2,0,4,-1,20,Capacity_Ah", "malformed number in Capacity_Ah"),
+        ('"a\nb",2,0,4,-1,20,Capacity_Ah', "malformed number in Capacity_Ah"),
     ],
 )
 def test_a_malformed_record_stops_the_load(spark, tmp_path, record, complaint):
@@ -133,6 +142,34 @@ def test_a_malformed_record_stops_the_load(spark, tmp_path, record, complaint):
         load_readings(spark, str(tmp_path)).count()
 
 
+@pytest.mark.parametrize(
+    "lines, complaint",
+    [(["a,1,0,4,-1,20,2", HEADER], "lacks required"), ([HEADER, "a,1", HEADER], "is repeated")],
+)
+def test_only_the_first_record_is_the_header(spark, tmp_path, lines, complaint):
+    (tmp_path / "bad.csv").write_text("\n".join(lines))
+    with pytest.raises(BadInputError, match=complaint):
+        load_readings(spark, str(tmp_path))
+
+
+def test_a_quote_inside_a_field_leaves_the_file_splittable(spark, tmp_path):
+    (tmp_path / "inches.csv").write_text(f"\n{HEADER}\n" + '5" cell,1,0,4,-1,20,2\n' * 1000)
+    with defaulting(spark, "spark.sql.files.maxPartitionBytes", "4000"):
+        readings = scan_readings(spark, str(tmp_path))
+        tasks = readings.groupBy("battery_id", F.spark_partition_id()).count().collect()
+    assert len(tasks) > 4 and {row.battery_id for row in tasks} == {'5" cell'}
+    assert sum(row["count"] for row in tasks) == 1000
+
+
+def test_a_summary_leaves_no_copy_of_its_input(spark, tmp_path):
+    records = [f"a,{cycle},0,4,-1,20,{2 - cycle / 10}" for cycle in range(6)]
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *records, *records, "NA,1"]))
+    scratch = Location(spark, shared_folder(spark))
+    before = set(scratch.names())
+    assert commands.summarise(spark, str(tmp_path)).first()[:2] == (13, 6)
+    assert not [name for name in set(scratch.names()) - before if "readings" in name]
+
+
 def test_the_handoff_changes_no_value(spark, table, tmp_path):
     schema = "name string, whole bigint, number double"
     rows = [(name, 2**63 - 1, 0.1 + 0.2) for name in [*AWKWARD_IDS, "NA", "name", '"', "\t", "\r"]]

@@ -6,7 +6,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fadeline.workspace import materialise
+from fadeline.operators.joins import broadcast_if_small
+from fadeline.workspace import materialise, store
 
 # The longest history that one task is given.
 WINDOW_ROWS = 100_000
@@ -17,42 +18,56 @@ _SALTS = 4096
 class Histories:
     """Cycle rows, one per battery and cycle number, to which per-battery aggregates are added.
 
-    However many readings a battery has, it has no more cycle rows than there are numbers between
-    the table's lowest and highest cycle number. Where that proves every history short, all
-    aggregates share one window shuffle. Otherwise they are pre-aggregated and joined back on a
-    salted key, which spreads a long history over many tasks.
+    For the ``short`` histories all aggregates share one window shuffle. For the ``long`` ones, if
+    there are any, they are pre-aggregated and joined back on a salted key, which spreads a history
+    over many tasks.
     """
 
-    rows: DataFrame
     battery: tuple[str, ...]
-    short: bool
+    short: DataFrame
+    long: DataFrame | None = None
 
     @classmethod
     def of(cls, cycles: DataFrame, scope: Sequence[str] = ()) -> "Histories":
-        """Check the span of cycle numbers. ``scope`` names columns that separate data sets."""
-        lowest, highest = cycles.agg(F.min("cycle_number"), F.max("cycle_number")).first()
-        return cls(cycles, (*scope, "battery_id"), lowest is None or highest - lowest < WINDOW_ROWS)
+        """Store the rows and count them. ``scope`` names columns that separate data sets."""
+        battery, cycles = [*scope, "battery_id"], materialise(cycles)
+        long = cycles.groupBy(*battery).count().filter(f"count > {WINDOW_ROWS}")
+        if long.isEmpty():
+            return cls(tuple(battery), cycles)
+        long = broadcast_if_small(materialise(long))
+        sides = (cycles.join(long, battery, how).select(cycles.columns) for how in ("anti", "semi"))
+        return cls(tuple(battery), *sides)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.short if self.long is None else self.short.unionByName(self.long)
 
     def add(self, **aggregates: Column) -> "Histories":
         """Add one column per keyword; each value is a single aggregate function."""
-        if self.short:
-            history = Window.partitionBy(*self.battery)
-            columns = {name: aggregate.over(history) for name, aggregate in aggregates.items()}
-            return self.map(lambda rows: rows.withColumns(columns))
-        stored = self.map(materialise)
+        history = Window.partitionBy(*self.battery)
+        short = self.short.withColumns(
+            {n: figure.over(history) for n, figure in aggregates.items()}
+        )
+        if self.long is None:
+            return replace(self, short=short)
+        long = store(self.long, "histories")
         named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-        return stored.join(stored.rows.groupBy(*self.battery).agg(*named))
+        figures = long.groupBy(*self.battery).agg(*named)
+        return replace(self, short=short, long=self._salted_join(long, figures))
 
     def join(self, figures: DataFrame) -> "Histories":
         """Add the columns of ``figures``, which has one row for every battery."""
-        battery = list(self.battery)
-        if self.short:
-            return self.map(lambda rows: rows.join(figures, battery))
-        salt = F.expr(f"pmod(xxhash64(cycle_number div {WINDOW_ROWS}), {_SALTS})")
-        salted = self.rows.withColumn("_salt", salt)
-        copies = salted.select(*battery, "_salt").distinct().join(figures, battery)
-        return replace(self, rows=salted.join(copies, [*battery, "_salt"]).drop("_salt"))
+        long = None if self.long is None else self._salted_join(self.long, figures)
+        return replace(self, short=self.short.join(figures, list(self.battery)), long=long)
 
     def map(self, step: Callable[[DataFrame], DataFrame]) -> "Histories":
         """Apply a step that adds no rows and keeps the battery and cycle columns."""
-        return replace(self, rows=step(self.rows))
+        long = None if self.long is None else step(self.long)
+        return replace(self, short=step(self.short), long=long)
+
+    def _salted_join(self, rows: DataFrame, figures: DataFrame) -> DataFrame:
+        battery = list(self.battery)
+        salt = F.expr(f"pmod(xxhash64(cycle_number div {WINDOW_ROWS}), {_SALTS})")
+        salted = rows.withColumn("_salt", salt)
+        copies = salted.select(*battery, "_salt").distinct().join(figures, battery)
+        return salted.join(copies, [*battery, "_salt"]).drop("_salt")

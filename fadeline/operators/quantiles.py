@@ -7,16 +7,28 @@ position, and only the values of those buckets are looked at again.
 The input is in long form: the grouping columns and a finite or null ``value``.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fadeline.functions.moments import steady_mean
 from fadeline.operators.joins import attach, broadcast_if_small, largest_group
 from fadeline.workspace import materialise
 
 # The largest group whose values are sorted in one task.
 SORT_ROWS = 50_000
+# The variance is that of the population.
+MOMENTS = ("mean_value", "variance", "min_value", "max_value")
+
+
+class Pool(NamedTuple):
+    """Overlapping groups: ``into_groups`` copies a row to each ``column`` it counts for."""
+
+    column: str
+    into_groups: Callable[[DataFrame], DataFrame]
 
 
 def quantiles(
@@ -27,14 +39,41 @@ def quantiles(
     The quantile for share p is interpolated linearly at position (n - 1) * p of the n sorted
     values, counted from 0.
     """
-    places = [f"(present_count - 1) * {float(share)!r}d" for share in shares.values()]
-    positions = [f"{end}({place})" for place in places for end in ("floor", "ceil")]
-    interpolated = {}
-    for index, (name, place) in enumerate(zip(shares, places)):
-        below, above = f"picked[{2 * index}]", f"picked[{2 * index + 1}]"
-        interpolated[name] = F.expr(f"{below} + ({above} - {below}) * ({place} % 1)")
-    picked = values_at(values, by, F.expr(f"array({', '.join(positions)})"), also)
-    return picked.withColumns(interpolated).drop("picked")
+    return _interpolated(values_at(values, by, _positions(shares), also), shares)
+
+
+def summaries(
+    values: DataFrame,
+    by: Sequence[str],
+    shares: dict[str, float],
+    largest: float = math.inf,
+    pool: Pool | None = None,
+) -> DataFrame:
+    """Per group: ``row_count``, ``present_count``, the ``MOMENTS`` and the named quantiles.
+
+    The values are read twice, or once if the ``largest`` group is known to be small. With a
+    ``pool``, groups are made of the groups of ``values``, each of which is summarised only once.
+    """
+    positions = _positions(shares)
+    if largest <= SORT_ROWS:
+        parts = values.groupBy(*by).agg(*moments(), F.collect_list("value").alias("_values"))
+        if pool:
+            together = F.flatten(F.collect_list("_values")).alias("_values")
+            parts = _merged(pool.into_groups(parts), by, together)
+        return _interpolated(_pick_sorted(parts, positions), shares)
+    parts = materialise(values.groupBy(*by, _log_bucket(10).alias("_coarse")).agg(*moments()))
+    parts = pool.into_groups(parts) if pool else parts
+    histogram = parts.groupBy(*by, "_coarse").agg(F.sum("present_count").alias("count"))
+    picked = _zoom_in(values, by, positions, histogram.filter("count > 0"), pool)
+    found = _interpolated(picked, shares).drop("present_count")
+    return _merged(parts, by).join(found, list(by), "left")
+
+
+def moments() -> list[Column]:
+    """The aggregates ``row_count``, ``present_count`` and the ``MOMENTS``."""
+    figures = [steady_mean("value"), F.var_pop("value"), F.min("value"), F.max("value")]
+    counts = [F.count("*").alias("row_count"), F.count("value").alias("present_count")]
+    return counts + [figure.alias(name) for figure, name in zip(figures, MOMENTS)]
 
 
 def values_at(
@@ -46,26 +85,68 @@ def values_at(
     computed from ``present_count``.
     """
     if largest_group(values, by) > SORT_ROWS:
-        picked = _zoom_in(values, by, positions)
+        histogram = values.dropna(subset="value").groupBy(*by, _log_bucket(10).alias("_coarse"))
+        picked = _zoom_in(values, by, positions, histogram.count())
         return attach(picked, values.groupBy(*by).agg(*also), by) if also else picked
-    in_order = F.sort_array(F.collect_list("value"))
-    return (
-        values.groupBy(*by)
-        .agg(F.count("value").alias("present_count"), *also, in_order.alias("_sorted"))
-        .filter("present_count > 0")
-        .withColumn("picked", F.transform(positions, lambda at: F.get("_sorted", at.cast("int"))))
-        .drop("_sorted")
+    groups = values.groupBy(*by).agg(
+        F.count("value").alias("present_count"), *also, F.collect_list("value").alias("_values")
     )
+    return _pick_sorted(groups.filter("present_count > 0"), positions)
+
+
+def _places(shares: dict[str, float]) -> list[str]:
+    return [f"(present_count - 1) * {float(share)!r}d" for share in shares.values()]
+
 
+def _positions(shares: dict[str, float]) -> Column:
+    ends = [f"{end}({place})" for place in _places(shares) for end in ("floor", "ceil")]
+    return F.expr(f"array({', '.join(ends)})")
 
-def _zoom_in(values: DataFrame, by: Sequence[str], positions: Column) -> DataFrame:
+
+def _interpolated(groups: DataFrame, shares: dict[str, float]) -> DataFrame:
+    columns = {}
+    for index, (name, place) in enumerate(zip(shares, _places(shares))):
+        below, above = f"picked[{2 * index}]", f"picked[{2 * index + 1}]"
+        columns[name] = F.expr(f"{below} + ({above} - {below}) * ({place} % 1)")
+    return groups.withColumns(columns).drop("picked")
+
+
+def _pick_sorted(groups: DataFrame, positions: Column) -> DataFrame:
+    picked = F.transform(positions, lambda at: F.get("_values", at.cast("int")))
+    in_order = groups.withColumn("_values", F.sort_array("_values"))
+    return in_order.withColumn("picked", picked).drop("_values")
+
+
+def _merged(parts: DataFrame, by: Sequence[str], *also: Column) -> DataFrame:
+    """The counts and moments of groups, from those of their parts."""
+    group = f"OVER (PARTITION BY {', '.join(by)})"
+    mean = f"try_divide(sum(present_count * mean_value) {group}, sum(present_count) {group})"
+    squares = "sum(present_count * (variance + pow(mean_value - _mean, 2)))"
+    constant = "min(min_value) = max(max_value)"
+    figures = [
+        "sum(row_count) AS row_count",
+        "sum(present_count) AS present_count",
+        f"if({constant}, min(min_value), min(_mean)) AS mean_value",
+        f"if({constant}, 0d, try_divide({squares}, sum(present_count))) AS variance",
+        "min(min_value) AS min_value",
+        "max(max_value) AS max_value",
+    ]
+    return parts.selectExpr("*", f"{mean} AS _mean").groupBy(*by).agg(*map(F.expr, figures), *also)
+
+
+def _zoom_in(
+    values: DataFrame,
+    by: Sequence[str],
+    positions: Column,
+    histogram: DataFrame,
+    pool: Pool | None = None,
+) -> DataFrame:
     """Find each position's coarse bucket, then its fine bucket, then its value.
 
     A double has 64 bits and each step resolves about a third of them, so no step orders more than
     a few million counts for one group, whatever the number and distribution of the values.
     """
     present = values.filter("value IS NOT NULL").withColumn("_coarse", _log_bucket(10))
-    histogram = present.groupBy(*by, "_coarse").count()
     wanted = materialise(
         _with_rows_before(histogram, by, "_coarse")
         .withColumn("present_count", F.sum("count").over(Window.partitionBy(*by)))
@@ -75,13 +156,13 @@ def _zoom_in(values: DataFrame, by: Sequence[str], positions: Column) -> DataFra
 
     coarse = [*by, "_coarse"]
     fine = [*coarse, "_fine"]
-    buckets = broadcast_if_small(wanted.select(*coarse))
-    distinct = materialise(
-        present.join(buckets, coarse, "left_semi")
-        .groupBy(*coarse, "value")
-        .count()
-        .withColumn("_fine", _log_bucket(31))
-    )
+    shared = [name for name in coarse if not pool or name != pool.column]
+    buckets = broadcast_if_small(wanted.select(*shared))
+    distinct = present.join(buckets, shared, "left_semi").groupBy(*coarse, "value").count()
+    if pool:
+        pooled = pool.into_groups(distinct).groupBy(*coarse, "value")
+        distinct = pooled.agg(F.sum("count").alias("count"))
+    distinct = materialise(distinct.withColumn("_fine", _log_bucket(31)))
     fine_histogram = distinct.groupBy(*fine).agg(F.sum("count").alias("count"))
     wanted = _enter_bucket(_with_rows_before(fine_histogram, coarse, "_fine").join(wanted, coarse))
     wanted = _enter_bucket(_with_rows_before(distinct, fine, "value").join(wanted, fine))

@@ -11,11 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fadeline.functions.moments import steady_mean, varies
 from fadeline.functions.names import identifier
-from fadeline.operators.joins import attach, broadcast_if_small
-from fadeline.operators.quantiles import quantiles
+from fadeline.operators.joins import attach, broadcast_if_small, largest_group
+from fadeline.operators.quantiles import Pool, moments, summaries
 from fadeline.operators.reshape import long_form
+from fadeline.operators.splitting import outside_each_fold
 from fadeline.schema import FEATURES, SCALED_COLUMNS
 from fadeline.workspace import materialise
 
@@ -23,6 +23,7 @@ STATISTICS = ("median_value", "mean_value", "scale_value")
 # Formulas for the value x of feature number i.
 _FILLED = "coalesce(x, median_value[i])"
 _STANDARDISED = f"({_FILLED} - mean_value[i]) / scale_value[i]"
+_MEDIAN = {"median_value": 0.5}
 # An approximate median is off by at most one in this many ranks.
 _MEDIAN_ACCURACY = 5000
 
@@ -38,29 +39,39 @@ def feature_statistics(
     Mean and scale are those after filling. They follow from the moments of the present values, so
     the rows are not read again once the median is known. A constant feature has scale 1.
     """
-    values = long_form(rows, features, "feature", by)
-    groups = [*by, "feature"]
-    moments = [
-        F.count("*").alias("_rows"),
-        steady_mean("value").alias("_mean"),
-        F.var_pop("value").alias("_variance"),
-        varies("value").alias("_varies"),
-    ]
-    if approximate:
-        median = F.percentile_approx("value", 0.5, _MEDIAN_ACCURACY).alias("median_value")
-        count = F.count("value").alias("present_count")
-        found = values.groupBy(*groups).agg(count, median, *moments)
-    else:
-        found = quantiles(values, groups, {"median_value": 0.5}, moments)
-
-    present, shift = "(present_count / _rows)", "(median_value - _mean)"
-    variance = f"{present} * (_variance + (1 - {present}) * {shift} * {shift})"
+    values, groups = long_form(rows, features, "feature", by), [*by, "feature"]
+    if not approximate:
+        return _after_filling(summaries(values, groups, _MEDIAN, largest_group(rows, by)), groups)
+    median = F.percentile_approx("value", 0.5, _MEDIAN_ACCURACY).alias("median_value")
+    return _after_filling(values.groupBy(*groups).agg(median, *moments()), groups)
+
+
+def fold_statistics(
+    train: DataFrame,
+    folds: Sequence[int],
+    features: Sequence[str] = FEATURES,
+    scope: Sequence[str] = (),
+) -> DataFrame:
+    """For each of ``folds``: the ``feature_statistics`` of the rows outside it.
+
+    Every fold is summarised once, and the summaries of the other folds are added up.
+    """
+    values = long_form(train, features, "feature", [*scope, "fold"])
+    groups = [*scope, "fold", "feature"]
+    others = Pool("fold", lambda parts: outside_each_fold(parts, folds))
+    found = summaries(values, groups, _MEDIAN, largest_group(train, scope), others)
+    return _after_filling(found, groups)
+
+
+def _after_filling(found: DataFrame, groups: Sequence[str]) -> DataFrame:
+    present, shift = "(present_count / row_count)", "(median_value - mean_value)"
+    variance = f"{present} * (variance + (1 - {present}) * {shift} * {shift})"
     return found.filter("present_count > 0").selectExpr(
         *groups,
         "present_count",
         "median_value",
-        f"_mean + (1 - {present}) * {shift} AS mean_value",
-        f"if(_varies AND {variance} > 0, sqrt({variance}), 1d) AS scale_value",
+        f"mean_value + (1 - {present}) * {shift} AS mean_value",
+        f"if(min_value < max_value AND {variance} > 0, sqrt({variance}), 1d) AS scale_value",
     )
 
 

@@ -44,6 +44,7 @@ class NeighbourModel(LifeModel):
     settings: Settings
     examples: DataFrame
     arranged: DataFrame | CellTree | None = None
+    cv_rmse: float | None = None
 
     @classmethod
     def fit(
@@ -54,8 +55,14 @@ class NeighbourModel(LifeModel):
         by: Sequence[str] = (),
     ) -> "NeighbourModel":
         """Fit on ``train``, which is read again for every prediction and should be stored."""
-        scaler = Scaler.fit(train, features, by)
-        return cls(scaler, settings, scaler.vectors(train).select(*by, *KEY, LABEL, "vector"))
+        return cls.scaled_by(Scaler.fit(train, features, by), train, settings)
+
+    @classmethod
+    def scaled_by(cls, scaler: Scaler, train: DataFrame, settings: Settings) -> "NeighbourModel":
+        """Like ``fit``, with the statistics of ``train`` already at hand."""
+        return cls(
+            scaler, settings, scaler.vectors(train).select(*scaler.by, *KEY, LABEL, "vector")
+        )
 
     def ready_to_serve(self) -> "NeighbourModel":
         """The model with its examples partitioned once, instead of anew for every prediction."""
@@ -107,9 +114,10 @@ class NeighbourModel(LifeModel):
 
     def _write(self, folder: str) -> dict[str, Any]:
         self.examples.write.parquet(f"{folder}/examples")
-        return asdict(self.settings)
+        return asdict(self.settings) | {"cv_rmse": self.cv_rmse}
 
     @classmethod
     def _read(cls, scaler: Scaler, folder: str, parameters: dict[str, Any]) -> "NeighbourModel":
         examples = scaler.packed.sparkSession.read.parquet(f"{folder}/examples")
-        return cls(scaler, Settings(**parameters), examples)
+        cv_rmse = parameters.pop("cv_rmse", None)
+        return cls(scaler, Settings(**parameters), examples, cv_rmse=cv_rmse)

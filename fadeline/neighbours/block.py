@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _LEAF_ROWS = 128
+_BOX_ROWS = 16
 # Distances are computed for this many queries at a time, which keeps them in the CPU cache.
 _TILE_QUERIES = 256
 # Keeps a box whose distance equals the radius but for rounding.
@@ -24,6 +25,14 @@ def cut_cell(sample: pa.Table, schema: pa.Schema) -> pa.Table:
     return pa.table([*cell.columns, *regions], schema=schema)
 
 
+def outline_cell(examples: pa.Table, schema: pa.Schema, boxes: int) -> pa.Table:
+    """Tight boxes that together hold a cell's examples, each at most one in ``boxes`` of them."""
+    leaves = _Region.whole(_vectors(examples)).divide(max(_BOX_ROWS, len(examples) // boxes))
+    cell = examples.select(schema.names[:-2]).take(np.zeros(len(leaves), int))
+    corners = [leaf.low for leaf in leaves], [leaf.high for leaf in leaves]
+    return pa.table([*cell.columns, *corners], schema=schema)
+
+
 def search_block(
     queries: pa.Table,
     examples: pa.Table,

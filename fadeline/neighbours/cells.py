@@ -5,20 +5,23 @@ a few dozen regions, found from a bounded sample of its rows. Each level is a ta
 down it by a join on the parent cell. No level has to fit on one machine.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fadeline.functions.codegen import in_short_methods
 from fadeline.neighbours import block
-from fadeline.operators.joins import broadcast_if_small
-from fadeline.session import defaulting
+from fadeline.operators.joins import broadcast_if_small, without_keys
 from fadeline.workspace import materialise
 
 CELL = "_cell"
 _REGION = "_number int, floor array<double>, ceiling array<double>"
+_BOX = "low array<double>, high array<double>"
+# No box holds more than one in so many of its cell's examples.
+_BOXES = 64
 _SAMPLE_ROWS = 8192
 # No region is cut further once it has this share of its parent's sample, which limits the fan-out.
 _SMALLEST_SHARE = 1 / 24
@@ -36,13 +39,19 @@ class CellTree:
     from ``_floor`` to ``_ceiling`` and the range of its rows from ``_low`` to ``_high``. A cell
     that needs no further cut is its own only child. There is one tree per value of ``by``, and
     ``sample`` holds a few thousand examples from all over each tree that has more than one cell.
+
+    In many dimensions the range of a cell's rows is mostly empty space, so ``boxes`` outlines each
+    final cell with many tight ranges. A ``complete`` tree holds every copy of every vector.
     """
 
     examples: DataFrame
     sample: DataFrame
     levels: list[DataFrame]
+    boxes: DataFrame
     by: list[str]
     width: int
+    cell_rows: int
+    complete: bool = True
 
     @classmethod
     def grow(cls, examples: DataFrame, by: list[str], cell_rows: int) -> "CellTree":
@@ -57,25 +66,54 @@ class CellTree:
         while not levels or not cells.filter(too_large).isEmpty():
             cut = _cut(_sample(examples, cells.filter(too_large), keys), keys, cell_rows)
             regions = _regions(cut, cells.filter(~too_large), keys, width)
-            examples = _descend(examples, regions, by, _in_region(width))
+            examples = materialise(_descend(examples, regions, by, _in_region(width)))
             cells = _extents(examples, keys, width)
             levels.append(broadcast_if_small(materialise(cells.join(regions, keys))))
-        return cls(examples, overall, levels, by, width)
+        return cls(examples, overall, levels, _boxes(examples, keys, width), by, width, cell_rows)
 
     def at_home(self, queries: DataFrame) -> DataFrame:
-        """Move queries from the root to the cell they lie in; null in a group without examples."""
+        """Store queries with the cell they lie in, which is null in a group without examples."""
+        queries = stored_at_root(queries)
         for level in self.levels:
             queries = _descend(queries, level, self.by, _in_region(self.width), "left")
-        return queries
+        return materialise(queries)
 
     def within_reach(self, queries: DataFrame, stretch: float) -> DataFrame:
-        """Copy queries from the root to each cell whose box is within ``_reach`` / ``stretch``."""
+        """Copy queries from the root to each cell with a box within ``_reach`` / ``stretch``.
+
+        Their ``_home`` is left out. The levels form one pipeline, and only the visits are stored.
+        """
         gap = "greatest(_low{i} - get(vector, {i}), get(vector, {i}) - _high{i}, 0d)"
-        total = _per_axis(f"if(_ignored = {{i}}, 0d, pow({gap}, _power))", " + ", self.width)
+        term = f"if(_ignored = {{i}}, 0d, if(_power = 1, {gap}, {gap} * {gap}))"
+        total = in_short_methods(_per_axis(term, " + ", self.width))
         in_reach = f"{total} <= pow(_reach * {_ROUNDING_ROOM / stretch}d, _power)"
         for level in self.levels:
             queries = _descend(queries, level, self.by, in_reach)
-        return queries
+        abroad = queries.filter(f"{CELL} != _home")
+        return materialise(_join_children(abroad, self.boxes, self.by, in_reach, "left_semi"))
+
+    def patched(self, removed: DataFrame, added: DataFrame) -> "CellTree | None":
+        """The same cuts without the examples that match the stored keys ``removed``, and with more.
+
+        Only the ``added`` examples move down the tree. None if it has to be grown anew, because one
+        cell would gain more than a cell's worth, or because left-out copies might now be needed.
+        """
+        if not self.complete:
+            return None
+        keys, added, levels = [*self.by, CELL], stored_at_root(added), []
+        for level in self.levels:
+            added = materialise(_descend(added, level, self.by, _in_region(self.width)))
+            gains = _extents(added, keys, self.width)
+            levels.append(_widened(level, gains, keys, self.width))
+        if not gains.filter(f"_rows > {self.cell_rows}").isEmpty():
+            return None
+        return replace(
+            self,
+            examples=without_keys(self.examples, removed, removed.columns).unionByName(added),
+            sample=without_keys(self.sample, removed, removed.columns),
+            levels=levels,
+            boxes=broadcast_if_small(self.boxes.union(_boxes(added, keys, self.width))),
+        )
 
 
 def stored_at_root(rows: DataFrame) -> DataFrame:
@@ -86,13 +124,17 @@ def stored_at_root(rows: DataFrame) -> DataFrame:
 def _descend(
     rows: DataFrame, level: DataFrame, by: list[str], condition: str, how: str = "inner"
 ) -> DataFrame:
-    """Move rows to those children of their cell that meet ``condition``, and store them."""
-    children = level.withColumnsRenamed({CELL: "_child", **{name: f"_{name}" for name in by}})
+    """Move rows to those children of their cell that meet ``condition``."""
+    joined = _join_children(rows, level.withColumnRenamed(CELL, "_child"), by, condition, how)
+    return joined.withColumn(CELL, F.col("_child")).select(*rows.columns)
+
+
+def _join_children(
+    rows: DataFrame, children: DataFrame, by: list[str], condition: str, how: str
+) -> DataFrame:
+    children = children.withColumnsRenamed({name: f"_{name}" for name in by})
     same_cell = [F.col(CELL) == F.col("_parent"), *[F.col(n) == F.col(f"_{n}") for n in by]]
-    joined = rows.join(children, [*same_cell, F.expr(condition)], how)
-    # The JVM does not compile longer methods, so have Spark split a wide condition into several.
-    with defaulting(rows.sparkSession, "spark.sql.codegen.hugeMethodLimit", "8000"):
-        return materialise(joined.withColumn(CELL, F.col("_child")).select(*rows.columns))
+    return rows.join(children, [*same_cell, F.expr(condition)], how)
 
 
 def _per_axis(term: str, separator: str, width: int) -> str:
@@ -101,7 +143,7 @@ def _per_axis(term: str, separator: str, width: int) -> str:
 
 def _in_region(width: int) -> str:
     inside = "get(vector, {i}) > _floor{i} AND get(vector, {i}) <= _ceiling{i}"
-    return _per_axis(inside, " AND ", width)
+    return in_short_methods(f"int({_per_axis(inside, ' AND ', width)})") + " = 1"
 
 
 def _extents(examples: DataFrame, keys: list[str], width: int) -> DataFrame:
@@ -110,6 +152,30 @@ def _extents(examples: DataFrame, keys: list[str], width: int) -> DataFrame:
     return materialise(examples.groupBy(*keys).agg(F.count("*").alias("_rows"), *lows, *highs))
 
 
+def _boxes(examples: DataFrame, keys: list[str], width: int) -> DataFrame:
+    schema = StructType([*examples.select(*keys).schema.toNullable(), *StructType.fromDDL(_BOX)])
+    arrow_schema = to_arrow_schema(schema)
+    by_cell = examples.select(*keys, "vector").groupBy(*keys)
+    boxes = by_cell.applyInArrow(
+        lambda rows: block.outline_cell(rows, arrow_schema, _BOXES), schema
+    )
+    corners = [f"{end}[{i}] AS _{end}{i}" for end in ("low", "high") for i in range(width)]
+    return broadcast_if_small(
+        materialise(boxes.selectExpr(*keys[:-1], f"{CELL} AS _parent", *corners))
+    )
+
+
+def _widened(level: DataFrame, gains: DataFrame, keys: list[str], width: int) -> DataFrame:
+    gains = gains.select(*keys, F.struct("*").alias("_gain"))
+    ends = {
+        f"{end}{i}": outer(f"{end}{i}", f"_gain.{end}{i}")
+        for end, outer in (("_low", F.least), ("_high", F.greatest))
+        for i in range(width)
+    }
+    widened = level.join(gains, keys, "left").withColumns(ends).drop("_gain")
+    return broadcast_if_small(materialise(widened))
+
+
 def _sample(examples: DataFrame, cells: DataFrame, keys: list[str]) -> DataFrame:
     """A bounded sample of each of ``cells``. It is drawn by hash, so reruns cut alike."""
     sized = examples.join(broadcast_if_small(cells.select(*keys, "_rows")), keys)

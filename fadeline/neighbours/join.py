@@ -43,6 +43,7 @@ def nearest_neighbours(
     ignore: Column | None = None,
     apart: str | None = None,
     stretch: float = 1.0,
+    cell_rows: int | None = None,
 ) -> DataFrame:
     """Replace the ``vector`` of each query by ``neighbours``, its ``k`` nearest examples.
 
@@ -59,6 +60,8 @@ def nearest_neighbours(
         apart: a column of both sides; a query never meets examples with the same value.
         stretch: above 1, skips more of the search, and each neighbour may be up to that many times
             as far as the true neighbour of its rank.
+        cell_rows: the most examples per cell, by default ``CELL_ROWS``. It changes the result only
+            with a ``stretch``, by deciding where the search is cut short.
     """
     search = _Search(k, list(by), list(carry), list(tie_order), apart, stretch)
     kept = [name for name in queries.columns if name != "vector"]
@@ -73,7 +76,7 @@ def nearest_neighbours(
     )
     if isinstance(examples, DataFrame):
         needed = dict.fromkeys([*by, *tie_order, *carry, *([apart] if apart else []), "vector"])
-        examples = arrange(examples.select(*needed), k, by, tie_order, apart)
+        examples = arrange(examples.select(*needed), k, by, tie_order, apart, cell_rows)
     if isinstance(examples, CellTree):
         return search.across_cells(probes, examples, kept)
     return search.in_blocks(probes, examples, search.by, kept)
@@ -85,14 +88,17 @@ def arrange(
     by: Sequence[str] = (),
     tie_order: Sequence[str] = KEY,
     apart: str | None = None,
+    cell_rows: int | None = None,
 ) -> DataFrame | CellTree:
     """The examples as they are if each group fits into one cell, and otherwise their tree.
 
     The result serves any number of searches with these arguments, or with a smaller ``k``.
     """
-    if largest_group(examples, by) <= CELL_ROWS:
+    cell_rows = cell_rows or CELL_ROWS
+    if largest_group(examples, by) <= cell_rows:
         return examples
-    return CellTree.grow(_drop_spare_copies(examples, k, by, tie_order, apart), list(by), CELL_ROWS)
+    needed = _drop_spare_copies(examples, k, by, tie_order, apart)
+    return replace(CellTree.grow(needed, list(by), cell_rows), complete=needed is examples)
 
 
 @dataclass(frozen=True)
@@ -130,13 +136,13 @@ class _Search:
         # With the tie order right after the distance, neighbours sort into rank order.
         ranked = replace(self, carry=list(dict.fromkeys([*self.tie_order, *self.carry])))
 
-        probes = tree.at_home(stored_at_root(probes))
+        probes = tree.at_home(probes)
         home = ranked.in_blocks(probes, tree.examples, keys, probes.columns)
         home = home.withColumns({"_query": F.monotonically_increasing_id(), "_home": F.col(CELL)})
         home = stored_at_root(home)
 
         travellers = self._with_reach(home, tree.sample)
-        visits = tree.within_reach(travellers, self.stretch).filter(f"{CELL} != _home")
+        visits = tree.within_reach(travellers, self.stretch)
         elsewhere = self._best_per_query(ranked.in_blocks(visits, tree.examples, keys, ["_query"]))
 
         both = f"slice(sort_array(neighbours || _elsewhere), 1, {self.k})"
@@ -178,7 +184,8 @@ def _drop_spare_copies(
     Where a query bars one value of ``apart``, k copies per value and 2k in all are enough.
     """
     digest = F.xxhash64(*by, "vector")
-    if largest_group(examples.select(digest.alias("digest")), ["digest"]) <= CELL_ROWS // 64:
+    most_copies = largest_group(examples.select(digest.alias("digest")), ["digest"])
+    if most_copies <= max(k, CELL_ROWS // 64):
         return examples
     # Leading with the digest spares the sort most comparisons of whole vectors.
     copies = [digest, *by, "vector"]

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fadeline.functions.missing import missing_cells
 from fadeline.functions.names import identifier
 
 BROADCAST_BYTES = 64 * 2**20
@@ -33,6 +34,34 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table_bytes(table) <= BROADCAST_BYTES else table
 
 
+def split_by_keys(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, divide rows into those whose key ``others`` may have, and the rest.
+
+    The test uses as many leading key columns as can be broadcast. If not even one can, it only sets
+    apart the rows with a null in their key, which never match and would all hash alike.
+    """
+    for count in range(len(keys), 0, -1):
+        leading = others.select(*keys[:count]).distinct()
+        if table_bytes(leading) <= BROADCAST_BYTES:
+            sides = (
+                rows.join(F.broadcast(leading), leading.columns, how) for how in ("semi", "anti")
+            )
+            return tuple(side.select(rows.columns) for side in sides)
+    complete = missing_cells(keys) == 0
+    return rows.filter(complete), rows.filter(~complete)
+
+
+def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key the stored table ``others`` lacks. As few as possible are shuffled."""
+    others = others.select(*keys)
+    if table_bytes(others) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(others), list(keys), "anti").select(rows.columns)
+    suspects, rest = split_by_keys(rows, others, keys)
+    return rest.unionByName(suspects.join(others, list(keys), "anti"))
+
+
 def table_bytes(table: DataFrame) -> int:
     """The size in memory of a table of numbers, strings and arrays of numbers."""
     row_bytes = " + ".join(_field_bytes(identifier(name), kind) for name, kind in table.dtypes)

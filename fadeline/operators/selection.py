@@ -1,6 +1,7 @@
 """Keeping the rows of chosen batteries."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from fadeline.errors import BadInputError
 from fadeline.operators.cycles import in_a_cycle
 from fadeline.operators.joins import broadcast_if_small
 from fadeline.operators.ordering import numbered
+from fadeline.sources.buckets import bucket_of_battery
 from fadeline.workspace import materialise
 
 # Up to this many ids become a filter, which lets a Parquet scan skip row groups and pages.
@@ -31,12 +33,24 @@ def select_batteries(rows: DataFrame, batteries: Sequence[str] | None) -> DataFr
     return selected
 
 
-def battery_filter(batteries: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A transform that keeps the rows whose battery occurs in ``batteries``, however many."""
-    ids = batteries.select("battery_id").distinct()
-    few = [row.battery_id for row in ids.take(FILTER_IDS + 1)]
-    if len(few) <= FILTER_IDS:
-        is_listed = F.col("battery_id").isin(few)
-        return lambda rows: rows.filter(is_listed)
-    many = broadcast_if_small(materialise(ids))
-    return lambda rows: rows.join(many, "battery_id", "left_semi").select(*rows.columns)
+@dataclass(frozen=True)
+class Batteries:
+    """Any number of batteries: the ``buckets`` that hold them, and a filter to ``keep`` them."""
+
+    buckets: frozenset[int]
+    keep: Callable[[DataFrame], DataFrame]
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Batteries":
+        """The batteries that occur in ``rows``."""
+        ids = rows.select("battery_id").distinct()
+        few = dict(ids.select("battery_id", bucket_of_battery()).take(FILTER_IDS + 1))
+        if len(few) <= FILTER_IDS:
+            is_listed = F.col("battery_id").isin(sorted(few))
+            return cls(frozenset(few.values()), lambda table: table.filter(is_listed))
+        ids = materialise(ids)
+        buckets = frozenset(row[0] for row in ids.select(bucket_of_battery()).distinct().collect())
+        many = broadcast_if_small(ids)
+        return cls(
+            buckets, lambda table: table.join(many, "battery_id", "semi").select(table.columns)
+        )

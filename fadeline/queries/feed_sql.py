@@ -35,6 +35,13 @@ REFRESHED_CYCLES = f"""{_WITH_REFRESHED}
 SELECT refreshed.* EXCLUDE (crossing), cycles.rul_cycles AS previous_rul_cycles
 FROM refreshed LEFT JOIN cycles USING (battery_id, cycle_number)"""
 
+_PROMOTED = """
+SELECT *, (model_name = 'retrained') = (
+    SELECT max(rmse) FILTER (model_name = 'retrained')
+        < max(rmse) FILTER (model_name = 'saved') - 1e-9
+    FROM scores) AS promoted
+FROM scores"""
+
 RETRAINING_VERDICT = f"""{_WITH_REFRESHED},
 new_split AS MATERIALIZED (SELECT 0 AS data_set, * FROM ({split_of("FROM refreshed")})),
 unseen AS MATERIALIZED (
@@ -47,11 +54,22 @@ scores AS MATERIALIZED (
         UNION ALL
         SELECT 'retrained', * FROM ({tuned_predictions("FROM new_split", "FROM unseen")}))
     GROUP BY ALL)
-SELECT *, (model_name = 'retrained') = (
-    SELECT max(rmse) FILTER (model_name = 'retrained')
-        < max(rmse) FILTER (model_name = 'saved') - 1e-9
-    FROM scores) AS promoted
-FROM scores"""
+{_PROMOTED}"""
+
+PROMOTION_VERDICT = f"""{_WITH_REFRESHED},
+dealt AS MATERIALIZED (
+    SELECT *, (dense_rank() OVER (PARTITION BY data_set ORDER BY md5('42|' || battery_id)) - 1)
+        % 5 + 1 AS fold
+    FROM (SELECT 'saved' AS data_set, * FROM cycles UNION ALL SELECT 'retrained', * FROM refreshed)
+        ANTI JOIN holdout_batteries USING (battery_id)),
+unseen AS MATERIALIZED (
+    SELECT unnest(['saved', 'retrained']) AS data_set, *
+    FROM refreshed SEMI JOIN holdout_batteries USING (battery_id)),
+scores AS MATERIALIZED (
+    SELECT data_set AS model_name, k, weights, metric, cv_rmse, train_rows, count(*) AS test_rows,
+        count(DISTINCT battery_id) AS test_batteries, {RMSE} AS rmse
+    FROM ({tuned_predictions("FROM dealt", "FROM unseen", "k > 1")}) GROUP BY ALL)
+{_PROMOTED}"""
 
 MESSAGE_CYCLE_STATISTICS = statistics_of(_EACH_MESSAGE_ONCE, also="count(*) AS message_count,")
 

@@ -35,7 +35,7 @@ class CycleFeatures(StreamJob):
         self.cycles = UpsertTable(spark, f"{folder}/cycles", KEY)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        messages = first_sightings(in_a_cycle(stream), "message_id")
+        messages = in_a_cycle(stream).dropDuplicates(["message_id"])
         return cycle_statistics(messages, also=[F.count("*").alias("message_count")])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -62,7 +62,7 @@ class FeedProfile(StreamJob):
             missing_cells(READING_COLUMNS).alias("missing"),
             F.expr("received_at > measured_at + INTERVAL 3600 SECONDS").alias("late"),
         )
-        messages = first_sightings(deliveries, "message_id")
+        messages = deliveries.dropDuplicates(["message_id"])
         named = deliveries.filter("battery_id IS NOT NULL")
         batteries = first_sightings(named, "window_start", "battery_id")
         sightings = (
@@ -90,8 +90,8 @@ class EolAlerts(StreamJob):
 
     def __init__(self, archive: DataFrame, folder: str):
         super().__init__(archive.sparkSession, folder)
-        self.readings = MergedReadings(archive, folder)
-        self.capacities = UpsertTable(self.spark, f"{folder}/capacities", KEY)
+        self.readings = MergedReadings.starting_from(archive, folder)
+        self.capacities = UpsertTable(self.spark, f"{folder}/capacities", KEY, bucketed=True)
         self.alerts = UpsertTable(self.spark, f"{folder}/alerts", ["battery_id"])
         if self.capacities.latest() is None:
             self.capacities.upsert(cycle_capacities(archive))
@@ -99,8 +99,8 @@ class EolAlerts(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         touched = self.readings.merge(batch)
         self.capacities.upsert(cycle_capacities(self.readings.read(touched)))
-        old = crossings(touched.of_batteries(self.capacities.read(as_of=1)))
-        new = crossings(touched.of_batteries(self.capacities.read()))
+        old = crossings(self.capacities.read(as_of=1, only=touched.batteries))
+        new = crossings(self.capacities.read(only=touched.batteries))
         compared = new.join(old, "battery_id", "left").toDF("battery_id", "new", "old")
         alerts = compared.selectExpr(
             "battery_id",

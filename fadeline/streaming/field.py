@@ -13,7 +13,7 @@ from fadeline.functions import health
 from fadeline.models.in_service import life_estimates
 from fadeline.models.knn import NeighbourModel
 from fadeline.operators import cycles
-from fadeline.operators.selection import battery_filter
+from fadeline.operators.selection import Batteries
 from fadeline.schema import EOL_RATIO, KEY
 from fadeline.sources.upserts import UpsertTable
 from fadeline.streaming.job import StreamJob
@@ -22,12 +22,12 @@ from fadeline.streaming.job import StreamJob
 class _RowPerBattery(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.cycles = UpsertTable(spark, f"{folder}/cycles", KEY)
+        self.cycles = UpsertTable(spark, f"{folder}/cycles", KEY, bucketed=True)
         self.batteries = UpsertTable(spark, f"{folder}/batteries", ["battery_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        of_touched_batteries = battery_filter(self.cycles.upsert(batch))
-        self.batteries.upsert(self._summarise(of_touched_batteries(self.cycles.read())))
+        touched = Batteries.of(self.cycles.upsert(batch))
+        self.batteries.upsert(self._summarise(self.cycles.read(only=touched)))
 
     def result(self) -> DataFrame:
         return self.batteries.read()

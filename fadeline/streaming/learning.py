@@ -1,11 +1,14 @@
 """A model that keeps learning from the feed, and is always tested before it learns."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fadeline.functions import accuracy
 from fadeline.models.evaluation import with_residuals
 from fadeline.models.knn import STANDARD, NeighbourModel
+from fadeline.neighbours.cells import CellTree
 from fadeline.operators.joins import broadcast_if_small
 from fadeline.operators.scaling import Scaler, feature_statistics
 from fadeline.plans.cycle_store import CycleStore
@@ -29,7 +32,9 @@ class ModelRefresh(StreamJob):
         super().__init__(archive.sparkSession, folder)
         self.store = CycleStore(archive, folder)
         self.examples = UpsertTable(self.spark, f"{folder}/examples", KEY)
-        self.predictions = UpsertTable(self.spark, f"{folder}/predictions", KEY)
+        self.predictions = UpsertTable(self.spark, f"{folder}/predictions", KEY, bucketed=True)
+        self._tree: CellTree | None = None
+        self._tree_version = 0
         scaling = f"{folder}/scaling"
         is_new = self.examples.latest() is None
         if is_new:
@@ -39,8 +44,17 @@ class ModelRefresh(StreamJob):
             self._learn(self.store.archived().filter("reached_eol"))
 
     def model(self) -> NeighbourModel:
-        """The model as it stands."""
-        return NeighbourModel(self.scaler, STANDARD, self.examples.read().drop("reached_eol"))
+        """The model as it stands. Its tree is patched for as long as the cells have room."""
+        model = NeighbourModel(self.scaler, STANDARD, self.examples.read().drop("reached_eol"))
+        if self._tree is not None:
+            changes = materialise(self.examples.changes_since(self._tree_version))
+            added = changes.filter("NOT deleted").select(model.examples.columns)
+            if patched := self._tree.patched(changes.select(*KEY), added):
+                return replace(model, arranged=patched)
+        model = model.ready_to_serve()
+        self._tree = model.arranged if isinstance(model.arranged, CellTree) else None
+        self._tree_version = self.examples.latest().number
+        return model
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         touched = self.store.readings.merge(batch)
@@ -67,10 +81,10 @@ class ModelRefresh(StreamJob):
     ) -> DataFrame:
         """The earlier predictions for the touched batteries, and new ones for their new cycles."""
         columns = [*KEY, "batch_id", "predicted_rul"]
-        new = histories.join(touched.of_batteries(self.store.archived()), list(KEY), "left_anti")
+        new = histories.join(self.store.archived(touched.batteries), list(KEY), "left_anti")
         if self.predictions.latest() is None:
             return self._predict(new, batch_id).select(*columns)
-        earlier = touched.of_batteries(self.predictions.read()).select(*columns)
+        earlier = self.predictions.read(only=touched.batteries).select(*columns)
         unseen = new.join(earlier, list(KEY), "left_anti")
         return earlier.union(self._predict(unseen, batch_id).select(*columns))
 

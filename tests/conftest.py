@@ -7,7 +7,7 @@ from fadeline.neighbours import join
 from fadeline.operators import balancing, charge, histories, joins, quantiles, requests, selection
 from fadeline.operators.reshape import small_table
 from fadeline.session import build_session
-from fadeline.sources import upserts
+from fadeline.sources import buckets, upserts
 from tests import odd_rows
 
 
@@ -57,8 +57,8 @@ def as_if_large(spark, monkeypatch):
         (balancing, "FEW_KEYS"): 20,
         (selection, "FILTER_IDS"): 1,
         (charge, "CYCLE_READINGS"): 20,
-        (requests, "RATIOS_PER_PASS"): 4,
         (requests, "PICKS_PER_SLICE"): 1,
+        (buckets, "BUCKET_ROWS"): 1000,
         (upserts, "MERGE_PARTS"): 2,
     }
     for (module, name), value in limits.items():

@@ -5,12 +5,13 @@ import datetime
 import io
 import itertools
 import math
+from collections.abc import Iterator
 from pathlib import Path
 from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Stopped(Exception):
@@ -30,6 +31,14 @@ def stopping_at(owner, name: str, call: int = 1):
     return mock.patch.object(owner, name, stop_afterwards)
 
 
+def damage_files(root: Path, folders: str) -> int:
+    """Overwrite the Parquet files in some folders with made-up bytes, so that opening one fails."""
+    files = list(root.glob(f"**/{folders}/*.parquet"))
+    for file in files:
+        file.write_bytes(bytes(file.stat().st_size))
+    return len(files)
+
+
 def plan_of(table: DataFrame, mode: str = "simple") -> str:
     """The physical plan as text."""
     with contextlib.redirect_stdout(io.StringIO()) as printed:
@@ -37,6 +46,22 @@ def plan_of(table: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+@contextlib.contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the physical plan of every action that ran in it."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last_number() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = history.executionsList()
+        return -1 if executions.isEmpty() else executions.last().executionId()
+
+    before = last_number()
+    yield plans
+    executions = map(history.execution, range(before + 1, last_number() + 1))
+    plans += (each.get().physicalPlanDescription() for each in executions if each.isDefined())
+
+
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

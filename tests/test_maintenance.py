@@ -1,5 +1,6 @@
 """Batch jobs that keep stored tables and models up to date can be stopped and repeated."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,20 +12,24 @@ from fadeline.plans.retraining import retrain_and_promote
 from fadeline.plans.upload_store import UploadStore
 from fadeline.queries import exploration, feed, feed_sql, uploads, uploads_sql
 from fadeline.queries.common import lab_cycles
+from fadeline.sources import buckets
 from fadeline.sources.tables import LabTables
 from fadeline.sources.upserts import UpsertTable
 from fadeline.sources.versions import VersionedFolder, load_table
 from fadeline.workspace import materialise
-from tests.support import Stopped, assert_matches_sql, stopping_at
+from tests.support import Stopped, assert_matches_sql, damage_files, stopping_at
 
 
 def test_merging_again_or_out_of_order_changes_nothing(spark, lab, tmp_path):
     tables, output = LabTables(spark, lab), str(tmp_path)
     feed.merge_reading_feed(spark, lab, output=output)
-    readings = MergedReadings(tables.readings(), output)
+    written = set(tmp_path.rglob("*"))
+    feed.merge_reading_feed(spark, lab, output=output)
+    assert set(tmp_path.rglob("*")) == written
+    readings = MergedReadings(spark, output)
     readings.merge(tables.feed())
     readings.merge(tables.feed().filter("message_id IN (102, 103)"))
-    assert_matches_sql(readings.publish(), feed_sql.MERGED_READINGS, lab)
+    assert_matches_sql(readings.read(), feed_sql.MERGED_READINGS, lab)
     unusable = """SELECT DISTINCT message_id FROM reading_feed
         WHERE battery_id IS NULL OR cycle_number IS NULL OR isfinite(time_seconds) IS NOT TRUE"""
     assert_matches_sql(readings.messages.quarantine.read().select("message_id"), unusable, lab)
@@ -39,10 +44,18 @@ def test_a_stopped_or_repeated_refresh_gives_the_same_table(spark, lab, tmp_path
         assert_matches_sql(refreshed, feed_sql.REFRESHED_CYCLES, lab)
 
 
-def test_only_touched_batteries_are_relabelled(spark, lab, tmp_path):
+def test_only_touched_batteries_are_read_and_relabelled(spark, lab, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", 10)
+    monkeypatch.setattr(buckets, "MAX_BUCKETS", 8)
     tables = LabTables(spark, lab)
     store = CycleStore(tables.readings(), str(tmp_path))
-    rewritten = store.relabel(store.readings.merge(tables.feed().filter("battery_id = 'grows'")))
+    messages = tables.feed().filter("battery_id = 'grows'")
+    bucket = messages.select(buckets.bucket_of_battery(8)).first()[0]
+    assert damage_files(tmp_path, f"_bucket=[!{bucket}]") >= 10
+    before = set(tmp_path.rglob("*.parquet"))
+    rewritten = store.relabel(store.readings.merge(messages))
+    added = set(tmp_path.rglob("*.parquet")) - before
+    assert sum(pq.read_metadata(file).num_rows for file in added) <= messages.count() + 4
     summary = rewritten.groupBy("battery_id", "initial_capacity_ah", "eol_cycle").count()
     assert summary.collect() == [("grows", 3.0, 1, 4)]
 

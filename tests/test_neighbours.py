@@ -97,8 +97,21 @@ def test_cells_are_bounded_and_a_query_visits_few_of_them(table):
     tree = CellTree.grow(points, [], cell_rows=100)
     sizes = [row["count"] for row in tree.examples.groupBy(CELL).count().collect()]
     assert sum(sizes) == 20_000 and max(sizes) <= 100 and len(tree.levels) > 1
-    probes = stored_at_root(points.selectExpr("*", "2 _power", "-1 _ignored", "0.02d _reach"))
-    assert 20_000 <= tree.within_reach(probes, stretch=1).count() < 2 * 20_000
+    probes = points.selectExpr("*", "2 _power", "-1 _ignored", "0.02d _reach", "'' _home")
+    assert 20_000 <= tree.within_reach(stored_at_root(probes), stretch=1).count() < 2 * 20_000
+
+
+def test_a_patched_tree_finds_what_a_new_one_would(table):
+    vectors = np.random.default_rng(6).normal(size=(700, 3))
+    vectors[600:] *= 3
+    points = table("id bigint, vector array<double>", list(enumerate(vectors.tolist())))
+    tree = CellTree.grow(points.filter("id < 600"), [], cell_rows=60)
+    patched = tree.patched(points.filter("id < 200").select("id"), points.filter("id >= 600"))
+    for row in nearest_neighbours(points, patched, 3, "manhattan", tie_order=["id"]).collect():
+        exact = np.sort(brute_force.distances(vectors[row.id], vectors[200:], "manhattan"))[:3]
+        assert [each.distance for each in row.neighbours] == pytest.approx(exact)
+    crowd = points.withColumn("vector", F.lit([0.0, 0.0, 0.0]))
+    assert tree.patched(points.select("id").limit(0), crowd) is None
 
 
 @pytest.mark.parametrize("few_keys", [10, 10_000])

@@ -2,32 +2,60 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from fadeline.operators import joins
-from fadeline.operators.selection import battery_filter
-from fadeline.queries import exploration, labelling, modelling
-from fadeline.queries.common import lab_cycles
+from fadeline.operators.histories import Histories
+from fadeline.operators.selection import Batteries
+from fadeline.queries import exploration, labelling, modelling, stages
 from fadeline.schema import KEY
 from fadeline.sources.upserts import UpsertTable
-from tests.support import plan_of
+from tests.support import executed_plans, plan_of, rows_of
+
+
+def scans_of_readings(spark, job) -> list[str]:
+    """For each scan of the raw readings in any action, eager ones included, that action's plan."""
+    with executed_plans(spark) as plans:
+        job().collect()
+    return [
+        plan
+        for plan in plans
+        for node in re.findall(r"Scan parquet +\((\d+)\)", plan.split("== Initial Plan ==")[0])
+        if re.search(rf"\({node}\) Scan parquet.*\n(.+\n)*?Location.*readings.parquet", plan)
+    ]
 
 
 def test_labelling_scans_once_and_shuffles_only_aggregates(spark, lab):
-    plan = plan_of(labelling.cycle_dataset(spark, lab))
-    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 2)
-    assert "partial_" in plan[plan.rindex("Exchange") :]
+    (plan,) = scans_of_readings(spark, lambda: labelling.cycle_dataset(spark, lab))
+    assert plan.index("partial_") < plan.index(") Exchange")
     assert "Python" not in plan and "Arrow" not in plan
 
 
+@pytest.mark.parametrize(
+    "job, most", [(stages.inspection_stage, 3), (stages.end_to_end_summary, 1)]
+)
+def test_other_jobs_scan_sparingly(spark, lab, job, most):
+    assert 1 <= len(scans_of_readings(spark, lambda: job(spark, lab))) <= most
+
+
 def test_a_choice_of_batteries_and_columns_reaches_the_scan(spark, lab):
-    plan = plan_of(exploration.soh_curve(spark, lab, batteries=["flat", "grows"]), "formatted")
+    chosen = ["flat", "grows"]
+    plan = scans_of_readings(spark, lambda: exploration.soh_curve(spark, lab, batteries=chosen))[-1]
     assert re.search(r"PushedFilters: .*In\(battery_id, \[flat,grows\]\)", plan)
     assert "ReadSchema: struct<battery_id:string,cycle_number:bigint,capacity_ah:double>" in plan
 
 
-def test_long_histories_never_meet_a_window(spark, lab, as_if_large):
-    assert "Window" not in plan_of(lab_cycles(spark, lab))
+def test_only_long_histories_leave_the_window_and_a_stray_number_makes_none(table, as_if_large):
+    short = [("stray", 1), ("stray", 999_999_999)]
+    cycles = table(
+        "battery_id string, cycle_number bigint", short + [("long", n) for n in range(60)]
+    )
+    histories = Histories.of(cycles).add(last=F.max("cycle_number"))
+    assert rows_of(histories.short) == [(*row, 999_999_999) for row in short]
+    assert "Window" not in plan_of(histories.long)
+    assert rows_of(histories.long) == [("long", n, 59) for n in range(60)]
+    assert Histories.of(cycles.filter("battery_id = 'stray'")).long is None
 
 
 def test_the_whole_grid_takes_one_join_and_one_shuffle_per_side(spark, lab):
@@ -40,8 +68,8 @@ def test_looking_up_batteries_filters_the_files_of_an_upserted_table(spark, tabl
     rows = table("battery_id string, cycle_number bigint", [("a", 1), ("b", 1), ("c", 1)])
     stored = UpsertTable(spark, str(tmp_path), KEY)
     stored.upsert(rows)
-    touched = battery_filter(stored.upsert(rows.filter("battery_id > 'a'")))
-    assert "In(battery_id, [b,c])" in plan_of(touched(stored.read()), "formatted")
+    touched = Batteries.of(stored.upsert(rows.filter("battery_id > 'a'")))
+    assert "In(battery_id, [b,c])" in plan_of(stored.read(only=touched), "formatted")
 
 
 def test_a_table_is_broadcast_only_while_its_measured_size_allows(spark, as_if_large, monkeypatch):

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from fadeline import workspace
 from fadeline.errors import BadInputError
-from fadeline.sources import upserts
+from fadeline.operators import joins, selection
+from fadeline.sources import buckets, upserts
 from fadeline.sources.versions import VersionedFolder, load_table, save_table
-from tests.support import rows_of
+from tests.support import damage_files, plan_of, rows_of
 
 
 def test_a_failed_write_leaves_the_earlier_table_in_use(spark, tmp_path):
@@ -36,7 +37,7 @@ def test_upserts_and_deletes_survive_the_merging_of_parts(spark, table, tmp_path
         stored.upsert(table("key int, value string", changes), delete_where=F.isnull("value"))
     assert rows_of(stored.read()) == [(1, "d"), (3, "e")]
     assert rows_of(stored.read(as_of=1)) == steps[0]
-    assert len(stored.latest().notes["parts"]) == 2
+    assert len(stored.latest().notes["parts"][1:]) == 2
 
 
 def test_precedence_outranks_the_order_of_upserts(spark, table, tmp_path):
@@ -46,6 +47,38 @@ def test_precedence_outranks_the_order_of_upserts(spark, table, tmp_path):
     assert rows_of(stored.read()) == [(1, 3)]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1000, 20, 0])
+def test_keys_are_removed_whichever_part_of_them_can_be_broadcast(
+    table, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    rows = [(a, b) for a in (None, 1, 2) for b in (None, 1, 2, 3)]
+    gone = table("a long, b long", [(1, 1), (1, 2)])
+    left = joins.without_keys(table("a long, b long", rows), gone, ["a", "b"])
+    assert rows_of(left) == [row for row in rows if row not in [(1, 1), (1, 2)]]
+
+
+def test_reading_an_upserted_table_shuffles_only_its_later_parts(spark, tmp_path):
+    stored = upserts.UpsertTable(spark, str(tmp_path), ["id"])
+    stored.upsert(spark.range(1000).withColumn("value", F.lit(0)))
+    stored.upsert(spark.range(995, 1005).withColumn("value", F.lit(1)))
+    plan = plan_of(stored.read())
+    assert "Exchange" not in plan[: plan.index("FileScan")]
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert stored.read().agg(F.count("*"), F.sum("value")).first() == (1005, 10)
+
+
+def test_a_lookup_of_many_batteries_opens_only_their_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", 1000)
+    rows = spark.range(7000).selectExpr("string(id) AS battery_id")
+    stored = upserts.UpsertTable(spark, str(tmp_path), ["battery_id"], bucketed=True)
+    stored.upsert(rows)
+    wanted = rows.filter(buckets.bucket_of_battery(8) < 2)
+    assert wanted.count() > selection.FILTER_IDS
+    assert damage_files(tmp_path, "_bucket=[2-7]") >= 6
+    assert rows_of(stored.read(only=selection.Batteries.of(wanted))) == rows_of(wanted)
+
+
 def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
     """Just enough of a session on a cluster for choosing the shared folder."""
     folders = [None]

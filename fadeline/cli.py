@@ -46,6 +46,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    if options.get("output", "") is None:
+        print("fadeline: without --output, stored tables and models are not kept", file=sys.stderr)
     try:
         result = job(build_session(settings=settings), **options)
         if save:

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fadeline.errors import NotSettledError
 from fadeline.models import basis as task_code
 from fadeline.models.base import LifeModel
 from fadeline.models.basis import Basis, Weighting, partial_sums
@@ -25,7 +26,7 @@ from fadeline.shipping import ship_with_tasks
 
 ship_with_tasks(task_code)
 
-_MAX_PASSES = 50
+_MAX_PASSES = 500
 # The support vector fit ends when a pass lowers its objective by less than this share.
 _SETTLED = 0.01
 # Caps the weight of a row that lies on the edge of the tube, in standard deviations of the label.
@@ -110,8 +111,8 @@ class SupportVectorModel(LifeModel):
             coefficients, loss = _solve(rows, basis, weighting, 1 / cost)
             objective = cost * loss + size / 2
             if objective >= (1 - _SETTLED) * previous:
-                break
-        return cls(scaler, basis, coefficients * unit)
+                return cls(scaler, basis, coefficients * unit)
+        raise NotSettledError(f"the support vector fit did not settle in {_MAX_PASSES} passes")
 
     def predict(self, cycles: DataFrame, keep: Sequence[str] = KEY) -> DataFrame:
         basis, coefficients = self.basis, self.coefficients

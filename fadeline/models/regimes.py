@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fadeline.functions.codegen import in_short_methods
 from fadeline.functions.moments import steady_mean
 from fadeline.models.training import in_repeatable_layout
 from fadeline.operators.reshape import small_table
@@ -40,7 +41,7 @@ def find_regimes(cycles: DataFrame, count: int = 8, seed: int = SEED) -> Regimes
         start = rough.fit(features).clusterCenters()
         seeds, means, sizes = settle(points, [tuple(centre.tolist()) for centre in start], count)
 
-    distance = F.sqrt(_squared_distance(F.element_at(_literal(means or seeds), F.col("regime"))))
+    distance = F.sqrt(F.element_at(_squared_distances(means or seeds), F.col("regime")))
     assignments = points.withColumn("regime", _nearest(seeds)).select(
         *KEY, F.col("regime").cast("bigint"), distance.alias("centre_distance")
     )
@@ -54,45 +55,42 @@ def settle(points: DataFrame, seeds: Centres, count: int) -> tuple[Centres, Cent
 
     Returns the seeds whose nearest rows form the clusters, and the clusters' means and sizes.
     """
+    before = None
     while True:
         seeds = sorted(seeds)
-        means, sizes = _cluster_means(points, seeds)
+        means, sizes, moved = _cluster_means(points, seeds, before[0] if before else seeds)
+        if before and moved <= _RESTLESS_SHARE * sum(sizes):
+            return before
+        before = (seeds, means, sizes) if len(means) == len(seeds) else None
+        seeds = means
         if len(means) < count:
             remoteness = F.array_min(_squared_distances(means))
             farthest, vector = points.agg(F.max(F.struct(remoteness, "vector"))).first()[0]
             if farthest > 0:
-                seeds = [*means, tuple(vector)]
-                continue
-        if len(means) == len(seeds):
-            restless = points.filter(_nearest(seeds) != _nearest(means)).count()
-            if restless <= _RESTLESS_SHARE * sum(sizes):
-                return seeds, means, sizes
-        seeds = means
+                seeds, before = [*means, tuple(vector)], None
 
 
-def _cluster_means(points: DataFrame, seeds: Centres) -> tuple[Centres, list[int]]:
+def _cluster_means(
+    points: DataFrame, seeds: Centres, earlier: Centres
+) -> tuple[Centres, list[int], int]:
+    """In one pass: the means, the sizes, and how many rows moved since the ``earlier`` seeds."""
     axes = {f"x{i}": F.expr(f"vector[{i}]") for i in range(len(seeds[0]))}
-    clusters = points.withColumns(axes).groupBy(_nearest(seeds))
-    rows = sorted(clusters.agg(F.count("*"), *map(steady_mean, axes)).collect())
-    return [tuple(row[2:]) for row in rows], [row[1] for row in rows]
+    placed = points.withColumns(axes | {"now": _nearest(seeds), "was": _nearest(earlier)})
+    figures = [F.count("*"), F.expr("count_if(now != was)"), *map(steady_mean, axes)]
+    rows = sorted(placed.groupBy("now").agg(*figures).collect())
+    return [tuple(row[3:]) for row in rows], [row[1] for row in rows], sum(row[2] for row in rows)
 
 
 def _nearest(centres: Centres) -> Column:
     """The number, from 1, of the centre that is nearest to the row's vector."""
-    distances = _squared_distances(centres)
-    numbered = F.transform(distances, lambda distance, i: F.struct(distance, (i + 1).alias("n")))
-    return F.array_min(numbered)["n"]
+    numbered = (f"struct({_squared_distance(c)} AS d, {n} AS n)" for n, c in enumerate(centres, 1))
+    return F.expr(f"array_min(array({', '.join(numbered)})).n")
 
 
 def _squared_distances(centres: Centres) -> Column:
-    return F.transform(_literal(centres), lambda centre: _squared_distance(centre))
-
-
-def _squared_distance(centre: Column) -> Column:
-    squares = F.zip_with("vector", centre, lambda x, c: (x - c) * (x - c))
-    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+    return F.expr(f"array({', '.join(map(_squared_distance, centres))})")
 
 
-def _literal(centres: Centres) -> Column:
-    arrays = (f"array({', '.join(f'{x!r}d' for x in centre)})" for centre in centres)
-    return F.expr(f"array({', '.join(arrays)})")
+def _squared_distance(centre: tuple[float, ...]) -> str:
+    gaps = (f"(get(vector, {i}) - {value!r}d)" for i, value in enumerate(centre))
+    return in_short_methods(" + ".join(f"{gap} * {gap}" for gap in gaps))

@@ -13,6 +13,7 @@ from fadeline.models.tuning import fold_models
 from fadeline.operators.end_of_life import with_eol_cycles
 from fadeline.operators.joins import attach
 from fadeline.operators.quantiles import values_at
+from fadeline.operators.reshape import small_table
 from fadeline.operators.splitting import Split, hold_out_batteries
 from fadeline.schema import EOL_PERCENTS, KEY, LABEL
 from fadeline.workspace import materialise
@@ -33,7 +34,7 @@ def accuracy_by_eol_ratio(
     )
     model = NeighbourModel.fit(relabelled.filter("fold IS NOT NULL"), settings)
     found = model.neighbours(relabelled.filter("fold IS NULL"), [*KEY, LABEL], [LABEL])
-    return (
+    errors = (
         found.select("neighbours", F.posexplode(LABEL).alias("slot", "actual_rul"))
         .withColumns(votes(settings.weights, label=f"{LABEL}[slot]"))
         .withColumn("predicted_rul", mean_vote())
@@ -44,6 +45,8 @@ def accuracy_by_eol_ratio(
             *accuracy.fit_measures(),
         )
     )
+    wanted = small_table(found.sparkSession, [(p,) for p in percents], "ratio_percent bigint")
+    return wanted.join(errors, "ratio_percent", "left").fillna({"test_rows": 0})
 
 
 def accuracy_on_unseen_batteries(

@@ -5,11 +5,12 @@ neighbours for the largest k contain those for every smaller k, and the weights
 finding them, so a single join over all folds and both metrics scores the whole grid.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fadeline.errors import TooFewRowsError
@@ -17,6 +18,7 @@ from fadeline.functions import accuracy
 from fadeline.functions.weighting import WEIGHTS, mean_vote, votes
 from fadeline.models.knn import STANDARD, NeighbourModel, Settings
 from fadeline.neighbours.join import METRICS
+from fadeline.operators.scaling import Scaler, fold_statistics
 from fadeline.operators.splitting import Split, outside_each_fold
 from fadeline.schema import FEATURES, KEY, LABEL
 from fadeline.workspace import materialise
@@ -27,10 +29,8 @@ K_VALUES = (3, 5, 7, 9, 11, 15, 21, 31)
 MIN_CYCLE_ROWS = 3
 CANDIDATE = ("candidate_id", "k", "weights", "metric")
 
-# A race drops candidates whose error on the first fold exceeds the leader's by this factor,
-# provided that the fold has enough rows to tell.
+# The winner of a race has at most this many times the error of the best candidate.
 _RACE_MARGIN = 1.1
-RACE_FOLD_ROWS = 1000
 
 Grid = dict[int, Settings]
 
@@ -54,7 +54,8 @@ def fold_models(
     settings: Settings = STANDARD,
 ) -> NeighbourModel:
     """One model per fold, fitted on the other folds alone; it predicts the rows of that fold."""
-    return NeighbourModel.fit(outside_each_fold(train, folds), settings, features, [*scope, "fold"])
+    scaler = Scaler.of(fold_statistics(train, folds, features, scope), features, [*scope, "fold"])
+    return NeighbourModel.scaled_by(scaler, outside_each_fold(train, folds), settings)
 
 
 def fold_scores(
@@ -69,7 +70,8 @@ def fold_scores(
     The error is null if the other folds have fewer than k rows. ``scope`` names columns that
     separate independent data sets.
     """
-    return _score(fold_models(train, folds, scope, features), train, grid)
+    found = neighbours_for(grid, fold_models(train, folds, scope, features), train)
+    return score_neighbours(found, grid, scope)
 
 
 def mean_scores(scores: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -120,30 +122,40 @@ class Tuning:
 def tune(split: Split, features: Sequence[str] = FEATURES) -> Tuning:
     """Score every candidate on every fold and take the best."""
     grid = _checked_grid(split)
-    return _outcome(fold_scores(split.train, split.folds, grid, features=features), grid)
+    scores = fold_scores(split.train, split.folds, grid, features=features)
+    return _outcome(winners(scores).first(), grid)
 
 
 def race(split: Split) -> Tuning:
-    """Like ``tune``, but only candidates that stay near the leader on one fold get the others.
+    """Like ``tune``, but within a factor of 1.1 of the best error, and mostly with less search.
 
-    What is left is usually one metric and a small k, which makes the remaining search much cheaper.
-    The reported score is still the true one over all folds.
+    All candidates run on the first folds. Errors are never negative, so the sum over these, divided
+    by the number of all folds, is a lower bound on a candidate's score. The promising ones run on
+    the other folds, and a rival is dropped only if 1.1 times its bound reaches the best full score.
+    That usually spares the large values of k. The reported score is the true one over all folds.
     """
-    grid = _checked_grid(split)
-    if split.train_rows < RACE_FOLD_ROWS * len(split.folds):
-        return tune(split)
-    models, is_first = fold_models(split.train, split.folds), F.col("fold") == split.folds[0]
-
-    def score(folds: Column, candidates: Grid) -> DataFrame:
-        needed = replace(models, examples=models.examples.filter(folds))
-        return _score(needed, split.train.filter(folds), candidates)
-
-    heat = materialise(score(is_first, grid))
-    errors = dict(heat.dropna().select("candidate_id", "rmse").collect())
-    limit = _RACE_MARGIN * min(errors.values())
-    finalists = {number: grid[number] for number in sorted(errors) if errors[number] <= limit}
-    final = score(~is_first, finalists)
-    return _outcome(heat.filter(F.col("candidate_id").isin(*finalists)).union(final), grid)
+    grid, folds = _checked_grid(split), split.folds
+    models, first_folds = fold_models(split.train, folds), folds[: (len(folds) + 1) // 2]
+    in_heat = F.col("fold").isin(*first_folds)
+
+    def score(chosen: Column, candidates: Grid) -> DataFrame:
+        needed = replace(models, examples=models.examples.filter(chosen))
+        found = neighbours_for(candidates, needed, split.train.filter(chosen))
+        return materialise(score_neighbours(found, candidates))
+
+    scores = score(in_heat, grid)
+    waiting = dict(mean_scores(scores).dropna().select("candidate_id", "cv_rmse").collect())
+    share, finished, best = len(first_folds) / len(folds), [], None
+    while waiting:
+        to_beat = best.cv_rmse if best else math.nextafter(min(waiting.values()), math.inf)
+        rivals = [n for n, mean in waiting.items() if _RACE_MARGIN * share * mean < to_beat]
+        if not rivals:
+            break
+        finished += rivals
+        waiting = {number: mean for number, mean in waiting.items() if number not in rivals}
+        scores = scores.union(score(~in_heat, {number: grid[number] for number in rivals}))
+        best = winners(scores.filter(F.col("candidate_id").isin(finished))).first()
+    return _outcome(best, grid)
 
 
 def tuned_model(split: Split, features: Sequence[str] = FEATURES) -> tuple[NeighbourModel, Tuning]:
@@ -152,16 +164,20 @@ def tuned_model(split: Split, features: Sequence[str] = FEATURES) -> tuple[Neigh
     return NeighbourModel.fit(split.train, tuning.settings, features), tuning
 
 
-def _score(model: NeighbourModel, held_out: DataFrame, grid: Grid) -> DataFrame:
-    *scope, _ = model.scaler.by
+def neighbours_for(grid: Grid, model: NeighbourModel, held_out: DataFrame) -> DataFrame:
+    """Per row and ``metric`` of the grid: its label, and its neighbours for the largest k."""
     metrics = sorted({settings.metric for settings in grid.values()})
-    found = model.neighbours(
+    return model.neighbours(
         held_out.withColumn("metric", F.explode(F.lit(metrics))),
         keep=[*KEY, LABEL, "metric"],
         carry=[LABEL],
         k=max(settings.k for settings in grid.values()),
         metric=F.col("metric"),
     )
+
+
+def score_neighbours(found: DataFrame, grid: Grid, scope: Sequence[str] = ()) -> DataFrame:
+    """The ``fold_scores`` that follow from the result of ``neighbours_for``."""
     candidates = ", ".join(
         f"struct({number}L AS candidate_id, {s.k}L AS k, '{s.weights} {s.metric}' AS method)"
         for number, s in grid.items()
@@ -186,8 +202,7 @@ def _checked_grid(split: Split) -> Grid:
     return grid_for(split.train_rows)
 
 
-def _outcome(scores: DataFrame, grid: Grid) -> Tuning:
-    winner = winners(scores).first()
+def _outcome(winner: Row | None, grid: Grid) -> Tuning:
     if winner is None:
         raise TooFewRowsError("no candidate could be scored on every fold")
     return Tuning(grid[winner.candidate_id], winner.cv_rmse, len(grid))

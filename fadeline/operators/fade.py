@@ -8,6 +8,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fadeline.errors import NotSettledError
 from fadeline.functions.moments import steady_mean, varies
 from fadeline.operators.histories import Histories
 from fadeline.schema import EOL_RATIO
@@ -16,7 +17,10 @@ from fadeline.workspace import materialise
 LOWEST_EXPONENT = 0.25
 HIGHEST_EXPONENT = 4.0
 _GRID_STEPS = 64
-_NEWTON_STEPS = 3
+# Exponents have settled once no step moves any of them further than this.
+_SETTLED = 1e-6
+_STEPS_PER_CHECK = 4
+_MAX_STEPS = 100
 
 
 def linear_fade(cycles: DataFrame, eol_ratio: float = EOL_RATIO) -> DataFrame:
@@ -44,9 +48,7 @@ def power_law_fade(cycles: DataFrame, min_points: int = 4) -> DataFrame:
     best of several minima, and then by Newton's method.
     """
     points = _aged_points(cycles, min_points)
-    points = points.join(_best_grid_exponent(points.rows))
-    for _ in range(_NEWTON_STEPS):
-        points = _newton_step(points)
+    points = _settled(points.join(_best_grid_exponent(points.rows)))
 
     shape = F.pow("age", "exponent")
     fitted = points.add(along=F.sum(F.col("loss") * shape), square=F.sum(shape * shape)).rows
@@ -62,7 +64,7 @@ def power_law_fade(cycles: DataFrame, min_points: int = 4) -> DataFrame:
 
 def _aged_points(cycles: DataFrame, min_points: int) -> Histories:
     known = cycles.select("battery_id", "cycle_number", "soh_percent").dropna()
-    extents = Histories.of(materialise(known)).add(
+    extents = Histories.of(known).add(
         points=F.count("*"), lowest=F.min("cycle_number"), highest=F.max("cycle_number")
     )
     return extents.map(
@@ -99,11 +101,22 @@ def _grid_exponent(step: Column) -> Column:
     return LOWEST_EXPONENT * F.pow(2.0, step * (doublings / _GRID_STEPS))
 
 
+def _settled(points: Histories) -> Histories:
+    for _ in range(_MAX_STEPS // _STEPS_PER_CHECK):
+        for _ in range(_STEPS_PER_CHECK):
+            points = _newton_step(points)
+        points = points.map(materialise)
+        if points.rows.filter(F.abs(F.expr("exponent - previous")) > _SETTLED).isEmpty():
+            return points
+    raise NotSettledError(f"the fade exponents did not settle in {_MAX_STEPS} steps")
+
+
 def _newton_step(points: Histories) -> Histories:
     """Move each exponent towards the maximum of log(a**2 / b), without leaving its grid cell.
 
     Here a is the sum of loss * shape and b that of shape**2. Each derivative by the exponent
-    multiplies their terms by log(age), and those of b also by 2.
+    multiplies their terms by log(age), and those of b also by 2. The slope narrows the cell to the
+    side of the maximum, and where Newton's step would leave it, the cell is halved instead.
     """
     shape, log_age = "pow(age, exponent)", "coalesce(ln(age), 0)"
     sums = {}
@@ -112,6 +125,13 @@ def _newton_step(points: Histories) -> Histories:
         sums[f"b{order}"] = F.expr(f"sum({shape} * {shape} * pow(2 * {log_age}, {order}))")
     slope = "2 * try_divide(a1, a0) - b1 / b0"
     bend = "2 * (try_divide(a2, a0) - pow(try_divide(a1, a0), 2)) - (b2 / b0 - pow(b1 / b0, 2))"
-    moved = f"if({bend} < 0, exponent - ({slope}) / ({bend}), exponent)"
-    bounded = F.expr(f"least(ceiling, greatest(floor, {moved}))")
-    return points.add(**sums).map(lambda rows: rows.withColumn("exponent", bounded).drop(*sums))
+    narrowed = {
+        "floor": F.expr(f"if({slope} < 0, floor, exponent)"),
+        "ceiling": F.expr(f"if({slope} > 0, ceiling, exponent)"),
+        "previous": F.col("exponent"),
+        "exponent": F.expr(f"if({bend} < 0, exponent - ({slope}) / ({bend}), NULL)"),
+    }
+    inside = F.expr("if(exponent BETWEEN floor AND ceiling, exponent, (floor + ceiling) / 2)")
+    return points.add(**sums).map(
+        lambda rows: rows.withColumns(narrowed).withColumn("exponent", inside).drop(*sums)
+    )

@@ -13,13 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fadeline.operators.joins import broadcast_if_small
+from fadeline.operators import joins
 from fadeline.operators.ordering import with_running_total
 from fadeline.workspace import materialise
 
 SLICE = "_slice"
 # The counts of up to this many keys are fetched and laid out directly.
 FEW_KEYS = 10_000
+_LOOKUPS_PER_SLICE = 2_000_000
 
 
 def balance(
@@ -64,6 +65,16 @@ def balance(
     return left.repartitionById(slices, SLICE), right.repartitionById(slices, SLICE)
 
 
+def look_up(
+    many: DataFrame, stored: DataFrame, keys: Sequence[str], spread: Column, how: str = "inner"
+) -> DataFrame:
+    """Join to a table with few rows per key: broadcast if it is small, and otherwise balanced."""
+    if joins.table_bytes(stored) <= joins.BROADCAST_BYTES:
+        return many.join(F.broadcast(stored), list(keys), how)
+    many, stored = balance(many, stored, keys, spread, _LOOKUPS_PER_SLICE)
+    return many.join(stored, [*keys, SLICE], how).drop(SLICE)
+
+
 def _lay_out(lengths: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
     """Each key with the ``_end`` of its stretch of the line, and the length of the whole line."""
     few = lengths.limit(FEW_KEYS + 1).toArrow()
@@ -72,4 +83,4 @@ def _lay_out(lengths: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
         layout = few.append_column("_end", pa.array(np.cumsum(stretches)))
         return F.broadcast(lengths.sparkSession.createDataFrame(layout)), int(stretches.sum())
     layout = materialise(with_running_total(lengths, keys, "_length", "_end"))
-    return broadcast_if_small(layout), layout.agg(F.max("_end")).first()[0]
+    return joins.broadcast_if_small(layout), layout.agg(F.max("_end")).first()[0]

@@ -1,67 +1,66 @@
 """Answering all dashboard requests at once, each with its own ratio and choice of batteries.
 
 A request has a ``request_id``, an ``eol_ratio`` (null for the default) and ``battery_ids`` (null
-for the whole fleet). Work on the whole fleet is done once per distinct ratio, never per request.
+for the whole fleet). Work on the whole fleet is shared by all requests, whatever their ratios.
 """
 
-from collections.abc import Iterator
-from functools import reduce
-from itertools import islice
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fadeline.functions import health
 from fadeline.operators import correlation
-from fadeline.operators.balancing import SLICE, balance
-from fadeline.operators.degradation import RUL_CORRELATES, degradation_summary, wear_findings
-from fadeline.operators.end_of_life import with_eol_cycles
-from fadeline.operators.joins import broadcast_if_small
-from fadeline.schema import EOL_RATIO, HIGHEST_EOL_RATIO, KEY, LABEL, LOWEST_EOL_RATIO
+from fadeline.operators.balancing import SLICE, balance, look_up
+from fadeline.operators.degradation import degradation_summary, wear_findings
+from fadeline.operators.joins import attach
+from fadeline.operators.ratios import Ratios
+from fadeline.schema import EOL_RATIO, HIGHEST_EOL_RATIO, KEY, LOWEST_EOL_RATIO
 from fadeline.workspace import materialise
 
-# One pass over the cycles serves this many ratios; the dashboard's slider offers 21.
-RATIOS_PER_PASS = 32
 # One task joins at most this many picks, each to at most a stretch of this many cycles.
 PICKS_PER_SLICE = 2000
 _STRETCH_CYCLES = 4096
-_TOP_CORRELATE = ("top_feature", "top_correlation")
+_FINDINGS = {
+    "battery_count": "wear.battery_count",
+    "worst_battery_id": "wear.worst.battery_id",
+    "drop_percent": "wear.worst.drop_percent",
+    "soh_minimum": "wear.soh_minimum",
+    "batteries_at_eol": "wear.batteries_at_eol",
+    "top_feature": "top_feature",
+    "top_correlation": "top_correlation",
+}
 
 
 def requested_findings(requests: DataFrame, cycles: DataFrame) -> DataFrame:
     """Per request: its ``status`` and, if that is 'ok', its findings in labelled ``cycles``."""
-    requests = _with_ratio(requests)
+    requests, spread = _with_ratio(requests), F.xxhash64("request_id")
     valid = requests.filter(_has_valid_ratio())
-    cycles = materialise(cycles)
+    cycles, ratios = materialise(cycles), Ratios.of(valid)
     batteries = materialise(degradation_summary(cycles))
-    wear = F.struct(*wear_findings(F.col("ratio")))
-
-    picks = _picks(valid).join(batteries, "battery_id")
-    picked = picks.groupBy("request_id").agg(wear.alias("picked"))
-    passes = [
-        batteries.withColumn("ratio", F.explode(F.lit(ratios)))
-        .groupBy("ratio")
-        .agg(wear.alias("fleet"))
-        .join(_top_correlates(cycles, ratios), "ratio", "left")
-        .transform(materialise)
-        for ratios in _distinct_ratios(valid)
-    ]
-    answered = (
-        requests.join(picked, "request_id", "left")
-        .join(reduce(DataFrame.union, passes), "ratio", "left")
-        .withColumn("wear", F.expr("if(battery_ids IS NULL, fleet, picked)"))
-    )
-    status = F.when(_has_valid_ratio(), F.expr("nvl2(wear, 'ok', 'empty')")).otherwise("bad_ratio")
-    return answered.select(
-        "request_id",
-        status.alias("status"),
-        "wear.battery_count",
-        F.col("wear.worst.battery_id").alias("worst_battery_id"),
-        "wear.worst.drop_percent",
-        "wear.soh_minimum",
-        "wear.batteries_at_eol",
-        *[F.when(status == "ok", F.col(name)).alias(name) for name in _TOP_CORRELATE],
+
+    picks = look_up(_picks(valid), batteries, ["battery_id"], spread)
+    picked = picks.groupBy("request_id").agg(
+        F.struct(*wear_findings(F.col("ratio"))).alias("picked")
     )
+    fleet = batteries.agg(F.struct(*wear_findings(EOL_RATIO)).alias("fleet"))
+    correlates = correlation.strongest_per_group(ratios.rul_correlations(cycles), ["slot"])
+    by_ratio = materialise(ratios.batteries_at_eol(batteries).join(correlates, "slot", "left"))
+
+    answered = look_up(requests, by_ratio, ["ratio"], spread, "left")
+    answered = answered.join(picked, "request_id", "left")
+    whole_fleet = F.col("fleet").withField("batteries_at_eol", F.col("batteries_at_eol"))
+    wear = F.when(F.isnull("battery_ids"), whole_fleet).otherwise(F.col("picked"))
+    status = _status(F.col("wear.battery_count") > 0)
+    findings = (F.when(status == "ok", F.col(path)).alias(name) for name, path in _FINDINGS.items())
+    answered = attach(answered, fleet).withColumn("wear", wear)
+    return answered.select("request_id", status.alias("status"), *findings)
+
+
+def request_statuses(requests: DataFrame, cycles: DataFrame) -> DataFrame:
+    """Per request: its ``ratio``, and its ``status`` as in ``requested_findings``."""
+    requests = _with_ratio(requests)
+    matched = _matched(requests, cycles).withColumn("matched", F.lit(True))
+    selects = F.nvl2("battery_ids", "matched", F.lit(not cycles.isEmpty()))
+    joined = requests.join(matched, "request_id", "left")
+    return joined.select("request_id", "ratio", _status(selects).alias("status"))
 
 
 def requested_curves(requests: DataFrame, cycles: DataFrame) -> DataFrame:
@@ -79,9 +78,17 @@ def requested_curves(requests: DataFrame, cycles: DataFrame) -> DataFrame:
 def unmatched_requests(requests: DataFrame, cycles: DataFrame) -> DataFrame:
     """The requests that pick batteries by hand but name none that has a cycle."""
     by_hand = requests.filter("battery_ids IS NOT NULL")
-    known = broadcast_if_small(materialise(cycles.select("battery_id").distinct()))
-    matched = _picks(_with_ratio(by_hand)).join(known, "battery_id").select("request_id").distinct()
-    return by_hand.join(matched, "request_id", "left_anti")
+    return by_hand.join(_matched(_with_ratio(by_hand), cycles), "request_id", "left_anti")
+
+
+def _matched(requests: DataFrame, cycles: DataFrame) -> DataFrame:
+    known = materialise(cycles.select("battery_id").distinct())
+    picks = look_up(_picks(requests), known, ["battery_id"], F.xxhash64("request_id"))
+    return picks.select("request_id").distinct()
+
+
+def _status(selects_something: Column) -> Column:
+    return F.when(~_has_valid_ratio(), "bad_ratio").when(selects_something, "ok").otherwise("empty")
 
 
 def _with_ratio(requests: DataFrame) -> DataFrame:
@@ -95,22 +102,3 @@ def _has_valid_ratio() -> Column:
 def _picks(requests: DataFrame) -> DataFrame:
     named = F.explode(F.array_distinct("battery_ids")).alias("battery_id")
     return requests.select("request_id", "ratio", named).filter("battery_id IS NOT NULL")
-
-
-def _distinct_ratios(requests: DataFrame) -> Iterator[list[float]]:
-    """The ratios in use, in portions for one pass each; the default if there are none."""
-    ratios = (row.ratio for row in requests.select("ratio").distinct().toLocalIterator())
-    yield list(islice(ratios, RATIOS_PER_PASS)) or [EOL_RATIO]
-    while portion := list(islice(ratios, RATIOS_PER_PASS)):
-        yield portion
-
-
-def _top_correlates(cycles: DataFrame, ratios: list[float]) -> DataFrame:
-    relabelled = (
-        with_eol_cycles(cycles.drop("eol_cycle"), ratios)
-        .select("*", F.posexplode("eol_cycles").alias("_slot", "eol_cycle"))
-        .withColumn(LABEL, health.remaining_life("eol_cycle"))
-    )
-    correlations = correlation.target_correlations(relabelled, RUL_CORRELATES, LABEL, ["_slot"])
-    strongest = correlation.strongest_per_group(correlations, ["_slot"])
-    return strongest.withColumn("ratio", F.lit(ratios)[F.col("_slot")]).drop("_slot")

@@ -1,14 +1,17 @@
 """The first steps that many queries share."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fadeline.concurrency import side_by_side
 from fadeline.operators.cycles import labelled_cycles
 from fadeline.operators.splitting import Split, split_cycles
 from fadeline.plans.staged_run import StagedRun
 from fadeline.schema import EOL_RATIO
 from fadeline.sources.tables import LabTables
+from fadeline.sources.versions import save_table
 from fadeline.workspace import new_folder
 
 
@@ -27,6 +30,11 @@ def lab_split(spark: SparkSession, data_dir: str, eol_ratio: float = EOL_RATIO)
     return split_cycles(lab_cycles(spark, data_dir, eol_ratio))
 
 
+def save_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Publish each table under its name in ``folder``."""
+    side_by_side(spark, *(partial(save_table, rows, f"{folder}/{n}") for n, rows in tables.items()))
+
+
 def run_stages(
     spark: SparkSession,
     data_dir: str,

@@ -16,7 +16,7 @@ from fadeline.workspace import materialise, new_folder
 
 
 def cycle_dataset(spark: SparkSession, data_dir: str, *, eol_ratio: float = EOL_RATIO) -> DataFrame:
-    """Say how many cycles each battery has left at each cycle, without writing anything."""
+    """Say how many cycles each battery has left at each cycle, from one pass over the readings."""
     return lab_cycles(spark, data_dir, eol_ratio)
 
 
@@ -45,11 +45,11 @@ def smoothed_eol_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def modelling_table_handoff(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, eol_ratio: float = EOL_RATIO
 ) -> DataFrame:
     """Write the features and the label as CSV, replacing earlier output, and read them back."""
     with VersionedFolder(spark, output or new_folder(spark, "handoff")).publish() as version:
-        write_csv(modelling_table(lab_cycles(spark, data_dir)), version.path)
+        write_csv(modelling_table(lab_cycles(spark, data_dir, eol_ratio)), version.path)
     return read_csv(spark, version.path, schema_of(*MODELLING_COLUMNS))
 
 
@@ -67,6 +67,8 @@ def imputed_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return Scaler.fit(cycles, measured).fill(cycles).select(*KEY, *filled, LABEL)
 
 
-def scaled_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def scaled_feature_table(
+    spark: SparkSession, data_dir: str, *, eol_ratio: float = EOL_RATIO
+) -> DataFrame:
     """Fill and standardise all features over the whole cycle table, for inspection."""
-    return scaled_table(materialise(modelling_table(lab_cycles(spark, data_dir))))
+    return scaled_table(materialise(modelling_table(lab_cycles(spark, data_dir, eol_ratio))))

@@ -1,16 +1,26 @@
 """The split, the neighbours, the predictions and the search for the best settings."""
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fadeline.models import tuning
+from fadeline.models.by_ratio import run_at_ratios
 from fadeline.models.knn import STANDARD, UNTUNED, NeighbourModel, Settings
+from fadeline.neighbours.join import CELL_ROWS
+from fadeline.operators.balancing import look_up
 from fadeline.operators.cycles import in_a_cycle
-from fadeline.operators.reshape import one_row
-from fadeline.operators.scaling import STATISTICS, feature_statistics
-from fadeline.operators.splitting import battery_folds, outside_each_fold, split_cycles
-from fadeline.queries.common import lab_cycles, lab_readings, lab_split
+from fadeline.operators.ratios import Ratios
+from fadeline.operators.requests import request_statuses
+from fadeline.operators.reshape import one_row, small_table
+from fadeline.operators.scaling import STATISTICS, feature_statistics, fold_statistics
+from fadeline.operators.splitting import battery_folds, split_cycles
+from fadeline.plans.previews import derived_previews
+from fadeline.queries.common import lab_cycles, lab_readings, lab_split, save_tables
 from fadeline.schema import EOL_RATIO, FEATURES, FOLDS, KEY, SEED, TEST_SHARE
+from fadeline.sources.tables import LabTables
+from fadeline.workspace import materialise, new_folder
 
 
 def train_test_split(
@@ -29,8 +39,7 @@ def train_test_split(
 def fold_feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn fill values and scaling without each fold, and as fold 0 from all training rows."""
     split = lab_split(spark, data_dir)
-    fits = outside_each_fold(split.train, [0, *split.folds])
-    statistics = feature_statistics(fits, by=["fold"])
+    statistics = fold_statistics(split.train, [0, *split.folds])
     return statistics.selectExpr("fold AS held_out_fold", "feature", *STATISTICS)
 
 
@@ -50,15 +59,26 @@ def knn_join_manhattan(spark: SparkSession, data_dir: str, *, k: int = 3) -> Dat
 
 
 def approx_knn_join(
-    spark: SparkSession, data_dir: str, *, k: int = 31, stretch: float = 1.5
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 31,
+    stretch: float = 1.5,
+    cell_rows: int = CELL_ROWS,
 ) -> DataFrame:
-    """Find Euclidean neighbours that are at most ``stretch`` times as far as the true ones."""
-    return _neighbour_pairs(spark, data_dir, k=k, metric="euclidean", stretch=stretch)
+    """Find Euclidean neighbours that are at most ``stretch`` times as far as the true ones.
+
+    Which true neighbours are missed depends on ``cell_rows``, the most training rows per cell.
+    """
+    search = {"k": k, "metric": "euclidean", "stretch": stretch, "cell_rows": cell_rows}
+    return _neighbour_pairs(spark, data_dir, **search)
 
 
-def knn_predict_uniform(spark: SparkSession, data_dir: str) -> DataFrame:
+def knn_predict_uniform(
+    spark: SparkSession, data_dir: str, *, eol_ratio: float = EOL_RATIO
+) -> DataFrame:
     """Predict each test cycle as the plain mean of its five nearest training cycles."""
-    split = lab_split(spark, data_dir)
+    split = lab_split(spark, data_dir, eol_ratio)
     return NeighbourModel.fit(split.train, UNTUNED).evaluate(split.test)
 
 
@@ -70,24 +90,31 @@ def knn_predict_weighted(
     weights: str = STANDARD.weights,
     metric: str = STANDARD.metric,
     features: list[str] | None = None,
+    eol_ratio: float = EOL_RATIO,
 ) -> DataFrame:
     """Predict each test cycle with the standard model, or with other settings and features."""
     settings = Settings(k, weights, metric)
-    split = lab_split(spark, data_dir)
+    split = lab_split(spark, data_dir, eol_ratio)
     return NeighbourModel.fit(split.train, settings, features or FEATURES).evaluate(split.test)
 
 
 def approx_knn_predictions(
-    spark: SparkSession, data_dir: str, *, stretch: float = 2.0
+    spark: SparkSession, data_dir: str, *, stretch: float = 2.0, cell_rows: int = CELL_ROWS
 ) -> DataFrame:
-    """Predict from neighbours that are at most ``stretch`` times as far as the true ones."""
+    """Predict from neighbours that are at most ``stretch`` times as far as the true ones.
+
+    Which true neighbours are missed depends on ``cell_rows``, the most training rows per cell.
+    """
     split = lab_split(spark, data_dir)
-    return NeighbourModel.fit(split.train).evaluate(split.test, stretch=stretch)
+    model = NeighbourModel.fit(split.train)
+    return model.evaluate(split.test, stretch=stretch, cell_rows=cell_rows)
 
 
-def grid_search_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def grid_search_fold_scores(
+    spark: SparkSession, data_dir: str, *, eol_ratio: float = EOL_RATIO
+) -> DataFrame:
     """Score every combination of k, weights and metric on every fold."""
-    split = lab_split(spark, data_dir)
+    split = lab_split(spark, data_dir, eol_ratio)
     return tuning.fold_scores(split.train, split.folds, tuning.grid_for(split.train_rows))
 
 
@@ -105,16 +132,40 @@ def cv_leaderboard(
 def battery_fold_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every combination with whole batteries as folds, as suits batteries never seen."""
     split = battery_folds(lab_cycles(spark, data_dir))
-    scores = tuning.fold_scores(split.train, split.folds, tuning.full_grid())
-    return tuning.mean_scores(scores).drop("candidate_id")
+    grid = tuning.full_grid()
+    scores = tuning.mean_scores(tuning.fold_scores(split.train, split.folds, grid))
+    settings = [astuple(each) for each in grid.values()]
+    candidates = small_table(spark, settings, "k bigint, weights string, metric string")
+    return candidates.join(scores.drop("candidate_id"), candidates.columns, "left")
 
 
 def approx_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose nearly the best settings, dropping clear losers after one fold."""
+    """Choose settings within 10 percent of the best, dropping those that provably cannot win."""
     split = lab_split(spark, data_dir)
     return one_row(spark, **tuning.race(split).figures(), train_rows=split.train_rows)
 
 
+def requested_model_runs(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Tune and test the model at each request's ratio, and save its leaders and predictions."""
+    split = lab_split(spark, data_dir)
+    requests = materialise(request_statuses(LabTables(spark, data_dir).view_requests(), split.rows))
+    requests = requests.withColumn("ratio", F.expr("if(status = 'ok', ratio, NULL)"))
+    runs = run_at_ratios(split, Ratios.of(requests.dropna()))
+    tables = {"leaderboard": runs.leaderboard, "predictions": runs.predictions}
+    save_tables(spark, tables, output or new_folder(spark, "model-runs"))
+    answers = look_up(requests, runs.figures, ["ratio"], F.xxhash64("request_id"), "left")
+    return answers.drop("ratio")
+
+
+def derived_table_previews(
+    spark: SparkSession, data_dir: str, *, eol_ratio: float = EOL_RATIO
+) -> DataFrame:
+    """Show the first cycles, their features before and after scaling, and the first predictions."""
+    return derived_previews(lab_split(spark, data_dir, eol_ratio))
+
+
 def _neighbour_pairs(spark: SparkSession, data_dir: str, **search: str | float) -> DataFrame:
     split = lab_split(spark, data_dir)
     return NeighbourModel.fit(split.train).neighbour_pairs(split.test, **search)

@@ -1,15 +1,29 @@
 """The modelling queries as DuckDB SQL."""
 
+from collections.abc import Sequence
+
 from fadeline.queries.common_sql import (
+    ALL_ROWS,
+    FIT_MEASURES,
     TEST_ROWS,
     TRAINING_ROWS,
     WITH_CYCLES,
     WITH_SPLIT,
+    feature_cells,
     neighbours_of,
     scaling_of,
     standard_predictions,
+    standardised,
+)
+from fadeline.queries.exploration_sql import REQUESTED_FINDINGS
+from fadeline.queries.tuning_sql import (
+    LAB_SPLIT,
+    WITH_TUNED_PREDICTIONS,
+    fold_scores_of,
+    ranking_of,
+    tuned_predictions,
 )
-from fadeline.queries.tuning_sql import LAB_SPLIT, fold_scores_of, ranking_of
+from fadeline.schema import CYCLE_COLUMNS, FEATURES
 
 
 def _neighbour_pairs(k: int, metric: str) -> str:
@@ -57,3 +71,39 @@ dealt AS MATERIALIZED (
         (dense_rank() OVER (ORDER BY md5('42|' || battery_id)) - 1) % 5 + 1 AS fold
     FROM cycles)
 SELECT k, weights, metric, cv_rmse FROM ({ranking_of(fold_scores_of("FROM dealt", "k > 1"))})"""
+
+REQUESTED_MODELS = f"""{WITH_SPLIT},
+asked AS MATERIALIZED (
+    SELECT request_id, status, if(status = 'ok', coalesce(eol_ratio, 0.8e0), NULL) AS data_set
+    FROM ({REQUESTED_FINDINGS}) JOIN view_requests USING (request_id)),
+at_ratio AS MATERIALIZED (
+    SELECT * REPLACE (greatest(0, -cycle_number + coalesce(
+        min(cycle_number) FILTER (capacity_ah <= data_set * initial_capacity_ah) OVER history,
+        max(cycle_number) OVER history)) AS rul_cycles)
+    FROM split, (SELECT DISTINCT data_set FROM asked WHERE status = 'ok')
+    WINDOW history AS (PARTITION BY data_set, battery_id)),
+runs AS (
+    SELECT data_set, train_rows, count(*) AS test_rows, k, weights, metric, cv_rmse, {FIT_MEASURES}
+    FROM ({tuned_predictions("FROM at_ratio")}) GROUP BY ALL)
+SELECT * EXCLUDE (data_set) FROM asked LEFT JOIN runs USING (data_set)"""
+
+
+def _preview(name: str, rows: str, columns: Sequence[str], count: int, order: str) -> str:
+    numbered = f"SELECT *, row_number() OVER (ORDER BY {order}) AS preview_position FROM {rows}"
+    return f"""
+    SELECT '{name}' AS preview_name, preview_position, battery_id, cycle_number,
+        feature AS column_name, value AS cell_value
+    FROM ({feature_cells(numbered, columns)}) WHERE preview_position <= {count}"""
+
+
+_BY_KEY = "battery_id, cycle_number"
+_PREDICTED = ("actual_rul", "predicted_rul", "residual")
+
+DERIVED_PREVIEWS = f"""{WITH_TUNED_PREDICTIONS},
+scaled AS (WITH scaling AS ({scaling_of(ALL_ROWS)}) {standardised(ALL_ROWS)}),
+residuals AS (
+    SELECT *, actual_rul - predicted_rul AS residual FROM tuned JOIN split USING ({_BY_KEY}))
+{_preview("cycles", "cycles", CYCLE_COLUMNS[1:], 25, _BY_KEY)}
+UNION ALL {_preview("features", "cycles", FEATURES, 10, _BY_KEY)}
+UNION ALL {_preview("scaled_features", "scaled", [f"{name}_z" for name in FEATURES], 10, _BY_KEY)}
+UNION ALL {_preview("predictions", "residuals", _PREDICTED, 30, "shuffle_position")}"""

@@ -51,21 +51,21 @@ def ranking_of(scores: str) -> str:
     FROM means m"""
 
 
-def winners_of(rows: str) -> str:
+def winners_of(rows: str, tried: str = _SUITS_THE_SIZE) -> str:
     """The best candidate of each data set."""
     return f"""
-    SELECT DISTINCT ON (data_set) * FROM ({ranking_of(fold_scores_of(rows))})
+    SELECT DISTINCT ON (data_set) * FROM ({ranking_of(fold_scores_of(rows, tried))})
     WHERE cv_rmse IS NOT NULL ORDER BY cv_rank, candidate_id"""
 
 
-def tuned_predictions(rows: str, queries: str | None = None) -> str:
+def tuned_predictions(rows: str, queries: str | None = None, tried: str = _SUITS_THE_SIZE) -> str:
     """The refitted winner's figures and its prediction for each query, by default each test row."""
     queries = queries or f"FROM ({rows}) WHERE fold IS NULL"
     train = f"SELECT data_set AS fit, * FROM ({rows}) WHERE fold IS NOT NULL"
     asked = f"SELECT data_set AS fit, * FROM ({queries})"
     found = neighbours_of(asked, train, max(K_VALUES), _METRICS)
     return f"""
-    WITH w AS MATERIALIZED ({winners_of(rows)})
+    WITH w AS MATERIALIZED ({winners_of(rows, tried)})
     SELECT data_set, train_rows, k, weights, w.metric, cv_rmse, battery_id, cycle_number,
         actual_rul,
         {_PREDICTION} AS predicted_rul

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fadeline.models.many import tune_and_evaluate_each
-from fadeline.operators.cycles import cycle_statistics, with_labels
+from fadeline.operators.cycles import labelled_cycles
+from fadeline.plans.upload_pages import explore_uploads, inspect_uploads
 from fadeline.plans.upload_store import UploadStore
+from fadeline.queries.common import save_tables
+from fadeline.schema import EOL_RATIO
 from fadeline.sources.tables import LabTables
 from fadeline.sources.uploads import good_records, parse_uploads, validate_uploads
 from fadeline.streaming.uploads import UploadIngest
@@ -32,16 +35,37 @@ def stream_upload_ingest(
     return job.catch_up(LabTables(spark, data_dir).stream("uploads"))
 
 
-def upload_cycle_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def upload_inspection(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Profile every column of every accepted upload, and save its overview and first records."""
+    page = inspect_uploads(LabTables(spark, data_dir).uploads())
+    save_tables(spark, page.tables, output or new_folder(spark, "upload-inspection"))
+    return page.result
+
+
+def upload_cycle_labels(
+    spark: SparkSession, data_dir: str, *, eol_ratio: float = EOL_RATIO
+) -> DataFrame:
     """Build the labelled cycle table of every upload."""
     readings = good_records(parse_uploads(LabTables(spark, data_dir).uploads()))
-    statistics = materialise(cycle_statistics(readings, scope=["upload_id"]))
-    return with_labels(statistics, scope=["upload_id"]).drop("reached_eol")
+    return labelled_cycles(readings, eol_ratio, scope=["upload_id"])
 
 
-def upload_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def upload_exploration(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, eol_ratio: float = EOL_RATIO
+) -> DataFrame:
+    """Give the fleet findings of every upload, and save its ranking, curves and correlations."""
+    page = explore_uploads(upload_cycle_labels(spark, data_dir, eol_ratio=eol_ratio), eol_ratio)
+    save_tables(spark, page.tables, output or new_folder(spark, "upload-exploration"))
+    return page.result
+
+
+def upload_model_runs(
+    spark: SparkSession, data_dir: str, *, eol_ratio: float = EOL_RATIO
+) -> DataFrame:
     """Tune and evaluate a model for every accepted upload that has enough cycles."""
-    cycles = materialise(upload_cycle_labels(spark, data_dir))
+    cycles = materialise(upload_cycle_labels(spark, data_dir, eol_ratio=eol_ratio))
     sizes = cycles.groupBy("upload_id").agg(F.count("*").alias("cycle_rows"))
     return (
         upload_validation(spark, data_dir)

@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 
 from fadeline.models import regimes, tuning
+from fadeline.neighbours.join import CELL_ROWS
 from fadeline.operators import fade
+from fadeline.operators.splitting import Split
 from fadeline.queries import exploration, inspection, modelling, modelling_sql
 from fadeline.queries.common import lab_cycles, lab_readings, lab_split
 from fadeline.schema import FEATURES, KEY
@@ -47,9 +49,10 @@ def test_statistics_with_approximate_medians(spark, sample):
         assert (row.present_count, row.mean_value, row.scale_value) == pytest.approx(expected)
 
 
-def test_approximate_neighbours_are_nearly_all_true_ones(spark, sample):
+@pytest.mark.parametrize("cell_rows", [CELL_ROWS, 80])
+def test_approximate_neighbours_are_nearly_all_true_ones(spark, sample, cell_rows):
     exact = run_sql(modelling_sql.EUCLIDEAN_NEIGHBOURS, sample).to_pandas()
-    found = modelling.approx_knn_join(spark, sample).toPandas()
+    found = modelling.approx_knn_join(spark, sample, cell_rows=cell_rows).toPandas()
     pair = [*KEY, "neighbour_battery_id", "neighbour_cycle_number"]
     assert len(found.drop_duplicates(pair)) == len(found) == len(exact)
     shared = found.merge(exact, on=pair)
@@ -57,9 +60,10 @@ def test_approximate_neighbours_are_nearly_all_true_ones(spark, sample):
     assert np.allclose(shared.distance_x, shared.distance_y, rtol=0, atol=1e-9)
 
 
-def test_approximate_predictions_lose_little(spark, sample):
+@pytest.mark.parametrize("cell_rows", [CELL_ROWS, 80])
+def test_approximate_predictions_lose_little(spark, sample, cell_rows):
     exact = run_sql(modelling_sql.WEIGHTED_PREDICTIONS, sample).to_pandas()
-    found = modelling.approx_knn_predictions(spark, sample).toPandas()
+    found = modelling.approx_knn_predictions(spark, sample, cell_rows=cell_rows).toPandas()
     both = exact.merge(found, on=[*KEY, "actual_rul"], suffixes=("", "_approx"))
     assert len(both) == len(found) == len(exact)
     assert ((both.predicted_rul - both.predicted_rul_approx).abs() <= 0.001).mean() >= 0.8
@@ -67,8 +71,7 @@ def test_approximate_predictions_lose_little(spark, sample):
     assert brute_force.rmse(both.actual_rul, both.predicted_rul_approx) <= allowed
 
 
-def test_a_race_finds_nearly_the_best_and_reports_its_true_score(spark, sample, monkeypatch):
-    monkeypatch.setattr(tuning, "RACE_FOLD_ROWS", 100)
+def test_a_race_finds_nearly_the_best_and_reports_its_true_score(spark, sample):
     folds = run_sql(modelling_sql.FOLD_SCORES, sample).to_pandas()
     scores = folds.groupby(["k", "weights", "metric"]).rmse.mean()
     chosen = modelling.approx_parameter_search(spark, sample).first()
@@ -76,6 +79,18 @@ def test_a_race_finds_nearly_the_best_and_reports_its_true_score(spark, sample,
     assert chosen.cv_rmse <= 1.1 * scores.min() and chosen.candidate_count == 32
 
 
+def test_a_race_is_not_misled_by_its_first_fold(table):
+    rows = [(float(x), 0, x % 5 + 1) for x in range(1000)]
+    # Twins with a high label reward distance weights, which one row of the first fold punishes.
+    twins = zip([100.5, 300.5, 500.5, 700.5], [(2, 3), (3, 4), (4, 5), (5, 2)])
+    rows += [(x, 800, fold) for x, folds in twins for fold in folds] + [(100.501, 0, 1)]
+    numbered = [(str(number), *row) for number, row in enumerate(rows)]
+    cycles = table("battery_id string, capacity_ah double, rul_cycles bigint, fold int", numbered)
+    constants = [f"0L AS {name}" for name in FEATURES if name != "capacity_ah"]
+    split = Split.given(cycles.selectExpr("*", *constants))
+    assert tuning.race(split).cv_rmse <= 1.1 * tuning.tune(split).cv_rmse
+
+
 def test_fade_curves_are_as_good_as_a_fine_grid(spark, lab):
     points = lab_cycles(spark, lab).toPandas().dropna(subset="soh_percent")
     histories = {name: rows for name, rows in points.groupby("battery_id") if len(rows) >= 4}

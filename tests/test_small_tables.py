@@ -36,6 +36,8 @@ TABLES = {
         ("empty", exploration.fleet_health),
         ("empty", exploration.requested_fleet_health),
         ("empty", exploration.requested_health_curves),
+        ("empty", modelling.requested_model_runs),
+        ("one cycle", modelling.derived_table_previews),
         ("empty", feed.stream_eol_alerts),
         ("one cycle", exploration.outlier_cycles),
         ("one cycle", modelling.cv_leaderboard),
@@ -71,3 +73,11 @@ def test_an_upload_with_extreme_numbers_does_not_affect_another(spark, samples,
     alone, together = results
     assert len(together) == 2
     assert_same_rows(together[:1], alone)
+
+
+def test_searches_and_studies_keep_their_rows_without_any_cycle(spark, samples, tmp_path):
+    odd_rows.write_tables(samples / "sf0.001", tmp_path, {})
+    scores = modelling.battery_fold_search(spark, str(tmp_path)).collect()
+    assert len(set(scores)) == 32 and {row.cv_rmse for row in scores} == {None}
+    errors = rows_of(evaluation.eol_ratio_accuracy(spark, str(tmp_path)))
+    assert errors == [(percent, 0, None, None, None, None) for percent in range(70, 91)]

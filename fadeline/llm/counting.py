@@ -25,7 +25,7 @@ _Tally = tuple[np.ndarray, np.ndarray]
 
 
 def count_keys(texts: DataFrame, keys_of: KeysOf) -> DataFrame:
-    """Per ``key``, its ``copies`` in all texts, and how many are ``trained``: in ``training`` rows."""
+    """Per ``key``, its ``copies`` in all texts, and those ``trained`` on in ``training`` rows."""
 
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         chunks = text_chunks(batches, _TALLY_BYTES)
@@ -75,7 +75,9 @@ def sum_by_key(
         {"file": F.xxhash64("_metadata.file_name"), "row": F.col("_metadata.row_index")}
     )
     rare = partial.select("file", "row", F.explode("rare").alias("key")).join(table, "key")
-    rest = rare.groupBy("file", "row").agg(F.struct(*(F.sum(n).alias(n) for n in values)).alias("rest"))
+    rest = rare.groupBy("file", "row").agg(
+        F.struct(*(F.sum(n).alias(n) for n in values)).alias("rest")
+    )
     totals = ((F.col(n) + F.coalesce(F.col("rest")[n], F.lit(0.0))).alias(n) for n in values)
     return partial.join(rest, ["file", "row"], "left").select(*others, *totals)
 

@@ -107,7 +107,10 @@ def _scan(corpus: Corpus, items: pa.Table, rate: Fraction) -> DataFrame:
         for chunk in text_chunks(batches, LARGE_CHUNK_BYTES):
             found = list(pieces.matches(*_plain_words(chunk["text"])))
             rows, numbers, edits = np.array(found, np.int64).reshape(-1, 3).T
-            yield picked(chunk, DOCUMENT, rows) | {"item_id": item_ids.take(numbers), "edits": edits}
+            yield picked(chunk, DOCUMENT, rows) | {
+                "item_id": item_ids.take(numbers),
+                "edits": edits,
+            }
 
     schema = f"{DOCUMENT_FIELDS}, item_id long, edits int"
     matches = materialise(map_batches(corpus.texts(), schema, item_matches))

@@ -1,4 +1,4 @@
-"""Language identification by compression: a text shrinks most with its own language's dictionary."""
+"""Language identification: a text compresses best with the dictionary of its own language."""
 
 from collections import defaultdict
 from collections.abc import Mapping

@@ -54,14 +54,17 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     corpus = Corpus.of(docs)
     filters = JaccardFilters(Fraction(threshold).limit_denominator(10_000))
     lines = line_sets(corpus, filters)
-    sets = lines.groupBy("set").agg(F.count("*").alias("copies"), F.min(F.struct(*_LINE)).alias("first"))
-    sets = sets.filter("copies > 1").select("set", "copies", "first.*").toDF("set", "copies", *_EARLIER)
+    first = F.min(F.struct(*_LINE)).alias("first")
+    sets = lines.groupBy("set").agg(F.count("*").alias("copies"), first).filter("copies > 1")
+    sets = sets.select("set", "copies", "first.*").toDF("set", "copies", *_EARLIER)
     lines = look_up(lines, sets, "set")
     is_copy = F.col("copies").isNotNull() & (F.struct(*_LINE) != F.struct(*_EARLIER))
     similar = _Join(corpus, filters).later_lines(lines.filter(~is_copy))
     removed = lines.filter(is_copy).select(*_LINE).union(similar)
     notes = removed.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set("line")).alias("lines"))
-    return corpus.annotated(notes, lambda rows, note: _without(rows, F.coalesce(note.lines, F.array())))
+    return corpus.annotated(
+        notes, lambda rows, note: _without(rows, F.coalesce(note.lines, F.array()))
+    )
 
 
 def _without(rows: DataFrame, removed: Column) -> DataFrame:
@@ -85,14 +88,18 @@ class _Join:
 
     def later_lines(self, lines: DataFrame) -> DataFrame:
         """The lines that match an earlier one."""
-        postings = self._postings(lines).join(measured(self._crowded_tokens(lines)), "token", "left")
+        postings = self._postings(lines).join(
+            measured(self._crowded_tokens(lines)), "token", "left"
+        )
         postings = postings.fillna({"cells": 1})
         postings = postings.withColumn("share", F.pmod(F.xxhash64(*_LINE, "token"), "cells"))
         best = materialise(self._best_candidates(postings))
         settled = self._verified(best)
 
         unsure = materialise(best.filter("has_more").select(*_LINE, "has_more"))
-        probes = postings.join(measured(unsure), list(_LINE), "left").filter("has_more OR cells > 1")
+        probes = postings.join(
+            measured(unsure), list(_LINE), "left"
+        ).filter("has_more OR cells > 1")
         probes = materialise(probes.drop("has_more").join(settled, list(_LINE), "left_anti"))
         return settled.union(self._verified(materialise(self._all_candidates(probes, postings))))
 
@@ -122,7 +129,7 @@ class _Join:
         return best.select(*_LINE, "best.*", "has_more")
 
     def _all_candidates(self, probes: DataFrame, postings: DataFrame) -> DataFrame:
-        """Every candidate of the probes. A token's probes are divided too, so cells stay bounded."""
+        """Every candidate of the probes. They are divided too, so that cells stay bounded."""
         waves = probes.groupBy("token").agg(F.ceil(F.count("*") / CELL_POSTINGS).alias("waves"))
         waves = measured(materialise(waves))
         probing = probes.join(waves, "token").withColumns(
@@ -133,7 +140,9 @@ class _Join:
         probed = probed.withColumn("wave", F.expr("explode(sequence(0, waves - 1))"))
         cell = F.xxhash64("token", "share", "wave").alias("cell")
         cells = probing.unionByName(probed).select(cell, *_POSTING, "previous", "probing")
-        return map_batches(clustered(cells, "cell"), _PAIR_FIELDS, _Cells(self.filters).every).distinct()
+        return map_batches(
+            clustered(cells, "cell"), _PAIR_FIELDS, _Cells(self.filters).every
+        ).distinct()
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The later lines of the pairs that match. Only these lines are fetched from the texts."""

@@ -86,7 +86,9 @@ def _rarity(corpus: Corpus) -> np.ndarray:
         levels = (np.log2(total.clip(1)).astype(np.uint8).tobytes() for total in totals.values())
         yield {"page": list(totals), "levels": list(levels)}
 
-    page_size, schema = RARITY_COUNTERS // _PAGES, "page int, counters array<int>, counts array<int>"
+    page_size, schema = (
+        RARITY_COUNTERS // _PAGES, "page int, counters array<int>, counts array<int>"
+    )
     partial = map_batches(corpus.texts().select("text"), schema, count_tokens).repartition("page")
     rarity = np.zeros((_PAGES, page_size), np.uint8)
     for page, levels in map_batches(partial, "page int, levels binary", add_pages).collect():

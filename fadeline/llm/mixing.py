@@ -133,8 +133,8 @@ def _weight(margin: str, target: Target) -> Column:
         return F.pow("total", F.lit(target))
     require(all(weight >= 0 for weight in target.values()), "weights must not be negative")
     listed = [(F.lit(value), F.lit(float(w))) for value, w in target.items() if value is not None]
-    weight = F.try_element_at(F.create_map(*chain(*listed)), F.col(margin)) if listed else F.lit(None)
-    return F.when(F.col(margin).isNull(), target.get(None, 0.0)).otherwise(F.nvl(weight, F.lit(0.0)))
+    weight = F.try_element_at(F.create_map(*chain(*listed)), margin) if listed else F.lit(0.0)
+    return F.when(F.isnull(margin), target.get(None, 0.0)).otherwise(F.zeroifnull(weight))
 
 
 def _with_total(cells: DataFrame, margin: str, amount: Column, few: bool) -> DataFrame:

@@ -42,7 +42,9 @@ def ppm_scores(docs: DataFrame, training: Column, order: int = 4) -> DataFrame:
     mark. Other columns are ignored, and repeated rows all count. Without training rows every byte
     costs eight bits. Texts that were trained on score higher than unseen ones.
     """
-    require(_SHARED_ORDERS <= order <= _MAX_ORDER, f"order must be {_SHARED_ORDERS} to {_MAX_ORDER}")
+    require(
+        _SHARED_ORDERS <= order <= _MAX_ORDER, f"order must be {_SHARED_ORDERS} to {_MAX_ORDER}"
+    )
     texts = docs.select(
         "doc_id", F.coalesce(training, F.lit(False)).alias("training"), text_of(docs).alias("text")
     )

@@ -1,7 +1,7 @@
 """Quality rules: plain counts, and how well a public tokeniser's vocabulary fits the text.
 
-Prose splits into tokens of a typical length, rarely falls back on raw bytes, and uses many different
-tokens. Markup, shouting, encoded data and broken encodings miss at least one of these. What is
+Prose splits into tokens of a typical length, rarely falls back on raw bytes, and uses many
+different tokens. Markup, encoded data and broken encodings miss at least one of these. What is
 typical depends on the language and above all on the script, so the bands do too.
 """
 
@@ -53,8 +53,9 @@ DEFAULT_BANDS = {
 
 _SCRIPTS = ("Latin", "Cyrillic", "Greek", "Arabic", "Hebrew", "Devanagari", "Han", OTHER_SCRIPT)
 _SYMBOLS = b"#*$%&|<>"
-_MEASURES = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
-    script string, n_tokens long, chars_per_token double, fallback_share double, token_entropy double"""
+_MEASURES = """n_words long, word_chars long, n_symbols long, n_dup_lines long,
+    n_repeat_words long, script string, n_tokens long, chars_per_token double,
+    fallback_share double, token_entropy double"""
 
 
 def judge_quality(
@@ -62,9 +63,9 @@ def judge_quality(
 ) -> DataFrame:
     """Add the measures of each text, the ``reason`` why it is rejected, and whether it is ``kept``.
 
-    Counts: ``n_words``, ``word_chars``, ``n_symbols`` (of ``#*$%&|<>``), ``n_dup_lines`` (lines with
-    a word that equal an earlier one) and ``n_repeat_words`` (words in 8-word windows that occur
-    twice). A text is ``base_failed`` with under 20 words or over 30 percent of them repeated.
+    Counts: ``n_words``, ``word_chars``, ``n_symbols`` (of ``#*$%&|<>``), ``n_dup_lines`` (lines
+    with a word that equal an earlier one) and ``n_repeat_words`` (words in 8-word windows that
+    occur twice). A text is ``base_failed`` with under 20 words or over 30 percent of them repeated.
 
     Fertility, with each word tokenised on its own: ``n_tokens``, ``chars_per_token``,
     ``fallback_share`` and ``token_entropy``. That is the collision entropy in bits, estimated from

@@ -66,7 +66,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document repeat an earlier 20-word window, and a digest of the rest."""
+    """Per document: how many words repeat an earlier 20-word window, and a digest of the rest."""
     cleaned = remove_repeated_passages(read_table(spark, folder), window_words=20)
     kept = F.trim(F.regexp_replace("text", _UNEVEN_SPACE, " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))

@@ -1,7 +1,7 @@
 """Training examples for the secret tagger: random, made-up values set into real context.
 
 Corpora have no labels for secrets and few secrets at all. The tagger therefore learns what ordinary
-text looks like from the corpus, and what secrets and their harmless look-alikes look like from here.
+text looks like from the corpus, and secrets and their harmless look-alikes from here.
 """
 
 import uuid
@@ -16,11 +16,17 @@ _ALPHANUMERIC = ascii_letters + digits
 _PREFIXES = ("ghp_", "gho_", "glpat-", "sk-", "sk_live_", "xoxb-", "AIza", "hf_", "npm_", "ASIA")
 _SECRET_NAMES = ("password", "pwd", "passphrase", "DB_PASS", "client_secret", "auth", "credentials")
 _SECRET_NAMES += ("access_key", "PRIVATE_KEY", "apiKey", "session_token", "signing_key")
-_OTHER_NAMES = ("name", "user", "host", "path", "version", "id", "request_id", "date", "title", "mode")
-_WORDS = ("data", "build", "report", "user", "main", "config", "index", "service", "cache", "reader")
+_OTHER_NAMES = (
+    "name", "user", "host", "path", "version", "id", "request_id", "date", "title", "mode"
+)
+_WORDS = (
+    "data", "build", "report", "user", "main", "config", "index", "service", "cache", "reader"
+)
 
 _ASSIGNMENTS = ("{name}={}", '{name} = "{}"', "{name}: {}", '"{name}": "{}",', "--{name} {}")
-_ASSIGNMENTS += ("export {name}='{}'", "the {name} is {}", "<{name}>{}</{name}>", "my {name} is {}.")
+_ASSIGNMENTS += (
+    "export {name}='{}'", "the {name} is {}", "<{name}>{}</{name}>", "my {name} is {}."
+)
 _TOKEN_SETTINGS = ("Authorization: Bearer {}", "https://{word}:{}@example.com", "{}", '"{}"', "{}.")
 _OTHER_SETTINGS = ("{}", "{}", '"{}"', "{},", "{}.", "({})", "see {}", "https://example.com/{}")
 _PROSE = ("the password is {}", "a secret {}", "the key {}", "token of {}", "bearer of {}")
@@ -53,12 +59,16 @@ def _secret(random: Random) -> tuple[str, str]:
         case 0:
             return anywhere, random.choice(_PREFIXES) + _drawn(random, _ALPHANUMERIC, 20, 48)
         case 1:
-            return anywhere, _drawn(random, _ALPHANUMERIC + "+/", 24, 88) + _drawn(random, "=", 0, 2)
+            return anywhere, _drawn(
+                random, _ALPHANUMERIC + "+/", 24, 88
+            ) + _drawn(random, "=", 0, 2)
         case 2:
             parts = (_drawn(random, _ALPHANUMERIC + "_-", 16, 70) for _ in range(3))
             return anywhere, "eyJ" + ".".join(parts)
         case 3:
-            lines = (_drawn(random, _ALPHANUMERIC + "+/", 64, 64) for _ in range(random.randint(2, 5)))
+            lines = (
+                _drawn(random, _ALPHANUMERIC + "+/", 64, 64) for _ in range(random.randint(2, 5))
+            )
             return "-----BEGIN PRIVATE KEY-----\n{}\n-----END PRIVATE KEY-----", "\n".join(lines)
         case 4:
             letters = random.choice(["abcdef", "ABCDEF", ascii_lowercase, ascii_uppercase])

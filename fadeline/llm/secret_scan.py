@@ -40,7 +40,8 @@ def fit_tagger(
     used repeatedly, and an empty one leaves just the made-up values.
     """
     require(min(sample_texts, excerpt_chars) >= 1, "the sample must not be empty")
-    texts = docs.select(text_of(docs).alias("text")).withColumn("draw", F.xxhash64("text", F.lit(seed)))
+    texts = docs.select(text_of(docs).alias("text"))
+    texts = texts.withColumn("draw", F.xxhash64("text", F.lit(seed)))
     start = F.pmod("draw", F.greatest(F.length("text") - excerpt_chars, F.lit(1))) + 1
     excerpts = texts.select("draw", F.substring("text", start.cast("int"), excerpt_chars))
     sample = [text for _, text in excerpts.orderBy("draw").limit(sample_texts).collect()]

@@ -34,7 +34,7 @@ class JaccardFilters:
         return sizes - self.shortest_partners(sizes) + 1
 
     def longest_partners(self, sizes: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """The positional filter: the largest partner, if the first shared token is at a position."""
+        """The positional filter: the largest partner, given where the first shared token is."""
         numerator, denominator = self.threshold.as_integer_ratio()
         return (sizes - positions) * (numerator + denominator) // numerator - sizes
 

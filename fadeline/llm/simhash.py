@@ -56,7 +56,9 @@ def drop_near_duplicates(
     )
 
     def keep(rows: DataFrame, verdict: Column) -> DataFrame:
-        repeated = rows.filter(verdict.stays).select(verdict.alias("key"), F.struct("*").alias("row"))
+        repeated = rows.filter(verdict.stays).select(
+            verdict.alias("key"), F.struct("*").alias("row")
+        )
         once = repeated.groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row"))
         return rows.filter(verdict.isNull()).union(once.select("row.*"))
 
@@ -97,14 +99,20 @@ def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         for batch, words in repaired(batches):
             rows, places = np.nonzero(golay.keys(words) == batch["key"].to_numpy()[:, None])
             kept = batch.take(rows)
-            yield {"key": kept["key"], "fingerprint": kept["fingerprint"], "part": words[rows, places]}
+            yield {
+                "key": kept["key"],
+                "fingerprint": kept["fingerprint"],
+                "part": words[rows, places],
+            }
 
     keyed = materialise(map_batches(fingerprints, "key long, fingerprint long", golay_keys))
     sizes = keyed.groupBy("key").agg(F.count("*").alias("copies")).filter("copies > 1")
     shared = look_up(keyed, sizes, "key", "inner")
     crowded = F.col("copies") > CROWDED_BUCKET
     whole = shared.filter(~crowded).select("key", "fingerprint", F.lit(0).alias("part"))
-    parts = map_batches(shared.filter(crowded), "key long, fingerprint long, part long", divided_keys)
+    parts = map_batches(
+        shared.filter(crowded), "key long, fingerprint long, part long", divided_keys
+    )
     buckets = materialise(whole.union(parts))
     return (
         buckets.toDF("key", "a", "part")
@@ -119,7 +127,9 @@ def _grouped(corpus: Corpus, shingle_words: int, max_distance: int) -> DataFrame
     require(0 <= max_distance <= _MAX_DISTANCE, f"max_distance must be 0 to {_MAX_DISTANCE}")
 
     def fingerprints(chunk: pa.RecordBatch) -> Columns:
-        return {"fingerprint": [fingerprint(text, shingle_words) for text in as_bytes(chunk["text"])]}
+        return {
+            "fingerprint": [fingerprint(text, shingle_words) for text in as_bytes(chunk["text"])]
+        }
 
     computed = per_row("fingerprint long", lambda: fingerprints, text=text_of(corpus.docs))
     rows = materialise(corpus.select("doc_id", computed.fingerprint.alias("fingerprint")))

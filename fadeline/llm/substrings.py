@@ -178,7 +178,8 @@ class _Windows:
         firsts = np.flatnonzero(run_starts(chosen))
         rows = words.owners()[starts[firsts]]
         counts = np.diff(firsts, append=len(starts))
-        return rows, starts[firsts] - words.offsets[rows], counts, grams[chosen[firsts]].view(np.int64)
+        anchors = grams[chosen[firsts]].view(np.int64)
+        return rows, starts[firsts] - words.offsets[rows], counts, anchors
 
     def _search(self, shard: pa.RecordBatch, indexed: np.ndarray, streamed: np.ndarray) -> Columns:
         """The shard is sorted by place, so the numbers of its words order equal windows too."""
@@ -190,7 +191,8 @@ class _Windows:
         places = ranges(words.offsets[streamed], lengths[streamed])
         matched, found_at = index.matching_statistics(codes[places], lengths[streamed])
         repeated = (matched >= self.length) & (found_at < places)
-        starts, stops = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T
+        changes = np.diff(repeated, prepend=False, append=False)
+        starts, stops = np.flatnonzero(changes).reshape(-1, 2).T
         rows = streamed[owners_of(lengths[streamed])[starts]]
         first = shard["start"].to_numpy()[rows] + places[starts] - words.offsets[rows]
         return picked(shard, DOCUMENT, rows) | {"start": first, "stop": first + stops - starts}

@@ -24,7 +24,7 @@ Encoder = Callable[[list[str]], list[list[int]]]
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The content of a vocabulary file. It travels to the executors, which need not have the file."""
+    """The content of a vocabulary file. It is broadcast, so executors need not have the file."""
 
     suffix: str
     content: bytes

@@ -140,7 +140,8 @@ def _luhn(digits: list[int]) -> bool:
 
 SECRET_RULES = {
     "assign": (
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"""([A-Za-z0-9+/_.=-]+)""",
         lambda match: len(match[2]) >= 6,
     ),
     "access": ("AKIA[A-Z0-9]+", lambda match: len(match[0]) >= 20),

@@ -45,7 +45,9 @@ def documents(spark):
 
     def build(texts, **columns):
         ids, texts = pa.array(range(len(texts)), pa.int64()), pa.array(texts, pa.string())
-        return spark.createDataFrame(pa.table({"doc_id": ids, "text": texts, **columns})).coalesce(2)
+        return spark.createDataFrame(
+            pa.table({"doc_id": ids, "text": texts, **columns})
+        ).coalesce(2)
 
     return build
 

@@ -32,7 +32,9 @@ def found_matches(result):
 def test_odd_documents_and_items_match_brute_force(spark, folder, rows, items):
     pairs = [(item["item_id"], item["text"]) for item in items]
     longest = max(rows, key=lambda row: len(row["text"] or ""))
-    expected = [(r["doc_id"], expected_matches(r["text"], pairs * (r is not longest))) for r in rows]
+    expected = [
+        (r["doc_id"], expected_matches(r["text"], pairs * (r is not longest))) for r in rows
+    ]
     assert any(matches for _, matches in expected)
     assert found_matches(queries.benchmark_contamination(spark, folder)) == bag(expected)
 
@@ -52,7 +54,9 @@ def test_case_punctuation_and_distance_from_the_start_hide_nothing(documents, ta
     clean = ["What is the capital of France?", "the largest country by area?"]
     docs = documents(copies + clean, edits=["kept as it is"] * 4)
     kept = drop_contaminated(docs, table("item_id long, text string", items))
-    assert sorted(kept.collect()) == [(2, clean[0], "kept as it is"), (3, clean[1], "kept as it is")]
+    assert sorted(kept.collect()) == [
+        (2, clean[0], "kept as it is"), (3, clean[1], "kept as it is")
+    ]
 
 
 @given(st.text("abc", min_size=1, max_size=80), st.text("abc", max_size=100))

@@ -13,7 +13,11 @@ GERMAN = b"das wetter ist heute gut und die kinder spielen im garten hinter dem
 def test_held_out_accuracy_and_odd_documents(spark, folder, rows):
     found = queries.language_id(spark, folder).collect()
     assert bag((r.doc_id, r.held_out, r.lang_pred == "und") for r in found) == bag(
-        (r["doc_id"], brute_force.fold(r["doc_id"], 4) == 2, not any(map(str.isalpha, r["text"] or "")))
+        (
+            r["doc_id"],
+            brute_force.fold(r["doc_id"], 4) == 2,
+            not any(map(str.isalpha, r["text"] or "")),
+        )
         for r in rows
     )
     assert all(0 <= row.score <= 1 for row in found)
@@ -25,7 +29,9 @@ def test_held_out_accuracy_and_odd_documents(spark, folder, rows):
 
 def test_the_whole_text_decides(documents):
     text = (ENGLISH * 100 + GERMAN * 3000).decode().upper()
-    found = identify_language(documents([text], language=[7]), {"en": ENGLISH, "de": GERMAN}).first()
+    found = identify_language(
+        documents([text], language=[7]), {"en": ENGLISH, "de": GERMAN}
+    ).first()
     assert found.language == "de"
 
 
@@ -36,7 +42,9 @@ def test_a_tie_goes_to_the_first_language_and_is_rejected(documents):
 
 @pytest.mark.parametrize("dictionaries, expected", [({}, "und"), ({"en": ENGLISH}, "en")])
 def test_fewer_than_two_languages(documents, dictionaries, expected):
-    assert identify_language(documents([ENGLISH.decode()]), dictionaries).first().language == expected
+    assert identify_language(
+        documents([ENGLISH.decode()]), dictionaries
+    ).first().language == expected
 
 
 def test_dictionaries_are_bounded(documents, monkeypatch):

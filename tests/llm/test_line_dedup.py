@@ -26,7 +26,9 @@ def test_the_threshold_counts_and_removed_lines_still_remove_others(documents):
 
 
 @pytest.mark.parametrize("threshold", ["0.8", "0.55"])
-def test_crowds_around_the_threshold_on_the_routes_for_large_data(documents, as_if_large, threshold):
+def test_crowds_around_the_threshold_on_the_routes_for_large_data(
+    documents, as_if_large, threshold
+):
     random = Random(5)
     change = 0.9 * (1 - float(threshold)) / 2
 
@@ -38,4 +40,6 @@ def test_crowds_around_the_threshold_on_the_routes_for_large_data(documents, as_
     sizes = [3, 6, 12, 30, 66, 132, 270]
     texts = ["\n".join(map(variant, random.choices(sizes, k=4))) for _ in range(50)]
     cleaned = remove_similar_lines(documents(texts), float(threshold))
-    assert [row.text for row in sorted(cleaned.collect())] == brute_force.kept_lines(texts, threshold)
+    assert [
+        row.text for row in sorted(cleaned.collect())
+    ] == brute_force.kept_lines(texts, threshold)

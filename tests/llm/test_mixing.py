@@ -36,7 +36,9 @@ def test_the_sample_meets_three_margins_however_it_is_partitioned(spark):
     for column, wanted in targets.items():
         expected = shares(mixed, column, lambda row: row.n_tokens * row.probability)
         drawn = shares(mixed, column, lambda row: row.n_tokens * row.sampled)
-        assert expected == pytest.approx(wanted, abs=1e-4) and drawn == pytest.approx(wanted, abs=0.02)
+        assert (
+            expected == pytest.approx(wanted, abs=1e-4) and drawn == pytest.approx(wanted, abs=0.02)
+        )
     again = mix(docs.repartition(3), targets, fill=0.6).filter("sampled").collect()
     assert {row.doc_id for row in again} == {row.doc_id for row in mixed if row.sampled}
 
@@ -50,12 +52,18 @@ def test_raking_equals_the_textbook_iteration(table, request, route):
     for axis in (1, 0) * 50:
         fitted *= 150 / fitted.sum(axis, keepdims=True)
     docs = table(CELLS, [(0, "ab"[i], "xy"[j], int(n)) for (i, j), n in np.ndenumerate(supply)])
-    cells = sorted(rake(docs, {"source": 0.0, "lang": {"x": 1, "y": 1, "z": 9}}, fill=0.5).collect())
-    assert [cell.probability for cell in cells] == pytest.approx((fitted / supply).ravel(), rel=1e-4)
+    cells = sorted(
+        rake(docs, {"source": 0.0, "lang": {"x": 1, "y": 1, "z": 9}}, fill=0.5).collect()
+    )
+    assert [cell.probability for cell in cells] == pytest.approx(
+        (fitted / supply).ravel(), rel=1e-4
+    )
 
 
 def test_contradictions_favour_the_last_margin_and_unlisted_values_get_nothing(table):
-    docs = table(CELLS, [(0, "a", "x", 100), (1, "b", "y", 100), (2, "c", "y", 50), (3, "a", "x", None)])
+    docs = table(
+        CELLS, [(0, "a", "x", 100), (1, "b", "y", 100), (2, "c", "y", 50), (3, "a", "x", None)]
+    )
     mixed = mix(docs, {"source": {"a": 1, "b": 1}, "lang": {"x": 4, "y": 1}}, fill=1.0)
     assert [row.probability for row in sorted(mixed.collect())] == pytest.approx([1, 0.25, 0, 1])
 

@@ -12,8 +12,8 @@ from fadeline.llm.vocabularies import read_vocabulary
 from tests.llm.brute_force import bag, quality_counts
 
 ENGLISH = (
-    "Batteries lose a little of their capacity with every cycle, and the lab measures how fast this "
-    "happens so that worn cells can be replaced before they fail in service."
+    "Batteries lose a little of their capacity with every cycle, and the lab measures how fast "
+    "this happens so that worn cells can be replaced before they fail in service."
 )
 RUSSIAN = (
     "Каждый цикл немного уменьшает ёмкость батареи, и в лаборатории измеряют, как быстро это "
@@ -27,8 +27,12 @@ GREEK = (
 
 def test_the_counts_of_odd_documents_match_brute_force(spark, folder, rows):
     found = queries.quality_verdicts(spark, folder).collect()
-    assert bag(row[:7] for row in found) == bag((r["doc_id"], *quality_counts(r["text"])) for r in rows)
-    assert all(row.kept == (row.reason is None) and not (row.kept and row.base_failed) for row in found)
+    assert bag(row[:7] for row in found) == bag(
+        (r["doc_id"], *quality_counts(r["text"])) for r in rows
+    )
+    assert all(
+        row.kept == (row.reason is None) and not (row.kept and row.base_failed) for row in found
+    )
 
 
 def test_the_bands_agree_with_the_labels(spark, samples):
@@ -44,14 +48,18 @@ def test_the_bands_agree_with_the_labels(spark, samples):
 def test_each_script_has_its_band_and_each_kind_of_junk_its_reason(documents):
     random = Random(8)
     # The junk is made up for the test.
+    words = ENGLISH.split()
+    encoded = " ".join(base64.b64encode(random.randbytes(30)).decode() for _ in range(30))
+    pictures = " ".join(f"{word} {chr(0x1F400 + n)}" for n, word in enumerate(words))
+    marked = " ".join(word + random.choice("#*$%&") * random.randint(1, 3) for word in words)
     texts = {
         ENGLISH: ("Latin", None),
         RUSSIAN: ("Cyrillic", None),
         GREEK: ("Greek", None),
-        " ".join(base64.b64encode(random.randbytes(30)).decode() for _ in range(30)): ("Latin", "short_tokens"),
-        " ".join(f"{word} {chr(0x1F400 + n)}" for n, word in enumerate(ENGLISH.split())): ("Latin", "byte_fallback"),
-        " buy ".join(ENGLISH.split()): ("Latin", "low_entropy"),
-        " ".join(word + random.choice("#*$%&") * random.randint(1, 3) for word in ENGLISH.split()): ("Latin", "symbols"),
+        encoded: ("Latin", "short_tokens"),
+        pictures: ("Latin", "byte_fallback"),
+        " buy ".join(words): ("Latin", "low_entropy"),
+        marked: ("Latin", "symbols"),
         f"{ENGLISH} {ENGLISH}": ("Latin", "repetitive"),
         "电池 容量": ("Han", "too_short"),
     }

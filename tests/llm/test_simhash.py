@@ -70,7 +70,9 @@ def test_components_of_a_long_chain_and_a_star(table):
     links = [(n, n + 1) for n in range(200)] + [(500, 500 + n) for n in range(1, 50)]
     labels = dict(connected_components(table("a long, b long", links)).collect())
     assert len(labels) == 251
-    assert len({(node >= 500, label) for node, label in labels.items()}) == len({*labels.values()}) == 2
+    assert len(
+        {(node >= 500, label) for node, label in labels.items()}
+    ) == len({*labels.values()}) == 2
 
 
 def test_unusable_settings_are_refused(documents):

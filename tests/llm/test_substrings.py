@@ -19,7 +19,9 @@ def test_odd_documents_match_brute_force(spark, folder, rows):
     expected = []
     for row in rows:
         count, rest = len(words_of(row["text"])), kept[row["doc_id"], row["text"]]
-        expected.append((row["doc_id"], count, count - len(rest), brute_force.sha256(" ".join(rest))))
+        expected.append(
+            (row["doc_id"], count, count - len(rest), brute_force.sha256(" ".join(rest)))
+        )
     assert bag(queries.substring_dedup(spark, folder).collect()) == bag(expected)
 
 
@@ -58,6 +60,8 @@ def test_matching_statistics(sequences, patterns, depth):
     indexed = suffixes(sequences)
     known = {suffix[:n] for suffix in indexed for n in range(depth + 1)}
     index = FMIndex(*flat(sequences), np.arange(len(indexed)), 4, depth)
-    for suffix, length, place in zip(suffixes(patterns), *index.matching_statistics(*flat(patterns))):
+    for suffix, length, place in zip(
+        suffixes(patterns), *index.matching_statistics(*flat(patterns))
+    ):
         assert length == max(n for n in range(len(suffix) + 1) if suffix[:n] in known)
         assert place == (indexed.index(suffix) if length == depth else -1)

@@ -1,12 +1,18 @@
+from unittest import mock
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fadeline.functions.weighting import WEIGHTS, mean_vote, votes
+from fadeline.models.knn import NeighbourModel
 from fadeline.neighbours.cells import CELL, CellTree, stored_at_root
 from fadeline.neighbours.join import METRICS, nearest_neighbours
 from fadeline.operators import balancing
 from fadeline.operators.balancing import SLICE, balance
+from fadeline.queries.common import lab_split
+from fadeline.schema import KEY
+from fadeline.workspace import materialise
 from tests import brute_force
 from tests.support import assert_same_rows
 
@@ -101,6 +107,36 @@ def test_cells_are_bounded_and_a_query_visits_few_of_them(table):
     assert 20_000 <= tree.within_reach(stored_at_root(probes), stretch=1).count() < 2 * 20_000
 
 
+@pytest.mark.parametrize("cell_rows, share", [(1000, 0.5), (200, 0.25)])
+def test_a_cycle_visits_a_falling_share_of_the_cells(
+    spark, samples, record_property, cell_rows, share
+):
+    split = lab_split(spark, str(samples / "sf0.1"))
+    model = NeighbourModel.fit(split.train)
+    tree = CellTree.grow(model.examples, [], cell_rows)
+    asked = split.test.filter("shuffle_position <= 300")
+    asked = asked.withColumn("metric", F.explode(F.lit(list(METRICS))))
+    queries = materialise(model.scaler.vectors(asked).select(*KEY, "metric", "vector"))
+
+    def search(examples):
+        return sorted(
+            nearest_neighbours(queries, examples, 31, F.col("metric"), carry=KEY).collect()
+        )
+
+    def counting(*arguments):
+        found = within_reach(*arguments)
+        visits.update(found.groupBy("_power").count().collect())
+        return found
+
+    visits, within_reach = {}, CellTree.within_reach
+    with mock.patch.object(CellTree, "within_reach", counting):
+        assert search(tree) == search(model.examples)
+    cells = tree.examples.select(CELL).distinct().count()
+    per_query = {power: 1 + count / 300 for power, count in visits.items()}
+    record_property("visits", (cells, per_query))
+    assert len(per_query) == 2 and max(per_query.values()) < share * cells
+
+
 def test_a_patched_tree_finds_what_a_new_one_would(table):
     vectors = np.random.default_rng(6).normal(size=(700, 3))
     vectors[600:] *= 3

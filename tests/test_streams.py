@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fadeline.neighbours import join
+from fadeline.neighbours.cells import CellTree
 from fadeline.queries import feed, field, uploads
 from fadeline.sources.tables import LabTables
 from fadeline.sources.upserts import UpsertTable
@@ -95,3 +97,16 @@ def test_the_model_is_tested_before_it_learns_and_can_forget(spark, lab, tmp_pat
     assert send("first", [(1, 9.0), (5000, 8.0)])["first", 1].actual_rul is None
     model = ModelRefresh(LabTables(spark, lab).readings(), output).model()
     assert rows_of(model.examples.filter("battery_id = 'first'")) == []
+
+
+def test_the_learning_model_keeps_its_tree(spark, samples, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(join, "CELL_ROWS", 100)
+    tables = LabTables(spark, str(samples / "sf0.001"))
+    job = ModelRefresh(tables.readings(), str(tmp_path))
+    job.model()
+    monkeypatch.delattr(CellTree, "grow")
+    readings = odd_rows.readings_of("new", [(1, 9.0), (5000, 7.0)])
+    messages = [(number, odd_rows.NOON, None, *row) for number, row in enumerate(readings)]
+    job.apply(table(tables.feed().schema.toDDL(), messages), batch_id=0)
+    cycles = job.store.cycles.read().filter("battery_id = 'new'")
+    assert rows_of(job.model().predict(cycles)) == [("new", 1, 4999, 0), ("new", 5000, 0, 0)]

@@ -15,21 +15,25 @@ def measured(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if table_bytes(stored) <= BROADCAST_BYTES else stored
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", copies: str = "copies"
+) -> DataFrame:
     """``join_around_hot_keys``, unless the whole table is measured to fit a broadcast."""
     table = materialise(table)
     if table_bytes(table) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), key, how)
-    return join_around_hot_keys(rows, table, key, how)
+    return join_around_hot_keys(rows, table, key, how, copies)
 
 
-def join_around_hot_keys(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+def join_around_hot_keys(
+    rows: DataFrame, table: DataFrame, key: str, how: str, copies: str = "copies"
+) -> DataFrame:
     """Join stored ``rows`` to a narrow, stored table with one row per key, which is never null.
 
     The table's ``copies`` column counts the rows of each key. Its ``HOT_KEYS`` most frequent keys
     are broadcast, and their rows bypass the shuffle. No key in the shuffle can then hold more than
     one in ``HOT_KEYS`` of the rows.
     """
-    hot = F.broadcast(materialise(table.orderBy(F.desc("copies"), key).limit(HOT_KEYS)))
+    hot = F.broadcast(materialise(table.orderBy(F.desc(copies), key).limit(HOT_KEYS)))
     others = rows.join(hot, key, "left_anti").join(table, key, how)
     return rows.join(hot, key).unionByName(others)

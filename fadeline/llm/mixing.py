@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fadeline.errors import NotSettledError
 from fadeline.llm.corpus import require, spare_name
-from fadeline.llm.joins import measured
+from fadeline.llm.joins import look_up, measured
 from fadeline.llm.words import WORD
 from fadeline.workspace import materialise, store
 
@@ -56,13 +56,15 @@ def mix(
     ``seed``, so it is the same on every run and for repeated rows. Rows with null or no tokens are
     drawn like the others of their cell.
     """
-    name = spare_name()
-    cells = measured(rake(docs, targets, tokens, fill)).select(F.struct("*").alias(name))
-    cell = F.col(name)
-    joined = docs.join(cells, [F.col(margin).eqNullSafe(cell[margin]) for margin in targets])
+    key, copies, chance = spare_name(), spare_name(), spare_name()
+    cell = F.xxhash64(F.to_json(F.struct(*targets)))
+    cells = rake(docs, targets, tokens, fill).select(cell, "cell_rows", "probability")
+    joined = look_up(
+        docs.withColumn(key, cell), cells.toDF(key, copies, chance), key, copies=copies
+    )
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", tokens, *targets), 11) / 2**53
-    verdict = {"probability": cell.probability, "sampled": draw < cell.probability}
-    return joined.withColumns(verdict).drop(name)
+    verdict = {"probability": F.col(chance), "sampled": draw < F.col(chance)}
+    return joined.withColumns(verdict).drop(key, copies, chance)
 
 
 def rake(
@@ -72,7 +74,7 @@ def rake(
     fill: float = 0.8,
     tolerance: float = 1e-4,
 ) -> DataFrame:
-    """One row per cell, with its ``cell_tokens`` and the ``probability`` of drawing from it.
+    """One row per cell, with ``cell_rows``, ``cell_tokens`` and the ``probability`` of a draw.
 
     ``targets`` has an entry for each column to balance. It is either the relative weight of each
     value, where values that are not listed get none, or a power: 1 keeps the column's shares, 0
@@ -88,7 +90,8 @@ def rake(
     require(bool(targets), "at least one column needs a target")
     margins = [f"margin_{number}" for number in range(len(targets))]
     size = F.sum(F.greatest(F.col(tokens), F.lit(0)))
-    cells = materialise(docs.groupBy(*targets).agg(size).toDF(*margins, "tokens"))
+    cells = docs.groupBy(*targets).agg(F.count("*"), size)
+    cells = materialise(cells.toDF(*margins, "rows", "tokens"))
     few = cells.count() <= FEW_CELLS
     cells = _with_goals(cells, dict(zip(margins, targets.values())), fill, few)
 
@@ -101,8 +104,8 @@ def rake(
         cells = materialise(cells)
         moved = "try_divide(sum(tokens * abs(probability - before)), sum(tokens * probability))"
         if (cells.selectExpr(moved).first()[0] or 0) <= tolerance:
-            result = cells.select(*margins, "tokens", "probability")
-            return result.toDF(*targets, "cell_tokens", "probability")
+            result = cells.select(*margins, "rows", "tokens", "probability")
+            return result.toDF(*targets, "cell_rows", "cell_tokens", "probability")
     raise NotSettledError(f"raking did not settle in {_MAX_SWEEPS} sweeps; raise the tolerance")
 
 

@@ -109,7 +109,9 @@ def _first_places(passages: DataFrame, length: int) -> DataFrame:
     distinct = distinct.select("first.*", F.split("text", SPACE).alias("w"))
     spread = distinct.withColumn("shift", F.expr(f"explode(sequence(0, size(w) - {length}))"))
     windows = spread.selectExpr(
-        *DOCUMENT, "start + shift AS start", f"concat_ws(' ', slice(w, shift + 1, {length})) AS text"
+        *DOCUMENT,
+        "start + shift AS start",
+        f"concat_ws(' ', slice(w, shift + 1, {length})) AS text",
     )
     return windows.groupBy("text").agg(first).selectExpr("first.*", "first.start + 1 AS stop")
 

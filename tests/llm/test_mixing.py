@@ -47,17 +47,16 @@ def test_the_sample_meets_three_margins_however_it_is_partitioned(spark):
 def test_raking_equals_the_textbook_iteration(table, request, route):
     if route == "many cells":
         request.getfixturevalue("as_if_large")
-    supply = np.array([[500.0, 100.0], [200.0, 200.0]])
+    supply = np.array([[450.0, 150.0], [250.0, 150.0]])
     fitted = supply.copy()
     for axis in (1, 0) * 50:
         fitted *= 150 / fitted.sum(axis, keepdims=True)
-    docs = table(CELLS, [(0, "ab"[i], "xy"[j], int(n)) for (i, j), n in np.ndenumerate(supply)])
-    cells = sorted(
-        rake(docs, {"source": 0.0, "lang": {"x": 1, "y": 1, "z": 9}}, fill=0.5).collect()
-    )
-    assert [cell.probability for cell in cells] == pytest.approx(
-        (fitted / supply).ravel(), rel=1e-4
+    docs = table(
+        CELLS, [(2 * i + j, "ab"[i], "xy"[j], int(n)) for (i, j), n in np.ndenumerate(supply)]
     )
+    mixed = mix(docs, {"source": 0.0, "lang": {"x": 1, "y": 1, "z": 9}}, fill=0.5)
+    found = [row.probability for row in sorted(mixed.collect())]
+    assert found == pytest.approx((fitted / supply).ravel(), rel=1e-4)
 
 
 def test_contradictions_favour_the_last_margin_and_unlisted_values_get_nothing(table):

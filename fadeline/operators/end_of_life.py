@@ -97,7 +97,7 @@ def smoothing_shifts(capacities: DataFrame, eol_ratio: float = EOL_RATIO) -> Dat
     raw = capacity_histories(capacities).rows.groupBy("battery_id")
     last = F.max("cycle_number").alias("last")
     ends = raw.agg(health.eol_cycle(eol_ratio).alias("eol_cycle"), last)
-    smoothed = crossings(materialise(smoothed_capacities(capacities)), eol_ratio)
+    smoothed = crossings(smoothed_capacities(capacities), eol_ratio)
     return ends.join(smoothed, "battery_id", "left").selectExpr(
         "battery_id",
         "eol_cycle",

@@ -72,6 +72,19 @@ dealt AS MATERIALIZED (
     FROM cycles)
 SELECT k, weights, metric, cv_rmse FROM ({ranking_of(fold_scores_of("FROM dealt", "k > 1"))})"""
 
+
+def _relabelled_neighbours(queries: str, train: str, k: int, metrics: Sequence[str]) -> str:
+    """All pairs are compared at one ratio only, as that many times would not fit in memory."""
+    lowest = "WHERE data_set = (SELECT min(data_set) FROM at_ratio)"
+    found = neighbours_of(f"FROM ({queries}) {lowest}", f"FROM ({train}) {lowest}", k, metrics)
+    return f"""
+    SELECT q.fit, metric, q.battery_id, q.cycle_number, q.rul_cycles AS actual_rul,
+        t.rul_cycles AS label, distance, neighbour_rank
+    FROM ({found}) n JOIN ({queries}) q USING (battery_id, cycle_number)
+        LEFT JOIN at_ratio t ON t.data_set = q.data_set AND t.battery_id = neighbour_battery_id
+            AND t.cycle_number = neighbour_cycle_number"""
+
+
 REQUESTED_MODELS = f"""{WITH_SPLIT},
 asked AS MATERIALIZED (
     SELECT request_id, status, if(status = 'ok', coalesce(eol_ratio, 0.8e0), NULL) AS data_set
@@ -84,7 +97,7 @@ at_ratio AS MATERIALIZED (
     WINDOW history AS (PARTITION BY data_set, battery_id)),
 runs AS (
     SELECT data_set, train_rows, count(*) AS test_rows, k, weights, metric, cv_rmse, {FIT_MEASURES}
-    FROM ({tuned_predictions("FROM at_ratio")}) GROUP BY ALL)
+    FROM ({tuned_predictions("FROM at_ratio", search=_relabelled_neighbours)}) GROUP BY ALL)
 SELECT * EXCLUDE (data_set) FROM asked LEFT JOIN runs USING (data_set)"""
 
 

@@ -1,14 +1,18 @@
 """The parameter search as DuckDB SQL, for any number of data sets told apart by ``data_set``."""
 
+from collections.abc import Callable
+
 from fadeline.models.tuning import K_VALUES
 from fadeline.queries.common_sql import RMSE, WEIGHTED_LABEL, WITH_SPLIT, neighbours_of
 
+Search = Callable[..., str]
+
 _METRICS = ("euclidean", "manhattan")
 _PREDICTION = f"CASE weights WHEN 'uniform' THEN avg(label) ELSE {WEIGHTED_LABEL} END"
 _SUITS_THE_SIZE = "CASE WHEN train_rows > 3 THEN k > 1 AND k < train_rows ELSE k = 1 END"
 
 
-def fold_scores_of(rows: str, tried: str = _SUITS_THE_SIZE) -> str:
+def fold_scores_of(rows: str, tried: str = _SUITS_THE_SIZE, search: Search = neighbours_of) -> str:
     """The error of each candidate whose k is ``tried`` on each fold of ``rows``."""
     held_out = f"SELECT (data_set, fold) AS fit, * FROM ({rows}) WHERE fold IS NOT NULL"
     others = f"""
@@ -29,7 +33,7 @@ def fold_scores_of(rows: str, tried: str = _SUITS_THE_SIZE) -> str:
     FROM (
         SELECT data_set, train_rows, candidate_id, fit[2] AS fold, k, weights, c.metric, actual_rul,
             CASE WHEN count(label) = k THEN {_PREDICTION} END AS predicted_rul
-        FROM ({neighbours_of(held_out, others, max(K_VALUES), _METRICS)}) n
+        FROM ({search(held_out, others, max(K_VALUES), _METRICS)}) n
             JOIN ({candidates}) c
                 ON fit[1] = data_set AND n.metric = c.metric AND neighbour_rank <= k
         GROUP BY data_set, train_rows, candidate_id, fit, k, weights, c.metric,
@@ -51,21 +55,26 @@ def ranking_of(scores: str) -> str:
     FROM means m"""
 
 
-def winners_of(rows: str, tried: str = _SUITS_THE_SIZE) -> str:
+def winners_of(rows: str, tried: str = _SUITS_THE_SIZE, search: Search = neighbours_of) -> str:
     """The best candidate of each data set."""
     return f"""
-    SELECT DISTINCT ON (data_set) * FROM ({ranking_of(fold_scores_of(rows, tried))})
+    SELECT DISTINCT ON (data_set) * FROM ({ranking_of(fold_scores_of(rows, tried, search))})
     WHERE cv_rmse IS NOT NULL ORDER BY cv_rank, candidate_id"""
 
 
-def tuned_predictions(rows: str, queries: str | None = None, tried: str = _SUITS_THE_SIZE) -> str:
+def tuned_predictions(
+    rows: str,
+    queries: str | None = None,
+    tried: str = _SUITS_THE_SIZE,
+    search: Search = neighbours_of,
+) -> str:
     """The refitted winner's figures and its prediction for each query, by default each test row."""
     queries = queries or f"FROM ({rows}) WHERE fold IS NULL"
     train = f"SELECT data_set AS fit, * FROM ({rows}) WHERE fold IS NOT NULL"
     asked = f"SELECT data_set AS fit, * FROM ({queries})"
-    found = neighbours_of(asked, train, max(K_VALUES), _METRICS)
+    found = search(asked, train, max(K_VALUES), _METRICS)
     return f"""
-    WITH w AS MATERIALIZED ({winners_of(rows, tried)})
+    WITH w AS MATERIALIZED ({winners_of(rows, tried, search)})
     SELECT data_set, train_rows, k, weights, w.metric, cv_rmse, battery_id, cycle_number,
         actual_rul,
         {_PREDICTION} AS predicted_rul

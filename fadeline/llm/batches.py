@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fadeline.llm.arrays import run_starts, slices
+from fadeline.llm.arrays import offsets_of, run_starts, slices
 
 # Small chunks keep NumPy's arrays in the CPU cache; large ones suit work per distinct word.
 CHUNK_BYTES = 2**18
@@ -55,6 +55,15 @@ def map_batches(
     return table.mapInArrow(compute, kind)
 
 
+def map_groups(
+    table: DataFrame, key: str, schema: str, step: Callable[[pa.Table], Columns]
+) -> DataFrame:
+    """Turn the rows of each key, which must be known to be few enough, into other rows."""
+    kind = StructType.fromDDL(schema)
+    fields = to_arrow_schema(kind)
+    return table.groupBy(key).applyInArrow(lambda rows: pa.table(_batch(step(rows), fields)), kind)
+
+
 def text_chunks(
     batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -92,5 +101,11 @@ def picked(batch: pa.RecordBatch, names: Iterable[str], rows: np.ndarray) -> dic
     return {name: batch[name].take(rows) for name in names}
 
 
+def cut_bytes(data: bytes | pa.Buffer, sizes: np.ndarray) -> pa.Array:
+    """Consecutive pieces of ``data`` as a binary column, without copying."""
+    buffers = [None, pa.py_buffer(offsets_of(sizes).astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+
+
 def _batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([columns[name] for name in fields.names], schema=fields)

@@ -11,6 +11,7 @@ promising candidate. That settles a large group of near copies with one comparis
 second pass gives the few lines that are still open all their candidates, so no match is lost.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -22,16 +23,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fadeline.llm.arrays import owners_of
-from fadeline.llm.batches import Columns, clustered, map_batches, picked, text_chunks, whole_groups
+from fadeline.llm.batches import (
+    Columns,
+    clustered,
+    map_batches,
+    map_groups,
+    picked,
+    text_chunks,
+    whole_groups,
+)
 from fadeline.llm.corpus import DOCUMENT, DOCUMENT_FIELDS, Corpus, require, text_of
 from fadeline.llm.joins import look_up, measured
 from fadeline.llm.line_sets import line_sets
+from fadeline.llm.parcels import PARCELS, pack, unpack
 from fadeline.llm.set_filters import JaccardFilters
 from fadeline.llm.words import as_bytes
 from fadeline.workspace import materialise
 
 # The postings of a more frequent token are divided into cells of about this many.
 CELL_POSTINGS = 8192
+# So many tokens can be divided. Any other has less than that share of the postings, and one cell.
+_DIVIDED_TOKENS = 1_000_000
 
 _LINE = (*DOCUMENT, "line")
 _EARLIER = tuple(f"earlier_{name}" for name in _LINE)
@@ -72,11 +84,12 @@ def _without(rows: DataFrame, removed: Column) -> DataFrame:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
-    lines = F.split(text_of(rows), "\n")
+    rows = rows.withColumn("text", text_of(rows))
     # As a lambda variable, the text is split once rather than once for each line.
-    rest = F.transform(F.array(lines), remaining)[0]
-    text = F.when(F.size(removed) > 0, rest).otherwise(text_of(rows))
-    return rows.withColumns({"text": text, "n_lines": F.size(lines), "removed_lines": removed})
+    rest = F.transform(F.array(F.split("text", "\n")), remaining)[0]
+    text = F.when(F.size(removed) > 0, rest).otherwise(F.col("text"))
+    count = 1 + F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
+    return rows.withColumns({"text": text, "n_lines": count, "removed_lines": removed})
 
 
 @dataclass(frozen=True)
@@ -88,39 +101,49 @@ class _Join:
 
     def later_lines(self, lines: DataFrame) -> DataFrame:
         """The lines that match an earlier one."""
-        postings = self._postings(lines).join(
-            measured(self._crowded_tokens(lines)), "token", "left"
-        )
-        postings = postings.fillna({"cells": 1})
-        postings = postings.withColumn("share", F.pmod(F.xxhash64(*_LINE, "token"), "cells"))
-        best = materialise(self._best_candidates(postings))
+        crowded = self._crowded_tokens(lines)
+        best = materialise(self._best_candidates(lines, crowded))
         settled = self._verified(best)
 
-        unsure = materialise(best.filter("has_more").select(*_LINE, "has_more"))
-        probes = postings.join(
-            measured(unsure), list(_LINE), "left"
-        ).filter("has_more OR cells > 1")
-        probes = materialise(probes.drop("has_more").join(settled, list(_LINE), "left_anti"))
+        unsure = lines.join(measured(best.filter("has_more").select(*_LINE)), list(_LINE))
+        postings = self._postings(lines, crowded)
+        probes = self._postings(unsure, crowded).filter("cells = 1")
+        probes = probes.union(self._postings(lines, crowded, "inner"))
+        probes = materialise(probes.join(settled, list(_LINE), "left_anti"))
         return settled.union(self._verified(materialise(self._all_candidates(probes, postings))))
 
-    def _postings(self, lines: DataFrame) -> DataFrame:
+    def _postings(self, lines: DataFrame, crowded: DataFrame, how: str = "left") -> DataFrame:
         posted = lines.select("*", F.posexplode("prefix").alias("position", "token"))
-        previous = "nvl(get(prefix, position - 1), 0) AS previous"
-        return posted.selectExpr(*_POSTING, "token", previous)
+        return posted.join(F.broadcast(crowded), "token", how).selectExpr(
+            *_POSTING,
+            "token",
+            "nvl(get(prefix, position - 1), 0) AS previous",
+            "nvl(cells, 1) AS cells",
+            "pmod(set, nvl(cells, 1)) AS share",
+        )
 
     def _crowded_tokens(self, lines: DataFrame) -> DataFrame:
-        """How many cells a token needs. An estimate will do, as it only balances the work."""
+        """How many cells the most frequent tokens need. Estimates will do to balance the work."""
         one_in = max(1, CELL_POSTINGS // 32)
-        counts = self._postings(lines.filter(F.col("set") % one_in == 0)).groupBy("token").count()
-        cells = F.ceil(F.col("count") * one_in / CELL_POSTINGS)
-        return materialise(counts.select("token", cells.alias("cells")).filter("cells > 1"))
+        tokens = lines.filter(F.col("set") % one_in == 0).select(F.explode("prefix").alias("token"))
+        cells = F.ceil(F.count("*") * one_in / CELL_POSTINGS).alias("cells")
+        crowded = tokens.groupBy("token").agg(cells).filter("cells > 1")
+        return materialise(crowded.orderBy(F.desc("cells"), "token").limit(_DIVIDED_TOKENS))
 
-    def _best_candidates(self, postings: DataFrame) -> DataFrame:
+    def _best_candidates(self, lines: DataFrame, crowded: DataFrame) -> DataFrame:
         """Per line, its closest candidate within its cells, and whether there are others."""
-        cell = F.shiftleft("share", 32) + F.col("token").bitwiseAND(2**32 - 1)
-        cells = postings.select(cell.alias("cell"), *_POSTING)
+        prefix = 1 + F.col("size") * float(1 - self.filters.threshold)
+        piles = math.ceil((lines.agg(F.sum(prefix)).first()[0] or 1) / (4 * CELL_POSTINGS))
+        by_token = crowded.toArrow().to_pandas().set_index("token")["cells"]
+        cells = lines.sparkSession.sparkContext.broadcast(by_token)
+
+        def post_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            return pack(batches, cells.value, piles)
+
+        lines = lines.select(*_LINE, "set", "size", "bitmap", "prefix")
+        parcels = map_batches(lines, PARCELS, post_lines)
         schema = f"{_PAIR_FIELDS}, distance int, has_more boolean"
-        found = map_batches(clustered(cells, "cell"), schema, _Cells(self.filters).closest)
+        found = map_groups(parcels, "pile", schema, _Cells(self.filters).closest)
         earlier = F.struct(*_EARLIER)
         best = found.groupBy(*_LINE).agg(
             F.min(F.struct("distance", *_EARLIER)).alias("best"),
@@ -169,17 +192,17 @@ class _Cells:
 
     filters: JaccardFilters
 
-    def closest(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def closest(self, pile: pa.Table) -> Columns:
         """For each posting with earlier candidates, the one whose bitmap is closest."""
-        for cells in whole_groups(batches, "cell", _POSTINGS_AT_ONCE):
-            best = np.full(len(cells), np.iinfo(np.int64).max)
-            counts = np.zeros(len(cells), np.int64)
-            for later, earlier, distances in self._oriented(cells):
-                np.minimum.at(best, later, distances << 32 | earlier)
-                np.add.at(counts, later, 1)
-            later = np.flatnonzero(counts)
-            pairs = _pairs(cells, later, best[later] & 0xFFFFFFFF)
-            yield pairs | {"distance": best[later] >> 32, "has_more": counts[later] > 1}
+        cells = unpack(pile)
+        best = np.full(len(cells), np.iinfo(np.int64).max)
+        counts = np.zeros(len(cells), np.int64)
+        for later, earlier, distances in self._oriented(cells):
+            np.minimum.at(best, later, distances << 32 | earlier)
+            np.add.at(counts, later, 1)
+        later = np.flatnonzero(counts)
+        pairs = _pairs(cells, later, best[later] & 0xFFFFFFFF)
+        return pairs | {"distance": best[later] >> 32, "has_more": counts[later] > 1}
 
     def every(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """All earlier candidates of the ``probing`` postings among the others.

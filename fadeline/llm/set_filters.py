@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 from fadeline.llm.arrays import offsets_of, owners_of, ranges, run_starts, slices
+from fadeline.llm.batches import cut_bytes
 
 # The sizes of bitmaps in 64-bit words. Each is a multiple of the last, so wide ones can be folded.
 _WIDTHS = np.array([1, 2, 4, 8, 16, 32])
@@ -60,14 +61,18 @@ class JaccardFilters:
             yield bitmaps.close(larger, partners[ranges(first[some], counts[some])])
 
 
+def bitmap_bytes(sizes: np.ndarray) -> np.ndarray:
+    """How long the bitmaps of sets of these sizes are: about a bit per token."""
+    return 8 * _WIDTHS[np.searchsorted(64 * _WIDTHS[:-1], sizes)]
+
+
 def bitmaps_of(hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """A bitmap for each set of token hashes, with about a bit per token."""
-    widths = _WIDTHS[np.searchsorted(64 * _WIDTHS[:-1], sizes)]
+    """A bitmap for each set of token hashes."""
+    widths = 8 * bitmap_bytes(sizes)
     offsets = offsets_of(widths)
-    bits = np.repeat(64 * offsets[:-1], sizes) + (hashes & np.repeat(64 * widths - 1, sizes))
-    flipped = np.packbits(np.bincount(bits, minlength=64 * offsets[-1]).astype(np.uint8) & 1)
-    buffers = [None, pa.py_buffer((8 * offsets).astype(np.int32)), pa.py_buffer(flipped)]
-    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+    bits = np.repeat(offsets[:-1], sizes) + (hashes & np.repeat(widths - 1, sizes))
+    flipped = np.packbits(np.bincount(bits, minlength=offsets[-1]).astype(np.uint8) & 1)
+    return cut_bytes(flipped.tobytes(), widths // 8)
 
 
 class _Bitmaps:

@@ -6,7 +6,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,7 +15,8 @@ from fadeline.llm.arrays import offsets_of, run_starts, slices
 
 # Small chunks keep NumPy's arrays in the CPU cache; large ones suit work per distinct word.
 CHUNK_BYTES = 2**18
-LARGE_CHUNK_BYTES = 2**22
+LARGE_CHUNK_BYTES = 2**21
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 Columns = Mapping[str, Any]
 Kernel = Callable[[pa.RecordBatch], Columns]
@@ -29,8 +30,7 @@ def per_row(
     Each task calls ``start`` once. The kernel that it returns maps a chunk of input rows to the
     fields of as many results.
     """
-    kind = StructType.fromDDL(schema)
-    fields = to_arrow_schema(kind)
+    kind, fields = _prepare(schema)
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = start()
@@ -45,8 +45,7 @@ def map_batches(
     table: DataFrame, schema: str, step: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
 ) -> DataFrame:
     """Turn the batches of each partition into any number of rows, given column by column."""
-    kind = StructType.fromDDL(schema)
-    fields = to_arrow_schema(kind)
+    kind, fields = _prepare(schema)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_batch(columns, fields) for columns in step(batches))
@@ -59,8 +58,7 @@ def map_groups(
     table: DataFrame, key: str, schema: str, step: Callable[[pa.Table], Columns]
 ) -> DataFrame:
     """Turn the rows of each key, which must be known to be few enough, into other rows."""
-    kind = StructType.fromDDL(schema)
-    fields = to_arrow_schema(kind)
+    kind, fields = _prepare(schema)
     return table.groupBy(key).applyInArrow(lambda rows: pa.table(_batch(step(rows), fields)), kind)
 
 
@@ -107,5 +105,17 @@ def cut_bytes(data: bytes | pa.Buffer, sizes: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
 
 
+def _prepare(schema: str) -> tuple[StructType, pa.Schema]:
+    """The schema for Spark and for Arrow. Also bounds the batches, unless the session has a bound.
+
+    Every task holds a few copies of a batch outside the heap, and Spark's default allows 64 MB.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    kind = StructType.fromDDL(schema)
+    return kind, to_arrow_schema(kind)
+
+
 def _batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([columns[name] for name in fields.names], schema=fields)

@@ -39,12 +39,7 @@ def fit_tagger(
     The rules label the excerpts, and each gets a made-up secret or look-alike. A smaller corpus is
     used repeatedly, and an empty one leaves just the made-up values.
     """
-    require(min(sample_texts, excerpt_chars) >= 1, "the sample must not be empty")
-    texts = docs.select(text_of(docs).alias("text"))
-    texts = texts.withColumn("draw", F.xxhash64("text", F.lit(seed)))
-    start = F.pmod("draw", F.greatest(F.length("text") - excerpt_chars, F.lit(1))) + 1
-    excerpts = texts.select("draw", F.substring("text", start.cast("int"), excerpt_chars))
-    sample = [text for _, text in excerpts.orderBy("draw").limit(sample_texts).collect()]
+    sample = sample_excerpts(docs, sample_texts, excerpt_chars, seed)
     contexts = [
         (text, [match.span(match.lastindex) for kind in _RULES for match in _matches(text, kind)])
         for text in [*dict.fromkeys(sample), *[""] * (1 + len(sample) // 10)]
@@ -53,6 +48,21 @@ def fit_tagger(
     return fit_labelled(planted(examples, seed))
 
 
+def sample_excerpts(docs: DataFrame, count: int, chars: int, seed: int) -> list[str]:
+    """An excerpt of ``chars`` from each of at most ``count`` distinct texts, chosen by hash.
+
+    Texts are dealt to ``count`` slots and each slot keeps its lowest hash, so copies count once
+    and what is collected does not grow with the number of partitions.
+    """
+    require(min(count, chars) >= 1, "the sample must not be empty")
+    texts = docs.select(text_of(docs).alias("text"))
+    texts = texts.withColumn("draw", F.xxhash64("text", F.lit(seed)))
+    start = F.pmod("draw", F.greatest(F.length("text") - chars, F.lit(1))) + 1
+    excerpts = texts.select("draw", F.substring("text", start.cast("int"), chars).alias("excerpt"))
+    slots = excerpts.groupBy(F.pmod("draw", F.lit(count))).agg(F.min_by("excerpt", "draw"))
+    return [excerpt for _, excerpt in sorted(slots.collect())]
+
+
 def fit_labelled(examples: Iterable[Example]) -> ChainModel:
     """Train a tagger on texts with the start and end of each secret, in code points."""
     examples = list(examples)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fadeline.llm.arrays import counted, offsets_of, run_starts, sums
 from fadeline.llm.batches import Columns, Kernel, map_batches, per_row, text_chunks
 from fadeline.llm.corpus import with_fields
+from fadeline.llm.joins import most_frequent
 from fadeline.workspace import store
 
 # So many keys are counted inside a task before they are shuffled.
@@ -51,7 +52,8 @@ def sum_by_key(
     a head of frequent keys is broadcast, and the rare keys of each text are joined. The head takes
     all hot keys out of that join.
     """
-    head = _head(table).select("key", *(F.col(name).cast("double") for name in values)).toArrow()
+    head = most_frequent(table, HEAD_KEYS)
+    head = head.select("key", *(F.col(name).cast("double") for name in values)).toArrow()
     shared = texts.sparkSession.sparkContext.broadcast([column.to_numpy() for column in head])
 
     def start() -> Kernel:
@@ -82,16 +84,6 @@ def sum_by_key(
     return partial.join(rest, ["file", "row"], "left").select(*others, *totals)
 
 
-def _head(table: DataFrame) -> DataFrame:
-    """Whole bands of frequency from the top, as long as they hold at most ``HEAD_KEYS`` keys."""
-    band = F.floor(4 * F.log2("copies"))
-    room = HEAD_KEYS
-    for number, keys in sorted(table.groupBy(band).count().collect(), reverse=True):
-        if (room := room - keys) < 0:
-            return table.filter(band > number)
-    return table
-
-
 def _combined(tallies: Iterable[_Tally]) -> Iterator[_Tally]:
     """Fewer, larger tallies with the same totals."""
     held = []

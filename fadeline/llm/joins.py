@@ -15,6 +15,19 @@ def measured(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if table_bytes(stored) <= BROADCAST_BYTES else stored
 
 
+def most_frequent(stored: DataFrame, limit: int, copies: str = "copies") -> DataFrame:
+    """At most ``limit`` rows with the most ``copies``, taken in whole bands of frequency.
+
+    A band spans a factor of 1.19, so no row that is left out has more than 1.19 in ``limit`` of all
+    copies. An exact top would send the best ``limit`` rows of every partition through one task.
+    """
+    band = F.floor(4 * F.log2(copies))
+    for number, rows in sorted(stored.groupBy(band).count().collect(), reverse=True):
+        if (limit := limit - rows) < 0:
+            return stored.filter(band > number)
+    return stored
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, key: str, how: str = "left", copies: str = "copies"
 ) -> DataFrame:
@@ -30,10 +43,10 @@ def join_around_hot_keys(
 ) -> DataFrame:
     """Join stored ``rows`` to a narrow, stored table with one row per key, which is never null.
 
-    The table's ``copies`` column counts the rows of each key. Its ``HOT_KEYS`` most frequent keys
-    are broadcast, and their rows bypass the shuffle. No key in the shuffle can then hold more than
-    one in ``HOT_KEYS`` of the rows.
+    The table's ``copies`` column counts the rows of each key. Up to ``HOT_KEYS`` of the most
+    frequent keys are broadcast, and their rows bypass the shuffle. No key in the shuffle can then
+    hold much more than one in ``HOT_KEYS`` of the rows.
     """
-    hot = F.broadcast(materialise(table.orderBy(F.desc(copies), key).limit(HOT_KEYS)))
+    hot = F.broadcast(materialise(most_frequent(table, HOT_KEYS, copies)))
     others = rows.join(hot, key, "left_anti").join(table, key, how)
     return rows.join(hot, key).unionByName(others)

@@ -33,7 +33,7 @@ from fadeline.llm.batches import (
     whole_groups,
 )
 from fadeline.llm.corpus import DOCUMENT, DOCUMENT_FIELDS, Corpus, require, text_of
-from fadeline.llm.joins import look_up, measured
+from fadeline.llm.joins import look_up, measured, most_frequent
 from fadeline.llm.line_sets import line_sets
 from fadeline.llm.parcels import PARCELS, pack, unpack
 from fadeline.llm.set_filters import JaccardFilters
@@ -42,7 +42,7 @@ from fadeline.workspace import materialise
 
 # The postings of a more frequent token are divided into cells of about this many.
 CELL_POSTINGS = 8192
-# So many tokens can be divided. Any other has less than that share of the postings, and one cell.
+# So many tokens can be divided. Any other has one cell, with at most about that share of postings.
 _DIVIDED_TOKENS = 1_000_000
 
 _LINE = (*DOCUMENT, "line")
@@ -128,7 +128,7 @@ class _Join:
         tokens = lines.filter(F.col("set") % one_in == 0).select(F.explode("prefix").alias("token"))
         cells = F.ceil(F.count("*") * one_in / CELL_POSTINGS).alias("cells")
         crowded = tokens.groupBy("token").agg(cells).filter("cells > 1")
-        return materialise(crowded.orderBy(F.desc("cells"), "token").limit(_DIVIDED_TOKENS))
+        return most_frequent(materialise(crowded), _DIVIDED_TOKENS, "cells")
 
     def _best_candidates(self, lines: DataFrame, crowded: DataFrame) -> DataFrame:
         """Per line, its closest candidate within its cells, and whether there are others."""

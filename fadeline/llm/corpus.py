@@ -2,13 +2,14 @@
 
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fadeline.errors import BadInputError, MissingColumnsError
-from fadeline.llm.joins import measured
+from fadeline.llm.joins import fits_broadcast
+from fadeline.llm.sieve import sift
 from fadeline.workspace import materialise
 
 # Together these columns identify a document, and sort documents from earliest to latest.
@@ -71,14 +72,26 @@ class Corpus:
 
     def texts_with(self, notes: DataFrame) -> DataFrame:
         """The texts of the documents that have a row in ``notes``, with that row."""
-        return self.texts().join(measured(materialise(notes)), list(DOCUMENT))
+        notes = materialise(notes)
+        if fits_broadcast(notes):
+            return self.texts().join(F.broadcast(notes), list(DOCUMENT))
+        noted, _ = self._sifted(notes)
+        return replace(self, docs=noted).texts().join(notes, list(DOCUMENT))
 
     def annotated(
         self, notes: DataFrame, use: Callable[[DataFrame, Column], DataFrame]
     ) -> DataFrame:
         """Call ``use`` with all input rows and a struct of their row in ``notes``, if any."""
-        name = spare_name()
-        packed = measured(materialise(notes)).select(F.struct("*").alias(name))
-        note = F.col(name)
-        joined = self.docs.join(packed, (self.doc == note.doc) & (self.tie == note.tie), "left")
+        name, notes = spare_name(), materialise(notes)
+        packed, note = notes.select(F.struct("*").alias(name)), F.col(name)
+        same = (self.doc == note.doc) & (self.tie == note.tie)
+        if fits_broadcast(notes):
+            joined = self.docs.join(F.broadcast(packed), same, "left")
+        else:
+            noted, rest = self._sifted(notes)
+            joined = noted.join(packed, same, "left").union(rest.withColumn(name, F.lit(None)))
         return use(joined, note).drop(name)
+
+    def _sifted(self, notes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have a note, which have to be shuffled to meet it, and the rest."""
+        return sift(self.docs, (self.doc, self.tie), notes.select(*DOCUMENT), spare_name())

@@ -10,9 +10,14 @@ BROADCAST_BYTES = 32 * 2**20
 HOT_KEYS = 10_000
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table measures at most ``BROADCAST_BYTES``."""
+    return table_bytes(stored) <= BROADCAST_BYTES
+
+
 def measured(stored: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if it is measured to fit; otherwise it is shuffled."""
-    return F.broadcast(stored) if table_bytes(stored) <= BROADCAST_BYTES else stored
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
 def most_frequent(stored: DataFrame, limit: int, copies: str = "copies") -> DataFrame:
@@ -33,7 +38,7 @@ def look_up(
 ) -> DataFrame:
     """``join_around_hot_keys``, unless the whole table is measured to fit a broadcast."""
     table = materialise(table)
-    if table_bytes(table) <= BROADCAST_BYTES:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     return join_around_hot_keys(rows, table, key, how, copies)
 

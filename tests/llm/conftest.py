@@ -9,6 +9,7 @@ from fadeline.llm import (
     line_dedup,
     line_sets,
     mixing,
+    sieve,
     simhash,
     substrings,
 )
@@ -64,6 +65,7 @@ def as_if_large(spark, monkeypatch):
         (line_dedup, "CELL_POSTINGS"): 8,
         (line_sets, "RARITY_COUNTERS"): 256,
         (mixing, "FEW_CELLS"): 0,
+        (sieve, "PAGES"): 2,
         (simhash, "CROWDED_BUCKET"): 2,
         (substrings, "CROWDED_ANCHOR"): 12,
         (substrings, "SHARD_PASSAGES"): 40,

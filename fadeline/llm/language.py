@@ -18,7 +18,8 @@ from fadeline.workspace import materialise
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
-_LEVEL = 3
+# Lower levels search too hastily to find a short text's few matches in a dictionary.
+_LEVEL = 5
 # Texts are compressed in blocks, since a long text would otherwise become its own dictionary.
 _BLOCK_BYTES = 4096
 _ASCII_NON_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())

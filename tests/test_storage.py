@@ -40,6 +40,33 @@ def test_upserts_and_deletes_survive_the_merging_of_parts(spark, table, tmp_path
     assert len(stored.latest().notes["parts"][1:]) == 2
 
 
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_parts_that_outgrow_the_base_are_folded_into_it(
+    spark, table, tmp_path, monkeypatch, bucketed
+):
+    monkeypatch.setattr(upserts, "MERGE_PARTS", 2)
+    monkeypatch.setattr(upserts, "FOLD_ROWS", 1)
+    stored = upserts.UpsertTable(spark, str(tmp_path), ["battery_id"], ["sent"], bucketed)
+    steps = [[(name, 1) for name in "abcdef"], [("a", 2)], [("b", 0)], [("c", 9)], [("g", 1)]]
+    counts = []
+    for changes in [*steps, [("c", 5)]]:
+        stored.upsert(table("battery_id string, sent int", changes), F.col("sent") == 9)
+        counts.append(len(stored.latest().notes["parts"]))
+    assert counts == [1, 2, 2, 3, 1, 2]
+    assert rows_of(stored.read()) == [("a", 2), *((name, 1) for name in "bdefg")]
+    assert rows_of(stored.read(as_of=1)) == steps[0]
+    assert rows_of(stored.changes_since(3)) == [("c", 9, True), ("g", 1, False)]
+
+
+def test_recent_changes_are_read_without_opening_older_parts(spark, tmp_path):
+    stored = upserts.UpsertTable(spark, str(tmp_path), ["id"])
+    for start in (0, 10, 20):
+        stored.upsert(spark.range(start, start + 2))
+    assert damage_files(tmp_path, "v00000[12]-*/generation-0") >= 2
+    assert rows_of(stored.changes_since(2)) == [(20, False), (21, False)]
+    assert rows_of(stored.changes_since(3)) == []
+
+
 def test_precedence_outranks_the_order_of_upserts(spark, table, tmp_path):
     stored = upserts.UpsertTable(spark, str(tmp_path), ["key"], precedence=["sent"])
     for sent in (2, 3, 1):

@@ -40,7 +40,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item. Null and empty texts contain none."""
+    """Drop the documents with a benchmark item or a passage of one. Null and empty texts stay."""
     return drop_contaminated(docs.select(COLUMNS), read_table(spark, sf_dir, "benchmark"))
 
 

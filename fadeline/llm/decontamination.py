@@ -1,8 +1,9 @@
-"""Finding benchmark items in documents, verbatim or with a few words changed.
+"""Finding benchmark items in documents, whole or in part, verbatim or with a few words changed.
 
-An item that may differ by ``k`` word edits is cut into ``k + 1`` pieces, of which any such copy
+The *passages* searched for are each item, its longer lines and all its windows of a fixed length.
+A passage that may differ by ``k`` word edits has ``k + 1`` separate pieces, of which any such copy
 must contain one unchanged. Exact hits of pieces mark the only stretches of a document that can hold
-the item, and Myers' bit-parallel algorithm measures the edit distance there.
+the passage, and Myers' bit-parallel algorithm measures the edit distance there.
 """
 
 import math
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fadeline.llm.arrays import offsets_of, owners_of, ranges
+from fadeline.llm.arrays import counted, offsets_of, owners_of, ranges
 from fadeline.llm.batches import LARGE_CHUNK_BYTES, Columns, map_batches, picked, text_chunks
 from fadeline.llm.corpus import DOCUMENT, DOCUMENT_FIELDS, Corpus, require, text_of
 from fadeline.llm.words import Words, gram_hashes
@@ -26,21 +27,31 @@ from fadeline.workspace import materialise
 
 # The benchmark is broadcast about this much at a time, and the corpus is read once per block.
 BLOCK_BYTES = 16 * 2**20
+# So many words in a row give an item away, as does a whole line of at least LINE_WORDS. Shorter
+# excerpts also occur in unrelated text.
+WINDOW_WORDS = 13
+LINE_WORDS = 8
 
 _UNSPACED_LETTER = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])"
 _SEPARATORS = r"[^\pL\pN\pM]+"
 
+# Where a passage begins and ends among the words of a block of items.
+_Passage = tuple[int, int]
+
 
 def find_contamination(docs: DataFrame, items: DataFrame, error_rate: float = 0.2) -> DataFrame:
     """Add which benchmark ``items`` (``item_id``, ``text``) each document contains.
 
-    A document contains an item of ``n`` words if some stretch of it is within
-    ``floor(error_rate * n)`` inserted, deleted or replaced words of the item. Words here are runs
-    of letters and digits in lower case; in scripts without spaces each character is one.
+    A document contains an item if it contains one of its passages: the whole item, any
+    ``WINDOW_WORDS`` words in a row, or a line of at least ``LINE_WORDS`` words. It contains a
+    passage of ``n`` words if some stretch of it is within ``floor(error_rate * n)`` inserted,
+    deleted or replaced words of the passage. Words here are runs of letters and digits in lower
+    case; in scripts without spaces each character is one.
 
-    ``item_ids`` lists the items found, in order, ``edits`` the least distance to each, and
-    ``contaminated`` says whether there are any. Documents and items that are null or have no word
-    match nothing. Items that share an id, or have a null one, are reported once under that id.
+    ``item_ids`` lists the items found, in order, and ``contaminated`` says whether there are any.
+    ``edits`` has the least distance to each: to the whole item if that is found, and otherwise to
+    the closest passage found. Documents and items that are null or have no word match nothing.
+    Items that share an id, or have a null one, are reported once under that id.
     """
     corpus = Corpus.of(docs)
     closest = _matches(corpus, items, error_rate).groupBy(*DOCUMENT, "item_id").min("edits")
@@ -97,15 +108,17 @@ def _matches(corpus: Corpus, items: DataFrame, error_rate: float) -> DataFrame:
 
 
 def _scan(corpus: Corpus, items: pa.Table, rate: Fraction) -> DataFrame:
-    hashes, offsets = _plain_words(items["text"].combine_chunks())
+    lines = pc.split_pattern(items["text"].combine_chunks(), "\n")
+    hashes, line_offsets = _plain_words(lines.flatten())
+    offsets = line_offsets[offsets_of(lines.value_lengths().to_numpy())]
     ids = items["item_id"].combine_chunks()
-    block = corpus.docs.sparkSession.sparkContext.broadcast((ids, hashes, offsets))
+    block = corpus.docs.sparkSession.sparkContext.broadcast((ids, hashes, offsets, line_offsets))
 
     def item_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         item_ids, *words = block.value
-        pieces = _Pieces(*words, rate)
+        passages = _Passages(*words, rate)
         for chunk in text_chunks(batches, LARGE_CHUNK_BYTES):
-            found = list(pieces.matches(*_plain_words(chunk["text"])))
+            found = list(passages.matches(*_plain_words(chunk["text"])))
             rows, numbers, edits = np.array(found, np.int64).reshape(-1, 3).T
             yield picked(chunk, DOCUMENT, rows) | {
                 "item_id": item_ids.take(numbers),
@@ -130,44 +143,104 @@ def _plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, offsets_of(counts)[written.offsets]
 
 
-class _Pieces:
-    """The pieces of a block of items, in one table for each length of piece."""
-
-    def __init__(self, hashes: np.ndarray, offsets: np.ndarray, rate: Fraction):
-        self._hashes, self._offsets = hashes, offsets
-        sizes = np.diff(offsets)
-        self._budgets = sizes * rate.numerator // rate.denominator
-        counts = np.where(sizes > 0, self._budgets + 1, 0)
-        item = owners_of(counts)
+class _Passages:
+    """The passages of a block of items, and the pieces by which they are found.
+
+    Windows overlap, so they share their pieces: one of the same length starts at every word.
+    """
+
+    def __init__(
+        self, hashes: np.ndarray, offsets: np.ndarray, line_offsets: np.ndarray, rate: Fraction
+    ):
+        self._hashes, self._offsets, self._rate = hashes, offsets, rate
+        spans = np.concatenate([_spans(offsets, 1), _spans(line_offsets, LINE_WORDS)])
+        self._begins, self._ends = np.unique(spans, axis=0).T
+        sizes = self._ends - self._begins
+        counts = self._budget(sizes) + 1
+        self._owners = owner = owners_of(counts)
         number = ranges(np.zeros_like(counts), counts)
-        start, end = ((number + edge) * sizes[item] // counts[item] for edge in (0, 1))
-        pieces = pd.DataFrame({"item": item, "start": start, "length": end - start})
-        self._tables = {}
-        for length, table in pieces.groupby("length"):
-            keys = gram_hashes(hashes, length)[offsets[table["item"]] + table["start"]]
-            self._tables[length] = pd.Index(keys).unique(), table.set_index(keys)
+        self._skips, stops = ((number + edge) * sizes[owner] // counts[owner] for edge in (0, 1))
+        self._pieces = _Pieces(hashes, self._begins[owner] + self._skips, stops - self._skips)
+
+        count = self._budget(WINDOW_WORDS) + 1
+        length = WINDOW_WORDS // count
+        self._window_skips = range(0, count * length, length)
+        self._window_pieces = _Pieces(hashes, np.arange(len(hashes)), np.full(len(hashes), length))
 
     def matches(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The text, item and distance of every stretch that is within the item's budget."""
-        for (row, item), origins in self._hits(hashes, offsets).items():
-            pattern = self._hashes[self._offsets[item] : self._offsets[item + 1]].tolist()
-            budget = int(self._budgets[item])
-            for start, end in _stretches(origins, budget, len(pattern) + budget):
-                stretch = hashes[max(start, offsets[row]) : min(end, offsets[row + 1])]
-                if (edits := least_edits(pattern, stretch.tolist())) <= budget:
-                    yield row, item, edits
-
-    def _hits(self, hashes: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], set[int]]:
-        """By text and item, where the item would start if it went on as the piece that hit."""
-        hits = defaultdict(set)
-        for length, (keys, table) in self._tables.items():
-            grams = gram_hashes(hashes, length)
-            at = np.flatnonzero(keys.get_indexer(grams) >= 0)
+        """The text, item and distance of every item that has a passage in a text."""
+        for (row, item), origins in self._origins(hashes, offsets).items():
+            text = hashes[offsets[row] : offsets[row + 1]]
+            whole = tuple(self._offsets[item : item + 2].tolist())
+            edits = self._closest(text, {whole: origins.pop(whole, set())})
+            if edits is not None or (edits := self._closest(text, origins)) is not None:
+                yield row, item, edits
+
+    def _budget(self, words: int | np.ndarray) -> int | np.ndarray:
+        return words * self._rate.numerator // self._rate.denominator
+
+    def _closest(self, text: np.ndarray, origins: dict[_Passage, set[int]]) -> int | None:
+        """The least distance of the passages that are within their budgets, if any is."""
+        found = []
+        for (begin, end), places in origins.items():
+            budget = self._budget(end - begin)
+            for start, stop in _stretches(places, budget, end - begin + budget):
+                stretch = text[max(start, 0) : stop]
+                edits = least_edits(self._hashes[begin:end].tolist(), stretch.tolist())
+                if edits == 0:
+                    return 0
+                if edits <= budget:
+                    found.append(edits)
+        return min(found, default=None)
+
+    def _origins(
+        self, hashes: np.ndarray, offsets: np.ndarray
+    ) -> dict[tuple[int, int], dict[_Passage, set[int]]]:
+        """By text and item, where each passage would start if it went on as the piece that hit."""
+        origins = defaultdict(lambda: defaultdict(set))
+        for at, skips, begins, ends in self._hits(hashes):
             rows = np.searchsorted(offsets, at, "right") - 1
-            found = pd.DataFrame({"at": at, "row": rows}, grams[at]).join(table, how="inner")
-            for row, item, origin in zip(found["row"], found["item"], found["at"] - found["start"]):
-                hits[row, item].add(origin)
-        return hits
+            items = np.searchsorted(self._offsets, begins, "right") - 1
+            hits = np.stack([rows, items, begins, ends, at - skips - offsets[rows]], axis=1)
+            within_item = (begins >= 0) & (ends <= self._offsets[items + 1])
+            for row, item, begin, end, origin in hits[within_item].tolist():
+                origins[row, item][begin, end].add(origin)
+        return origins
+
+    def _hits(self, hashes: np.ndarray) -> Iterator[tuple]:
+        """Where pieces occur, how far into their passages they lie, and those passages' bounds."""
+        for at, pieces in self._pieces.hits(hashes):
+            owners = self._owners[pieces]
+            yield at, self._skips[pieces], self._begins[owners], self._ends[owners]
+        for at, starts in self._window_pieces.hits(hashes):
+            for skip in self._window_skips:
+                yield at, skip, starts - skip, starts - skip + WINDOW_WORDS
+
+
+class _Pieces:
+    """Numbered runs of words, in one table for each length."""
+
+    def __init__(self, hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
+        self._tables = {}
+        for length in np.unique(lengths).tolist():
+            numbers = np.flatnonzero(lengths == length)
+            keys = gram_hashes(hashes, length)[starts[numbers]]
+            distinct, counts = counted(keys)
+            self._tables[length] = pd.Index(distinct), offsets_of(counts), numbers[keys.argsort()]
+
+    def hits(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The places among the words where a piece occurs, and the numbers of those pieces."""
+        for length, (keys, offsets, numbers) in self._tables.items():
+            slots = keys.get_indexer(gram_hashes(hashes, length))
+            at = np.flatnonzero(slots >= 0)
+            firsts = offsets[slots[at]]
+            counts = offsets[slots[at] + 1] - firsts
+            yield np.repeat(at, counts), numbers[ranges(firsts, counts)]
+
+
+def _spans(offsets: np.ndarray, least: int) -> np.ndarray:
+    """The start and end of each sequence that has at least so many elements."""
+    return np.stack([offsets[:-1], offsets[1:]], axis=1)[np.diff(offsets) >= least]
 
 
 def _stretches(origins: set[int], before: int, after: int) -> list[tuple[int, int]]:

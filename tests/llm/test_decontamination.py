@@ -2,27 +2,45 @@ import re
 from collections import Counter
 from random import Random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from fadeline.llm import queries
 from fadeline.llm.decontamination import drop_contaminated, find_contamination, least_edits
 from tests.llm import brute_force
 from tests.llm.brute_force import bag
 
 
-def expected_matches(text, items):
-    words = re.findall(r"[^\W_]+", (text or "").lower())
+def plain_words(text):
+    return re.findall(r"[^\W_]+", (text or "").lower())
+
+
+def expected_matches(text, items, percent=20):
+    words = plain_words(text)
     supply, found = Counter(words), {}
+
+    def distances(patterns):
+        for pattern in patterns:
+            budget = len(pattern) * percent // 100
+            if pattern and sum(word not in supply for word in pattern) <= budget:
+                if (edits := brute_force.least_edits(pattern, words)) <= budget:
+                    yield edits
+
     for item_id, item in items:
-        pattern = re.findall(r"[^\W_]+", (item or "").lower())
-        budget = len(pattern) // 5
-        if pattern and sum(word not in supply for word in pattern) <= budget:
-            if (edits := brute_force.least_edits(pattern, words)) <= budget:
-                found[item_id] = edits
+        whole = plain_words(item)
+        windows = [whole[at : at + 13] for at in range(len(whole) - 12)]
+        lines = [line for line in map(plain_words, (item or "").split("\n")) if len(line) >= 8]
+        if edits := list(distances([whole])) or list(distances(windows + lines)):
+            found[item_id] = min(edits)
     return frozenset(found.items())
 
 
+def numbered_words(stem, start, stop):
+    return " ".join(f"{stem}{number}" for number in range(start, stop))
+
+
 def found_matches(result):
     rows = result.collect()
     assert all(row.contaminated == bool(row.item_ids) for row in rows)
@@ -59,6 +77,53 @@ def test_case_punctuation_and_distance_from_the_start_hide_nothing(documents, ta
     ]
 
 
+def test_every_window_of_an_item_is_found_but_none_across_items(documents, table):
+    items = [(1, numbered_words("w", 0, 40)), (2, numbered_words("w", 40, 80))]
+    windows = [f"before {numbered_words('w', at, at + 13)} after" for at in range(28)]
+    clean = [numbered_words("w", 5, 15), numbered_words("w", 33, 47)]
+    clean += [f"{numbered_words('w', 73, 80)} {numbered_words('w', 0, 7)}"]
+    docs = documents(windows + clean)
+    result = find_contamination(docs, table("item_id long, text string", items))
+    assert found_matches(result) == bag(enumerate([frozenset({(1, 0)})] * 28 + [frozenset()] * 3))
+
+
+@pytest.mark.parametrize("percent", [0, 20, 35])
+def test_edited_excerpts_match_brute_force(documents, table, percent):
+    # The items and their corrupted excerpts are made up for the test.
+    random = Random(13)
+
+    def line():
+        return " ".join(random.choices("abcdefgh", k=random.randint(0, 15)))
+
+    items = [(n, "\n".join(line() for _ in range(random.randint(1, 4)))) for n in range(12)]
+    texts = []
+    for _, item in items * 6:
+        words = item.split()[random.randint(0, 8) :][: random.randint(8, 40)]
+        for _ in range(random.randint(0, 4)):
+            at = random.randint(0, len(words))
+            words[at : at + random.randint(0, 1)] = ["x"] * random.randint(0, 1)
+        texts.append(" ".join(words))
+    benchmark = table("item_id long, text string", items)
+    result = find_contamination(documents(texts), benchmark, percent / 100)
+    expected = [expected_matches(text, items, percent) for text in texts]
+    assert any(expected) and found_matches(result) == bag(enumerate(expected))
+
+
+def test_items_that_lost_their_inner_lines_to_line_dedup_are_dropped(
+    spark, documents, table, tmp_path
+):
+    first, inner, last = (numbered_words("w", *span) for span in [(0, 8), (8, 30), (30, 34)])
+    item, folder = f"{first}\n{inner}\n{last}", str(tmp_path)
+    table("item_id long, text string", [(1, item)]).write.parquet(f"{folder}/benchmark.parquet")
+    texts = [f"{numbered_words(own, 0, 20)} {item} {numbered_words(own, 20, 40)}" for own in "ab"]
+    texts += [f"{numbered_words('c', 0, 20)} {last}"]
+    docs = documents(texts, lang=["en"] * 3, source=["web"] * 3, n_chars=list(map(len, texts)))
+    trimmed = corpus_pipeline.line_dedup(spark, docs, folder)
+    assert sorted(trimmed.collect())[1].text == texts[1].replace(f"{inner}\n", "")
+    kept = corpus_pipeline.decontamination(spark, trimmed, folder)
+    assert [row.doc_id for row in kept.collect()] == [2]
+
+
 @given(st.text("abc", min_size=1, max_size=80), st.text("abc", max_size=100))
 @settings(deadline=None, database=None)
 def test_bit_parallel_distance(pattern, text):

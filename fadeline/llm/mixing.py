@@ -5,7 +5,8 @@ scales the cells' sampling probabilities to one margin after another until they
 each document is drawn with the probability of its cell. Only DataFrame functions are used.
 """
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +20,8 @@ from fadeline.workspace import materialise, store
 
 # So many cells are raked in one task without any shuffle; more are raked by aggregates and joins.
 FEW_CELLS = 100_000
+# The share of the tokens that a mix takes unless it is given another size.
+DEFAULT_SHARE = 0.55
 
 _MAX_SWEEPS = 1000
 _SWEEPS_PER_CHECK = 4
@@ -47,8 +50,9 @@ def mix(
     docs: DataFrame,
     targets: Mapping[str, Target],
     tokens: str = "n_tokens",
-    fill: float = 0.8,
+    fill: float | None = None,
     seed: int = 42,
+    share: float = DEFAULT_SHARE,
 ) -> DataFrame:
     """Add each row's calibrated ``probability``, and whether it is ``sampled``.
 
@@ -58,7 +62,7 @@ def mix(
     """
     key, copies, chance = spare_name(), spare_name(), spare_name()
     cell = F.xxhash64(F.to_json(F.struct(*targets)))
-    cells = rake(docs, targets, tokens, fill).select(cell, "cell_rows", "probability")
+    cells = rake(docs, targets, tokens, fill, share=share).select(cell, "cell_rows", "probability")
     joined = look_up(
         docs.withColumn(key, cell), cells.toDF(key, copies, chance), key, copies=copies
     )
@@ -71,8 +75,9 @@ def rake(
     docs: DataFrame,
     targets: Mapping[str, Target],
     tokens: str = "n_tokens",
-    fill: float = 0.8,
+    fill: float | None = None,
     tolerance: float = 1e-4,
+    share: float = DEFAULT_SHARE,
 ) -> DataFrame:
     """One row per cell, with ``cell_rows``, ``cell_tokens`` and the ``probability`` of a draw.
 
@@ -81,25 +86,32 @@ def rake(
     makes them equal, and 0.5 lies between. Null is a value like any other, and weights of values
     that do not occur are ignored.
 
-    Nothing is repeated, so the scarcest value limits the size of the mix. The mix takes ``fill`` of
-    that limit, and probabilities are trimmed at 1. Raking ends once they move by less than
-    ``tolerance`` of the mix. Targets that contradict each other end in a compromise that favours
-    the last column.
+    The mix takes ``share`` of all tokens, not counting those of values without weight. Nothing is
+    repeated, so a value that is too scarce for its target is taken whole, and the other values of
+    its column make up the rest in proportion to their weights. Give ``fill`` instead if the targets
+    matter more than the size: the scarcest value then limits the mix, which takes ``fill`` of that
+    limit, however little that is.
+
+    Probabilities are trimmed at 1, and raking ends once they move by less than ``tolerance`` of the
+    mix. Targets that contradict each other end in a compromise that favours the last column.
     """
-    require(0 < fill <= 1, "fill must be above 0 and at most 1")
+    require(0 < share <= 1, "share must be above 0 and at most 1")
+    require(fill is None or 0 < fill <= 1, "fill must be above 0 and at most 1")
     require(bool(targets), "at least one column needs a target")
     margins = [f"margin_{number}" for number in range(len(targets))]
     size = F.sum(F.greatest(F.col(tokens), F.lit(0)))
     cells = docs.groupBy(*targets).agg(F.count("*"), size)
     cells = materialise(cells.toDF(*margins, "rows", "tokens"))
     few = cells.count() <= FEW_CELLS
-    cells = _with_goals(cells, dict(zip(margins, targets.values())), fill, few)
+    cells = _with_goals(cells, dict(zip(margins, targets.values())), share, fill, few)
 
     for _ in range(_MAX_SWEEPS // _SWEEPS_PER_CHECK):
         cells = cells.withColumn("before", F.col("probability"))
         for margin in margins * _SWEEPS_PER_CHECK:
             cells = _with_total(cells, margin, F.col("tokens") * F.col("probability"), few)
             scaled = f"least(probability * nvl(try_divide({margin}_goal, total), 0), 1)"
+            # Scaling would only creep towards 1. The sign leaves excluded cells at 0.
+            scaled = f"if({margin}_whole, sign(probability), {scaled})"
             cells = cells.withColumn("probability", F.expr(scaled)).drop("total")
         cells = materialise(cells)
         moved = "try_divide(sum(tokens * abs(probability - before)), sum(tokens * probability))"
@@ -110,25 +122,55 @@ def rake(
 
 
 def _with_goals(
-    cells: DataFrame, targets: Mapping[str, Target], fill: float, few: bool
+    cells: DataFrame, targets: Mapping[str, Target], share: float, fill: float | None, few: bool
 ) -> DataFrame:
-    """Add, for each margin, the tokens that the mix should take from the cell's value."""
-    figures = []
+    """Add, for each margin, the tokens to take from the cell's value, and whether that is all."""
     for margin, target in targets.items():
         cells = _with_total(cells, margin, F.col("tokens"), few)
         weight = F.when(F.col("total") > 0, _weight(margin, target)).otherwise(0.0)
-        cells = cells.withColumn(f"{margin}_weight", weight)
+        cells = cells.withColumn(f"{margin}_weight", weight).drop("total")
+    wanted = " AND ".join(f"{margin}_weight > 0" for margin in targets)
+    cells = cells.withColumn("usable", F.expr(f"if({wanted}, tokens, 0)"))
+    limits = []
+    for margin in targets:
+        cells = _with_total(cells, margin, F.col("usable"), few)
         cells = cells.withColumnRenamed("total", f"{margin}_supply")
-        all_weight = f"sum({margin}_weight * try_divide(tokens, {margin}_supply))"
-        figures += all_weight, f"{all_weight} * min(try_divide({margin}_supply, {margin}_weight))"
+        scarcest = f"min(try_divide(nullif({margin}_supply, 0), {margin}_weight))"
+        limits.append(f"sum({_cell_weight(margin)}) * {scarcest}")
     cells = materialise(cells)
-    supply, *figures = (value or 0 for value in cells.selectExpr("sum(tokens)", *figures).first())
-    budget = fill * min(figures[1::2])
-    goals = {
-        f"{margin}_goal": F.col(f"{margin}_weight") * (budget and budget / all_weight)
-        for margin, all_weight in zip(targets, figures[::2])
-    }
-    return cells.withColumns(goals | {"probability": F.lit(budget / max(supply, 1))})
+    supply, *limits = (value or 0 for value in cells.selectExpr("sum(usable)", *limits).first())
+    budget = share * supply if fill is None else fill * min(limits)
+    goals = {"probability": F.lit(budget / max(supply, 1))}
+    for margin, level in zip(targets, _levels(cells, list(targets), budget)):
+        goal, held = F.col(f"{margin}_weight") * level, F.col(f"{margin}_supply")
+        goals[f"{margin}_goal"] = F.least(goal, held)
+        goals[f"{margin}_whole"] = (goal >= held) & (held > 0)
+    return cells.withColumns(goals)
+
+
+def _levels(cells: DataFrame, margins: Sequence[str], budget: float) -> Sequence[float]:
+    """For each margin, the tokens per unit of weight at which its values supply ``budget``.
+
+    Each step shares out what the exhausted values lack among the others, until no more run out.
+    """
+
+    def next_level(margin: str, level: float) -> Column:
+        exhausted = F.col(f"{margin}_supply") <= F.col(f"{margin}_weight") * level
+        rest = budget - F.sum(F.when(exhausted, F.col("usable")).otherwise(0))
+        weight = F.sum(F.when(~exhausted, F.expr(_cell_weight(margin))))
+        return F.greatest(F.try_divide(rest, weight), F.lit(level))
+
+    levels = [0.0] * len(margins)
+    while True:
+        raised = cells.select(*map(next_level, margins, levels)).first()
+        if all(map(math.isclose, raised, levels)):
+            return raised
+        levels = raised
+
+
+def _cell_weight(margin: str) -> str:
+    """The cell's part of its value's weight, so that a sum over cells counts each value once."""
+    return f"{margin}_weight * try_divide(usable, {margin}_supply)"
 
 
 def _weight(margin: str, target: Target) -> Column:

@@ -67,6 +67,33 @@ def test_contradictions_favour_the_last_margin_and_unlisted_values_get_nothing(t
     assert [row.probability for row in sorted(mixed.collect())] == pytest.approx([1, 0.25, 0, 1])
 
 
+@pytest.mark.parametrize("stray", [("one-off", "x"), ("a", None)])
+def test_a_stray_value_is_taken_whole_and_does_not_shrink_the_mix(table, stray):
+    rows = [(0, "a", "x", 600_000), (1, "a", "y", 200_000), (2, "b", "x", 150_000)]
+    rows += [(3, "b", "y", 150_000), (4, *stray, 100)]
+    mixed = sorted(mix(table(CELLS, rows), {"lang": 0.7, "source": 0.5}).collect())
+    taken = sum(row.n_tokens * row.probability for row in mixed)
+    assert taken / sum(row.n_tokens for row in mixed) == pytest.approx(0.55, abs=1e-3)
+    assert mixed[4].probability == pytest.approx(1, abs=1e-3)
+
+
+@pytest.mark.parametrize("route", ["few cells", "many cells"])
+def test_what_scarce_values_lack_is_shared_out_by_weight(table, request, route):
+    if route == "many cells":
+        request.getfixturevalue("as_if_large")
+    supply = {"a": 10, "b": 210, "c": 780, "d": 1000, "unlisted": 500}
+    docs = table(CELLS, [(n, source, "x", supply[source]) for n, source in enumerate(supply)])
+    mixed = mix(docs, {"source": {"a": 1, "b": 1, "c": 1, "d": 2}}, share=0.5)
+    found = [row.probability for row in sorted(mixed.collect())]
+    assert found == pytest.approx([1, 1, 260 / 780, 520 / 1000, 0])
+
+
+def test_a_share_of_one_takes_all_but_the_unlisted_values(table):
+    docs = table(CELLS, [(0, "a", "x", 900), (1, "b", "y", 30), (2, "c", "y", 70)])
+    mixed = mix(docs, {"source": {"a": 1, "b": 1}, "lang": 0.0}, share=1)
+    assert [row.probability for row in sorted(mixed.collect())] == pytest.approx([1, 1, 0])
+
+
 def test_odd_documents_are_mixed_without_python(spark, folder, rows, capsys):
     mixed = queries.source_mix(spark, folder).collect()
     expected = [(r["doc_id"], r["source"], r["lang"], len(words_of(r["text"]))) for r in rows]

@@ -1,6 +1,7 @@
 """A distributed nearest-neighbour join over rows that carry a numeric ``vector``."""
 
-from fadeline.neighbours import block
+from fadeline.neighbours import block, visits
 from fadeline.shipping import ship_with_tasks
 
 ship_with_tasks(block)
+ship_with_tasks(visits)

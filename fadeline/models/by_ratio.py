@@ -1,24 +1,30 @@
 """Tuning and evaluating the neighbour model at any number of end-of-life ratios at once.
 
-A ratio changes the labels but not the features. Neighbours are therefore found once, and each
-carries its label as a short list of steps over the sorted ratios.
+A ratio changes the labels but not the features. Neighbours are therefore found once. Their labels
+follow from their battery's end of life, a short list of steps over the sorted ratios. The steps are
+looked up after the search, and travel through it only if there are too many to broadcast.
 """
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fadeline.functions.weighting import mean_vote, votes
-from fadeline.models import tuning
+from fadeline.models import stepped, tuning
 from fadeline.models.evaluation import metrics, with_residuals
 from fadeline.models.knn import NeighbourModel
+from fadeline.operators import joins
 from fadeline.operators.balancing import look_up
 from fadeline.operators.ratios import Ratios
+from fadeline.operators.reshape import small_table
 from fadeline.operators.splitting import Split
 from fadeline.schema import KEY, LABEL
+from fadeline.shipping import ship_with_tasks
 from fadeline.workspace import materialise
 
+ship_with_tasks(stepped)
+
 _LEADERS = 12
 _SETTINGS = ("k", "weights", "metric")
 
@@ -34,19 +40,23 @@ class RatioRuns:
 
 def run_at_ratios(split: Split, ratios: Ratios) -> RatioRuns:
     """Relabel, search, refit and test at each ratio. Too few rows to tune give empty tables."""
-    rows, grid = _with_label_steps(split.rows, ratios), tuning.grid_for(split.train_rows)
+    rows, steps, carry = _with_steps(split.rows, ratios)
     train, test = rows.filter("fold IS NOT NULL"), rows.filter("fold IS NULL")
-    found = tuning.neighbours_for(grid, tuning.fold_models(train, split.folds), train)
-    scores = materialise(tuning.score_neighbours(_at_each_slot(found, ratios), grid, ["slot"]))
+
+    def voting(grid: tuning.Grid) -> stepped.Voting:
+        return stepped.Voting({n: astuple(each) for n, each in grid.items()}, ratios.count, steps)
+
+    grid = tuning.grid_for(split.train_rows)
+    found = tuning.neighbours_for(grid, tuning.fold_models(train, split.folds), train, carry)
+    scores = materialise(_fold_scores(found.mapInArrow(voting(grid).errors, stepped.ERRORS), grid))
     winners = materialise(tuning.winners(scores, ["slot"]).join(ratios.table, "slot"))
 
-    found = _at_each_slot(tuning.neighbours_for(grid, NeighbourModel.fit(train), test), ratios)
-    chosen = look_up(found, winners, ["slot", "metric"], F.xxhash64(*KEY))
-    predictions = materialise(
-        chosen.withColumns(votes(F.col("weights"))).select(
-            "ratio", *KEY, F.col(LABEL).alias("actual_rul"), mean_vote("k").alias("predicted_rul")
-        )
-    )
+    winning = {n: grid[n] for (n,) in winners.select("candidate_id").distinct().collect()} or grid
+    found = tuning.neighbours_for(winning, NeighbourModel.fit(train), test, carry)
+    found = found.withColumn("fold", F.lit(0))
+    voted = found.mapInArrow(voting(winning).predictions, stepped.PREDICTIONS)
+    chosen = look_up(voted, winners, ["slot", "candidate_id"], F.xxhash64(*KEY))
+    predictions = materialise(chosen.select("ratio", *KEY, "actual_rul", "predicted_rul"))
     figures = winners.join(metrics(predictions, "ratio"), "ratio").selectExpr(
         *("ratio", f"{split.train_rows}L AS train_rows", "test_rows"),
         *(*_SETTINGS, "cv_rmse", "mae", "rmse", "r2"),
@@ -58,20 +68,22 @@ def run_at_ratios(split: Split, ratios: Ratios) -> RatioRuns:
     return RatioRuns(materialise(figures), leaderboard, with_residuals(predictions))
 
 
-def _with_label_steps(cycles: DataFrame, ratios: Ratios) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("high", F.col("cycle_number").alias("eol"))))
-    steps = materialise(ratios.steps(cycles).groupBy("battery_id").agg(in_order.alias("steps")))
-    left = "greatest(try_subtract(s.eol, cycle_number), 0)"
-    labels = f"transform(steps, s -> struct(s.high, {left} AS rul))"
-    rows = look_up(cycles, steps, ["battery_id"], F.xxhash64("cycle_number"))
-    return materialise(rows.withColumn(LABEL, F.expr(labels)).drop("steps"))
-
-
-def _at_each_slot(found: DataFrame, ratios: Ratios) -> DataFrame:
-    def label(steps: str) -> str:
-        return f"get(filter({steps}, s -> slot < s.high), 0).rul"
-
-    slots = f"explode(slice(sequence(0L, {ratios.count}), 1, {ratios.count})) AS slot"
-    neighbours = f"transform(neighbours, n -> struct(n.distance, {label(f'n.{LABEL}')} AS {LABEL}))"
-    relabelled = {LABEL: F.expr(label(LABEL)), "neighbours": F.expr(neighbours)}
-    return found.selectExpr("*", slots).withColumns(relabelled)
+def _with_steps(cycles: DataFrame, ratios: Ratios) -> tuple[DataFrame, Broadcast | str, list[str]]:
+    """The cycles, where ``stepped.Voting`` finds their steps, and what neighbours must carry."""
+    in_order = "sort_array(collect_list(array(high, cycle_number)))"
+    text = F.expr(f"concat_ws(' ', cast(flatten({in_order}) AS array<string>)) AS {LABEL}")
+    steps = materialise(ratios.steps(cycles).groupBy("battery_id").agg(text))
+    if joins.table_bytes(steps) <= joins.BROADCAST_BYTES:
+        shared = cycles.sparkSession.sparkContext.broadcast(steps.toArrow().combine_chunks())
+        return cycles, shared, list(KEY)
+    rows = look_up(cycles.drop(LABEL), steps, ["battery_id"], F.xxhash64("cycle_number"))
+    return materialise(rows), LABEL, [*KEY, LABEL]
+
+
+def _fold_scores(errors: DataFrame, grid: tuning.Grid) -> DataFrame:
+    settings = [(number, *astuple(each)) for number, each in grid.items()]
+    schema = "candidate_id bigint, k bigint, weights string, metric string"
+    candidates = small_table(errors.sparkSession, settings, schema)
+    rmse = F.expr("sqrt(try_divide(sum(squares), sum(scored))) AS rmse")
+    scores = errors.groupBy("slot", "candidate_id", "fold").agg(rmse)
+    return scores.join(F.broadcast(candidates), "candidate_id")

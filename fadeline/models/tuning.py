@@ -164,13 +164,15 @@ def tuned_model(split: Split, features: Sequence[str] = FEATURES) -> tuple[Neigh
     return NeighbourModel.fit(split.train, tuning.settings, features), tuning
 
 
-def neighbours_for(grid: Grid, model: NeighbourModel, held_out: DataFrame) -> DataFrame:
-    """Per row and ``metric`` of the grid: its label, and its neighbours for the largest k."""
+def neighbours_for(
+    grid: Grid, model: NeighbourModel, held_out: DataFrame, carry: Sequence[str] = (LABEL,)
+) -> DataFrame:
+    """Per row and ``metric``: ``carry`` of itself and of its neighbours for the largest k."""
     metrics = sorted({settings.metric for settings in grid.values()})
     return model.neighbours(
         held_out.withColumn("metric", F.explode(F.lit(metrics))),
-        keep=[*KEY, LABEL, "metric"],
-        carry=[LABEL],
+        keep=[*KEY, *carry, "metric"],
+        carry=carry,
         k=max(settings.k for settings in grid.values()),
         metric=F.col("metric"),
     )

@@ -1,5 +1,7 @@
 """Checking each cycle's reported capacity against the charge that its readings add up to."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from fadeline.workspace import materialise
 
 # A cycle with more readings than this is integrated by several tasks.
 CYCLE_READINGS = 200_000
+# A task averages and sorts about this many readings, however many there are in all.
+TASK_READINGS = 250_000
 _SECONDS_PER_HOUR = 3600
 
 
@@ -19,7 +23,7 @@ def charge_balance(readings: DataFrame) -> DataFrame:
     cycles = materialise(cycle_capacities(readings, also=[F.count("*").alias("readings")]))
     dense = cycles.filter(F.col("readings") > CYCLE_READINGS).select(*KEY)
     samples = in_a_cycle(readings).select(*READING_IDENTITY, "current_a").dropna()
-    integrals = _integrate(_point_runs(samples, dense))
+    integrals = _integrate(_point_runs(samples, dense, _task_count(cycles)))
     discharged = F.expr(f"(0 - ampere_seconds) / {_SECONDS_PER_HOUR}")
     return cycles.join(integrals, list(KEY), "left").select(
         *KEY,
@@ -30,19 +34,26 @@ def charge_balance(readings: DataFrame) -> DataFrame:
     )
 
 
-def _point_runs(samples: DataFrame, dense: DataFrame) -> DataFrame:
+def _task_count(cycles: DataFrame) -> int:
+    readings = cycles.agg(F.sum("readings")).first()[0] or 0
+    cores = cycles.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(readings / TASK_READINGS), cores)
+
+
+def _point_runs(samples: DataFrame, dense: DataFrame, tasks: int) -> DataFrame:
     """One row per unbroken run of a cycle's points. An ordinary cycle is a single run."""
     if dense.isEmpty():
-        return _whole_cycles(samples)
+        return _whole_cycles(samples, tasks)
     dense = broadcast_if_small(dense)
     points = _points(samples.join(dense, list(KEY), "left_semi"))
     in_pieces = _summarise_runs(sorted_runs(points, READING_IDENTITY), [*KEY, RUN]).drop(RUN)
-    return _whole_cycles(samples.join(dense, list(KEY), "left_anti")).unionByName(in_pieces)
+    ordinary = samples.join(dense, list(KEY), "left_anti")
+    return _whole_cycles(ordinary, tasks).unionByName(in_pieces)
 
 
-def _whole_cycles(samples: DataFrame) -> DataFrame:
+def _whole_cycles(samples: DataFrame, tasks: int) -> DataFrame:
     """One shuffle by cycle serves the averaging, the ordering and the sum."""
-    return _summarise_runs(_points(samples.repartition(*KEY)), list(KEY))
+    return _summarise_runs(_points(samples.repartition(tasks, *KEY)), list(KEY))
 
 
 def _points(samples: DataFrame) -> DataFrame:

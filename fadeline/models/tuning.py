@@ -7,22 +7,28 @@ finding them, so a single join over all folds and both metrics scores the whole
 
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, astuple, dataclass, replace
+from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fadeline.errors import TooFewRowsError
 from fadeline.functions import accuracy
-from fadeline.functions.weighting import WEIGHTS, mean_vote, votes
+from fadeline.functions.weighting import WEIGHTS
+from fadeline.models import scoring
 from fadeline.models.knn import STANDARD, NeighbourModel, Settings
-from fadeline.neighbours.join import METRICS
+from fadeline.neighbours.join import METRICS, Summary
 from fadeline.operators.scaling import Scaler, fold_statistics
 from fadeline.operators.splitting import Split, outside_each_fold
 from fadeline.schema import FEATURES, KEY, LABEL
+from fadeline.shipping import ship_with_tasks
 from fadeline.workspace import materialise
 
+ship_with_tasks(scoring)
+
 # The numbers of neighbours that are tried.
 K_VALUES = (3, 5, 7, 9, 11, 15, 21, 31)
 # One row for testing and two folds of one row each.
@@ -70,8 +76,7 @@ def fold_scores(
     The error is null if the other folds have fewer than k rows. ``scope`` names columns that
     separate independent data sets.
     """
-    found = neighbours_for(grid, fold_models(train, folds, scope, features), train)
-    return score_neighbours(found, grid, scope)
+    return score_grid(grid, fold_models(train, folds, scope, features), train, scope)
 
 
 def mean_scores(scores: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -140,8 +145,7 @@ def race(split: Split) -> Tuning:
 
     def score(chosen: Column, candidates: Grid) -> DataFrame:
         needed = replace(models, examples=models.examples.filter(chosen))
-        found = neighbours_for(candidates, needed, split.train.filter(chosen))
-        return materialise(score_neighbours(found, candidates))
+        return materialise(score_grid(candidates, needed, split.train.filter(chosen)))
 
     scores = score(in_heat, grid)
     waiting = dict(mean_scores(scores).dropna().select("candidate_id", "cv_rmse").collect())
@@ -165,7 +169,11 @@ def tuned_model(split: Split, features: Sequence[str] = FEATURES) -> tuple[Neigh
 
 
 def neighbours_for(
-    grid: Grid, model: NeighbourModel, held_out: DataFrame, carry: Sequence[str] = (LABEL,)
+    grid: Grid,
+    model: NeighbourModel,
+    held_out: DataFrame,
+    carry: Sequence[str] = (LABEL,),
+    summary: Summary | None = None,
 ) -> DataFrame:
     """Per row and ``metric``: ``carry`` of itself and of its neighbours for the largest k."""
     metrics = sorted({settings.metric for settings in grid.values()})
@@ -175,24 +183,25 @@ def neighbours_for(
         carry=carry,
         k=max(settings.k for settings in grid.values()),
         metric=F.col("metric"),
+        summary=summary,
     )
 
 
-def score_neighbours(found: DataFrame, grid: Grid, scope: Sequence[str] = ()) -> DataFrame:
-    """The ``fold_scores`` that follow from the result of ``neighbours_for``."""
-    candidates = ", ".join(
-        f"struct({number}L AS candidate_id, {s.k}L AS k, '{s.weights} {s.metric}' AS method)"
-        for number, s in grid.items()
+def score_grid(
+    grid: Grid, models: NeighbourModel, held_out: DataFrame, scope: Sequence[str] = ()
+) -> DataFrame:
+    """The ``fold_scores`` of given ``fold_models``. Only sums of errors leave the search."""
+    groups = [*scope, "fold"]
+    candidates = {number: astuple(settings) for number, settings in grid.items()}
+    errors = Summary(
+        partial(scoring.error_sums, candidates=candidates, groups=groups, label=LABEL),
+        StructType([*held_out.select(*groups).schema, *StructType.fromDDL(scoring.ERROR_SUMS)]),
     )
-    prediction = F.when(F.expr("available >= k"), mean_vote("k"))
+    rmse = F.expr("sqrt(try_divide(sum(_squares), sum(_scored))) AS rmse")
     return (
-        found.withColumn("weights", F.explode(F.lit(list(WEIGHTS))))
-        .withColumns({**votes(F.col("weights")), "available": F.size("neighbours")})
-        .selectExpr("*", f"inline(array({candidates}))")
-        .filter("method = concat_ws(' ', weights, metric)")
-        .withColumns({"actual_rul": F.col(LABEL), "predicted_rul": prediction})
+        neighbours_for(grid, models, held_out, summary=errors)
         .groupBy(*scope, "candidate_id", "fold", *CANDIDATE[1:])
-        .agg(F.count("*").alias("validation_rows"), accuracy.rmse().alias("rmse"))
+        .agg(F.sum("_rows").alias("validation_rows"), rmse)
     )
 
 

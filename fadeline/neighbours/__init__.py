@@ -1,7 +1,8 @@
 """A distributed nearest-neighbour join over rows that carry a numeric ``vector``."""
 
-from fadeline.neighbours import block, visits
+from fadeline.neighbours import block, parcels, visits
 from fadeline.shipping import ship_with_tasks
 
 ship_with_tasks(block)
+ship_with_tasks(parcels)
 ship_with_tasks(visits)

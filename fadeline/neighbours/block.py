@@ -13,6 +13,8 @@ _STRETCHED_LEAF_ROWS = 128
 _BOX_ROWS = 16
 # The most queries that are searched together; their indexes are sorted as 16-bit integers.
 _BATCH_QUERIES = 16_384
+# Lists of neighbours are built and handed on for this many queries at a time.
+_RESULT_QUERIES = 2048
 # Distances are estimated for this many pairs at a time, which keeps them in the CPU cache.
 _TILE_PAIRS = 131_072
 # Distances are computed exactly for this many pairs at a time.
@@ -70,11 +72,21 @@ def search_blocks(
             block = _Block(pieces, k, tie_order, apart, stretch)
             continue
         for rows in _in_batches(pieces):
-            queries = _fields(rows, "_probe")
-            pairs = _BlockSearch(block, queries, _vectors(rows), power).run() if block else None
-            lists = _lists(block, pairs or _NO_PAIRS, len(queries), schema.types[-1])
-            kept = queries.select(schema.names[:-1]).columns
-            yield from pa.table([*kept, lists], schema=schema).to_batches()
+            yield from _answers(block, rows, power, schema)
+
+
+def _answers(
+    block: "_Block | None", rows: pa.Table, power: int, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    queries = _fields(rows, "_probe")
+    pairs = _BlockSearch(block, queries, _vectors(rows), power).run() if block else _NO_PAIRS
+    for start in range(0, len(queries), _RESULT_QUERIES):
+        part = queries.slice(start, _RESULT_QUERIES)
+        first, last = np.searchsorted(pairs[0], [start, start + len(part)])
+        query, example, distance = (column[first:last] for column in pairs)
+        lists = _lists(block, (query - start, example, distance), len(part), schema.types[-1])
+        kept = part.select(schema.names[:-1]).columns
+        yield from pa.table([*kept, lists], schema=schema).combine_chunks().to_batches()
 
 
 def _uniform_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

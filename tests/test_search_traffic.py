@@ -3,7 +3,8 @@
 import numpy as np
 
 from fadeline.neighbours import join
-from fadeline.operators import balancing
+from fadeline.operators import balancing, joins
+from tests import brute_force
 
 
 def test_many_queries_share_few_copies_of_the_examples(spark, table, monkeypatch):
@@ -25,3 +26,26 @@ def test_many_queries_share_few_copies_of_the_examples(spark, table, monkeypatch
     )
     assert found.filter("size(neighbours) = 3").count() == 4000
     assert len(dealt) == 2 and all(examples < queries for queries, examples in dealt)
+
+
+def test_lists_wait_for_their_merge_in_few_small_parcels(table, monkeypatch):
+    stored, store = [], join.stored_at_root
+
+    def recording(rows):
+        stored.append(store(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(join, "stored_at_root", recording)
+    monkeypatch.setattr(join.block, "_RESULT_QUERIES", 150, raising=False)
+    vectors = np.random.default_rng(2).integers(-6, 7, (1500, 3)) / 2
+    names = [f"battery-{number:08}" for number in range(len(vectors))]
+    points = table("name string, vector array<double>", list(zip(names, vectors.tolist())))
+    found = join.nearest_neighbours(
+        points, points, 31, "manhattan", carry=["name"], tie_order=["name"], cell_rows=500
+    )
+    assert {row.name: list(map(tuple, row.neighbours)) for row in found.collect()} == {
+        name: sorted(zip(brute_force.distances(vector, vectors, "manhattan").tolist(), names))[:31]
+        for name, vector in zip(names, vectors)
+    }
+    (home,) = stored
+    assert home.count() < 50 and joins.table_bytes(home.select("_contents")) < 1500 * 31 * 16

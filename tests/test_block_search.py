@@ -84,3 +84,22 @@ def test_memory_does_not_grow_with_the_queries(monkeypatch):
             tracemalloc.stop()
 
     assert 1.3 * peak(3) > peak(30)
+
+
+def test_cells_are_cut_where_few_queries_reach_across():
+    random = np.random.default_rng(4)
+    related = random.normal(size=(4000, 1)) + random.normal(0, 0.1, (4000, 6))
+    vectors = np.hstack([related, random.normal(0, 1.2, (4000, 3))])
+    sample = pa.table({"_cell": ["0"] * 4000, "_share": [0.3] * 4000, "vector": vectors.tolist()})
+    bounds = [(name, pa.list_(pa.float64())) for name in ("floor", "ceiling")]
+    schema = pa.schema([("_cell", pa.string()), ("_number", pa.int32()), *bounds])
+    gaps = np.array(
+        [
+            np.abs(vectors - vectors.clip(region["floor"], region["ceiling"])).sum(axis=1)
+            for region in block.cut_cell(sample, schema).to_pylist()
+        ]
+    )
+    assert ((gaps == 0).sum(axis=0) == 1).all()
+    cell = gaps.argmin(axis=0)
+    needed = [len(set(cell[np.abs(vectors - each).sum(axis=1) < 3])) for each in vectors[:500]]
+    assert np.mean(needed) < 2.1

@@ -44,7 +44,8 @@ def cut_cell(sample: pa.Table, schema: pa.Schema) -> pa.Table:
 
 def outline_cell(examples: pa.Table, schema: pa.Schema, boxes: int) -> pa.Table:
     """Tight boxes that together hold a cell's examples, each at most one in ``boxes`` of them."""
-    leaves = _Region.whole(_vectors(examples)).divide(max(_BOX_ROWS, len(examples) // boxes))
+    whole = _Region.whole(_placed(examples, np.arange(len(examples))))
+    leaves = whole.divide(max(_BOX_ROWS, len(examples) // boxes))
     cell = examples.select(schema.names[:-2]).take(np.zeros(len(leaves), int))
     corners = [leaf.low for leaf in leaves], [leaf.high for leaf in leaves]
     return pa.table([*cell.columns, *corners], schema=schema)
@@ -155,7 +156,7 @@ class _Region:
     def whole(cls, vectors: np.ndarray) -> "_Region":
         """All of space. ``points`` holds the vectors with one row per axis."""
         unbounded = np.full(vectors.shape[1], np.inf)
-        return cls(vectors.T.copy(), np.arange(len(vectors)), -unbounded, unbounded)
+        return cls(np.ascontiguousarray(vectors.T), np.arange(len(vectors)), -unbounded, unbounded)
 
     def divide(self, size: int, worth: Callable = _deviation) -> list["_Region"]:
         """Halve until each leaf has at most ``size`` points or only copies; returns the leaves.
@@ -466,7 +467,17 @@ def _in_tie_order(rows: pa.Table, tie_order: Sequence[str]) -> tuple[pa.Table, _
     """The sorted examples, and the region that holds their vectors."""
     examples = _fields(rows, "_example")
     order = pc.sort_indices(examples, [(name, "ascending") for name in tie_order])
-    return examples.take(order), _Region.whole(_vectors(rows).take(order.to_numpy(), axis=0))
+    return examples.take(order), _Region.whole(_placed(rows, np.argsort(order.to_numpy())))
+
+
+def _placed(rows: pa.Table, places: np.ndarray) -> np.ndarray:
+    """Each row's vector at its place, in the layout of a region. No other whole copy is made."""
+    vectors, start = np.empty((len(rows), len(rows["vector"][0])), order="F"), 0
+    for chunk in filter(len, rows["vector"].chunks):
+        stop = start + len(chunk)
+        vectors[places[start:stop]] = chunk.flatten().to_numpy().reshape(len(chunk), -1)
+        start = stop
+    return vectors
 
 
 def _fields(rows: pa.Table, struct: str) -> pa.Table:

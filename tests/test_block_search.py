@@ -103,3 +103,18 @@ def test_cells_are_cut_where_few_queries_reach_across():
     cell = gaps.argmin(axis=0)
     needed = [len(set(cell[np.abs(vectors - each).sum(axis=1) < 3])) for each in vectors[:500]]
     assert np.mean(needed) < 2.1
+
+
+def test_arranging_a_block_holds_at_most_two_copies_of_its_vectors():
+    vectors = np.random.default_rng(5).normal(size=(40_000, 18))
+    examples = batch_of(vectors, 0)
+    batches = [examples.slice(start, 5000) for start in range(35_000, -1, -5000)]
+    batches.append(batch_of(vectors[:9], 1))
+    tracemalloc.start()
+    try:
+        (found,) = search(batches, 1)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found["neighbours"].to_pylist() == [[{"distance": 0, "id": n}] for n in range(9)]
+    assert peak < 2.5 * vectors.nbytes

@@ -3,8 +3,10 @@
 import numpy as np
 
 from fadeline.neighbours import join
+from fadeline.neighbours.cells import CellTree
 from fadeline.operators import balancing, joins
 from tests import brute_force
+from tests.support import plan_of
 
 
 def test_many_queries_share_few_copies_of_the_examples(spark, table, monkeypatch):
@@ -49,3 +51,17 @@ def test_lists_wait_for_their_merge_in_few_small_parcels(table, monkeypatch):
     }
     (home,) = stored
     assert home.count() < 50 and joins.table_bytes(home.select("_contents")) < 1500 * 31 * 16
+
+
+def test_queries_from_small_cells_need_no_second_python_worker(table, monkeypatch):
+    plans, within_reach = [], CellTree.within_reach
+
+    def recording(tree, queries, stretch):
+        plans.append(plan_of(queries))
+        return within_reach(tree, queries, stretch)
+
+    monkeypatch.setattr(CellTree, "within_reach", recording)
+    points = table("id bigint, vector array<double>", [(n, [float(n)]) for n in range(40)])
+    found = join.nearest_neighbours(points, points, 25, "manhattan", tie_order=["id"], cell_rows=24)
+    assert found.filter("size(neighbours) = 25").count() == 40
+    assert len(plans) == 1 and "InArrow" not in plans[0]

@@ -21,10 +21,15 @@ _TILE_PAIRS = 131_072
 _EXACT_PAIRS = 4096
 # The steps from one corner of a box to the opposite one, few enough for 16-bit integers.
 _GRID_STEPS = 32_000
+# A query tries the planes that face so many of the leaves closest to it.
+_VIEWPOINTS = 3
+# With fewer queries per leaf, setting up the planes costs more than they save.
+_PLANE_QUERIES = 8
 # Keeps a box or an example whose distance equals the radius but for rounding.
 _ROUNDING_ROOM = 1e-12
-_SINGLE_ROUNDING_ROOM = 1e-6
 _TINY = 1e-300
+# Below this length, squares lose their precision.
+_TINY_LENGTH = 1e-150
 
 # Query index, example index and distance.
 _Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -137,7 +142,8 @@ def _separation(centred: np.ndarray) -> np.ndarray:
 
     A cut also parts the features that are correlated with its axis, so fewer queries reach across.
     """
-    return np.square(np.sign(centred) @ centred.T).sum(axis=1)
+    apart = sum(np.sign(part.T) @ part for part in _parts(centred.T, _tile_rows(len(centred))))
+    return np.square(apart).sum(axis=1)
 
 
 class _Region:
@@ -208,9 +214,15 @@ class _Block:
         self.examples, self.root = _in_tie_order(pa.Table.from_batches(pieces), tie_order)
         self.known = self.examples[apart].unique() if apart else None
         self.owners = self.owner_codes(self.examples)
-        self.leaves = self.root.divide(self.leaf_rows)
+        self.leaves = self.root.divide(self.leaf_rows, _separation if stretch == 1 else _deviation)
         for leaf in self.leaves:
             self._trim_copies(leaf)
+        self._planes = {}
+
+    def planes(self, power: int) -> "_Planes":
+        if power not in self._planes:
+            self._planes[power] = _Planes(self.leaves, power)
+        return self._planes[power]
 
     def owner_codes(self, rows: pa.Table) -> np.ndarray:
         """Codes that equal those of the examples with the same value of ``apart``."""
@@ -228,6 +240,53 @@ class _Block:
             leaf.points, leaf.rows = leaf.points[:, kept], leaf.rows[kept]
 
 
+class _Planes:
+    """For each leaf, the planes that touch its points and face the centres of the other leaves.
+
+    Where features are correlated, a leaf's box is mostly empty. A plane that roughly faces the
+    query bounds the distance far better, and one matrix product tries such a plane of every leaf.
+    """
+
+    def __init__(self, leaves: list[_Region], power: int):
+        self.power = power
+        self.centres = np.array([leaf.points.mean(axis=1) for leaf in leaves])
+        self.spreads = np.array([leaf.points.std(axis=1) for leaf in leaves]) + _TINY
+        self.heights = np.column_stack([self._heights(leaf) for leaf in leaves])
+        self.around = [np.unique(numbers) for numbers in self.closest(self.centres)]
+
+    def closest(self, probes: np.ndarray) -> np.ndarray:
+        """Per probe: the numbers of the leaves with the closest centres, the closest first."""
+        found = np.empty((len(probes), _VIEWPOINTS), int)
+        squares, step = np.square(self.centres).sum(axis=1), _tile_rows(len(self.centres))
+        for part, numbers in zip(_parts(probes, step), _parts(found, step)):
+            tile = squares - part @ (2 * self.centres.T)
+            for column in numbers.T:
+                column[:] = tile.argmin(axis=1)
+                tile[np.arange(len(tile)), column] = np.inf
+        return found
+
+    def beyond(self, probes: np.ndarray, closest: np.ndarray, radius: np.ndarray) -> np.ndarray:
+        """Per probe and leaf: whether a plane shows that none of its points is in the radius."""
+        limit = radius + (radius + np.abs(probes).sum(axis=1)) * _ROUNDING_ROOM + _TINY_LENGTH
+        far = np.zeros((len(probes), len(self.centres)), bool)
+        for faced, places in _grouped(closest.ravel()):
+            slopes = self._slopes(self.centres[faced] - self.centres, self.spreads)
+            for at in _parts(places // closest.shape[1], _tile_rows(len(slopes))):
+                far[at] |= probes[at] @ slopes.T - self.heights[faced] > limit[at, None]
+        return far
+
+    def _heights(self, leaf: _Region) -> np.ndarray:
+        slopes = self._slopes(self.centres - self.centres[leaf.number], self.spreads[leaf.number])
+        room = np.maximum(-leaf.low, leaf.high).sum() * _ROUNDING_ROOM
+        return (slopes @ leaf.points).max(axis=1) + room
+
+    def _slopes(self, ways: np.ndarray, spreads: np.ndarray) -> np.ndarray:
+        """Weights along each of ``ways`` with which differences add up to at most the distance."""
+        if self.power == 1:
+            return np.clip(ways / spreads, -1, 1)
+        return ways / np.maximum(np.linalg.norm(ways, axis=1, keepdims=True), _TINY_LENGTH)
+
+
 class _ManhattanScreen:
     """Estimates distances in whole steps of a grid over the points' box.
 
@@ -240,24 +299,6 @@ class _ManhattanScreen:
         self.low, self.high = points.min(axis=1)[:, None], points.max(axis=1)[:, None]
         self.step = max((self.high - self.low).sum() / _GRID_STEPS, _TINY)
         self.points = self._on_grid(points)
-        self.centre, self.spread = points.mean(axis=1), np.maximum(points.std(axis=1), _TINY)
-        self.centred = ((points - self.centre[:, None]) / self.step).T.astype(np.float32)
-
-    def may_reach(
-        self, probes: np.ndarray, skipped: tuple[np.ndarray, np.ndarray], radius: np.ndarray
-    ) -> np.ndarray:
-        """False for most probes with no point in their radius, at the cost of a matrix product.
-
-        Differences that are weighted with any ``slopes`` from -1 to 1 add up to at most the
-        distance. Slopes that point away from the centre come close to it.
-        """
-        centred = probes - self.centre
-        centred[skipped] = 0
-        slopes = np.clip(centred / self.spread, -1, 1)
-        furthest = (self.centred @ slopes.astype(np.float32).T).max(axis=0).astype(float)
-        furthest += len(self.centre) * _GRID_STEPS * _SINGLE_ROUNDING_ROOM
-        own = np.einsum("ij,ij->i", slopes, centred) * (1 - _ROUNDING_ROOM)
-        return ~(own - furthest * self.step > radius)
 
     def estimate(
         self, probes: np.ndarray, skipped: tuple[np.ndarray, np.ndarray], radius: np.ndarray
@@ -312,7 +353,7 @@ class _EuclideanScreen:
 
 
 class _BlockSearch:
-    """Compares each query only with the leaves whose box is nearer than its k-th neighbour.
+    """Compares each query only with the leaves that may be nearer than its k-th neighbour.
 
     Within a leaf, a cheap estimate with a known largest error rules out most examples, and the rest
     are measured exactly. Queries move together: ``at`` is always an array of their indexes.
@@ -328,29 +369,54 @@ class _BlockSearch:
 
     def run(self) -> _Pairs:
         """The k nearest pairs of each query, sorted by query and rank."""
-        block, radius = self.block, self.radius
-        home = np.full(len(radius), -2)
+        many = len(self.probes) >= _PLANE_QUERIES * len(self.block.leaves)
+        with np.errstate(over="ignore", invalid="ignore"):
+            if many and len(self.block.leaves) > _VIEWPOINTS and self._is_plain():
+                self._search_by_planes()
+            else:
+                self._search_by_boxes()
+        return self._nearest_pairs()
+
+    def _is_plain(self) -> bool:
+        """Whether the search is exact and over all axes."""
+        return self.block.stretch == 1 and (self.ignored < 0).all()
+
+    def _search_by_planes(self) -> None:
+        leaves, planes = self.block.leaves, self.block.planes(self.power)
+        closest, unbounded = planes.closest(self.probes), np.flatnonzero(np.isinf(self.radius))
+        # A query without a radius gets one from the leaves around its closest one.
+        starts = [(planes.around[n], unbounded[at]) for n, at in _grouped(closest[unbounded, 0])]
+        for around, at in starts:
+            self._scan([leaves[number] for number in around], at)
+        settled = planes.beyond(self.probes, closest, self.radius)
+        for around, at in starts:
+            settled[np.ix_(at, around)] = True
+        for leaf in leaves:
+            at = np.flatnonzero(~settled[:, leaf.number])
+            self._scan([leaf], at[self._reaches(leaf, at)])
+
+    def _search_by_boxes(self) -> None:
+        leaves, home = self.block.leaves, np.full(len(self.probes), -2)
 
         def lies_in(parent: _Region, half: _Region, at: np.ndarray) -> np.ndarray:
             position = self.probes[at, parent.axis]
             return (position > half.floor[parent.axis]) & (position <= half.ceiling[parent.axis])
 
-        def reaches(parent: _Region, half: _Region, at: np.ndarray) -> np.ndarray:
-            near = self._gaps(half, at) * (block.stretch - _ROUNDING_ROOM) <= radius[at]
-            if block.apart is None:
-                return near
-            owners = block.owners[half.rows]
-            all_barred = (self.own[at] == owners[0]) & (owners == owners[0]).all()
-            return near & ~all_barred
-
-        with np.errstate(over="ignore", invalid="ignore"):
-            # A query without a radius gets one from its own leaf and the two beside it.
-            for leaf, at in self._walk(np.flatnonzero(np.isinf(radius)), lies_in):
-                home[at] = leaf.number
-                self._scan(block.leaves[max(leaf.number - 1, 0) : leaf.number + 2], at)
-            for leaf, at in self._walk(np.arange(len(radius)), reaches):
-                self._scan([leaf], at[np.abs(home[at] - leaf.number) > 1])
-        return self._nearest_pairs()
+        # A query without a radius gets one from its own leaf and the two beside it.
+        for leaf, at in self._walk(np.flatnonzero(np.isinf(self.radius)), lies_in):
+            home[at] = leaf.number
+            self._scan(leaves[max(leaf.number - 1, 0) : leaf.number + 2], at)
+        everyone = np.arange(len(home))
+        for leaf, at in self._walk(everyone, lambda _, half, at: self._reaches(half, at)):
+            self._scan([leaf], at[np.abs(home[at] - leaf.number) > 1])
+
+    def _reaches(self, region: _Region, at: np.ndarray) -> np.ndarray:
+        near = self._gaps(region, at) * (self.block.stretch - _ROUNDING_ROOM) <= self.radius[at]
+        if self.block.apart is None:
+            return near
+        owners = self.block.owners[region.rows]
+        all_barred = (self.own[at] == owners[0]) & (owners == owners[0]).all()
+        return near & ~all_barred
 
     def _walk(self, queries: np.ndarray, enters: Callable) -> Iterator[tuple[_Region, np.ndarray]]:
         """Each leaf with the queries that ``enters`` lets into every region on the way there."""
@@ -386,14 +452,7 @@ class _BlockSearch:
         rows = np.hstack([leaf.rows for leaf in leaves])
         screen = _ManhattanScreen(points) if self.power == 1 else _EuclideanScreen(points)
         vectors, owners = points.T.copy(), self.block.owners[rows]
-        step = max(_TILE_PAIRS // len(rows), 1)
-        if self.power == 1:
-            hopeful = [
-                screen.may_reach(self.probes.take(at, axis=0), self._skipped(at), self.radius[at])
-                for at in _parts(queries, step)
-            ]
-            queries = queries[np.concatenate(hopeful)]
-        for part in _parts(queries, step):
+        for part in _parts(queries, _tile_rows(len(rows))):
             pairs = self._candidates(screen, owners, part)
             for at, chosen in zip(*(_parts(side, _EXACT_PAIRS) for side in pairs)):
                 self._admit(at, rows[chosen], self._distances(at, vectors.take(chosen, axis=0)))
@@ -463,6 +522,17 @@ def _parts(values: np.ndarray, size: int) -> list[np.ndarray]:
     return [values[start : start + size] for start in range(0, len(values), size)]
 
 
+def _tile_rows(columns: int) -> int:
+    return max(_TILE_PAIRS // columns, 1)
+
+
+def _grouped(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of the numbers with the places where it stands."""
+    order = np.argsort(numbers, kind="stable")
+    distinct, starts = np.unique(numbers[order], return_index=True)
+    return zip(distinct, np.split(order, starts[1:]))
+
+
 def _in_tie_order(rows: pa.Table, tie_order: Sequence[str]) -> tuple[pa.Table, _Region]:
     """The sorted examples, and the region that holds their vectors."""
     examples = _fields(rows, "_example")

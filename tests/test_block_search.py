@@ -118,3 +118,45 @@ def test_arranging_a_block_holds_at_most_two_copies_of_its_vectors():
         tracemalloc.stop()
     assert found["neighbours"].to_pylist() == [[{"distance": 0, "id": n}] for n in range(9)]
     assert peak < 2.5 * vectors.nbytes
+
+
+def related_features(count: int) -> np.ndarray:
+    """Twelve features that follow three causes, and six of noise."""
+    random = np.random.default_rng(6)
+    causes = random.normal(size=(count, 3)).repeat(4, axis=1) + random.normal(0, 0.1, (count, 12))
+    return np.hstack([causes, random.normal(0, 0.5, (count, 6))])
+
+
+@pytest.mark.parametrize("power", [1, 2])
+@pytest.mark.parametrize("shape", ["plain", "lattice", "faults", "offset", "tiny", "copies"])
+def test_planes_never_lose_a_neighbour(monkeypatch, power, shape):
+    monkeypatch.setattr(block, "_PLANE_QUERIES", 0)
+    plain, random = related_features(4400), np.random.default_rng(7)
+    vectors = {
+        "plain": plain,
+        "lattice": plain.round() / 3,
+        "faults": plain * random.choice([1, 1e9, 1e40], plain.shape, p=[0.998, 0.001, 0.001]),
+        "offset": 1e6 + plain * 1e-9,
+        "tiny": plain * 1e-160,
+        "copies": plain[np.arange(len(plain)) % 7],
+    }[shape]
+    queries, examples = vectors[:400], vectors[400:]
+    (found,) = search([batch_of(examples, 0), batch_of(queries, power)], 7)
+    for query, neighbours in zip(queries, found["neighbours"].to_pylist(), strict=True):
+        total = sum(np.abs(examples - query).T ** power)
+        distances = total if power == 1 else np.sqrt(total)
+        nearest = np.argsort(distances, kind="stable")[:7]
+        assert neighbours == [{"distance": distances[n], "id": n} for n in nearest]
+
+
+def test_related_features_leave_few_pairs_to_estimate(monkeypatch):
+    estimated, candidates = [], block._BlockSearch._candidates
+
+    def counting(self, screen, owners, at):
+        estimated.append(len(owners) * len(at))
+        return candidates(self, screen, owners, at)
+
+    monkeypatch.setattr(block._BlockSearch, "_candidates", counting)
+    vectors = related_features(42_000)
+    list(search([batch_of(vectors[2000:], 0), batch_of(vectors[:2000], 2)], 5))
+    assert sum(estimated) / 2000 < 6000

@@ -21,6 +21,10 @@ _TILE_PAIRS = 131_072
 _EXACT_PAIRS = 4096
 # The steps from one corner of a box to the opposite one, few enough for 16-bit integers.
 _GRID_STEPS = 32_000
+# The steps between two marks. The table of all marks then fits into the CPU cache.
+_MARK_STEPS = 64
+# From so many queries on, filling that table costs less than it saves.
+_TABLE_QUERIES = 96
 # A query tries the planes that face so many of the leaves closest to it.
 _VIEWPOINTS = 3
 # With fewer queries per leaf, setting up the planes costs more than they save.
@@ -291,35 +295,64 @@ class _ManhattanScreen:
     """Estimates distances in whole steps of a grid over the points' box.
 
     The way to any point leads through the nearest place in the box, so only the rest is estimated.
+    If ``tabled``, that place is rounded to a mark on each axis, whose steps to all points are then
+    looked up. That is coarser, but several times as fast.
     """
 
     never = np.iinfo(np.int16).max
 
-    def __init__(self, points: np.ndarray):
+    def __init__(self, points: np.ndarray, tabled: bool):
         self.low, self.high = points.min(axis=1)[:, None], points.max(axis=1)[:, None]
         self.step = max((self.high - self.low).sum() / _GRID_STEPS, _TINY)
-        self.points = self._on_grid(points)
+        self.points, self.table = self._on_grid(points), None
+        if tabled:
+            ends = self.points.max(axis=1)
+            counts = ends // _MARK_STEPS + 2
+            self.firsts = np.cumsum(counts) - counts
+            marks = (np.arange(counts.sum()) - self.firsts.repeat(counts)) * _MARK_STEPS
+            self.marks = np.minimum(marks, ends.repeat(counts)).astype(np.int16)
+            self.table = np.abs(self.points.repeat(counts, axis=0) - self.marks[:, None])
 
     def estimate(
         self, probes: np.ndarray, skipped: tuple[np.ndarray, np.ndarray], radius: np.ndarray
     ) -> tuple[np.ndarray, ...]:
         """An estimate per pair and, per probe in the same units, its radius and largest error."""
+        places, outside, error = self._placed(probes, skipped)
+        total = np.zeros((len(probes), self.points.shape[1]), np.int16)
+        for term in self._terms(places, skipped):
+            total += term
+        return total, (radius - outside.sum(axis=0)) / self.step, error
+
+    def within(self, estimates: np.ndarray, limit: np.ndarray) -> np.ndarray:
+        return estimates <= np.fmax(np.fmin(limit, _GRID_STEPS), -1).astype(np.int16)[:, None]
+
+    def _placed(
+        self, probes: np.ndarray, skipped: tuple[np.ndarray, np.ndarray]
+    ) -> tuple[np.ndarray, ...]:
+        """Per axis and probe, its step or mark and its way to the box; per probe, the error."""
         probes = probes.T.copy()
         inside = np.minimum(np.maximum(probes, self.low), self.high)
-        outside = np.abs(inside - probes)
+        outside, places = np.abs(inside - probes), self._on_grid(inside)
         outside.T[skipped] = 0
-        gap = outside.sum(axis=0)
-        total, term = np.zeros((2, len(gap), self.points.shape[1]), np.int16)
-        for axis, place in enumerate(self._on_grid(inside)):
-            np.subtract(place[:, None], self.points[axis], out=term)
+        error = len(probes) + 1 + outside.sum(axis=0) * _ROUNDING_ROOM / self.step
+        if self.table is None:
+            return places, outside, error
+        marks = (places + _MARK_STEPS // 2) // _MARK_STEPS + self.firsts[:, None]
+        return marks, outside, error + np.abs(places - self.marks.take(marks)).sum(axis=0)
+
+    def _terms(
+        self, places: np.ndarray, skipped: tuple[np.ndarray, np.ndarray]
+    ) -> Iterator[np.ndarray]:
+        """Axis by axis, the steps from each place to each point. The array is used again."""
+        term = np.empty((places.shape[1], self.points.shape[1]), np.int16)
+        for axis, place in enumerate(places):
+            if self.table is None:
+                np.abs(np.subtract(place[:, None], self.points[axis], out=term), out=term)
+            else:
+                self.table.take(place, axis=0, out=term, mode="clip")
             if len(skipped[0]):
                 term[skipped[0][skipped[1] == axis]] = 0
-            total += np.abs(term, out=term)
-        error = len(probes) + 1 + gap * _ROUNDING_ROOM / self.step
-        return total, (radius - gap) / self.step, error
-
-    def within(self, estimates: np.ndarray, limit: np.ndarray) -> np.ndarray:
-        return estimates <= np.fmax(np.fmin(limit, _GRID_STEPS), -1).astype(np.int16)[:, None]
+            yield term
 
     def _on_grid(self, points: np.ndarray) -> np.ndarray:
         return ((points - self.low) / self.step).astype(np.int16)
@@ -445,12 +478,17 @@ class _BlockSearch:
             return np.abs(gaps, out=gaps).sum(axis=0)
         return np.sqrt(np.einsum("ij,ij->j", gaps, gaps))
 
+    def _screen(self, points: np.ndarray, tabled: bool) -> _ManhattanScreen | _EuclideanScreen:
+        return _ManhattanScreen(points, tabled) if self.power == 1 else _EuclideanScreen(points)
+
     def _scan(self, leaves: list[_Region], queries: np.ndarray) -> None:
         if not len(queries):
             return
         points = np.hstack([leaf.points for leaf in leaves])
         rows = np.hstack([leaf.rows for leaf in leaves])
-        screen = _ManhattanScreen(points) if self.power == 1 else _EuclideanScreen(points)
+        # Coarse estimates would let too many examples through to set a first radius.
+        tabled = len(queries) >= _TABLE_QUERIES and np.isfinite(self.radius[queries]).all()
+        screen = self._screen(points, tabled)
         vectors, owners = points.T.copy(), self.block.owners[rows]
         for part in _parts(queries, _tile_rows(len(rows))):
             pairs = self._candidates(screen, owners, part)

@@ -160,3 +160,15 @@ def test_related_features_leave_few_pairs_to_estimate(monkeypatch):
     vectors = related_features(42_000)
     list(search([batch_of(vectors[2000:], 0), batch_of(vectors[:2000], 2)], 5))
     assert sum(estimated) / 2000 < 6000
+
+
+def test_looked_up_estimates_keep_their_stated_error():
+    vectors = related_features(700)
+    points, probes = vectors[:500], vectors[500:] * 2
+    screen = block._ManhattanScreen(points.T, tabled=True)
+    skipped = np.arange(18), np.arange(18)
+    tile, *_, zero, error = screen.estimate(probes, skipped, np.zeros(len(probes)))
+    terms = np.abs(probes[:, :, None] - points.T)
+    terms[skipped] = 0
+    missed = np.abs(terms.sum(axis=1) / screen.step + zero[:, None] - tile)
+    assert (missed <= error[:, None]).all() and error.max() < block._GRID_STEPS / 50

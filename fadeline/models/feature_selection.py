@@ -1,14 +1,14 @@
 """Finding out which features the neighbour model needs.
 
 A feature's fill value and scale do not depend on the other features. Leaving one out is therefore
-the same as ignoring its position in the distance, and all such trials share one set of examples.
+the same as ignoring its position in the distance, and all such trials share one search.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fadeline.functions import accuracy
 from fadeline.models.knn import STANDARD, NeighbourModel, Settings
+from fadeline.neighbours.block import LEFT_OUT
 from fadeline.operators.reshape import small_table
 from fadeline.operators.splitting import Split
 from fadeline.schema import FEATURES
@@ -53,9 +53,8 @@ def backward_elimination(split: Split, settings: Settings = STANDARD) -> DataFra
 def _errors_without_each(model: NeighbourModel, cycles: DataFrame) -> _Errors:
     """The RMSE on ``cycles`` by the feature that is left out, and under None with all of them."""
     features = model.scaler.features
-    trials = cycles.selectExpr("*", f"explode(sequence(-1, {len(features) - 1})) AS left_out")
-    predictions = model.evaluate(trials, keep=["left_out"], ignore=F.col("left_out"))
-    errors = dict(predictions.groupBy("left_out").agg(accuracy.rmse()).collect())
+    predictions = model.evaluate(cycles, ablate=True)
+    errors = dict(predictions.groupBy(LEFT_OUT).agg(accuracy.rmse()).collect())
     return {name: errors.get(slot) for slot, name in enumerate([None, *features], start=-1)}
 
 

@@ -11,7 +11,7 @@ _LEAF_ROWS = 512
 # A stretched search skips whole leaves, so it gains from smaller ones.
 _STRETCHED_LEAF_ROWS = 128
 _BOX_ROWS = 16
-# The most queries that are searched together; their indexes are sorted as 16-bit integers.
+# The most queries that are searched together.
 _BATCH_QUERIES = 16_384
 # Lists of neighbours are built and handed on for this many queries at a time.
 _RESULT_QUERIES = 2048
@@ -35,6 +35,9 @@ _TINY = 1e-300
 # Below this length, squares lose their precision.
 _TINY_LENGTH = 1e-150
 
+# Queries with this column are answered once with every axis, as -1, and once without each.
+LEFT_OUT = "_left_out"
+
 # Query index, example index and distance.
 _Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 _NO_PAIRS = (np.empty(0, int), np.empty(0, int), np.empty(0))
@@ -89,9 +92,15 @@ def _answers(
     block: "_Block | None", rows: pa.Table, power: int, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     queries = _fields(rows, "_probe")
-    pairs = _BlockSearch(block, queries, _vectors(rows), power).run() if block else _NO_PAIRS
-    for start in range(0, len(queries), _RESULT_QUERIES):
-        part = queries.slice(start, _RESULT_QUERIES)
+    probes, ablated = _vectors(rows), LEFT_OUT in schema.names
+    trials = np.arange(-1, probes.shape[1] if ablated else 0, dtype=np.int32)
+    search = _AblationSearch if ablated else _BlockSearch
+    pairs = search(block, queries, probes, power).run() if block else _NO_PAIRS
+    for offset in range(0, len(queries), _RESULT_QUERIES):
+        part, start = queries.slice(offset, _RESULT_QUERIES), offset * len(trials)
+        if ablated:
+            copies = part.drop_columns(LEFT_OUT).take(np.arange(len(part)).repeat(len(trials)))
+            part = copies.append_column(LEFT_OUT, [np.tile(trials, len(part))])
         first, last = np.searchsorted(pairs[0], [start, start + len(part)])
         query, example, distance = (column[first:last] for column in pairs)
         lists = _lists(block, (query - start, example, distance), len(part), schema.types[-1])
@@ -316,12 +325,12 @@ class _ManhattanScreen:
     def estimate(
         self, probes: np.ndarray, skipped: tuple[np.ndarray, np.ndarray], radius: np.ndarray
     ) -> tuple[np.ndarray, ...]:
-        """An estimate per pair and, per probe in the same units, its radius and largest error."""
+        """Each pair's low and high estimate; each probe's radius and largest error, in steps."""
         places, outside, error = self._placed(probes, skipped)
         total = np.zeros((len(probes), self.points.shape[1]), np.int16)
         for term in self._terms(places, skipped):
             total += term
-        return total, (radius - outside.sum(axis=0)) / self.step, error
+        return total, total, (radius - outside.sum(axis=0)) / self.step, error
 
     def within(self, estimates: np.ndarray, limit: np.ndarray) -> np.ndarray:
         return estimates <= np.fmax(np.fmin(limit, _GRID_STEPS), -1).astype(np.int16)[:, None]
@@ -372,19 +381,94 @@ class _EuclideanScreen:
     def estimate(
         self, probes: np.ndarray, skipped: tuple[np.ndarray, np.ndarray], radius: np.ndarray
     ) -> tuple[np.ndarray, ...]:
-        """An estimate per pair and, per probe in the same units, its radius and largest error."""
+        """Each pair's low and high estimate; each probe's radius and largest error, alike."""
         centred = probes - self.centre
         centred[skipped] = 0
         own = np.einsum("ij,ij->i", centred, centred)
         total = np.hstack([centred, np.ones((len(own), 1))]) @ self.terms
         total[skipped[0]] -= self.squares[skipped[1]]
-        return total, radius * radius - own, (own + self.terms[-1].max()) * _ROUNDING_ROOM + _TINY
+        error = (own + self.terms[-1].max()) * _ROUNDING_ROOM + _TINY
+        return total, total, radius * radius - own, error
 
     def within(self, estimates: np.ndarray, limit: np.ndarray) -> np.ndarray:
         """An estimate that overflowed rules nothing out."""
         return ~(estimates > limit[:, None])
 
 
+class _ManhattanAblationScreen(_ManhattanScreen):
+    """Its low estimate holds whichever axis is left out."""
+
+    def estimate(
+        self, probes: np.ndarray, skipped: tuple[np.ndarray, np.ndarray], radius: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        places, outside, error = self._placed(probes, skipped)
+        total, largest = np.zeros((2, len(probes), self.points.shape[1]), np.int16)
+        for term in self._terms(places, skipped):
+            total += term
+            np.maximum(largest, term, out=largest)
+        return total - largest, total, (radius - _without_largest(outside)) / self.step, error
+
+
+class _EuclideanAblationScreen(_EuclideanScreen):
+    """Has the squared distances as its high estimate, and a low one that holds without any axis."""
+
+    def __init__(self, points: np.ndarray):
+        self.points = points
+
+    def estimate(
+        self, probes: np.ndarray, skipped: tuple[np.ndarray, np.ndarray], radius: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        terms = np.square(probes.T[:, :, None] - self.points[:, None, :])
+        return _without_largest(terms), terms.sum(axis=0), radius * radius, _TINY
+
+
+_Screen = _ManhattanScreen | _EuclideanScreen
+
+
+class _Nearest:
+    """The nearest pairs so far of some queries, none of which looks further than its ``reach``."""
+
+    def __init__(self, block: _Block, reach: np.ndarray):
+        self.k, self.examples = block.k, len(block.examples)
+        # The k smallest distances so far. The last column is the largest: each query's radius.
+        self.best, self.radius = np.repeat(reach[:, None], self.k, axis=1), reach.copy()
+        self.pairs, self.held = [_NO_PAIRS], 0
+
+    def admit(self, query: np.ndarray, example: np.ndarray, distance: np.ndarray) -> None:
+        """Keep the pairs, grouped by query, that lie within the radius, and shrink it."""
+        near = np.flatnonzero((distance <= self.radius[query]) & (distance < np.inf))
+        if not len(near):
+            return
+        query, example, distance = query[near], example[near], distance[near]
+        is_first = np.concatenate([[True], query[1:] != query[:-1]])
+        starts, group = np.flatnonzero(is_first), np.cumsum(is_first) - 1
+        at, place = query[starts], self.k + np.arange(len(query)) - starts[group]
+        merged = np.full((len(at), place.max() + 1), np.inf)
+        merged[:, : self.k], merged[group, place] = self.best[at], distance
+        merged.partition(self.k - 1, axis=1)
+        self.best[at], self.radius[at] = merged[:, : self.k], merged[:, self.k - 1]
+        self.pairs.append((query, example, distance))
+        self.held += len(query)
+        if self.held > 3 * self.best.size:
+            self.pairs = [self.in_order()]
+            self.held = len(self.pairs[0][0])
+
+    def in_order(self) -> _Pairs:
+        """The k nearest pairs of each query, sorted by query and rank."""
+        near = [distance <= self.radius[query] for query, _, distance in self.pairs]
+        query, example, distance = (
+            np.concatenate([part[kept] for part, kept in zip(column, near)])
+            for column in zip(*self.pairs)
+        )
+        order = np.argsort(distance)
+        ranks = np.cumsum(np.diff(distance[order], prepend=0) > 0)
+        order = order[np.argsort(ranks * self.examples + example[order], kind="stable")]
+        order = order[np.sort(query[order] << 32 | np.arange(len(order))).astype(np.int32)]
+        counts = np.bincount(query)
+        kept = order[np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts) < self.k]
+        return query[kept], example[kept], distance[kept]
+
+
 class _BlockSearch:
     """Compares each query only with the leaves that may be nearer than its k-th neighbour.
 
@@ -395,10 +479,8 @@ class _BlockSearch:
     def __init__(self, block: _Block, queries: pa.Table, probes: np.ndarray, power: int):
         self.block, self.k, self.probes, self.power = block, block.k, probes, power
         self.ignored, self.own = queries["_ignored"].to_numpy(), block.owner_codes(queries)
-        # The k smallest distances so far. The last column is the largest: each query's radius.
-        self.best = np.repeat(queries["_reach"].to_numpy()[:, None], self.k, axis=1)
-        self.radius = self.best[:, -1].copy()
-        self.pairs, self.held = [_NO_PAIRS], 0
+        self.nearest = _Nearest(block, queries["_reach"].to_numpy())
+        self.radius = self.nearest.radius
 
     def run(self) -> _Pairs:
         """The k nearest pairs of each query, sorted by query and rank."""
@@ -408,7 +490,7 @@ class _BlockSearch:
                 self._search_by_planes()
             else:
                 self._search_by_boxes()
-        return self._nearest_pairs()
+        return self.nearest.in_order()
 
     def _is_plain(self) -> bool:
         """Whether the search is exact and over all axes."""
@@ -474,11 +556,14 @@ class _BlockSearch:
         np.minimum(gaps, region.high[:, None], out=gaps)
         gaps -= probes
         gaps.T[self._skipped(at)] = 0
+        return self._lengths(gaps)
+
+    def _lengths(self, gaps: np.ndarray) -> np.ndarray:
         if self.power == 1:
             return np.abs(gaps, out=gaps).sum(axis=0)
         return np.sqrt(np.einsum("ij,ij->j", gaps, gaps))
 
-    def _screen(self, points: np.ndarray, tabled: bool) -> _ManhattanScreen | _EuclideanScreen:
+    def _screen(self, points: np.ndarray, tabled: bool) -> _Screen:
         return _ManhattanScreen(points, tabled) if self.power == 1 else _EuclideanScreen(points)
 
     def _scan(self, leaves: list[_Region], queries: np.ndarray) -> None:
@@ -493,22 +578,25 @@ class _BlockSearch:
         for part in _parts(queries, _tile_rows(len(rows))):
             pairs = self._candidates(screen, owners, part)
             for at, chosen in zip(*(_parts(side, _EXACT_PAIRS) for side in pairs)):
-                self._admit(at, rows[chosen], self._distances(at, vectors.take(chosen, axis=0)))
+                self._measure(at, rows[chosen], vectors.take(chosen, axis=0))
+
+    def _measure(self, at: np.ndarray, example: np.ndarray, vectors: np.ndarray) -> None:
+        self.nearest.admit(at, example, self._distances(at, vectors))
 
     def _candidates(
-        self, screen: _ManhattanScreen | _EuclideanScreen, owners: np.ndarray, at: np.ndarray
+        self, screen: _Screen, owners: np.ndarray, at: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of a query and one of the screen's points that no estimate rules out."""
         probes = self.probes.take(at, axis=0)
-        tile, radius, error = screen.estimate(probes, self._skipped(at), self.radius[at])
-        near = screen.within(tile, radius + error)
+        low, high, radius, error = screen.estimate(probes, self._skipped(at), self.radius[at])
+        near = screen.within(low, radius + error)
         if self.block.apart:
             barred = self.own[at, None] == owners
             near &= ~barred
-            tile[barred] = screen.never
+            high[barred] = screen.never
         if np.count_nonzero(near) > len(at) * self.k:
-            kth = np.partition(tile.astype(float), self.k - 1, axis=1)[:, self.k - 1]
-            near &= screen.within(tile, kth + 2 * error)
+            kth = np.partition(high.astype(float), self.k - 1, axis=1)[:, self.k - 1]
+            near &= screen.within(low, kth + 2 * error)
         row, column = np.divmod(np.flatnonzero(near), len(owners))
         return at[row], column
 
@@ -522,38 +610,48 @@ class _BlockSearch:
             total += term
         return total if self.power == 1 else np.sqrt(total)
 
-    def _admit(self, query: np.ndarray, example: np.ndarray, distance: np.ndarray) -> None:
-        """Keep the pairs, grouped by query, that lie within the radius, and shrink it."""
-        near = np.flatnonzero((distance <= self.radius[query]) & (distance < np.inf))
-        if not len(near):
-            return
-        query, example, distance = query[near], example[near], distance[near]
-        is_first = np.concatenate([[True], query[1:] != query[:-1]])
-        starts, group = np.flatnonzero(is_first), np.cumsum(is_first) - 1
-        at, place = query[starts], self.k + np.arange(len(query)) - starts[group]
-        merged = np.full((len(at), place.max() + 1), np.inf)
-        merged[:, : self.k], merged[group, place] = self.best[at], distance
-        merged.partition(self.k - 1, axis=1)
-        self.best[at], self.radius[at] = merged[:, : self.k], merged[:, self.k - 1]
-        self.pairs.append((query, example, distance))
-        self.held += len(query)
-        if self.held > 3 * self.best.size:
-            self.pairs = [self._nearest_pairs()]
-            self.held = len(self.pairs[0][0])
 
-    def _nearest_pairs(self) -> _Pairs:
-        near = [distance <= self.radius[query] for query, _, distance in self.pairs]
-        query, example, distance = (
-            np.concatenate([part[kept] for part, kept in zip(column, near)])
-            for column in zip(*self.pairs)
-        )
-        order = np.argsort(distance)
-        ranks = np.cumsum(np.diff(distance[order], prepend=0) > 0)
-        order = order[np.argsort(ranks * len(self.block.examples) + example[order], kind="stable")]
-        order = order[np.argsort(query[order].astype(np.uint16), kind="stable")]
-        counts = np.bincount(query)
-        kept = order[np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts) < self.k]
-        return query[kept], example[kept], distance[kept]
+class _AblationSearch(_BlockSearch):
+    """Searches once for all trials of a query: with every axis, and without each axis in turn.
+
+    No trial has a larger radius than the first, nor a smaller distance than the one without the
+    largest difference. Pairs name a query's trials by consecutive indexes.
+    """
+
+    def __init__(self, block: _Block, queries: pa.Table, probes: np.ndarray, power: int):
+        super().__init__(block, queries, probes, power)
+        self.trials = probes.shape[1] + 1
+        self.nearest = _Nearest(block, self.radius.repeat(self.trials))
+        self.radii = self.nearest.radius.reshape(-1, self.trials)
+        self.radius = self.radii[:, 0]
+
+    def _is_plain(self) -> bool:
+        return False
+
+    def _screen(self, points: np.ndarray, tabled: bool) -> _Screen:
+        if self.power == 1:
+            return _ManhattanAblationScreen(points, tabled)
+        return _EuclideanAblationScreen(points)
+
+    def _lengths(self, gaps: np.ndarray) -> np.ndarray:
+        return _without_largest(np.abs(gaps) ** self.power) ** (1 / self.power)
+
+    def _measure(self, at: np.ndarray, example: np.ndarray, vectors: np.ndarray) -> None:
+        gaps = (self.probes.take(at, axis=0) - vectors).T.copy()
+        near = np.flatnonzero(self._lengths(gaps) <= self.radius[at])
+        at, example, totals = at[near], example[near], np.zeros((self.trials, len(near)))
+        for trial, term in enumerate(np.abs(gaps[:, near]) ** self.power, start=1):
+            totals[trial] = totals[0]
+            totals[:trial] += term
+        distances = totals if self.power == 1 else np.sqrt(totals)
+        trial, pair = np.nonzero(distances <= self.radii[at].T)
+        self.nearest.admit(at[pair] * self.trials + trial, example[pair], distances[trial, pair])
+
+
+def _without_largest(terms: np.ndarray) -> np.ndarray:
+    """Per column: just under the sum of all terms but the largest."""
+    total = np.minimum(terms.sum(axis=0), 1 / _TINY)
+    return np.fmax(total * (1 - _ROUNDING_ROOM) - terms.max(axis=0), 0)
 
 
 def _parts(values: np.ndarray, size: int) -> list[np.ndarray]:

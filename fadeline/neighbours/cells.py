@@ -86,6 +86,7 @@ class CellTree:
         Their ``_home`` is left out, and only the visits are stored. Boxes that are few enough to be
         broadcast are tried on whole batches of queries. Otherwise the levels are joined in turn.
         """
+        ablated = block.LEFT_OUT in queries.columns
         if joins.table_bytes(self.boxes) <= joins.BROADCAST_BYTES:
             copy = partial(
                 visits.copy_to_cells,
@@ -93,11 +94,14 @@ class CellTree:
                 by=self.by,
                 column=CELL,
                 share=_ROUNDING_ROOM / stretch,
+                ablated=ablated,
             )
             return materialise(queries.mapInArrow(copy, queries.schema.toNullable()))
         gap = "greatest(_low{i} - get(vector, {i}), get(vector, {i}) - _high{i}, 0d)"
         term = f"if(_ignored = {{i}}, 0d, if(_power = 1, {gap}, {gap} * {gap}))"
         total = in_short_methods(_per_axis(term, " + ", self.width))
+        if ablated:
+            total += f" / {_ROUNDING_ROOM}d - greatest(0d, {_per_axis(term, ', ', self.width)})"
         in_reach = f"{total} <= pow(_reach * {_ROUNDING_ROOM / stretch}d, _power)"
         for level in self.levels:
             queries = _descend(queries, level, self.by, in_reach)

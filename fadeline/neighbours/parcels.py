@@ -11,6 +11,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Counts from -1 over the consecutive trials of an ablated query. The first travels for them all.
+_LEFT_OUT = "_left_out"
+
 
 def pack_home(
     batches: Iterable[pa.RecordBatch], schema: pa.Schema, kept: Sequence[str], k: int
@@ -26,9 +29,10 @@ def pack_home(
         reach[complete] = lists.flatten().field("distance").to_numpy()[sizes.cumsum()[complete] - 1]
         added = {"_place": np.arange(len(batch), dtype=np.int32), "_reach": reach}
         columns = [pa.array(added[f.name]) if f.name in added else batch[f.name] for f in fields]
-        travellers = pa.ListArray.from_arrays(
-            [0, len(batch)], pa.StructArray.from_arrays(columns, fields=fields), schema.types[1]
-        )
+        leaving = pa.StructArray.from_arrays(columns, fields=fields)
+        if _LEFT_OUT in kept:
+            leaving = leaving.filter(pc.equal(batch[_LEFT_OUT], -1))
+        travellers = pa.ListArray.from_arrays([0, len(leaving)], leaving, schema.types[1])
         contents = _packed(batch.select([*kept, "neighbours"]))
         yield pa.record_batch([[contents], travellers], schema=schema)
 
@@ -40,7 +44,7 @@ def pack_visits(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterato
         numbers, starts = np.unique(found["_parcel"].to_numpy(), return_index=True)
         parts = [found[start:stop] for start, stop in pairwise([*starts, len(found)])]
         if parts:
-            contents = [_packed(_pairs(part["_place"], part["neighbours"])) for part in parts]
+            contents = [_packed(_pairs(_places(part), part["neighbours"])) for part in parts]
             yield pa.record_batch([numbers, contents], schema=schema)
 
 
@@ -63,6 +67,13 @@ def merge(
     yield pa.record_batch([*queries.columns[:-1], lists], schema=schema)
 
 
+def _places(found: pa.RecordBatch) -> pa.Array:
+    """The rows of the home parcel to which the findings of its travellers belong."""
+    if _LEFT_OUT not in found.schema.names:
+        return found["_place"]
+    return pa.array(found["_place"].to_numpy() + found[_LEFT_OUT].to_numpy() + 1)
+
+
 def _pairs(places: pa.Array, lists: pa.ListArray) -> pa.RecordBatch:
     """One row per neighbour, with the ``_place`` of its query."""
     repeated = np.repeat(places.to_numpy(), lists.value_lengths().to_numpy())

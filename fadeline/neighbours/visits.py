@@ -28,8 +28,12 @@ def copy_to_cells(
     by: Sequence[str],
     column: str,
     share: float,
+    ablated: bool,
 ) -> Iterator[pa.RecordBatch]:
-    """Each query once per cell within ``share`` of its ``_reach``, which ``column`` then names."""
+    """Each query once per cell within ``share`` of its ``_reach``, which ``column`` then names.
+
+    An ``ablated`` query reaches a box if it does so without any one axis.
+    """
     for batch in filter(len, batches):
         vectors = batch["vector"].flatten().to_numpy().reshape(len(batch), -1).T.copy()
         reach, ignored = batch["_reach"].to_numpy() * share, batch["_ignored"].to_numpy()
@@ -38,7 +42,7 @@ def copy_to_cells(
             homes = batch["_home"].take(alike)
             for cell, corners in outlines.get(tuple(group), {}).items():
                 abroad = alike[pc.indices_nonzero(pc.not_equal(homes, cell)).to_numpy()]
-                visitors = _touching(*corners, abroad, vectors, reach, ignored, power)
+                visitors = _touching(*corners, abroad, vectors, reach, ignored, power, ablated)
                 if len(visitors):
                     name = pa.repeat(pa.scalar(cell, batch[column].type), len(visitors))
                     yield batch.take(visitors).set_column(place, batch.field(place), name)
@@ -52,6 +56,7 @@ def _touching(
     reach: np.ndarray,
     ignored: np.ndarray,
     power: int,
+    ablated: bool,
 ) -> np.ndarray:
     """The ``queries`` that reach a box. Consecutive boxes lie close, so runs are tried first."""
     touches, pending = np.zeros(len(reach), bool), [(0, len(low), queries)]
@@ -67,6 +72,8 @@ def _touching(
         skipping = np.flatnonzero(ignored[at] >= 0)
         gaps[ignored[at[skipping]], skipping] = 0
         terms = np.abs(gaps, out=gaps) if power == 1 else np.square(gaps, out=gaps)
+        if ablated:
+            terms[terms.argmax(axis=0), np.arange(len(at))] = 0
         at = at[terms.sum(axis=0) <= reach[at] ** power]
         if stop - start == 1:
             touches[at] = True

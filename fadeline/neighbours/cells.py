@@ -58,8 +58,12 @@ class CellTree:
     @classmethod
     def grow(cls, examples: DataFrame, by: list[str], cell_rows: int) -> "CellTree":
         """Cut until every cell has at most ``cell_rows`` rows, or only copies of one vector."""
+        return cls.from_root(stored_at_root(examples), by, cell_rows)
+
+    @classmethod
+    def from_root(cls, examples: DataFrame, by: list[str], cell_rows: int) -> "CellTree":
+        """Like ``grow``, for examples that are already ``stored_at_root``."""
         keys = [*by, CELL]
-        examples = stored_at_root(examples)
         width = examples.select(F.size("vector")).first()[0]
         varied = _per_axis("_low{i} < _high{i}", " OR ", width)
         too_large = F.expr(f"_rows > {cell_rows} AND ({varied})")

@@ -1,6 +1,7 @@
 """A search across cells does not copy the examples again for every slice of its queries."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from fadeline.neighbours import join
 from fadeline.neighbours.cells import CellTree
@@ -65,3 +66,15 @@ def test_queries_from_small_cells_need_no_second_python_worker(table, monkeypatc
     found = join.nearest_neighbours(points, points, 25, "manhattan", tie_order=["id"], cell_rows=24)
     assert found.filter("size(neighbours) = 25").count() == 40
     assert len(plans) == 1 and "InArrow" not in plans[0]
+
+
+def test_arranging_computes_each_vector_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def vector_of(number):
+        calls.add(1)
+        return [float(number)]
+
+    points = spark.range(50).withColumn("vector", F.udf(vector_of, "array<double>")("id"))
+    tree = join.arrange(points, 3, tie_order=["id"], cell_rows=30)
+    assert tree.examples.count() == 50 and calls.value == 50

@@ -1,20 +1,50 @@
 """Finding cycles that resemble no others: sensor faults, or cases that no neighbour supports."""
 
+import math
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fadeline.neighbours.join import nearest_neighbours
+from fadeline.neighbours.join import arrange, nearest_neighbours
+from fadeline.operators.joins import broadcast_if_small, without_keys
 from fadeline.operators.ordering import top
 from fadeline.operators.scaling import Scaler
 from fadeline.schema import KEY
 from fadeline.workspace import materialise
 
+# So many suspects are scored first for each cycle that is asked for.
+_SUSPECTS = 20
+# Each cycle also finds itself, or a copy that is just as near, which adds 0 to the sum.
+_SCORE = "aggregate(neighbours.distance, 0d, (total, d) -> total + d) / (size(neighbours) - 1)"
+
 
 def most_isolated(cycles: DataFrame, count: int = 100, k: int = 5) -> DataFrame:
-    """The cycles with the largest mean Manhattan distance to their ``k`` nearest others."""
+    """The cycles with the largest mean Manhattan distance to their ``k`` nearest others.
+
+    The cycles right around a cycle give an upper bound on its score at a fixed cost. Only those
+    whose bound reaches the scores of the result need their true neighbours, so it is still exact.
+    """
     cycles = materialise(cycles)
     points = Scaler.fit(cycles).vectors(cycles).select(*KEY, "vector")
-    # Each cycle also finds itself, or a copy that is just as near, which adds 0 to the sum.
-    found = nearest_neighbours(points, points, k + 1, "manhattan").filter("size(neighbours) > 1")
-    total = "aggregate(neighbours, 0d, (total, neighbour) -> total + neighbour.distance)"
-    scores = found.selectExpr(*KEY, f"{total} / (size(neighbours) - 1) AS outlier_score")
-    return top(scores, [scores["outlier_score"].desc(), *KEY], count, "outlier_rank")
+    points = materialise(points.withColumn("_row", F.monotonically_increasing_id()))
+    examples = arrange(points.drop("_row"), k + 1)
+
+    def scored(suspects: DataFrame) -> DataFrame:
+        queries = materialise(points.join(broadcast_if_small(suspects), "_row", "semi"))
+        found = nearest_neighbours(queries, examples, k + 1, "manhattan")
+        return found.filter("size(neighbours) > 1").selectExpr(*KEY, f"{_SCORE} AS outlier_score")
+
+    def highest(scores: DataFrame) -> DataFrame:
+        return top(scores, [F.desc("outlier_score"), *KEY], count, "outlier_rank")
+
+    nearby = nearest_neighbours(points.drop(*KEY), examples, k + 1, "manhattan", stretch=math.inf)
+    bound = f"if(size(neighbours) > {k}, {_SCORE}, double('infinity')) AS bound"
+    bounds = materialise(nearby.selectExpr("_row", bound))
+    first = materialise(bounds.orderBy(F.desc("bound"), "_row").limit(_SUSPECTS * count))
+    leaders = materialise(highest(scored(first)))
+    places, lowest = leaders.agg(F.count("*"), F.min("outlier_score")).first()
+    rivals = bounds.filter(F.col("bound") >= F.lit(lowest if places == count else 0))
+    rivals = without_keys(rivals, first, ["_row"])
+    if rivals.isEmpty():
+        return leaders
+    return highest(leaders.drop("outlier_rank").union(scored(rivals)))

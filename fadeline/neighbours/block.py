@@ -223,11 +223,12 @@ class _Block:
         stretch: float,
     ):
         self.k, self.apart, self.stretch = k, apart, stretch
-        self.leaf_rows = _LEAF_ROWS if stretch == 1 else _STRETCHED_LEAF_ROWS
+        by_boxes = 1 < stretch < np.inf
+        self.leaf_rows = _STRETCHED_LEAF_ROWS if by_boxes else _LEAF_ROWS
         self.examples, self.root = _in_tie_order(pa.Table.from_batches(pieces), tie_order)
         self.known = self.examples[apart].unique() if apart else None
         self.owners = self.owner_codes(self.examples)
-        self.leaves = self.root.divide(self.leaf_rows, _separation if stretch == 1 else _deviation)
+        self.leaves = self.root.divide(self.leaf_rows, _deviation if by_boxes else _separation)
         for leaf in self.leaves:
             self._trim_copies(leaf)
         self._planes = {}

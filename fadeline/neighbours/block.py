@@ -591,14 +591,15 @@ class _BlockSearch:
         probes = self.probes.take(at, axis=0)
         low, high, radius, error = screen.estimate(probes, self._skipped(at), self.radius[at])
         near = screen.within(low, radius + error)
-        if self.block.apart:
-            barred = self.own[at, None] == owners
-            near &= ~barred
-            high[barred] = screen.never
         if np.count_nonzero(near) > len(at) * self.k:
+            if self.block.apart:
+                np.putmask(high, self.own[at, None] == owners, screen.never)
             kth = np.partition(high.astype(float), self.k - 1, axis=1)[:, self.k - 1]
             near &= screen.within(low, kth + 2 * error)
         row, column = np.divmod(np.flatnonzero(near), len(owners))
+        if self.block.apart:
+            allowed = self.own[at[row]] != owners[column]
+            row, column = row[allowed], column[allowed]
         return at[row], column
 
     def _distances(self, at: np.ndarray, vectors: np.ndarray) -> np.ndarray:

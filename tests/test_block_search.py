@@ -172,3 +172,27 @@ def test_looked_up_estimates_keep_their_stated_error():
     terms[skipped] = 0
     missed = np.abs(terms.sum(axis=1) / screen.step + zero[:, None] - tile)
     assert (missed <= error[:, None]).all() and error.max() < block._GRID_STEPS / 50
+
+
+@pytest.mark.parametrize("power", [1, 2])
+def test_owners_are_compared_for_few_of_the_estimated_pairs(monkeypatch, power):
+    estimated, compared, candidates = [], [], block._BlockSearch._candidates
+
+    class Counted(np.ndarray):
+        def __array_ufunc__(self, function, method, *sides):
+            result = function(*map(np.asarray, sides))
+            compared.append(result.size)
+            return result
+
+    def counting(self, screen, owners, at):
+        estimated.append(len(owners) * len(at))
+        return candidates(self, screen, owners.view(Counted), at)
+
+    monkeypatch.setattr(block._BlockSearch, "_candidates", counting)
+    vectors = np.random.default_rng(9).normal(size=(10_000, 12))
+    batches = [batch_of(vectors, 0), batch_of(vectors[:400], power)]
+    (found,) = block.search_blocks(batches, SCHEMA, 3, ["id"], "id", 1.0)
+    for query, neighbours in zip(vectors, found["neighbours"].to_pylist()):
+        others = np.argsort((np.abs(vectors - query) ** power).sum(axis=1))[1:4]
+        assert [each["id"] for each in neighbours] == others.tolist()
+    assert 0 < sum(compared) < sum(estimated) / 2

@@ -5,6 +5,7 @@ a few dozen regions, found from a bounded sample of its rows. Each level is a ta
 down it by a join on the parent cell. No level has to fit on one machine.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -56,14 +57,20 @@ class CellTree:
     complete: bool = True
 
     @classmethod
-    def grow(cls, examples: DataFrame, by: list[str], cell_rows: int) -> "CellTree":
-        """Cut until every cell has at most ``cell_rows`` rows, or only copies of one vector."""
-        return cls.from_root(stored_at_root(examples), by, cell_rows)
-
-    @classmethod
-    def from_root(cls, examples: DataFrame, by: list[str], cell_rows: int) -> "CellTree":
-        """Like ``grow``, for examples that are already ``stored_at_root``."""
-        keys = [*by, CELL]
+    def grow(
+        cls,
+        examples: DataFrame,
+        by: list[str],
+        cell_rows: int,
+        needed: Callable[[DataFrame], DataFrame] = lambda stored: stored,
+    ) -> "CellTree":
+        """Cut until every cell has at most ``cell_rows`` rows, or only copies of one vector.
+
+        ``needed`` gets the stored examples and returns them, or stores them without spare copies.
+        """
+        keys, stored = [*by, CELL], stored_at_root(examples)
+        examples = needed(stored)
+        complete = examples is stored
         width = examples.select(F.size("vector")).first()[0]
         varied = _per_axis("_low{i} < _high{i}", " OR ", width)
         too_large = F.expr(f"_rows > {cell_rows} AND ({varied})")
@@ -75,7 +82,8 @@ class CellTree:
             examples = materialise(_descend(examples, regions, by, _in_region(width)))
             cells = _extents(examples, keys, width)
             levels.append(broadcast_if_small(materialise(cells.join(regions, keys))))
-        return cls(examples, overall, levels, _boxes(examples, keys, width), by, width, cell_rows)
+        boxes = _boxes(examples, keys, width)
+        return cls(examples, overall, levels, boxes, by, width, cell_rows, complete)
 
     def at_home(self, queries: DataFrame) -> DataFrame:
         """Store queries with the cell they lie in, which is null in a group without examples."""

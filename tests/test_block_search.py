@@ -196,3 +196,22 @@ def test_owners_are_compared_for_few_of_the_estimated_pairs(monkeypatch, power):
         others = np.argsort((np.abs(vectors - query) ** power).sum(axis=1))[1:4]
         assert [each["id"] for each in neighbours] == others.tolist()
     assert 0 < sum(compared) < sum(estimated) / 2
+
+
+def test_memory_does_not_grow_with_the_blocks_of_a_task():
+    vectors = related_features(8400)
+
+    def batches(count):
+        for number in range(count):
+            for rows, power in ((vectors[400:], 0), (vectors[:400], 1), (vectors[:400], 2)):
+                yield batch_of(rows, power).set_column(0, "_block", np.full(len(rows), number))
+
+    def peak(count):
+        tracemalloc.start()
+        try:
+            assert sum(map(len, search(batches(count), 31))) == 800 * count
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert 1.2 * peak(1) > peak(6)

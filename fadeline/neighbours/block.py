@@ -145,18 +145,19 @@ def _lists(block: "_Block | None", pairs: _Pairs, count: int, kind: pa.ListType)
     return pa.ListArray.from_arrays(offsets, entries, type=kind)
 
 
-def _deviation(centred: np.ndarray) -> np.ndarray:
-    """Per axis: how widely the points spread along it. Overwrites ``centred``."""
-    return np.abs(centred, out=centred).sum(axis=1)
+def _deviation(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    """Per axis: how widely the points spread along it."""
+    tiles = zip(*(_parts(side, _tile_rows(points.shape[1])) for side in (points, centre[:, None])))
+    return np.concatenate([np.abs(axes - middle).sum(axis=1) for axes, middle in tiles])
 
 
-def _separation(centred: np.ndarray) -> np.ndarray:
+def _separation(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
     """Per axis: how far apart the halves of a cut along it lie, counted over all axes.
 
     A cut also parts the features that are correlated with its axis, so fewer queries reach across.
     """
-    apart = sum(np.sign(part.T) @ part for part in _parts(centred.T, _tile_rows(len(centred))))
-    return np.square(apart).sum(axis=1)
+    centred = (part - centre for part in _parts(points.T, _tile_rows(len(points))))
+    return np.square(sum(np.sign(part.T) @ part for part in centred)).sum(axis=1)
 
 
 class _Region:
@@ -180,7 +181,8 @@ class _Region:
     def divide(self, size: int, worth: Callable = _deviation) -> list["_Region"]:
         """Halve until each leaf has at most ``size`` points or only copies; returns the leaves.
 
-        Each cut is made along the axis with the highest ``worth``.
+        Each cut is made along the axis with the highest ``worth``. Points and rows are reordered in
+        place, so that all regions are views of one copy.
         """
         leaves, pending = [], [self]
         while pending:
@@ -195,16 +197,19 @@ class _Region:
     def _halve(self, worth: Callable) -> tuple["_Region", "_Region"]:
         """Cutting at the mean isolates sensor faults, which would otherwise stretch every box."""
         centre = self.points.mean(axis=1)
-        gains = worth(self.points - centre[:, None])
+        gains = worth(self.points, centre)
         self.axis = axis = np.where(self.low < self.high, gains, -1).argmax()
         cut = min(max(centre[axis], self.low[axis]), np.nextafter(self.high[axis], -np.inf))
         on_axis, below = np.arange(len(centre)) == axis, self.points[axis] <= cut
+        order, middle = np.argsort(~below, kind="stable"), np.count_nonzero(below)
+        for values in [self.rows, *_parts(self.points, _tile_rows(len(order)))]:
+            values[:] = values.take(order, axis=-1)
         sides = (
-            (below, self.floor, np.where(on_axis, cut, self.ceiling)),
-            (~below, np.where(on_axis, cut, self.floor), self.ceiling),
+            (slice(middle), self.floor, np.where(on_axis, cut, self.ceiling)),
+            (slice(middle, None), np.where(on_axis, cut, self.floor), self.ceiling),
         )
         self.halves = tuple(
-            _Region(self.points.compress(inside, axis=1), self.rows[inside], floor, ceiling)
+            _Region(self.points[:, inside], self.rows[inside], floor, ceiling)
             for inside, floor, ceiling in sides
         )
         self.points = None

@@ -44,14 +44,22 @@ _NO_PAIRS = (np.empty(0, int), np.empty(0, int), np.empty(0))
 
 
 def cut_cell(sample: pa.Table, schema: pa.Schema) -> pa.Table:
-    """The regions into which a cell is cut, each with at most ``_share`` of its sample."""
+    """The regions into which a cell is cut, each with at most ``_share`` of its sample.
+
+    ``schema`` picks among the cell's columns, a region's number and bounds, and the cell's forks.
+    """
     vectors = _vectors(sample)
     size = max(1, int(len(sample) * sample["_share"][0].as_py()))
-    leaves = _Region.whole(vectors[np.lexsort(vectors.T)]).divide(size, _separation)
-    floors, ceilings = [leaf.floor for leaf in leaves], [leaf.ceiling for leaf in leaves]
-    regions = [range(len(leaves)), floors, ceilings]
-    cell = sample.select(schema.names[: -len(regions)]).take(np.zeros(len(leaves), int))
-    return pa.table([*cell.columns, *regions], schema=schema)
+    whole = _Region.whole(vectors[np.lexsort(vectors.T)])
+    leaves = whole.divide(size, _separation)
+    columns = dict(zip(sample.column_names, sample.take(np.zeros(len(leaves), int)).columns))
+    columns |= {name: [value] * len(leaves) for name, value in _forks(whole, leaves).items()}
+    columns |= {
+        "_number": range(len(leaves)),
+        "floor": [leaf.floor for leaf in leaves],
+        "ceiling": [leaf.ceiling for leaf in leaves],
+    }
+    return pa.table([columns[name] for name in schema.names], schema=schema)
 
 
 def outline_cell(examples: pa.Table, schema: pa.Schema, boxes: int) -> pa.Table:
@@ -92,6 +100,8 @@ def _answers(
     block: "_Block | None", rows: pa.Table, power: int, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     queries = _fields(rows, "_probe")
+    if "vector" in schema.names:
+        queries = queries.append_column("vector", rows["vector"])
     probes, ablated = _vectors(rows), LEFT_OUT in schema.names
     trials = np.arange(-1, probes.shape[1] if ablated else 0, dtype=np.int32)
     search = _AblationSearch if ablated else _BlockSearch
@@ -145,6 +155,24 @@ def _lists(block: "_Block | None", pairs: _Pairs, count: int, kind: pa.ListType)
     return pa.ListArray.from_arrays(offsets, entries, type=kind)
 
 
+def _forks(whole: "_Region", leaves: list["_Region"]) -> dict[str, list | int]:
+    """The cuts as nodes: the leaves by their numbers, then the forks, of which the root is last.
+
+    Node n leads to ``_ways[2 * n]``, or above its cut to the next entry. A leaf leads to itself.
+    """
+    forks, row, depth = [], [whole], 0
+    while row := [region for region in row if region.halves]:
+        forks, depth = row + forks, depth + 1
+        row = [half for region in row for half in region.halves]
+    numbers = {node: number for number, node in enumerate(leaves + forks)}
+    return {
+        "_axes": [0] * len(leaves) + [int(fork.axis) for fork in forks],
+        "_cuts": [0.0] * len(leaves) + [fork.halves[0].ceiling[fork.axis] for fork in forks],
+        "_ways": [numbers[way] for node in numbers for way in node.halves or (node, node)],
+        "_depth": depth,
+    }
+
+
 def _deviation(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
     """Per axis: how widely the points spread along it."""
     tiles = zip(*(_parts(side, _tile_rows(points.shape[1])) for side in (points, centre[:, None])))

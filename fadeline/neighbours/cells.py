@@ -5,23 +5,24 @@ a few dozen regions, found from a bounded sample of its rows. Each level is a ta
 down it by a join on the parent cell. No level has to fit on one machine.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from fadeline.functions.codegen import in_short_methods
-from fadeline.neighbours import block, visits
+from fadeline.neighbours import block, parcels, visits
 from fadeline.operators import joins
 from fadeline.operators.joins import broadcast_if_small, without_keys
 from fadeline.workspace import materialise
 
 CELL = "_cell"
-_REGION = "_number int, floor array<double>, ceiling array<double>"
+_REGION = "_number int, _axes array<int>, _cuts array<double>, _ways array<int>, _depth int"
 _BOX = "low array<double>, high array<double>"
 # No box holds more than one in so many of its cell's examples.
 _BOXES = 64
@@ -38,19 +39,22 @@ _ROUNDING_ROOM = 1 + 1e-9
 class CellTree:
     """The examples with their ``CELL``, and the levels that lead from the root to those cells.
 
-    A level has one row per cell: its ``_parent`` and, for each of the ``width`` axes, its region
-    from ``_floor`` to ``_ceiling`` and the range of its rows from ``_low`` to ``_high``. A cell
-    that needs no further cut is its own only child. There is one tree per value of ``by``, and
+    A level has one row per cell: its ``_parent`` and, for each of the ``width`` axes, the range of
+    its rows from ``_low`` to ``_high``. Its ``forks`` have one row per parent, with all its cuts. A
+    cell that needs no further cut is its own only child. There is one tree per value of ``by``, and
     ``sample`` holds a few thousand examples from all over each tree that has more than one cell.
 
     In many dimensions the range of a cell's rows is mostly empty space, so ``boxes`` outlines each
     final cell with many tight ranges. A ``complete`` tree holds every copy of every vector.
+    ``packed`` has the examples of each cell in a few parcels, unless the tree was patched.
     """
 
     examples: DataFrame
     sample: DataFrame
     levels: list[DataFrame]
+    forks: list[DataFrame]
     boxes: DataFrame
+    packed: DataFrame | None
     by: list[str]
     width: int
     cell_rows: int
@@ -74,22 +78,25 @@ class CellTree:
         width = examples.select(F.size("vector")).first()[0]
         varied = _per_axis("_low{i} < _high{i}", " OR ", width)
         too_large = F.expr(f"_rows > {cell_rows} AND ({varied})")
-        cells, levels = _extents(examples, keys, width), []
+        cells, levels, forks = _extents(examples, keys, width), [], []
         overall = _sample(examples, cells.filter(too_large), keys).drop(CELL, "_rows")
         while not levels or not cells.filter(too_large).isEmpty():
             cut = _cut(_sample(examples, cells.filter(too_large), keys), keys, cell_rows)
-            regions = _regions(cut, cells.filter(~too_large), keys, width)
-            examples = materialise(_descend(examples, regions, by, _in_region(width)))
+            regions = _regions(cut, cells.filter(~too_large), keys)
+            per_parent = regions.filter("zeroifnull(_number) = 0").drop(CELL, "_number")
+            forks.append(broadcast_if_small(per_parent))
+            examples = materialise(_follow(examples, forks[-1], by))
             cells = _extents(examples, keys, width)
-            levels.append(broadcast_if_small(materialise(cells.join(regions, keys))))
-        boxes = _boxes(examples, keys, width)
-        return cls(examples, overall, levels, boxes, by, width, cell_rows, complete)
+            level = cells.join(regions.select(*keys, "_parent"), keys)
+            levels.append(broadcast_if_small(materialise(level)))
+        boxes, packed = _boxes_and_parcels(examples, keys, width)
+        return cls(examples, overall, levels, forks, boxes, packed, by, width, cell_rows, complete)
 
     def at_home(self, queries: DataFrame) -> DataFrame:
         """Store queries with the cell they lie in, which is null in a group without examples."""
         queries = stored_at_root(queries)
-        for level in self.levels:
-            queries = _descend(queries, level, self.by, _in_region(self.width), "left")
+        for forks in self.forks:
+            queries = _follow(queries, forks, self.by, "left")
         return materialise(queries)
 
     def within_reach(self, queries: DataFrame, stretch: float) -> DataFrame:
@@ -129,18 +136,20 @@ class CellTree:
         if not self.complete:
             return None
         keys, added, levels = [*self.by, CELL], stored_at_root(added), []
-        for level in self.levels:
-            added = materialise(_descend(added, level, self.by, _in_region(self.width)))
+        for level, forks in zip(self.levels, self.forks):
+            added = materialise(_follow(added, forks, self.by))
             gains = _extents(added, keys, self.width)
             levels.append(_widened(level, gains, keys, self.width))
         if not gains.filter(f"_rows > {self.cell_rows}").isEmpty():
             return None
+        boxes, _ = _boxes_and_parcels(added, keys, self.width)
         return replace(
             self,
             examples=without_keys(self.examples, removed, removed.columns).unionByName(added),
             sample=without_keys(self.sample, removed, removed.columns),
             levels=levels,
-            boxes=broadcast_if_small(self.boxes.union(_boxes(added, keys, self.width))),
+            boxes=broadcast_if_small(self.boxes.union(boxes)),
+            packed=None,
         )
 
 
@@ -149,11 +158,17 @@ def stored_at_root(rows: DataFrame) -> DataFrame:
     return materialise(rows.withColumn(CELL, F.lit("0")))
 
 
-def _descend(
-    rows: DataFrame, level: DataFrame, by: list[str], condition: str, how: str = "inner"
-) -> DataFrame:
+def _follow(rows: DataFrame, forks: DataFrame, by: list[str], how: str = "inner") -> DataFrame:
+    """Move each row to the child in which it lies, with one comparison per cut on its way."""
+    step = "_ways[2 * node + int(vector[_axes[node]] > _cuts[node])]"
+    number = f"aggregate(array_repeat(0, _depth), size(_axes) - 1, (node, none) -> {step})"
+    child = F.expr(f"if(_depth IS NULL, _parent, concat(_parent, '.', string({number})))")
+    return _join_children(rows, forks, by, "true", how).withColumn(CELL, child).select(rows.columns)
+
+
+def _descend(rows: DataFrame, level: DataFrame, by: list[str], condition: str) -> DataFrame:
     """Move rows to those children of their cell that meet ``condition``."""
-    joined = _join_children(rows, level.withColumnRenamed(CELL, "_child"), by, condition, how)
+    joined = _join_children(rows, level.withColumnRenamed(CELL, "_child"), by, condition, "inner")
     return joined.withColumn(CELL, F.col("_child")).select(*rows.columns)
 
 
@@ -169,28 +184,31 @@ def _per_axis(term: str, separator: str, width: int) -> str:
     return separator.join(term.format(i=i) for i in range(width))
 
 
-def _in_region(width: int) -> str:
-    inside = "get(vector, {i}) > _floor{i} AND get(vector, {i}) <= _ceiling{i}"
-    return in_short_methods(f"int({_per_axis(inside, ' AND ', width)})") + " = 1"
-
-
 def _extents(examples: DataFrame, keys: list[str], width: int) -> DataFrame:
     lows = [F.expr(f"min(vector[{i}]) AS _low{i}") for i in range(width)]
     highs = [F.expr(f"max(vector[{i}]) AS _high{i}") for i in range(width)]
     return materialise(examples.groupBy(*keys).agg(F.count("*").alias("_rows"), *lows, *highs))
 
 
-def _boxes(examples: DataFrame, keys: list[str], width: int) -> DataFrame:
-    schema = StructType([*examples.select(*keys).schema.toNullable(), *StructType.fromDDL(_BOX)])
-    arrow_schema = to_arrow_schema(schema)
-    by_cell = examples.select(*keys, "vector").groupBy(*keys)
-    boxes = by_cell.applyInArrow(
-        lambda rows: block.outline_cell(rows, arrow_schema, _BOXES), schema
-    )
+def _boxes_and_parcels(
+    examples: DataFrame, keys: list[str], width: int
+) -> tuple[DataFrame, DataFrame]:
+    """The outline and the packed examples of each cell, from a single shuffle of its rows."""
+    box = StructType([*examples.select(*keys).schema.toNullable(), *StructType.fromDDL(_BOX)])
+    schema = StructType([*box, StructField("_contents", BinaryType())])
+    arrow_box, arrow_schema = to_arrow_schema(box), to_arrow_schema(schema)
+    kept = examples.drop(CELL).columns
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell = pa.Table.from_batches(batches)
+        outline = block.outline_cell(cell, arrow_box, _BOXES)
+        yield from parcels.pack_cell(cell, outline, arrow_schema, kept)
+
+    both = materialise(examples.groupBy(*keys).applyInArrow(pack, schema))
     corners = [f"{end}[{i}] AS _{end}{i}" for end in ("low", "high") for i in range(width)]
-    return broadcast_if_small(
-        materialise(boxes.selectExpr(*keys[:-1], f"{CELL} AS _parent", *corners))
-    )
+    boxes = both.filter("_contents IS NULL").selectExpr(*keys[:-1], f"{CELL} AS _parent", *corners)
+    packed = both.filter("_contents IS NOT NULL").select(*keys, "_contents")
+    return broadcast_if_small(materialise(boxes)), packed
 
 
 def _widened(level: DataFrame, gains: DataFrame, keys: list[str], width: int) -> DataFrame:
@@ -219,14 +237,8 @@ def _cut(sample: DataFrame, keys: list[str], cell_rows: int) -> DataFrame:
     return by_cell.applyInArrow(lambda rows: block.cut_cell(rows, arrow_schema), schema)
 
 
-def _regions(cut: DataFrame, uncut: DataFrame, keys: list[str], width: int) -> DataFrame:
-    """The cells of the next level. An uncut cell keeps its name and has no bounds."""
+def _regions(cut: DataFrame, uncut: DataFrame, keys: list[str]) -> DataFrame:
+    """The cells of the next level. An uncut cell keeps its name and has no forks."""
     children = cut.unionByName(uncut.select(*keys), allowMissingColumns=True)
-    regions = children.selectExpr(
-        *keys[:-1],
-        f"{CELL} AS _parent",
-        f"concat_ws('.', {CELL}, _number) AS {CELL}",
-        *[f"coalesce(floor[{i}], double('-infinity')) AS _floor{i}" for i in range(width)],
-        *[f"coalesce(ceiling[{i}], double('infinity')) AS _ceiling{i}" for i in range(width)],
-    )
-    return broadcast_if_small(materialise(regions))
+    children = children.withColumnRenamed(CELL, "_parent")
+    return materialise(children.withColumn(CELL, F.concat_ws(".", "_parent", "_number")))

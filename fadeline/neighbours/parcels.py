@@ -1,7 +1,8 @@
-"""The work of one task: packing lists of neighbours into parcels, and merging these.
+"""The work of one task: packing examples and lists of neighbours into parcels, and merging these.
 
 A list weighs many times as much as its query. Until it is final, it is therefore stored and
-shuffled with the other lists of its batch, column by column and compressed.
+shuffled with the other lists of its batch, column by column and compressed. The examples of a cell
+travel in parcels too, as Spark spends far more on each row that it moves than on its bytes.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -13,6 +14,32 @@ import pyarrow.compute as pc
 
 # Counts from -1 over the consecutive trials of an ablated query. The first travels for them all.
 _LEFT_OUT = "_left_out"
+_PARCEL_EXAMPLES = 2500
+
+
+def pack_cell(
+    examples: pa.Table, outline: pa.Table, schema: pa.Schema, kept: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """Rows with a cell's keys and either two corners of a box or a parcel of ``kept`` columns."""
+    yield from pa.table([*outline.columns, [None] * len(outline)], schema=schema).to_batches()
+    for part in examples.to_batches(_PARCEL_EXAMPLES):
+        keys, contents = part.select(schema.names[:-3])[:1], _packed(part.select(kept), None)
+        yield pa.record_batch([*keys.columns, [None], [None], [contents]], schema=schema)
+
+
+def unpack_cells(
+    batches: Iterable[pa.RecordBatch], fields: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """The same rows with its examples in place of each parcel, their ``fields`` as ``_example``."""
+    for batch in batches:
+        rest, start = batch.drop_columns("_contents"), 0
+        for row in pc.indices_nonzero(batch["_contents"].is_valid()).to_pylist():
+            yield rest[start:row]
+            examples, start = _unpacked(batch["_contents"][row]), row + 1
+            kind = {n: pa.repeat(batch[n][row], len(examples)) for n in ("_block", "_power")}
+            packed = examples.select(fields).to_struct_array()
+            yield pa.record_batch({**kind, "vector": examples["vector"], "_example": packed})
+        yield rest[start:]
 
 
 def pack_home(
@@ -87,8 +114,8 @@ def _nearest(pairs: pa.RecordBatch, k: int, tie_order: Sequence[str]) -> pa.Reco
     return pairs.take(pc.sort_indices(pairs, keys).to_numpy()[rank < k])
 
 
-def _packed(rows: pa.RecordBatch) -> bytes:
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+def _packed(rows: pa.RecordBatch, compression: str | None = "zstd") -> bytes:
+    options = pa.ipc.IpcWriteOptions(compression=compression, use_threads=False)
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
         writer.write_batch(rows)

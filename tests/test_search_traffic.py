@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from fadeline.neighbours import join
-from fadeline.neighbours.cells import CellTree
+from fadeline.neighbours.cells import CELL, CellTree
 from fadeline.operators import balancing, joins
 from tests import brute_force
 from tests.support import plan_of
@@ -78,3 +78,39 @@ def test_arranging_computes_each_vector_once(spark):
     points = spark.range(50).withColumn("vector", F.udf(vector_of, "array<double>")("id"))
     tree = join.arrange(points, 3, tie_order=["id"], cell_rows=30)
     assert tree.examples.count() == 50 and calls.value == 50
+
+
+def test_cells_reach_the_search_in_parcels_and_queries_with_one_vector(table, monkeypatch):
+    sides, dealt = [], join._Search._dealt
+
+    def recording(*arguments):
+        sides.append(dealt(*arguments))
+        return sides[-1]
+
+    monkeypatch.setattr(join._Search, "_dealt", recording)
+    vectors = np.random.default_rng(3).integers(-20, 21, (12_000, 3)) / 2
+    points = table("id bigint, vector array<double>", list(enumerate(vectors.tolist())))
+    options = {"carry": ["id"], "tie_order": ["id"], "cell_rows": 8000}
+    found = join.nearest_neighbours(points.filter("id < 60"), points, 9, "manhattan", **options)
+    distances = [brute_force.distances(vector, vectors, "manhattan") for vector in vectors[:60]]
+    assert {row.id: list(map(tuple, row.neighbours)) for row in found.collect()} == {
+        number: sorted(zip(each.tolist(), range(len(vectors))))[:9]
+        for number, each in enumerate(distances)
+    }
+    assert len(sides) == 2
+    for queries, examples, _ in sides:
+        assert examples.count() < 50 and "vector" not in queries.select("_probe.*").columns
+
+
+def test_a_row_finds_its_cell_by_one_row_of_forks_per_level(table):
+    vectors = np.random.default_rng(4).integers(-8, 9, (3000, 3)) / 4
+    points = table("id bigint, vector array<double>", list(enumerate(vectors.tolist())))
+    tree = CellTree.grow(points, [], cell_rows=90)
+    assert len(tree.forks) == len(tree.levels) > 1
+    assert all(joins.largest_group(forks, ["_parent"]) == 1 for forks in tree.forks)
+    ranges = tree.levels[-1].toPandas()
+    low, high = (ranges[[f"_{end}{i}" for i in range(3)]].to_numpy() for end in ("low", "high"))
+    inside = ((low <= vectors[:, None]) & (vectors[:, None] <= high)).all(axis=2)
+    assert (inside.sum(axis=1) == 1).all()
+    homes = dict(tree.at_home(points).select("id", CELL).collect())
+    assert homes == dict(enumerate(ranges[CELL][inside.argmax(axis=1)]))

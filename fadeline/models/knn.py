@@ -83,8 +83,9 @@ class NeighbourModel(LifeModel):
         """
         by = self.scaler.by
         queries = self.scaler.vectors(cycles).select(*dict.fromkeys([*by, *keep]), "vector")
-        examples = self.examples if search or self.arranged is None else self.arranged
         search = {"k": self.settings.k, "metric": self.settings.metric, **search}
+        served = search.keys() <= {"k", "metric", "summary"} and search["k"] <= self.settings.k
+        examples = self.arranged if served and self.arranged is not None else self.examples
         return nearest_neighbours(queries, examples, carry=carry, by=by, **search)
 
     def neighbour_pairs(self, cycles: DataFrame, **search: Any) -> DataFrame:

@@ -8,10 +8,10 @@ finding them, so a single join over all folds and both metrics scores the whole
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, astuple, dataclass, replace
-from functools import partial
+from functools import cache, partial
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -138,16 +138,24 @@ def race(split: Split) -> Tuning:
     by the number of all folds, is a lower bound on a candidate's score. The promising ones run on
     the other folds, and a rival is dropped only if 1.1 times its bound reaches the best full score.
     That usually spares the large values of k. The reported score is the true one over all folds.
+
+    The examples of a fold are arranged once, and each search scores every candidate that its
+    neighbours suffice for, so a late rival seldom needs another.
     """
     grid, folds = _checked_grid(split), split.folds
-    models, first_folds = fold_models(split.train, folds), folds[: (len(folds) + 1) // 2]
+    models = fold_models(split.train, folds, settings=max(grid.values(), key=astuple))
+    first_folds = folds[: (len(folds) + 1) // 2]
     in_heat = F.col("fold").isin(*first_folds)
 
-    def score(chosen: Column, candidates: Grid) -> DataFrame:
-        needed = replace(models, examples=models.examples.filter(chosen))
-        return materialise(score_grid(candidates, needed, split.train.filter(chosen)))
+    @cache
+    def arranged(heat: bool) -> NeighbourModel:
+        return replace(models, examples=models.examples.filter(in_heat == heat)).ready_to_serve()
+
+    def score(candidates: Grid, heat: bool) -> DataFrame:
+        held_out = split.train.filter(in_heat == heat)
+        return materialise(score_grid(candidates, arranged(heat), held_out))
 
-    scores = score(in_heat, grid)
+    scores, unscored = score(grid, heat=True), grid
     waiting = dict(mean_scores(scores).dropna().select("candidate_id", "cv_rmse").collect())
     share, finished, best = len(first_folds) / len(folds), [], None
     while waiting:
@@ -157,7 +165,9 @@ def race(split: Split) -> Tuning:
             break
         finished += rivals
         waiting = {number: mean for number, mean in waiting.items() if number not in rivals}
-        scores = scores.union(score(~in_heat, {number: grid[number] for number in rivals}))
+        if due := _sharing_a_search(unscored, rivals):
+            scores = scores.union(score(due, heat=False))
+            unscored = {number: each for number, each in unscored.items() if number not in due}
         best = winners(scores.filter(F.col("candidate_id").isin(finished))).first()
     return _outcome(best, grid)
 
@@ -205,6 +215,13 @@ def score_grid(
     )
 
 
+def _sharing_a_search(grid: Grid, numbers: Sequence[int]) -> Grid:
+    """The candidates of ``grid`` that one search for those of them with these numbers can score."""
+    wanted = [grid[number] for number in numbers if number in grid]
+    metrics, k = {each.metric for each in wanted}, max((each.k for each in wanted), default=0)
+    return {number: each for number, each in grid.items() if each.metric in metrics and each.k <= k}
+
+
 def _checked_grid(split: Split) -> Grid:
     if len(split.folds) < 2:
         raise TooFewRowsError(

@@ -1,11 +1,14 @@
 from dataclasses import astuple
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from fadeline.errors import BadInputError, TooFewRowsError
-from fadeline.models import feature_selection, tuning
+from fadeline.models import feature_selection, knn, tuning
 from fadeline.models.knn import Settings
+from fadeline.neighbours import join
+from fadeline.neighbours.cells import CellTree
 from fadeline.operators.splitting import Split, split_cycles
 from fadeline.queries import modelling
 from fadeline.queries.common import lab_cycles
@@ -68,6 +71,32 @@ def test_nearly_equal_scores_tie_and_the_first_candidate_wins(table):
     assert tuning.winners(scores).first().candidate_id == 2
 
 
+@pytest.mark.parametrize("late_k, searches", [(3, 2), (5, 3)])
+def test_a_late_rival_repeats_as_little_as_it_can(cycles, table, monkeypatch, late_k, searches):
+    leader, late = Settings(3, "distance", "manhattan"), Settings(late_k, "uniform", "manhattan")
+    # Made-up errors per fold, by which the leader of the first three folds loses in the others.
+    errors = {leader: [10.0, 10.0, 10.0, 30.0, 30.0], late: [16.0] * 5}
+    schema = "candidate_id long, fold long, k long, weights string, metric string, rmse double"
+
+    def made_up_scores(grid, models, held_out):
+        tuning.neighbours_for(grid, models, held_out)
+        rows = [
+            (number, fold, *astuple(settings), errors.get(settings, [99.0] * 5)[fold - 1])
+            for (fold,) in held_out.select("fold").distinct().collect()
+            for number, settings in grid.items()
+        ]
+        return table(schema, rows)
+
+    grow, search = mock.Mock(), mock.Mock()
+    monkeypatch.setattr(join, "CELL_ROWS", 5)
+    monkeypatch.setattr(CellTree, "grow", grow)
+    monkeypatch.setattr(knn, "nearest_neighbours", search)
+    monkeypatch.setattr(tuning, "score_grid", made_up_scores)
+    outcome = tuning.race(split_cycles(cycles))
+    assert (outcome.settings, outcome.cv_rmse, grow.call_count) == (late, 16.0, 2)
+    assert [call.args[1] for call in search.call_args_list] == [grow.return_value] * searches
+
+
 def test_test_rows_never_influence_the_model(cycles):
     split = split_cycles(cycles)
     garbled = {c: F.expr(f"if(fold IS NULL, {c} + 99, {c})") for c in (*FEATURES, LABEL)}

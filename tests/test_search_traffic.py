@@ -114,3 +114,23 @@ def test_a_row_finds_its_cell_by_one_row_of_forks_per_level(table):
     assert (inside.sum(axis=1) == 1).all()
     homes = dict(tree.at_home(points).select("id", CELL).collect())
     assert homes == dict(enumerate(ranges[CELL][inside.argmax(axis=1)]))
+
+
+def test_a_task_is_handed_few_parcels_at_a_time(spark, table, monkeypatch):
+    setting, unpack = join._BATCH_BYTES[0], join.parcels.unpack_cells
+
+    def checking(batches, fields):
+        for batch in batches:
+            if batch["_contents"].nbytes > 200_000:
+                raise ValueError("a whole cell came in one batch")
+            yield from unpack([batch], fields)
+
+    monkeypatch.setattr(join, "_BATCH_BYTES", (setting, "50k"))
+    monkeypatch.setattr(join.parcels, "unpack_cells", checking)
+    vectors = np.random.default_rng(5).normal(size=(20_000, 3))
+    points = table("id bigint, vector array<double>", list(enumerate(vectors.tolist())))
+    found = join.nearest_neighbours(
+        points.filter("id < 60"), points, 3, "manhattan", tie_order=["id"], cell_rows=15_000
+    )
+    assert found.filter("size(neighbours) = 3 AND neighbours[0].distance = 0").count() == 60
+    assert spark.conf.get(setting, None) != "50k"

@@ -2,9 +2,15 @@
 
 import tracemalloc
 
+import pyarrow as pa
+
+from fadeline.neighbours import block
 from fadeline.neighbours.join import CELL_ROWS
 from tests.test_block_search import batch_of, related_features, search
 
+CORNER = pa.list_(pa.float64())
+BOX = pa.schema([("_block", pa.int64()), ("low", CORNER), ("high", CORNER)])
+
 
 def with_peak(work):
     """The result of ``work``, and the most bytes that it held at once."""
@@ -21,3 +27,12 @@ def test_a_full_cell_is_divided_within_one_copy_of_its_vectors():
     (found,), peak = with_peak(lambda: list(search(batches, 1)))
     assert found["neighbours"].to_pylist() == [[{"distance": 0, "id": n}] for n in range(9)]
     assert peak < 1.4 * vectors.nbytes
+
+
+def test_a_full_cell_is_outlined_within_one_copy_of_its_vectors():
+    vectors = related_features(CELL_ROWS)
+    cell = pa.table(batch_of(vectors, 0))
+    boxes, peak = with_peak(lambda: block.outline_cell(cell, BOX, 64).to_pylist())
+    some = vectors[::100]
+    holders = sum(((box["low"] <= some) & (some <= box["high"])).all(axis=1) for box in boxes)
+    assert (holders == 1).all() and peak < 1.4 * vectors.nbytes

@@ -2,9 +2,10 @@
 
 import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 
-from fadeline.neighbours import block
+from fadeline.neighbours import block, parcels
 from fadeline.neighbours.join import CELL_ROWS
 from tests.test_block_search import batch_of, related_features, search
 
@@ -36,3 +37,24 @@ def test_a_full_cell_is_outlined_within_one_copy_of_its_vectors():
     some = vectors[::100]
     holders = sum(((box["low"] <= some) & (some <= box["high"])).all(axis=1) for box in boxes)
     assert (holders == 1).all() and peak < 1.4 * vectors.nbytes
+
+
+def test_few_queries_over_many_packed_cells_hold_one_cell_at_a_time():
+    vectors = related_features(30_000)
+    cell = pa.table({"id": np.arange(len(vectors)), "vector": batch_of(vectors, 0)["vector"]})
+    contents = [parcels._packed(part, None) for part in cell.to_batches(2500)]
+    packed = batch_of(vectors[: len(contents)], 0).append_column("_contents", contents)
+    queries = batch_of(vectors[:5], 1).append_column("_contents", pa.nulls(5, pa.binary()))
+
+    def peak(cells):
+        batches = (
+            rows.set_column(0, "_block", np.full(len(rows), number))
+            for number in range(cells)
+            for rows in (packed, queries)
+        )
+        found, most = with_peak(lambda: list(search(parcels.unpack_cells(batches, ["id"]), 1)))
+        themselves = [[{"distance": 0, "id": n}] for n in range(5)]
+        assert [each["neighbours"].to_pylist() for each in found] == [themselves] * cells
+        return most
+
+    assert 1.2 * peak(1) > peak(6)

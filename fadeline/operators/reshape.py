upload_model_runs: shuffle a small upload's rows, not its summaries

Symptom: Tuning a model per upload shuffled 434 MB for 13 MB of uploads.
Evidence: 212 MB of that were summaries per upload, fold and feature, which outweigh a small upload's rows and crossed five shuffles on their way into the two scalers.
Fix: Each scaler gathers the rows of small uploads once, in a number of tasks that follows the row count, and summarises them there. Large uploads stay spread over tasks as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 4596 -> 4104 s, shuffle 5.63 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 294 -> 294 MB; at 6 GB of input CPU 21659 -> 15194 s, shuffle 35.27 -> 22.44 GB, spill 2.63 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 34 -> 15 s, peak JVM execution memory of a task 564 -> 564 MB; with hot keys, at 1 GB of input CPU 4111 -> 1559 s, shuffle 5.63 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 294 -> 294 MB.

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import NumericType, StructType
 
@@ -16,11 +17,25 @@ def numeric_columns(table: DataFrame) -> list[str]:
 
 
 def long_form(
-    table: DataFrame, columns: Sequence[str], name: str, keep: Sequence[str] = ()
+    table: DataFrame,
+    columns: Sequence[str],
+    name: str,
+    keep: Sequence[str] = (),
+    partitioned: bool = False,
 ) -> DataFrame:
-    """One row per cell of ``columns``: the columns ``keep``, its ``name`` and its ``value``."""
+    """One row per cell of ``columns``: the columns ``keep``, its ``name`` and its ``value``.
+
+    A table that is ``partitioned`` by some of ``keep`` stays so. After ``unpivot``, Spark would no
+    longer know that, and shuffle it again.
+    """
     quoted = [identifier(column) for column in columns]
     doubles = table.selectExpr(*keep, *[f"double({column}) AS {column}" for column in quoted])
+    if partitioned:
+        cells = [
+            F.struct(F.lit(column).alias(name), F.col(identifier(column)).alias("value"))
+            for column in columns
+        ]
+        return doubles.select(*keep, F.inline(F.array(*cells)))
     return doubles.unpivot(list(keep), quoted, name, "value")
 
 

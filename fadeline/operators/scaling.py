@@ -5,6 +5,7 @@ deviation, and neither fits many groups at once. These statistics use the exact
 population form, and ``by`` fits one set per group, such as per fold or per upload, in one pass.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -26,6 +27,8 @@ _STANDARDISED = f"({_FILLED} - mean_value[i]) / scale_value[i]"
 _MEDIAN = {"median_value": 0.5}
 # An approximate median is off by at most one in this many ranks.
 _MEDIAN_ACCURACY = 5000
+# A task summarises whole data sets of up to this many rows, and about as many rows in all.
+GATHER_ROWS = 4096
 
 
 def feature_statistics(
@@ -39,9 +42,9 @@ def feature_statistics(
     Mean and scale are those after filling. They follow from the moments of the present values, so
     the rows are not read again once the median is known. A constant feature has scale 1.
     """
-    values, groups = long_form(rows, features, "feature", by), [*by, "feature"]
     if not approximate:
-        return _after_filling(summaries(values, groups, _MEDIAN, largest_group(rows, by)), groups)
+        return _exact_statistics(rows, features, by)
+    values, groups = long_form(rows, features, "feature", by), [*by, "feature"]
     median = F.percentile_approx("value", 0.5, _MEDIAN_ACCURACY).alias("median_value")
     return _after_filling(values.groupBy(*groups).agg(median, *moments()), groups)
 
@@ -56,11 +59,44 @@ def fold_statistics(
 
     Every fold is summarised once, and the summaries of the other folds are added up.
     """
-    values = long_form(train, features, "feature", [*scope, "fold"])
-    groups = [*scope, "fold", "feature"]
     others = Pool("fold", lambda parts: outside_each_fold(parts, folds))
-    found = summaries(values, groups, _MEDIAN, largest_group(train, scope), others)
-    return _after_filling(found, groups)
+    return _exact_statistics(train, features, scope, others)
+
+
+def _exact_statistics(
+    rows: DataFrame, features: Sequence[str], scope: Sequence[str], pool: Pool | None = None
+) -> DataFrame:
+    """The statistics of each data set, or of each of its groups in ``pool``.
+
+    The summaries of a small data set weigh many times as much as its rows. These are therefore
+    gathered in one task first, after which nothing is shuffled. Large data sets stay spread out.
+    """
+    keep = [*scope, pool.column] if pool else scope
+    groups, largest = [*keep, "feature"], largest_group(rows, scope)
+
+    def summarised(part: DataFrame, most_rows: int, gathered: bool = False) -> DataFrame:
+        values = long_form(part, features, "feature", keep, partitioned=gathered)
+        return _after_filling(summaries(values, groups, _MEDIAN, most_rows, pool), groups)
+
+    if not scope:
+        return summarised(rows, largest)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(rows.count() / GATHER_ROWS), cores)
+    if largest <= GATHER_ROWS:
+        return summarised(rows.repartition(tasks, *scope), largest, gathered=True)
+    small, large = _small_and_large(rows, scope)
+    found = summarised(small.repartition(tasks, *scope), GATHER_ROWS, gathered=True)
+    return found.unionByName(summarised(large, largest))
+
+
+def _small_and_large(rows: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of data sets with up to ``GATHER_ROWS`` rows, and those of the others."""
+    # Within a struct, null equals null.
+    data_set = F.struct(*scope)
+    sizes = rows.groupBy(*scope).count()
+    large = broadcast_if_small(materialise(sizes.filter(f"count > {GATHER_ROWS}")))
+    large, same = large.select(data_set.alias("_large")), data_set == F.col("_large")
+    return rows.join(large, same, "anti"), rows.join(large, same, "semi")
 
 
 def _after_filling(found: DataFrame, groups: Sequence[str]) -> DataFrame:

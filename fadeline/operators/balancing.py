@@ -2,11 +2,13 @@
 
 The rows of one side are laid out key after key along a line, which is cut into equal slices. A hot
 key spans many slices and small keys share one. The other side's rows are copied to every slice
-that their key touches, so only hot keys cost copies.
+that their key touches, so only hot keys cost copies. Where a copy is costly, a large key gets whole
+slices to itself, and no more of them than its work is worth.
 """
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,8 @@ BLOCK = "_block"
 # The counts of up to this many keys are fetched and laid out directly.
 FEW_KEYS = 10_000
 _LOOKUPS_PER_SLICE = 2_000_000
+# Where so many keys share a slice, it matters little that the one on its border is copied twice.
+_SHARING_KEYS = 16
 
 
 def balance(
@@ -53,23 +57,24 @@ def deal(
     spread: Column,
     slice_rows: int,
     key_cost: int = 0,
+    copy_cost: int = 0,
 ) -> tuple[DataFrame, DataFrame, int]:
     """The two sides of ``balance`` before they are shuffled, and the number of slices.
 
     Rows also get a ``BLOCK``, a number that stands for their key. It is 0 for a key with a null.
+    ``copy_cost`` is the work of copying a key's ``shared`` rows, counted in rows of ``many``.
     """
+    cores = many.sparkSession.sparkContext.defaultParallelism
+    slicing = _Slicing(cores, slice_rows, key_cost, copy_cost)
     if keys:
         lengths = many.groupBy(*keys).agg((F.count("*") + key_cost).alias("_length"))
-        layout, total = _lay_out(lengths, keys)
+        layout, total, size = _lay_out(lengths, keys, slicing)
         many, shared = many.join(layout, list(keys), "left"), shared.join(layout, list(keys))
     else:
-        total = max(many.count(), 1)
+        rows = max(many.count(), 1)
+        total, size = slicing.stretches(np.array([rows])).item(), slicing.size(rows)
         layout = {"_length": F.lit(total), "_end": F.lit(total)}
         many, shared = many.withColumns(layout), shared.withColumns(layout)
-
-    cores = many.sparkSession.sparkContext.defaultParallelism
-    waves = max(math.ceil(total / (cores * slice_rows)), 1)
-    size = min(max(math.ceil(total / (cores * waves)), 2 * key_cost, 1), slice_rows)
     slices = max(math.ceil(total / size), 1)
 
     def slice_at(position: Column) -> Column:
@@ -95,12 +100,51 @@ def look_up(
     return many.join(stored, [*keys, SLICE], how).drop(SLICE)
 
 
-def _lay_out(lengths: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
-    """Each key with the ``_end`` of its stretch of the line, and the length of the whole line."""
+@dataclass(frozen=True)
+class _Slicing:
+    """How the line is cut, given the arguments of ``deal``."""
+
+    cores: int
+    slice_rows: int
+    key_cost: int
+    copy_cost: int
+
+    def size(self, total: int) -> int:
+        """The length of a slice, for keys whose lengths add up to ``total``."""
+        waves = max(math.ceil(total / (self.cores * self.slice_rows)), 1)
+        even = math.ceil(total / (self.cores * waves))
+        return min(max(even, 2 * self.key_cost, 1), self.slice_rows)
+
+    def stretches(self, lengths: np.ndarray) -> np.ndarray:
+        """How much of the line each key takes: its length, or for a large key whole slices.
+
+        Those are its share of all slices as far as they are worth a copy, but always enough to
+        keep within ``slice_rows``.
+        """
+        if not self.copy_cost:
+            return lengths
+        total = int(lengths.sum())
+        size = self.size(total)
+        share = lengths * math.ceil(total / size) // total
+        needed = np.ceil(lengths / self.slice_rows).astype(int)
+        slices = np.maximum(np.minimum(share, lengths // self.copy_cost), needed)
+        is_large = (lengths - self.key_cost) * _SHARING_KEYS > size
+        return np.where(is_large, slices * size, lengths)
+
+
+def _lay_out(
+    lengths: DataFrame, keys: Sequence[str], slicing: _Slicing
+) -> tuple[DataFrame, int, int]:
+    """Each key with the ``_end`` of its stretch, and the lengths of the line and of a slice."""
     few = lengths.limit(FEW_KEYS + 1).toArrow()
     if len(few) <= FEW_KEYS:
-        stretches = few["_length"].to_numpy()
-        layout = few.append_column("_end", pa.array(np.cumsum(stretches)))
-        return F.broadcast(lengths.sparkSession.createDataFrame(layout)), int(stretches.sum())
+        counted = few["_length"].to_numpy()
+        stretches, size = slicing.stretches(counted), slicing.size(int(counted.sum()))
+        # Keys that fill whole slices come first, so that each starts where a slice does.
+        order = np.argsort(stretches % size > 0, stable=True)
+        layout = few.select(keys).append_column("_length", pa.array(stretches)).take(order)
+        layout = layout.append_column("_end", pa.array(np.cumsum(stretches[order])))
+        return F.broadcast(lengths.sparkSession.createDataFrame(layout)), int(stretches.sum()), size
     layout = materialise(with_running_total(lengths, keys, "_length", "_end"))
-    return joins.broadcast_if_small(layout), layout.agg(F.max("_end")).first()[0]
+    total = layout.agg(F.max("_end")).first()[0]
+    return joins.broadcast_if_small(layout), total, slicing.size(total)

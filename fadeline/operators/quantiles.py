@@ -62,8 +62,11 @@ def summaries(
             parts = _merged(pool.into_groups(parts), by, together)
         return _interpolated(_pick_sorted(parts, positions), shares)
     parts = materialise(values.groupBy(*by, _log_bucket(10).alias("_coarse")).agg(*moments()))
-    parts = pool.into_groups(parts) if pool else parts
-    histogram = parts.groupBy(*by, "_coarse").agg(F.sum("present_count").alias("count"))
+    buckets = parts
+    if pool:
+        # Merged before they are copied, the moments take one row per group, not one per bucket.
+        buckets, parts = pool.into_groups(parts), pool.into_groups(_merged(parts, by))
+    histogram = buckets.groupBy(*by, "_coarse").agg(F.sum("present_count").alias("count"))
     picked = _zoom_in(values, by, positions, histogram.filter("count > 0"), pool)
     found = _interpolated(picked, shares).drop("present_count")
     return _merged(parts, by).join(found, list(by), "left")

@@ -8,8 +8,8 @@ from fadeline.models.evaluation import metrics
 from fadeline.operators import correlation, profile
 from fadeline.operators.ordering import numbered, with_running_total
 from fadeline.operators.quantiles import quantiles
-from fadeline.operators.scaling import Scaler, feature_statistics
-from tests.support import assert_same_rows, rows_of
+from fadeline.operators.scaling import Scaler, feature_statistics, fold_statistics
+from tests.support import assert_same_rows, plan_of, rows_of
 
 SAMPLE = [(1.0,), (2.0,), (3.0,), (10.0,), (None,)]
 CLOSE_OR_EXTREME = st.sampled_from([0.0, -0.0, 5e-324, 1.0, 1 + 2**-52, 1 + 2**-30, -1e300])
@@ -80,3 +80,14 @@ def test_correlations_drop_nulls_by_pair_and_skip_constant_columns(table):
 )
 def test_metrics(table, pairs, expected):
     assert_same_rows(metrics(table("actual_rul bigint, predicted_rul double", pairs)), [expected])
+
+
+def test_large_folds_are_merged_before_they_are_copied(table, monkeypatch):
+    values = [(n % 3 + 1, None if n % 7 == 0 else n % 40 / 3, 0.1) for n in range(90)]
+    rows = table("fold bigint, x double, y double", [*values, (4, None, None), (None, 9.0, 9.0)])
+    expected = rows_of(fold_statistics(rows, range(5), ["x", "y"]))
+    monkeypatch.setattr("fadeline.operators.quantiles.SORT_ROWS", 2)
+    statistics = fold_statistics(rows, range(5), ["x", "y"])
+    below_the_copies = plan_of(statistics).split("Generate explode")[1].split("Scan ")[0]
+    assert "Aggregate" in below_the_copies
+    assert_same_rows(statistics, expected)

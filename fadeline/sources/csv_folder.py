readings_csv_load: read the CSV text once when importing

Symptom: Importing a folder of CSV files read every line twice.
Evidence: A first scan of all 6,051,990 lines served only to find each file's header, repeated headers and line breaks inside quotes.
Fix: Headers come from the first line of each file, and the other two tests run during the parse. If one fails, nothing is published and the import starts again with both passes, so rows and errors stay the same. Folders of more than 10,000 files keep both passes.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1536 -> 945 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.57 -> 7.15 GB, longest task 32 -> 19 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 8093 -> 4103 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 75.42 -> 42.92 GB, longest task 34 -> 18 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 1472 -> 838 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.63 -> 7.21 GB, longest task 32 -> 15 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -3,28 +3,76 @@
 Spark binds CSV columns by position and assumes one layout per read. One pass over the raw lines
 therefore finds each file's header, its first non-empty record. The lines are then joined to that
 table of layouts, so files of any size are split over tasks. Only a file with a line break inside a
-quoted field has to be read in one piece.
+quoted field has to be read in one piece. A caller that can start again may save the first pass with
+a ``SinglePass``.
 """
 
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fadeline.errors import BadInputError, MissingColumnsError
 from fadeline.functions.csv_text import ends_inside_quotes, split_fields
 from fadeline.operators.joins import broadcast_if_small
+from fadeline.operators.reshape import small_table
 from fadeline.schema import CSV_HEADER, READING_COLUMNS
 from fadeline.sources.fields import bound_fields, layout_of, typed_readings
+from fadeline.sources.files import Location
 from fadeline.sources.handoff import CSV_DIALECT
 from fadeline.workspace import materialise
 
+# The headers of up to this many files are fetched directly, from so many bytes at their start.
+FEW_FILES = 10_000
+_HEAD_BYTES = 8192
 
-def read_csv_readings(spark: SparkSession, path: str) -> DataFrame:
+
+class SinglePass:
+    """An attempt to take the layouts from the files' first lines, and so to read the rest once.
+
+    That is right if every record is one line and no header is repeated. Reading the rows fails
+    unless the former holds. Once all are read, ``confirm`` must be called to test the latter.
+    """
+
+    def __init__(self):
+        self.files = 0
+        self._seen = Observation()
+
+    def first_lines(self, text: DataFrame) -> DataFrame | None:
+        """The first line of each file of ``text``; None if there are too many or all are empty."""
+        spark, paths = text.sparkSession, text.inputFiles()
+        if len(paths) > FEW_FILES:
+            return None
+
+        def fetch(path: str) -> tuple[str | None, str, bool]:
+            file = Location(spark, unquote(path))
+            return file.first_line(_HEAD_BYTES), file.uri(), True
+
+        with ThreadPoolExecutor() as pool:
+            rows = [row for row in pool.map(fetch, paths) if row[0] is not None]
+        self.files = len(rows)
+        schema = "value string, file string, in_first_block boolean"
+        return _complete_lines(small_table(spark, rows, schema)) if rows else None
+
+    def watched(self, lines: DataFrame) -> DataFrame:
+        """The same lines, which carry their file's ``header``, tested as they are read."""
+        headers = F.expr("count_if(value = header) AS headers")
+        return _complete_lines(lines).observe(self._seen, headers)
+
+    def confirm(self) -> None:
+        """Raise unless the rows that were read held one header per file."""
+        if self.files and self._seen.get["headers"] != self.files:
+            raise BadInputError("a header is repeated among the records")
+
+
+def read_csv_readings(
+    spark: SparkSession, path: str, attempt: SinglePass | None = None
+) -> DataFrame:
     """Typed readings from all CSV files at ``path``, with columns bound by name.
 
     A file that lacks required names or repeats its header stops the load at once. A malformed
@@ -34,10 +82,12 @@ def read_csv_readings(spark: SparkSession, path: str) -> DataFrame:
     lines = lines.selectExpr(
         "value", "_metadata.file_path AS file", "_metadata.file_block_start = 0 AS in_first_block"
     )
-    layouts = materialise(_layouts(lines))
+    heads = attempt.first_lines(lines) if attempt else None
+    layouts = materialise(_layouts(lines if heads is None else heads))
     _check(layouts)
     parts = _whole_files(layouts.filter("multi_line"))
-    records = reduce(DataFrame.union, parts, _single_lines(lines, layouts.filter("NOT multi_line")))
+    single = _single_lines(lines, layouts.filter("NOT multi_line"), attempt)
+    records = reduce(DataFrame.union, parts, single)
     failure = F.raise_error(F.concat_ws(": ", "file", "problem"))
     checked = typed_readings(records).filter(F.when(F.isnull("problem"), True).otherwise(failure))
     return checked.select(*READING_COLUMNS)
@@ -68,10 +118,17 @@ def _check(layouts: DataFrame) -> None:
         raise BadInputError(f"{unquote(faulty.file)}: the header is repeated among the records")
 
 
-def _single_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+def _complete_lines(lines: DataFrame) -> DataFrame:
+    failure = F.raise_error(F.concat("file", F.lit(" has to be read in one piece")))
+    return lines.filter(F.when(ends_inside_quotes(F.col("value")), failure).otherwise(True))
+
+
+def _single_lines(lines: DataFrame, layouts: DataFrame, attempt: SinglePass | None) -> DataFrame:
     layouts = broadcast_if_small(layouts.select("file", "header", *layout_of(F.col("names"))))
-    records = lines.join(layouts, "file").filter("value != header")
-    records = records.withColumn("fields", split_fields(F.col("value")))
+    lines = lines.join(layouts, "file")
+    if attempt and attempt.files:
+        lines = attempt.watched(lines)
+    records = lines.filter("value != header").withColumn("fields", split_fields(F.col("value")))
     return records.select("file", *bound_fields())
 
 

@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark can reach."""
 
 import uuid
+from codecs import BOM_UTF8
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path as Spark spells it in ``_metadata.file_path``."""
+        canonical = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._path.toString())
+        return canonical.toUri().toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -49,6 +55,16 @@ class Location:
         with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readNBytes(limit))
 
+    def first_line(self, limit: int) -> str | None:
+        """The first non-empty line in ``limit`` unpacked bytes, or ""; None for an empty file."""
+        codecs = getattr(self.spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self._files.getConf()).getCodec(self._path)
+        with closing(self._files.open(self._path)) as packed:
+            with closing(codec.createInputStream(packed) if codec else packed) as stream:
+                head = bytes(stream.readNBytes(limit))
+        line = next(filter(None, head.removeprefix(BOM_UTF8).splitlines()), b"")
+        return line.decode(errors="replace") if head else None
+
     def read_text(self) -> str:
         return self.read_bytes(self._files.getFileStatus(self._path).getLen()).decode()
 

@@ -1,11 +1,12 @@
 """Loading raw readings from a table or from CSV files."""
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
-from fadeline.errors import MissingColumnsError, MissingInputError
+from fadeline.errors import BadInputError, MissingColumnsError, MissingInputError
 from fadeline.functions.missing import finite_or_null, null_non_finite
 from fadeline.schema import CSV_HEADER, READING_COLUMNS, column_type
-from fadeline.sources.csv_folder import read_csv_readings
+from fadeline.sources.csv_folder import SinglePass, read_csv_readings
 from fadeline.sources.files import Location
 from fadeline.sources.versions import VersionedFolder, save_table
 from fadeline.workspace import store
@@ -13,12 +14,12 @@ from fadeline.workspace import store
 _PARQUET_MAGIC = b"PAR1"
 
 
-def scan_readings(spark: SparkSession, path: str) -> DataFrame:
+def scan_readings(spark: SparkSession, path: str, attempt: SinglePass | None = None) -> DataFrame:
     """Typed readings from Parquet or headed CSV: one file, a folder, or a table stored here."""
     path = _current(spark, path)
     if _is_parquet(spark, path):
         return as_readings(spark.read.parquet(path), path)
-    return read_csv_readings(spark, path)
+    return read_csv_readings(spark, path, attempt)
 
 
 def load_readings(spark: SparkSession, path: str) -> DataFrame:
@@ -30,7 +31,17 @@ def load_readings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def import_readings(spark: SparkSession, source: str, table_path: str) -> DataFrame:
-    """Store the readings in the files at ``source`` as a typed table, and return that."""
+    """Store the readings in the files at ``source`` as a typed table, and return that.
+
+    CSV files are read once. At a fault or a line break inside a field, the load starts again and
+    looks through all lines first, to name the fault or to read such files in one piece.
+    """
+    attempt = SinglePass()
+    try:
+        return save_table(scan_readings(spark, source, attempt), table_path, attempt.confirm)
+    except (BadInputError, SparkRuntimeException):
+        if not attempt.files:
+            raise
     return save_table(scan_readings(spark, source), table_path)
 
 

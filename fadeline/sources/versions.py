@@ -7,7 +7,7 @@ disturbed. Nothing is deleted: how long replaced versions are kept is the owner'
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -74,11 +74,15 @@ class VersionedFolder:
         return present
 
 
-def save_table(table: DataFrame, path: str) -> DataFrame:
-    """Publish ``table`` as the current Parquet table at ``path`` and return it as stored."""
+def save_table(table: DataFrame, path: str, check: Callable[[], None] = lambda: None) -> DataFrame:
+    """Publish ``table`` as the current Parquet table at ``path`` and return it as stored.
+
+    ``check`` runs after the write. If it raises, the table does not become current.
+    """
     spark = table.sparkSession
     with VersionedFolder(spark, path).publish() as version:
         table.write.parquet(version.path)
+        check()
     return spark.read.schema(table.schema).parquet(version.path)
 
 

readings_csv_load: convert each CSV field to a number only once

Symptom: Parsing 6 million CSV records took 120 of the load's 147 task seconds.
Evidence: The plan cast each field to double anew for every use, which also made the generated method too long for the JVM to compile.
Fix: Each field is cast once into a column of its own, and the number checks use that column. Uploads share the parser.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1536 -> 945 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.57 -> 7.15 GB, longest task 32 -> 19 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 8093 -> 4103 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 75.42 -> 42.92 GB, longest task 34 -> 18 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 1472 -> 838 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.63 -> 7.21 GB, longest task 32 -> 15 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -48,19 +48,20 @@ def present_text(field: Column) -> Column:
     return F.when(~field.isin(*MISSING_TOKENS), field)
 
 
-def decimal_number(text: Column) -> Column:
+def decimal_number(text: Column, cast: Column | None = None) -> Column:
     """A finite decimal number as a double, otherwise null.
 
-    A bare cast would also accept ``1.5d``, ``0x1p3`` and ``inf``.
+    A bare cast would also accept ``1.5d``, ``0x1p3`` and ``inf``. ``cast`` may be a column that
+    already holds that cast, which Spark would otherwise repeat for each use.
     """
-    number = text.try_cast("double")
+    number = text.try_cast("double") if cast is None else cast
     return F.when((F.abs(number) < float("inf")) & text.rlike(_DECIMAL), number)
 
 
-def whole_number(text: Column) -> Column:
+def whole_number(text: Column, cast: Column | None = None) -> Column:
     """A decimal number without a fraction, such as ``12.0``, as a bigint, otherwise null."""
     # Going through a decimal keeps all 64 bits. That cast rounds, which shows in the digits.
-    magnitude = F.abs(decimal_number(text))
+    magnitude = F.abs(decimal_number(text, cast))
     rounded = F.when(magnitude < 1, 0).when(
         magnitude < 1e19, text.try_cast("decimal(20, 0)").try_cast("bigint")
     )

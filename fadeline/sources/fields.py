@@ -31,7 +31,10 @@ def typed_readings(records: DataFrame) -> DataFrame:
     ``problem`` is null for a good record. Other columns pass through.
     """
     texts = {f"_{name}": present_text(F.col(name)) for name in READING_COLUMNS}
-    numbers = {name: parse(F.col(f"_{name}")) for name, parse in _PARSERS.items()}
+    casts = {f"_{name}_cast": F.col(f"_{name}").try_cast("double") for name in _PARSERS}
+    numbers = {
+        name: parse(F.col(f"_{name}"), F.col(f"_{name}_cast")) for name, parse in _PARSERS.items()
+    }
     complaints = ["WHEN too_long THEN 'more fields than the header'"] + [
         f"WHEN {name} IS NULL AND _{name} IS NOT NULL "
         f"THEN 'malformed number in {_HEADER_NAMES[name]}: ' || _{name}"
@@ -39,9 +42,10 @@ def typed_readings(records: DataFrame) -> DataFrame:
     ]
     typed = (
         records.withColumns(texts)
+        .withColumns(casts)
         .withColumns({"battery_id": F.col("_battery_id"), **numbers})
         .withColumn("problem", F.expr(f"CASE {' '.join(complaints)} END"))
-        .drop("too_long", *texts)
+        .drop("too_long", *texts, *casts)
     )
     # Filters do not move below a generator. If they did, each would parse the record again.
     return typed.select(F.inline(F.array(F.struct("*"))))

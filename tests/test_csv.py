@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 import random
+import re
 
 import pytest
 from pyspark.errors import PySparkException
@@ -19,7 +20,7 @@ from fadeline.sources.readings import as_readings, import_readings, load_reading
 from fadeline.sources.uploads import bad_records, good_records, parse_uploads
 from fadeline.workspace import shared_folder
 from tests.odd_rows import AWKWARD_IDS, HEADER, INF, NAN
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 WHOLE_NUMBERS = {
     "12": 12,
@@ -49,6 +50,17 @@ def test_whole_numbers_are_exact(table):
     assert dict(parsed.collect()) == WHOLE_NUMBERS
 
 
+def test_a_field_is_cast_once_and_odd_numbers_keep_their_meaning(table):
+    texts = [text for text in WHOLE_NUMBERS if "\n" not in text]
+    records = [*(f"a,{text}" for text in texts), "b,1,1e999", "b,1,1.5d", "NA,,NA", "b,1, .5e1"]
+    content = "\n".join([HEADER, *records])
+    good = good_records(parse_uploads(table("upload_id bigint, content string", [(1, content)])))
+    assert len(re.findall(r"try_cast\(\S+ as double\)", plan_of(good))) == 6
+    whole = [("a", WHOLE_NUMBERS[text], None) for text in texts if WHOLE_NUMBERS[text] is not None]
+    found = good.select("battery_id", "cycle_number", "time_seconds")
+    assert rows_of(found) == rows_of([*whole, (None, None, None), ("b", 1, 5.0)])
+
+
 def test_records_and_fields_equal_those_of_a_csv_parser(table):
     draw = random.Random(5)
 
